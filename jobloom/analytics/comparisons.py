@@ -15,12 +15,12 @@ from jobloom.analytics.measures import (
 )
 from jobloom.analytics.reports import pay_by
 from jobloom.functions.fields import ENTRY
-from jobloom.functions.skills import asks_for, skill_group
+from jobloom.functions.skills import asked_labels, skill_group
 from jobloom.operators.balance import Lookup
 from jobloom.operators.keyed import join_null_safe
 from jobloom.operators.quantiles import is_outlier, quantile, quartiles, rank_values
 from jobloom.skill_model import ADVANCED, BI, CLOUD, CORE, SCORED_SKILLS, columns_of
-from jobloom.sources.storage import checkpoint
+from jobloom.sources.storage import checkpoint, materialize
 
 PEER_GROUP = ("location_clean", "experience_level")
 SLICE = ("location_clean", "experience_level", "skill_group")
@@ -38,28 +38,29 @@ def city_skill_comparison(jobs: DataFrame) -> DataFrame:
     """Per city and skill: demand, its share there, that share against all cities', median pay."""
     city = "location_clean"
     cells = checkpoint(tally(jobs, city, *columns_of(SCORED_SKILLS), SALARY)).dropna(subset=[city])
-    in_city = job_count(cells).alias("jobs")
     demand = per_skill(
-        cells, SCORED_SKILLS, lambda asked: [job_count(cells, asked).alias("demand"), in_city], [city]
+        cells,
+        SCORED_SKILLS,
+        lambda asked: [job_count(cells, asked).alias("demand"), job_count(cells).alias("jobs")],
+        by=[city],
     )
-    asked_skills = F.array_compact(F.array(*[F.when(asks_for(s), s.label) for s in SCORED_SKILLS]))
-    medians = median_salaries(cells.withColumn("skill", F.explode(asked_skills)), city, "skill")
+    asking = cells.withColumn("skill", F.explode(asked_labels(SCORED_SKILLS)))
 
     all_cities = Window.partitionBy("skill")
     share = F.col("demand") / F.col("jobs")
     overall_share = F.sum("demand").over(all_cities) / F.sum("jobs").over(all_cities)
-    return demand.select(
-        city, "skill", "demand", share.alias("share"), F.try_divide(share, overall_share).alias("lift")
-    ).join(medians, [city, "skill"], "left")
+    lift = F.try_divide(share, overall_share)
+    shares = demand.select(city, "skill", "demand", share.alias("share"), lift.alias("lift"))
+    return shares.join(median_salaries(asking, city, "skill"), [city, "skill"], "left")
 
 
 def role_comparison(jobs: DataFrame, runs: DataFrame) -> DataFrame:
     """Volume, seniority, pay and mean layer scores for each role that was searched for."""
     roles = Lookup.of(runs.select("run_id", F.lower("role").alias("role")), "roles")
     scores = {name: layer.column for name, layer in LAYER_MEANS.items()}
-    facts = jobs.select("posting_id", "run_id", "job_url", "experience_level", SALARY, *scores.values())
+    needed = ("posting_id", "run_id", "job_url", "experience_level", SALARY, *scores.values())
     return (
-        roles.join(facts, ["run_id"], "left")
+        roles.join(jobs.select(*needed), ["run_id"], "left")
         .groupBy(F.coalesce("role", F.lit("unknown")).alias("role"))
         .agg(
             F.count("*").alias("jobs"),
@@ -84,18 +85,11 @@ def dashboard_slices(jobs: DataFrame) -> DataFrame:
     Jobs aren't copied into their eight slices; only tallies are. For the distinct count, URLs are
     tallied by the set of cells they were seen in, of which there are under a hundred.
     """
-    placed = checkpoint(
-        tally(
-            jobs,
-            location_or_unknown(),
-            "experience_level",
-            skill_group().alias("skill_group"),
-            SALARY,
-            "job_url",
-        )
-    )
-    salaries = _in_every_slice(tally(placed, *SLICE, SALARY))
-    seen_in = placed.groupBy("job_url").agg(F.sort_array(F.collect_set(F.struct(*SLICE))).alias("cells"))
+    cell = (location_or_unknown(), "experience_level", skill_group().alias("skill_group"))
+    placed = materialize(jobs.select(*cell, SALARY, "job_url"), "placed-jobs")
+    salaries = _in_every_slice(checkpoint(tally(placed, *SLICE, SALARY)))
+    cells = F.sort_array(F.collect_set(F.struct(*SLICE))).alias("cells")
+    seen_in = placed.groupBy("job_url").agg(cells)
     urls = (
         _in_every_slice(tally(seen_in, "cells").select("*", F.inline("cells")))
         .distinct()
@@ -133,8 +127,9 @@ def salary_peer_rank(jobs: DataFrame) -> DataFrame:
 
     Ranks are worked out once per distinct salary and looked up, so no peer group is ever sorted.
     """
-    salaried = checkpoint(jobs.select("posting_id", *PEER_GROUP, SALARY)).dropna(subset=[SALARY])
-    ranked = rank_values(salary_counts(salaried, *PEER_GROUP), PEER_GROUP)
+    placed = materialize(jobs.select("posting_id", *PEER_GROUP, SALARY), "placed-jobs")
+    salaried = placed.dropna(subset=[SALARY])
+    ranked = rank_values(checkpoint(salary_counts(salaried, *PEER_GROUP)), PEER_GROUP)
     places = join_null_safe(ranked, quartiles(ranked, PEER_GROUP), PEER_GROUP).select(
         *PEER_GROUP,
         F.col("value").alias(SALARY),
@@ -142,5 +137,5 @@ def salary_peer_rank(jobs: DataFrame) -> DataFrame:
         (F.col("below") / F.greatest(F.col("total") - 1, F.lit(1))).alias("pct_rank"),
         is_outlier(F.col("value")).alias("is_outlier"),
     )
-    placed = Lookup.of(places, "salary-ranks").join(salaried, [*PEER_GROUP, SALARY])
-    return placed.select("posting_id", "peers", "pct_rank", "is_outlier")
+    ranks = Lookup.of(places, "salary-ranks").join(salaried, [*PEER_GROUP, SALARY])
+    return ranks.select("posting_id", "peers", "pct_rank", "is_outlier")

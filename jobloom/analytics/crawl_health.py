@@ -1,29 +1,23 @@
-"""Whether crawling, extraction and cleaning still do their job."""
+"""Whether crawling and extraction still do their job."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.functions import fields, skills
+from jobloom.functions import fields
 from jobloom.functions.dates import utc_week_start
-from jobloom.functions.text import empty_to_null, has_content, strip
+from jobloom.functions.text import empty_to_null, strip
 from jobloom.functions.urls import BOARD_URL
-from jobloom.operators.details import extract_fields, newest_per_url
+from jobloom.operators.details import extract_fields, first_cards, newest_per_url
 from jobloom.operators.keyed import first_per_key
-from jobloom.operators.listings import (
-    FETCH_ORDER,
-    SEARCH,
-    SIGHTING_ORDER,
-    first_sightings,
-    page_url,
-    paginate,
-    planned_searches,
-)
+from jobloom.operators.listings import SEARCH, SIGHTING_ORDER, page_url, paginate, planned_searches
 from jobloom.sources.schemas import PAGE_FIELDS
 
 _COMPARED = ("job_title", "location", "experience")
 
 
-def resume_points(runs: DataFrame, search_pages: DataFrame, board_url: str = BOARD_URL) -> DataFrame:
+def resume_points(
+    runs: DataFrame, search_pages: DataFrame, board_url: str = BOARD_URL
+) -> DataFrame:
     """For each search of a started run: how far paging got, why it ended and where to go on."""
     progress = (
         paginate(search_pages, runs)
@@ -53,7 +47,7 @@ def search_depth_yield(listings: DataFrame) -> DataFrame:
     """Per searched city and page number, how many cards were the first sighting of their URL."""
     page = ["city", "page_no"]
     cards = listings.select(F.lower("city").alias("city"), "page_no", "job_url", *SIGHTING_ORDER)
-    per_url = first_per_key(cards.distinct(), [*page, "job_url"], SIGHTING_ORDER, cards=F.count("*"))
+    per_url = cards.groupBy(*page, "job_url").agg(F.count_distinct("listing_id").alias("cards"))
     seen = per_url.groupBy(*page).agg(F.sum("cards").alias("cards"), F.count("*").alias("urls"))
     firsts = first_per_key(cards.filter(F.col("job_url") != ""), ["job_url"], SIGHTING_ORDER)
     return (
@@ -63,25 +57,26 @@ def search_depth_yield(listings: DataFrame) -> DataFrame:
     )
 
 
-def _comparable_values() -> Column:
+def _comparable_values(source: Column) -> Column:
     return F.create_map(
         F.lit("job_title"),
-        empty_to_null(strip(F.lower("job_title"))),
+        empty_to_null(strip(F.lower(source["job_title"]))),
         F.lit("location_clean"),
-        fields.clean_location(F.col("location")),
+        fields.clean_location(source["location"]),
         F.lit("experience_min"),
-        fields.min_experience(F.col("experience")).cast("string"),
+        fields.min_experience(source["experience"]).cast("string"),
     )
 
 
 def listing_page_mismatch(listings: DataFrame, detail_pages: DataFrame) -> DataFrame:
     """The titles, cities and years of experience on which a card and its page disagree."""
-    cards = first_sightings(listings.select("job_url", *SIGHTING_ORDER, *_COMPARED))
-    pages = newest_per_url(extract_fields(detail_pages).select("job_url", *FETCH_ORDER, *_COMPARED))
+    cards = first_cards(listings, *_COMPARED)
+    pages = newest_per_url(extract_fields(detail_pages, _COMPARED, wanted=cards))
+    card_values = F.explode(_comparable_values(F.col("card"))).alias("field", "card_value")
     return (
-        cards.select("job_url", _comparable_values().alias("card"))
-        .join(pages.select("job_url", _comparable_values().alias("page")), "job_url")
-        .select("job_url", F.explode("card").alias("field", "card_value"), "page")
+        pages.select("job_url", _comparable_values(F.struct(*_COMPARED)).alias("page"))
+        .join(cards.rows, "job_url")
+        .select("job_url", card_values, "page")
         .withColumn("page_value", F.col("page")[F.col("field")])
         .filter(F.col("card_value") != F.col("page_value"))
         .drop("page")
@@ -102,27 +97,3 @@ def extraction_fill_rates(detail_pages: DataFrame) -> DataFrame:
         .unpivot(["week_start", "pages"], list(PAGE_FIELDS), "field", "filled")
         .selectExpr("week_start", "field", "pages", "filled", "filled / pages AS fill_rate")
     )
-
-
-def dropped_skill_tokens(postings: DataFrame) -> DataFrame:
-    """Every skill token that cleaning throws away, with the reason and its number of postings."""
-    tokens = skills.skill_tokens(F.col("key_skills"))
-    junk = F.array_distinct(F.filter(tokens, lambda token: skills.is_junk(token)))
-    counts = postings.select(F.explode(junk).alias("token")).groupBy("token").count()
-    reason = skills.junk_reason(F.col("token")).alias("reason")
-    return counts.select("token", reason, F.col("count").alias("postings"))
-
-
-def unparsed_salary_forms(postings: DataFrame) -> DataFrame:
-    """The shapes of salary texts that say something about pay but yield no number."""
-    salary = F.col("salary")
-    missed = (
-        has_content(salary)
-        & ~F.lower(salary).contains(fields.UNDISCLOSED)
-        & fields.min_salary(salary).isNull()
-    )
-    return (
-        postings.filter(missed)
-        .groupBy(fields.salary_form(salary).alias("form"))
-        .agg(F.count("*").alias("postings"), F.min(salary).alias("example"))
-    )

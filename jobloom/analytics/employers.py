@@ -12,10 +12,11 @@ from jobloom.functions.page_rules import MIN_DESCRIPTION_LENGTH
 from jobloom.functions.text import fingerprint
 from jobloom.functions.urls import without_query
 from jobloom.operators.balance import Lookup
-from jobloom.operators.graph import connected_components, star_links
+from jobloom.operators.graph import star_links, with_component
 from jobloom.operators.similarity import one_edit_links
 from jobloom.operators.versions import current_jobs
-from jobloom.sources.storage import checkpoint
+from jobloom.skill_model import SCORED_SKILLS, columns_of
+from jobloom.sources.storage import materialize
 
 # Endings that state a company's legal form.
 LEGAL_FORMS = (" pvt ltd", " pvt. ltd.", " private limited", " limited", " llp", ", inc.")
@@ -26,8 +27,9 @@ MIN_FUZZY_LENGTH = 10
 def employer_profile(jobs: DataFrame) -> DataFrame:
     """Per employer of current jobs: their number, cities, median pay and most wanted skill."""
     named = jobs.withColumn("employer", employer_name(F.col("company")))
-    current = current_jobs(named, "employer", "location_clean", SALARY, "skill_list")
-    hiring = checkpoint(current.dropna(subset=["employer"]))
+    kept = ("employer", "location_clean", SALARY, "skill_list")
+    current = current_jobs(named, *kept).select(*kept)
+    hiring = materialize(current.dropna(subset=["employer"]), "hiring")
     volumes = hiring.groupBy("employer").agg(
         F.count("*").alias("jobs"), F.count_distinct("location_clean").alias("locations")
     )
@@ -42,30 +44,26 @@ def employer_profile(jobs: DataFrame) -> DataFrame:
     return volumes.join(medians, "employer", "left").join(top_skills, "employer", "left")
 
 
-def _with_root(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
-    """Add ``root``: the smallest value of the column ``node`` that the links connect a row to."""
-    roots = connected_components(links).withColumnRenamed("node", node)
-    return rows.join(roots, node, "left").withColumn("root", F.coalesce("root", node))
-
-
 def employer_name_groups(postings: DataFrame) -> DataFrame:
     """Each employer spelling with the most used one among those it differs from only slightly.
 
     Spellings are linked if they differ in legal form or by one typing slip, and links chain.
     """
     legal_form = f"(?:{'|'.join(map(re.escape, LEGAL_FORMS))})\\z"
-    spellings = checkpoint(
+    counted = (
         postings.groupBy("company")
         .count()
         .groupBy(employer_name(F.col("company")).alias("employer"))
         .agg(F.sum("count").alias("postings"))
         .withColumn("stem", F.regexp_replace("employer", legal_form, ""))
-    ).dropna(subset=["employer"])
-    stems = spellings.select("stem").filter(F.length("stem") >= MIN_FUZZY_LENGTH).distinct()
-    grouped = _with_root(spellings, "stem", one_edit_links(stems, "stem"))
+    )
+    spellings = materialize(counted, "spellings").dropna(subset=["employer"])
+    long_stems = spellings.select("stem").filter(F.length("stem") >= MIN_FUZZY_LENGTH)
+    links = one_edit_links(materialize(long_stems.distinct(), "stems"), "stem")
+    grouped = with_component(spellings, "stem", links)
     most_used = F.min_by("employer", F.struct(-F.col("postings"), "employer")).alias("canonical")
-    canonical = Lookup.of(grouped.groupBy("root").agg(most_used), "canonical-names")
-    return canonical.join(grouped, ["root"]).select("employer", "canonical", "postings")
+    canonical = Lookup.of(grouped.groupBy("component").agg(most_used), "canonical-names")
+    return canonical.join(grouped, ["component"]).select("employer", "canonical", "postings")
 
 
 def repost_groups(postings: DataFrame) -> DataFrame:
@@ -75,13 +73,46 @@ def repost_groups(postings: DataFrame) -> DataFrame:
     description under both, and links chain. Only fingerprints of the texts are shuffled.
     """
     description = F.col("job_description")
-    wording = F.concat(F.lit("text\n"), employer_name(F.col("company")), F.lit("\n"), description)
-    clues = F.array(
-        fingerprint(F.concat(F.lit("url\n"), without_query(F.col("job_url")))),
-        F.when(F.length(description) >= MIN_DESCRIPTION_LENGTH, fingerprint(wording)),
+    signed = F.concat(employer_name(F.col("company")), F.lit("\n"), description)
+    wording = F.when(F.length(description) >= MIN_DESCRIPTION_LENGTH, fingerprint(signed))
+    page = without_query(F.col("job_url")).alias("page")
+    worded = materialize(postings.select(page, wording.alias("wording")), "wordings").dropna()
+    urls = postings.select("job_url").distinct().select("job_url", page)
+    linked = with_component(urls, "page", star_links(worded, "wording", "page"))
+    grouped = materialize(linked.drop("page"), "linked-urls")
+
+    size = F.col("group_size")
+    groups = grouped.groupBy("component").agg(
+        F.min("job_url").alias("group_url"), F.count("*").alias("group_size")
+    )
+    reposted = Lookup.of(groups.filter(size > 1), "repost-groups")
+    return reposted.join(grouped, ["component"], "left").select(
+        "job_url",
+        F.coalesce("group_url", "job_url").alias("group_url"),
+        F.coalesce(size, F.lit(1)).alias("group_size"),
     )
-    evidence = checkpoint(postings.select("job_url", F.explode(clues).alias("clue")).dropna().distinct())
-    urls = evidence.select("job_url").distinct()
-    grouped = _with_root(urls, "job_url", star_links(evidence, "clue", "job_url"))
-    sizes = Lookup.of(grouped.groupBy("root").agg(F.count("*").alias("group_size")), "group-sizes")
-    return sizes.join(grouped, ["root"]).select("job_url", F.col("root").alias("group_url"), "group_size")
+
+
+def vacancy_skill_demand(jobs: DataFrame) -> DataFrame:
+    """Per modelled skill the scrapes, the URLs and the groups of reposts that ever asked for it.
+
+    ``overcount`` is the factor by which a report over all scrapes inflates the skill's demand.
+    """
+    flags = columns_of(SCORED_SKILLS)
+    per_url = jobs.groupBy("job_url").agg(*[F.sum(flag).alias(flag) for flag in flags])
+    counts = [
+        F.expr(f"struct(sum({flag}) AS scrapes, count_if({flag} > 0) AS urls) AS {flag}")
+        for flag in flags
+    ]
+    per_vacancy = per_url.join(repost_groups(jobs), "job_url").groupBy("group_url").agg(*counts)
+    rows = [
+        F.struct(
+            F.lit(skill.label).alias("skill"),
+            F.sum(f"{skill.column}.scrapes").alias("scrapes"),
+            F.sum(f"{skill.column}.urls").alias("advertisements"),
+            F.count_if(F.col(f"{skill.column}.urls") > 0).alias("vacancies"),
+        )
+        for skill in SCORED_SKILLS
+    ]
+    demand = per_vacancy.agg(F.array(*rows).alias("skills")).select(F.inline("skills")).fillna(0)
+    return demand.withColumn("overcount", F.try_divide("scrapes", "vacancies"))

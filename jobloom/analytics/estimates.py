@@ -1,8 +1,11 @@
 """Answers with a stated error, from fixed-size summaries and from resampling."""
 
+from collections import defaultdict
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.analytics.measures import SALARY, listed_skills, location_or_unknown, salary_counts
@@ -20,11 +23,10 @@ ALL_PERIODS = "all"
 _HLL_PRECISION = 14
 # Summaries are merged in two steps, so no task has to take in one from every input split.
 _MERGE_GROUPS = 64
-_BOOTSTRAP_SHARDS = 16
 _STABLE_DECIMALS = 9
 
 
-def _merge_group():
+def _merge_group() -> Column:
     return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
 
 
@@ -50,11 +52,14 @@ def monthly_summaries(jobs: DataFrame) -> DataFrame:
         "skill_list",
     ).select("*", F.posexplode_outer("skill_list").alias("position", "skill"))
     once_per_job = F.coalesce("position", F.lit(0)) == 0
+    counted = {
+        "urls": F.when(once_per_job, F.col("url")),
+        "employers": F.when(once_per_job, F.col("employer")),
+        "skills": F.col("skill"),
+    }
     partial = rows.groupBy("period", "merge_group").agg(
         F.count_if(once_per_job).alias("jobs"),
-        F.hll_sketch_agg(F.when(once_per_job, F.col("url")), _HLL_PRECISION).alias("urls"),
-        F.hll_sketch_agg(F.when(once_per_job, F.col("employer")), _HLL_PRECISION).alias("employers"),
-        F.hll_sketch_agg("skill", _HLL_PRECISION).alias("skills"),
+        *[F.hll_sketch_agg(value, _HLL_PRECISION).alias(name) for name, value in counted.items()],
     )
     return merge_summaries(partial)
 
@@ -76,55 +81,58 @@ def approx_top_skills(jobs: DataFrame, error: float = 0.001) -> DataFrame:
     """The common skills with estimated counts, in memory that doesn't grow with the vocabulary.
 
     As fractions of all listed skills: a count is off by at most ``error``, every skill that reaches
-    twice that is reported, and none that stays below it. The frequent-items sketch is sized to err
-    by less than half of ``error``, which is what cutting halfway between the two needs.
+    twice that is reported, and none that stays below it. The frequent-items sketches and the cut to
+    their top entries each lose under a quarter of ``error``, so the line can be drawn halfway.
     """
-    tracked, reported = round(8 / error), round(1 / error)
-    sketches = (
-        listed_skills(jobs.select(_merge_group(), "skill_list"), "merge_group")
-        .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(skill, {tracked}) AS sketch"), F.count("*").alias("n"))
-    )
-    merged = sketches.agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("total")
+    top = F.expr(f"approx_top_k(skill, {round(4 / error)}, {round(16 / error)})").alias("top")
+    mentions = listed_skills(jobs.select(_merge_group(), "skill_list"), "merge_group")
+    tops = checkpoint(mentions.groupBy("merge_group").agg(top, F.count("*").alias("mentions")))
+    return (
+        tops.select(F.inline("top"))
+        .groupBy(F.col("item").alias("skill"))
+        .agg(F.sum("count").alias("jobs"))
+        .filter(F.col("jobs") >= tops.agg(F.sum("mentions")).scalar() * 1.5 * error)
     )
+
+
+def _resampled_means(counts: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """The ``mean`` of each resample of each skill group.
+
+    In the Poisson bootstrap a salary that n jobs share is drawn Poisson(n) times, independently of
+    the others. So tasks resample their own salary counts, and the cost doesn't grow with the jobs.
+    Each salary seeds its own draws, which makes them the same wherever it is processed.
+    """
+
+    def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = defaultdict(lambda: np.zeros((resamples, 2)))
+        for batch in batches:
+            for row in batch.itertuples():
+                draws = np.random.default_rng(row.seed % 2**64).poisson(row.n, resamples)
+                sums[row.skill_group] += np.outer(draws, [1, row.value])
+        for group, totals in sums.items():
+            frame = pd.DataFrame(totals, columns=["drawn", "total"])
+            yield frame.assign(skill_group=group, resample=frame.index)
+
+    mean = F.round(F.try_divide(F.sum("total"), F.sum("drawn")), _STABLE_DECIMALS)
     return (
-        merged.filter(F.col("total") > 0)
-        .select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
-        .filter(F.col("count") >= F.col("total") * 1.5 * error)
-        .select(F.col("item").alias("skill"), F.col("count").alias("jobs"))
+        counts.withColumn("seed", F.xxhash64("skill_group", "value", F.lit(seed)))
+        .mapInPandas(resample, "drawn double, total double, skill_group string, resample long")
+        .groupBy("skill_group", "resample")
+        .agg(mean.alias("mean"))
     )
 
 
 def salary_group_intervals(
     jobs: DataFrame, confidence: float = 0.95, resamples: int = 2000, seed: int = 0
 ) -> DataFrame:
-    """Bootstrap intervals for the mean salary of the current jobs in each skill group.
-
-    In the Poisson bootstrap a salary that n jobs share is drawn Poisson(n) times, so resampling
-    works on counts per salary, in independent shards, and its cost doesn't grow with the jobs.
-    """
-    grouped = jobs.withColumn("skill_group", skill_group())
-    counts = checkpoint(salary_counts(current_jobs(grouped, "skill_group", SALARY), "skill_group"))
-
-    def resample(shard: pd.DataFrame) -> pd.DataFrame:
-        drawn, total = np.zeros(resamples, dtype=np.int64), np.zeros(resamples)
-        for row in shard.sort_values("value").itertuples():
-            draws = np.random.default_rng(row.seed % 2**64).poisson(row.n, resamples)
-            drawn += draws
-            total += draws * row.value
-        sums = {"resample": np.arange(resamples), "drawn": drawn, "total": total}
-        return pd.DataFrame({"skill_group": shard["skill_group"].iloc[0], **sums})
-
-    tail = (1 - confidence) / 2
+    """Bootstrap intervals for the mean salary of the current jobs in each skill group."""
+    current = current_jobs(jobs.withColumn("skill_group", skill_group()), "skill_group", SALARY)
+    counts = checkpoint(salary_counts(current, "skill_group"))
+    ends = {"ci_lo": (1 - confidence) / 2, "ci_hi": (1 + confidence) / 2}
     intervals = (
-        counts.withColumn("seed", F.xxhash64("skill_group", "value", F.lit(seed)))
-        .groupBy("skill_group", F.pmod("seed", _BOOTSTRAP_SHARDS))
-        .applyInPandas(resample, "skill_group string, resample long, drawn long, total double")
-        .groupBy("skill_group", "resample")
-        .agg(F.round(F.try_divide(F.sum("total"), F.sum("drawn")), _STABLE_DECIMALS).alias("mean"))
+        _resampled_means(counts, resamples, seed)
         .groupBy("skill_group")
-        .agg(F.percentile("mean", tail).alias("ci_lo"), F.percentile("mean", 1 - tail).alias("ci_hi"))
+        .agg(*[F.percentile("mean", place).alias(end) for end, place in ends.items()])
     )
     samples = counts.groupBy("skill_group").agg(
         F.sum("n").alias("n"),
@@ -132,5 +140,5 @@ def salary_group_intervals(
         F.min("value").alias("lowest"),
         F.max("value").alias("highest"),
     )
-    ends = [F.least(F.greatest(end, "lowest"), "highest").alias(end) for end in ("ci_lo", "ci_hi")]
-    return samples.join(intervals, "skill_group").select("skill_group", "n", "avg_salary", *ends)
+    in_range = {end: F.least(F.greatest(end, "lowest"), "highest") for end in ends}
+    return samples.join(intervals, "skill_group").withColumns(in_range).drop("lowest", "highest")

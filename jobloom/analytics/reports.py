@@ -59,8 +59,8 @@ def pay_by_skill(jobs: DataFrame, skills: Sequence[Skill]) -> DataFrame:
 
 def skill_demand(jobs: DataFrame, skills: Sequence[Skill] = MAIN_TOOLS) -> DataFrame:
     """Per skill its ``demand`` in jobs and as ``pct`` of all jobs."""
-    everything = job_count(jobs).alias("jobs")
-    counts = per_skill(jobs, skills, lambda asked: [job_count(jobs, asked).alias("demand"), everything])
+    total = job_count(jobs).alias("jobs")
+    counts = per_skill(jobs, skills, lambda asked: [job_count(jobs, asked).alias("demand"), total])
     return counts.select("skill", "demand", percent(F.col("demand"), F.col("jobs")).alias("pct"))
 
 
@@ -167,9 +167,8 @@ def headline_kpis(jobs: DataFrame) -> DataFrame:
     """One row: the number of jobs, of those with a salary, and its exact median and its mean."""
     salaries = checkpoint(tally(jobs, SALARY))
     median = rank_values(salary_counts(salaries), []).agg(quantile(0.5)).scalar()
-    return with_rounded_salary(pay_by(salaries)).select(
-        F.col("jobs").alias("total_jobs"), "salaried_jobs", median.alias("median_salary"), "avg_salary"
-    )
+    kpis = with_rounded_salary(pay_by(salaries)).withColumn("median_salary", median)
+    return kpis.selectExpr("jobs AS total_jobs", "salaried_jobs", "median_salary", "avg_salary")
 
 
 def missing_salary_as_zero(jobs: DataFrame) -> DataFrame:

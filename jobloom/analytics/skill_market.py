@@ -12,7 +12,7 @@ from jobloom.operators.balance import Lookup
 from jobloom.operators.graph import pagerank
 from jobloom.operators.similarity import most_similar
 from jobloom.operators.versions import current_jobs
-from jobloom.sources.storage import checkpoint
+from jobloom.sources.storage import materialize
 
 SEGMENT = ("location_clean", "experience_level")
 
@@ -33,8 +33,8 @@ def top_skills_by_segment(jobs: DataFrame, top: int = 10) -> DataFrame:
 def skill_pairs(jobs: DataFrame, min_jobs: int = 5) -> DataFrame:
     """The pairs of skills that ``min_jobs`` jobs or more ask for, with lift over chance and pay."""
     lists = baskets.skill_baskets(jobs)
-    common = baskets.common_skills(lists, min_jobs)
-    vocabulary = Lookup.of(common.select("skill", F.struct("skill", "jobs").alias("item")), "skills")
+    item = F.struct("skill", "jobs").alias("item")
+    vocabulary = Lookup.of(baskets.common_skills(lists, min_jobs).select("skill", item), "skills")
     pairs = baskets.item_pairs(baskets.recoded(lists, vocabulary))
     all_jobs = lists.agg(F.sum("jobs")).scalar()
     return pairs.filter(F.col("jobs") >= min_jobs).select(
@@ -79,17 +79,15 @@ def comparable_salaried_jobs(jobs: DataFrame, min_similarity: float = 0.5) -> Da
         F.col(SALARY).isNotNull().alias("is_offer"),
         F.col("skill_list").alias("items"),
     )
-    skilled = checkpoint(current.filter(F.size("items") > 0))
-    profiles = checkpoint(
-        skilled.groupBy(*profile).agg(
-            F.min("posting_id").alias("id"), F.min_by(SALARY, "posting_id").alias("match_salary")
-        )
+    skilled = materialize(current.filter(F.size("items") > 0), "skilled-jobs")
+    first_job = F.struct(
+        F.min("posting_id").alias("posting_id"), F.min_by(SALARY, "posting_id").alias("salary")
     )
-    salaries = profiles.filter("is_offer").select(F.col("id").alias("match_id"), "match_salary")
-    matches = (
-        most_similar(profiles, min_similarity)
-        .join(salaries, "match_id")
-        .join(profiles.select("id", *profile), "id")
+    profiles = materialize(skilled.groupBy(*profile).agg(first_job.alias("id")), "profiles")
+    matches = Lookup.of(most_similar(profiles, min_similarity).join(profiles, "id"), "matches")
+    return matches.join(skilled.filter(~F.col("is_offer")), profile).select(
+        "posting_id",
+        F.col("match_id.posting_id").alias("match_id"),
+        "similarity",
+        F.col("match_id.salary").alias("match_salary"),
     )
-    matched = Lookup.of(matches, "matches").join(skilled.filter(~F.col("is_offer")), profile)
-    return matched.select("posting_id", "match_id", "similarity", "match_salary")

@@ -12,7 +12,8 @@ from jobloom.operators.graph import ancestors
 
 def taxonomy_skills(skill_terms: DataFrame) -> DataFrame:
     """The taxonomy's distinct terms as ``skill``, lower-cased like those in a job's list."""
-    return skill_terms.select(F.lower("term").alias("skill")).filter(F.col("skill") != "").distinct()
+    skills = skill_terms.select(F.lower("term").alias("skill"))
+    return skills.filter(F.col("skill") != "").distinct()
 
 
 def skill_vocabulary(jobs: DataFrame, skill_terms: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def skill_vocabulary(jobs: DataFrame, skill_terms: DataFrame) -> DataFrame:
 
 
 def taxonomy_rollup(jobs: DataFrame, skill_terms: DataFrame) -> DataFrame:
-    """For every term, the jobs that ask for it or for anything below it, each once, and their pay."""
+    """For every term, the jobs that ask for it or anything below it, each once, and their pay."""
     tree = skill_terms.select(F.col("term_id").alias("node"), F.col("parent_id").alias("parent"))
     lineage = ancestors(tree)
     names = skill_terms.select(F.col("term_id").alias("node"), F.lower("term").alias("skill"))
@@ -45,7 +46,7 @@ def taxonomy_rollup(jobs: DataFrame, skill_terms: DataFrame) -> DataFrame:
         .groupBy(F.col("ancestor").alias("term_id"))
         .agg(*baskets.summed_totals())
     )
-    sizes = lineage.groupBy(F.col("ancestor").alias("term_id")).agg(F.count("*").alias("subtree_terms"))
+    sizes = lineage.groupBy("ancestor").count().toDF("term_id", "subtree_terms")
     return (
         skill_terms.join(sizes, "term_id")
         .join(demand, "term_id", "left")
@@ -55,10 +56,11 @@ def taxonomy_rollup(jobs: DataFrame, skill_terms: DataFrame) -> DataFrame:
 
 
 def _names_skill() -> Column:
-    """Whether ``text`` has ``skill`` with no letter or digit touching it."""
+    """Whether ``text``, which has ``word``, has ``skill`` with no letter or digit touching it."""
     literal = F.replace("skill", F.lit(r"\E"), F.lit(r"\E\\E\Q"))
     before, after = F.lit(rf"(?:\A|[^{ALPHANUMERIC}])\Q"), F.lit(rf"\E(?![{ALPHANUMERIC}])")
-    return F.contains("text", "skill") & F.rlike("text", F.concat(before, literal, after))
+    in_text = F.contains("text", "skill") & F.rlike("text", F.concat(before, literal, after))
+    return (F.col("skill") == F.col("word")) | in_text
 
 
 def description_skill_mentions(jobs: DataFrame, skill_terms: DataFrame) -> DataFrame:

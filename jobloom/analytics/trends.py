@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from jobloom.analytics.measures import WEIGHT, job_count, location_or_unknown, per_skill, tally
 from jobloom.functions.dates import utc_date, utc_week_start
-from jobloom.operators.cleaning import clean_jobs
-from jobloom.operators.versions import change_history, current_jobs_since, first_jobs, in_chunks
+from jobloom.operators.versions import current_jobs_since, first_jobs
 from jobloom.skill_model import SCORED_SKILLS, columns_of
 from jobloom.sources.storage import checkpoint
 
@@ -36,11 +35,8 @@ def weekly_skill_trend(jobs: DataFrame) -> DataFrame:
         by=["week_start"],
     )
     recent = Window.partitionBy("skill").orderBy("week_start").rowsBetween(1 - SMOOTHING_WEEKS, 0)
-    return weekly.select(
-        "*",
-        F.try_divide("demand", "new_jobs").alias("share"),
-        F.try_divide(F.sum("demand").over(recent), F.sum("new_jobs").over(recent)).alias("share_4w"),
-    )
+    smoothed = F.try_divide(F.sum("demand").over(recent), F.sum("new_jobs").over(recent))
+    return weekly.withColumns({"share": F.try_divide("demand", "new_jobs"), "share_4w": smoothed})
 
 
 def open_jobs_by_day(jobs: DataFrame) -> DataFrame:
@@ -71,8 +67,3 @@ def open_jobs_by_day(jobs: DataFrame) -> DataFrame:
     still_open = F.sum(F.col("first_seen") - F.col("last_seen")).over(so_far)
     open_jobs = (still_open + F.col("last_seen")).alias("open_jobs")
     return daily.select("day", "location_clean", open_jobs, "first_seen", "last_seen")
-
-
-def posting_change_history(postings: DataFrame) -> DataFrame:
-    """Each advertisement's versions, with the period in which each one held."""
-    return change_history(clean_jobs(in_chunks(postings)))

@@ -13,7 +13,8 @@ from jobloom.functions.text import (
     empty_to_null,
     first_match,
     has_alphanumeric,
-    lines,
+    lines_where,
+    strip,
 )
 
 MAX_NAME_LENGTH = 99
@@ -138,11 +139,10 @@ def experience(candidates: Column, body_text: Column) -> Column:
 
 
 def _money_line(text: Column, without: Sequence[str]) -> Column:
-    def about_money(line: Column) -> Column:
-        lowered = F.lower(line)
+    def about_money(line: Column, lowered: Column) -> Column:
         return contains_any(lowered, MONEY_WORDS) & ~contains_any(lowered, without)
 
-    return _first(lines(text), about_money)
+    return F.get(lines_where(text, about_money), 0)
 
 
 def salary(
@@ -157,15 +157,14 @@ def salary(
     return F.coalesce(
         F.when(mentions_salary, _money_line(body_text, without=("year", "yrs"))),
         _money_line(pay_text, without=("year",)),
-        F.trim(first_match(body_text, PAY.format(n="[0-9]+" if compat else AMOUNT))),
+        strip(first_match(body_text, PAY.format(n="[0-9]+" if compat else AMOUNT))),
     )
 
 
 def description(body_text: Column, boilerplate: Sequence[str] = BOILERPLATE_PHRASES) -> Column:
     """The prose above the skills section as one line; null if there is too little of it."""
 
-    def is_prose(line: Column) -> Column:
-        lowered = F.lower(line)
+    def is_prose(line: Column, lowered: Column) -> Column:
         return (
             (F.length(line) >= MIN_LINE_LENGTH)
             & has_alphanumeric(line)
@@ -174,22 +173,23 @@ def description(body_text: Column, boilerplate: Sequence[str] = BOILERPLATE_PHRA
         )
 
     above_skills = F.rtrim(F.regexp_replace(body_text, SKILLS_SECTION, ""))
-    prose = F.array_join(F.filter(lines(above_skills), is_prose), " ")
+    prose = F.array_join(lines_where(above_skills, is_prose), " ")
     return _first(F.array(prose), lambda text: F.length(text) >= MIN_DESCRIPTION_LENGTH)
 
 
-def key_skills(links: Column, heading_offsets: Column) -> Column:
+def key_skills(links: Column) -> Column:
     """The first distinct skill links after the first skills heading that has any.
 
-    ``heading_offsets`` holds, for each heading, how many of ``links`` come before its end.
+    ``links`` has the links' ``texts`` and, as ``starts``, how many come before each heading's end.
     """
 
     def is_skill(text: Column) -> Column:
         return F.length(text).between(2, MAX_SKILL_LENGTH) & ~F.lower(text).isin(*NAVIGATION_LINKS)
 
-    per_heading = F.transform(
-        heading_offsets, lambda offset: F.filter(F.slice(links, offset + 1, F.size(links)), is_skill)
-    )
+    def skills_from(start: Column) -> Column:
+        return F.filter(F.slice(links["texts"], start + 1, F.size(links["texts"])), is_skill)
+
+    per_heading = F.transform(links["starts"], skills_from)
     skills = F.array_distinct(_first(per_heading, lambda found: F.size(found) > 0))
     return empty_to_null(F.array_join(F.slice(skills, 1, MAX_SKILLS), SKILL_SEPARATOR))
 

@@ -1,6 +1,6 @@
 """Unicode-aware string helpers; Spark's ``trim`` and ``\\s`` only know ASCII white space."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -26,6 +26,11 @@ def contains_any(text: Column, phrases: Iterable[str]) -> Column:
     return any_of(text.contains(phrase) for phrase in phrases)
 
 
+def substitute(text: Column, replacements: Mapping[str, str]) -> Column:
+    """The replacement for the whole text if there is one, else the text."""
+    return F.coalesce(*[F.when(text == old, new) for old, new in replacements.items()], text)
+
+
 def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
@@ -57,8 +62,10 @@ def all_matches(text: Column, pattern: str, group: int = 0) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
-def lines(text: Column) -> Column:
-    return F.split(text, "\n")
+def lines_where(text: Column, passes: Callable[[Column, Column], Column]) -> Column:
+    """The lines that pass a test, which gets each line as it is and in lower case."""
+    lines, lowered = F.split(text, "\n"), F.split(F.lower(text), "\n")
+    return F.array_compact(F.zip_with(lines, lowered, lambda a, b: F.when(passes(a, b), a)))
 
 
 def words(text: Column) -> Column:

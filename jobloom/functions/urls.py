@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jobloom.functions.text import substitute
+
 BOARD_URL = "https://www.jobs.example"
 
 # Cities that the board files under a double name.
@@ -14,8 +16,7 @@ CITY_SLUGS = {
 
 def search_url(role: Column, city: Column, page_no: Column, board_url: str = BOARD_URL) -> Column:
     """The address of one result page of the search for a role in a city."""
-    name = F.lower(city)
-    slug = F.coalesce(*[F.when(name == plain, double) for plain, double in CITY_SLUGS.items()], name)
+    slug = substitute(F.lower(city), CITY_SLUGS)
     role_slug = F.translate(role, " ", "-")
     paging = F.when(page_no > 1, F.format_string("-%d?page=%d", page_no, page_no)).otherwise("")
     return F.concat(F.lit(f"{board_url}/"), role_slug, F.lit("-jobs-in-"), slug, paging)

@@ -15,7 +15,7 @@ from jobloom.operators import baskets
 from jobloom.operators.balance import Lookup
 from jobloom.operators.keyed import last_per_key
 from jobloom.operators.versions import current_jobs
-from jobloom.sources.storage import checkpoint
+from jobloom.sources.storage import materialize
 
 CONTEXT_SKILLS = 64
 MIN_SPELLING_OVERLAP = 0.6
@@ -36,59 +36,66 @@ def _trigrams(skill: Column) -> Column:
     return F.array_distinct(all_matches(_compact(skill), "(?=(...)).", 1))
 
 
-def _spelling_candidates(vocabulary: DataFrame) -> DataFrame:
+def _spelling_evidence(skill: Column, canonical: Column) -> Column:
+    """How two spellings resemble each other; null if they don't, or are too rare to judge."""
+    in_both = F.array_intersect(_trigrams(skill), _trigrams(canonical))
+    overlap = F.try_divide(F.size(in_both), F.size(_trigrams(canonical)))
+    return (
+        F.when(_compact(skill) == _compact(canonical), "spacing")
+        .when(F.col("expected_together") < MIN_EXPECTED_TOGETHER, None)
+        .when(_compact(skill) == _initials(canonical), "initials")
+        .when(_initials(skill) == _compact(canonical), "initials")
+        .when(overlap >= MIN_SPELLING_OVERLAP, "wording")
+    )
+
+
+def _candidates(vocabulary: DataFrame, total_jobs: int) -> DataFrame:
     """Each ``skill`` with the better established ``canonical`` skills that it resembles.
 
     A skill is only held against the leading skill under each of its trigrams and its initials, so
     candidates grow with the vocabulary and not with its square.
     """
-    skill, canonical = F.col("skill"), F.col("canonical")
+    skill, leader = F.col("skill"), F.col("leader")
     keys = F.array_union(_trigrams(skill), F.array(_compact(skill), _initials(skill)))
     filed = vocabulary.withColumn("key", F.explode(keys)).filter(F.col("key") != "")
-    leaders = filed.groupBy("key").agg(F.max(F.struct("in_taxonomy", "jobs", "skill")).alias("leader"))
-    overlap = F.try_divide(
-        F.size(F.array_intersect(_trigrams(skill), _trigrams(canonical))), F.size(_trigrams(canonical))
-    )
-    abbreviates = (_compact(skill) == _initials(canonical)) | (_initials(skill) == _compact(canonical))
-    evidence = (
-        F.when(_compact(skill) == _compact(canonical), "spacing")
-        .when(abbreviates, "initials")
-        .when(overlap >= MIN_SPELLING_OVERLAP, "wording")
-    )
+    standing = F.struct("in_taxonomy", "jobs", "skill")
+    leaders = Lookup.of(filed.groupBy("key").agg(F.max(standing).alias("leader")), "leading-skills")
     return (
-        Lookup.of(leaders, "leading-skills")
-        .join(filed, ["key"])
+        leaders.join(filed, ["key"])
+        .filter(skill != leader["skill"])
         .select(
             "skill",
-            F.col("leader.skill").alias("canonical"),
+            leader["skill"].alias("canonical"),
             F.col("jobs").alias("alias_jobs"),
-            F.col("leader.jobs").alias("canonical_jobs"),
+            leader["jobs"].alias("canonical_jobs"),
+            (F.col("jobs") / total_jobs * leader["jobs"]).alias("expected_together"),
         )
-        .filter(skill != canonical)
-        .distinct()
-        .withColumn("evidence", evidence)
+        .withColumn("evidence", _spelling_evidence(skill, F.col("canonical")))
         .dropna(subset=["evidence"])
+        .distinct()
     )
 
 
-def _contexts(lists: DataFrame, shares: dict[str, float]) -> DataFrame:
-    """Per skill, how much more often than usual each of the context skills accompanies it."""
-    present = F.array_intersect("items", F.lit(list(shares)).cast("array<string>"))
-    beside = (
-        baskets.unpacked(lists.withColumn("beside", F.array_append(present, "")))
-        .withColumn("beside", F.explode("beside"))
-        .groupBy("skill", "beside")
-        .agg(F.sum("jobs").alias("jobs"))
-        .groupBy("skill")
-        .agg(F.map_from_entries(F.collect_list(F.struct("beside", "jobs"))).alias("beside"))
-    )
+def _contexts(listed: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """Per listed skill, how much more often than usual each context skill accompanies it."""
+    names = F.lit(list(shares)).cast("array<string>")
+    usual_shares = F.lit(list(shares.values())).cast("array<double>")
+    # The empty name is beside every skill, so its count is the skill's own.
+    beside = F.explode(F.array_append(F.array_intersect("items", names), ""))
+    counts = F.map_from_entries(F.collect_list(F.struct("beside", "jobs"))).alias("counts")
 
     def surplus(other: Column, usual: Column) -> Column:
-        rate = F.coalesce(F.col("beside")[other], F.lit(0)) / F.col("beside")[""]
+        rate = F.coalesce(F.col("counts")[other], F.lit(0)) / F.col("counts")[""]
         return F.struct(other.alias("skill"), ((rate - usual) / F.sqrt(usual)).alias("surplus"))
 
-    names, usual = F.lit(list(shares)).cast("array<string>"), F.lit(list(shares.values()))
-    return beside.select("skill", F.zip_with(names, usual.cast("array<double>"), surplus).alias("context"))
+    return (
+        listed.withColumn("beside", beside)
+        .groupBy("skill", "beside")
+        .agg(F.sum("jobs").alias("jobs"))
+        .groupBy("skill")
+        .agg(counts)
+        .select("skill", F.zip_with(names, usual_shares, surplus).alias("context"))
+    )
 
 
 def _context_similarity() -> Column:
@@ -99,12 +106,33 @@ def _context_similarity() -> Column:
         return F.filter(context, lambda entry: ~entry["skill"].isin(*pair))["surplus"]
 
     def dot(left: Column, right: Column) -> Column:
-        return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda a, b: a + b)
+        products = F.zip_with(left, right, lambda x, y: x * y)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
     own, other = others("context"), others("canonical_context")
     return F.try_divide(dot(own, other), F.sqrt(dot(own, own) * dot(other, other)))
 
 
+def _with_usage(candidates: Lookup, lists: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """Add ``jobs_together`` and ``context_similarity`` to each candidate."""
+    listed = lists.select("basket_id", "jobs", "items", F.explode("items").alias("skill"))
+    ends = candidates.rows.select(F.explode(F.array("skill", "canonical")).alias("skill"))
+    involved = Lookup.of(ends.distinct(), "involved-skills").join(listed, ["skill"], "semi")
+    contexts = Lookup.of(_contexts(involved, shares), "skill-contexts")
+
+    with_both = F.when(F.array_contains("items", F.col("canonical")), F.col("jobs")).otherwise(0)
+    counted = (
+        candidates.join(listed, ["skill"])
+        .groupBy(*candidates.rows.columns)
+        .agg(F.sum(with_both).alias("jobs_together"))
+        .join(contexts.rows, "skill")
+    )
+    of_canonical = contexts.renamed(skill="canonical", context="canonical_context")
+    both = of_canonical.join(counted, ["canonical"], keys_like=candidates.rows)
+    similar = both.withColumn("context_similarity", _context_similarity())
+    return similar.drop("context", "canonical_context")
+
+
 def discover_aliases(jobs: DataFrame, skill_terms: DataFrame) -> DataFrame:
     """One row per proposed ``alias``, with its ``canonical`` skill and the evidence for it.
 
@@ -112,35 +140,14 @@ def discover_aliases(jobs: DataFrame, skill_terms: DataFrame) -> DataFrame:
     """
     lists = baskets.skill_baskets(current_jobs(jobs, "skill_list", SALARY))
     known = taxonomy_skills(skill_terms).withColumn("in_taxonomy", F.lit(True))
-    vocabulary = checkpoint(baskets.common_skills(lists, 1).join(known, "skill", "left"))
+    vocabulary = materialize(baskets.common_skills(lists, 1).join(known, "skill", "left"), "skills")
     total = lists.filter(F.size("items") > 0).agg(F.sum("jobs")).first()[0] or 1
     commonest = vocabulary.orderBy(F.desc("jobs"), "skill").take(CONTEXT_SKILLS)
-    contexts = _contexts(lists, {row.skill: row.jobs / total for row in commonest})
 
-    candidates = Lookup.of(_spelling_candidates(vocabulary), "alias-candidates")
-    both = F.when(F.array_contains("items", F.col("canonical")), F.col("jobs")).otherwise(0)
-    expected = F.col("alias_jobs") / total * F.col("canonical_jobs")
-    measured = (
-        candidates.join(lists.withColumn("skill", F.explode("items")), ["skill"], spread_by=["basket_id"])
-        .groupBy(*candidates.rows.columns)
-        .agg(F.sum(both).alias("jobs_together"))
-        .join(contexts, "skill")
-        .join(contexts.toDF("canonical", "canonical_context"), "canonical")
-        .withColumns({"expected_together": expected, "context_similarity": _context_similarity()})
-    )
-    interchangeable = (
-        (expected >= MIN_EXPECTED_TOGETHER)
-        & (F.col("jobs_together") <= expected * MAX_LIFT)
-        & (F.col("context_similarity") >= MIN_CONTEXT_SIMILARITY)
-    )
-    proposals = measured.filter((F.col("evidence") == "spacing") | interchangeable)
-    return last_per_key(proposals, ["skill"], ["canonical_jobs", "canonical"]).select(
-        F.col("skill").alias("alias"),
-        "canonical",
-        "evidence",
-        "alias_jobs",
-        "canonical_jobs",
-        "jobs_together",
-        "expected_together",
-        "context_similarity",
-    )
+    candidates = Lookup.of(_candidates(vocabulary, total), "alias-candidates")
+    measured = _with_usage(candidates, lists, {row.skill: row.jobs / total for row in commonest})
+    kept_apart = F.col("jobs_together") <= F.col("expected_together") * MAX_LIFT
+    used_alike = F.col("context_similarity") >= MIN_CONTEXT_SIMILARITY
+    proposals = measured.filter((F.col("evidence") == "spacing") | (kept_apart & used_alike))
+    best = last_per_key(proposals, ["skill"], ["canonical_jobs", "canonical"])
+    return best.withColumnRenamed("skill", "alias")

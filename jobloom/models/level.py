@@ -1,39 +1,40 @@
 """Seniority from a job's wording, for postings that don't state the experience they need."""
 
-from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import StringIndexer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.fields import KNOWN_LEVELS
-from jobloom.models.supervised import JobModel, field_tokens, text_tokens, with_features
+from jobloom.models.supervised import MLlibJobModel, field_tokens, text_tokens, token_hasher
 
+_TRUTH = ("posting_id", "held_out", "experience_level")
 
-@dataclass(frozen=True)
-class LevelModel(JobModel):
-    """Multinomial logistic regression on the words of title and description, and the skills."""
 
-    classifier: LogisticRegressionModel
+class LevelModel(MLlibJobModel):
+    """Naive Bayes on the words of title and description, and the skills.
+
+    It is fitted by counting, in one pass; logistic regression took 25 passes to gain two points.
+    """
 
     @staticmethod
     def examples(jobs: DataFrame) -> DataFrame:
         tokens = F.concat(text_tokens(), field_tokens("skill", F.col("skill_list"))).alias("tokens")
         labelled = F.col("experience_level").isin(*KNOWN_LEVELS).alias("labelled")
-        return jobs.select("posting_id", "held_out", "experience_level", tokens, labelled)
+        return jobs.select(*_TRUTH, tokens, labelled)
 
     @classmethod
     def fit(cls, learning: DataFrame) -> Self:
-        label = F.array_position(F.lit(list(KNOWN_LEVELS)), F.col("experience_level")) - 1
-        logistic = LogisticRegression(
-            family="multinomial", regParam=3e-3, standardization=False, maxIter=25, tol=1e-4
-        )
-        return cls(logistic.fit(with_features(learning).withColumn("label", label)))
+        levels = StringIndexer(inputCol="experience_level", outputCol="label", handleInvalid="keep")
+        stages = [levels, token_hasher(2**15), NaiveBayes(smoothing=0.1)]
+        return cls(Pipeline(stages=stages).fit(learning))
 
     def predict(self, examples: DataFrame) -> DataFrame:
-        level = F.get(F.lit(list(KNOWN_LEVELS)), F.col("prediction").cast("int"))
-        return _levels(self.classifier.transform(with_features(examples)), level)
+        level = F.get(F.lit(self.fitted.stages[0].labels), F.col("prediction").cast("int"))
+        return _levels(self.fitted.transform(examples), level)
 
     @staticmethod
     def abstain(examples: DataFrame) -> DataFrame:
@@ -45,13 +46,6 @@ class LevelModel(JobModel):
         right = (F.col("predicted_level") == F.col("experience_level")).cast("int")
         return known.agg(F.avg(right).alias("accuracy")).first().asDict()
 
-    def save(self, path: str) -> None:
-        self.classifier.write().overwrite().save(path)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(LogisticRegressionModel.read().session(spark).load(path))
-
 
 def _levels(examples: DataFrame, level: Column) -> DataFrame:
-    return examples.select("posting_id", "held_out", "experience_level", level.alias("predicted_level"))
+    return examples.select(*_TRUTH, level.alias("predicted_level"))

@@ -41,20 +41,23 @@ def phrase_contexts(postings: DataFrame) -> DataFrame:
 
     A pattern is the word before, the run's capitalisation and the word after: 'with X X helps'.
     """
-    descriptions = spread_small_scan(postings.select("job_description"))
+    clause = F.col("clause")
     clauses = (
-        descriptions.select(F.explode(all_matches(F.col("job_description"), _CLAUSE)).alias("clause"))
-        .withColumn("clause", squeeze(F.col("clause")))
-        .select(F.split(F.lower("clause"), " ").alias("words"), _shape(F.col("clause")).alias("shape"))
+        spread_small_scan(postings.select("job_description"))
+        .select(F.explode(all_matches(F.col("job_description"), _CLAUSE)).alias("clause"))
+        .select(squeeze(clause).alias("clause"))
+        .select(F.split(F.lower(clause), " ").alias("words"), _shape(clause).alias("shape"))
     )
     start, length, size = F.col("start"), F.col("length"), F.size("words")
     runs = clauses.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1))).withColumn(
         "length", F.explode(F.sequence(F.lit(1), F.least(F.lit(MAX_PHRASE_WORDS), size - start)))
     )
-    before, after = (F.coalesce(F.get("words", at), F.lit(_CLAUSE_EDGE)) for at in (start - 1, start + length))
+    edge = F.lit(_CLAUSE_EDGE)
+    before, after = (F.coalesce(F.get("words", at), edge) for at in (start - 1, start + length))
     pattern = F.concat_ws(" ", before, F.substr("shape", start * 2 + 1, length * 2 - 1), after)
     phrase = F.array_join(F.slice("words", start + 1, length), " ")
-    return runs.groupBy(phrase.alias("phrase"), pattern.alias("pattern")).agg(F.count("*").alias("mentions"))
+    contexts = runs.groupBy(phrase.alias("phrase"), pattern.alias("pattern"))
+    return contexts.agg(F.count("*").alias("mentions"))
 
 
 def discover_phrases(postings: DataFrame, known: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -65,7 +68,7 @@ def discover_phrases(postings: DataFrame, known: DataFrame, min_score: float = 0
     that strays into a good pattern once doesn't pass.
     """
     teacher = Lookup.of(known.select("phrase", F.lit(True).alias("known")), "known-skills")
-    contexts = materialize(teacher.join(phrase_contexts(postings), ["phrase"], "left"), "contexts")
+    contexts = teacher.join(materialize(phrase_contexts(postings), "contexts"), ["phrase"], "left")
     precision = (F.count("known") / (F.count("*") + _PRIOR_MISSES)).alias("precision")
     patterns = contexts.groupBy("pattern").agg(precision).filter(F.col("precision") > 0)
     return (

@@ -1,16 +1,16 @@
 """What drives pay, and what a job that doesn't disclose it is likely to offer."""
 
-from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml import Pipeline
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.analytics.measures import SALARY
 from jobloom.functions.fields import employer_name
-from jobloom.models.supervised import JobModel, distinct_words, field_tokens, with_features
+from jobloom.models.supervised import MLlibJobModel, distinct_words, field_tokens, token_hasher
 from jobloom.skill_model import SCORED_SKILLS, columns_of
 from jobloom.sources.literals import small_frame
 
@@ -37,8 +37,8 @@ def salary_regression(jobs: DataFrame) -> DataFrame:
     if cells:
         table = np.array(cells, dtype=float)
         x, counts, y = table[:, :-2], table[:, -2], table[:, -1]
-        fitted = _weighted_least_squares(x, y, counts)
-        rows = [(term, value, int(counts.sum())) for term, value in zip(["intercept", *features], fitted)]
+        fitted = zip(["intercept", *features], _weighted_least_squares(x, y, counts))
+        rows = [(term, value, int(counts.sum())) for term, value in fitted]
     return small_frame(jobs.sparkSession, rows, "term string, coefficient double, n long")
 
 
@@ -46,20 +46,17 @@ def _weighted_least_squares(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -
     """The intercept, then a slope per column; 0 for a constant column."""
     x_mean, y_mean = np.average(x, axis=0, weights=weights), np.average(y, weights=weights)
     scale, varying = np.sqrt(weights), np.ptp(x, axis=0) > 0
-    slopes = np.zeros(x.shape[1])
-    slopes[varying] = np.linalg.lstsq((x - x_mean)[:, varying] * scale[:, None], (y - y_mean) * scale)[0]
+    centred, slopes = (x - x_mean)[:, varying], np.zeros(x.shape[1])
+    slopes[varying] = np.linalg.lstsq(centred * scale[:, None], (y - y_mean) * scale)[0]
     return [float(y_mean - x_mean @ slopes), *slopes.tolist()]
 
 
-@dataclass(frozen=True)
-class SalaryModel(JobModel):
+class SalaryModel(MLlibJobModel):
     """Ridge regression of log pay on title words, employer, place, experience and skills.
 
     On the log scale effects multiply, outliers lose their pull, and the estimate is a median.
     """
 
-    regression: LinearRegressionModel
-
     @staticmethod
     def examples(jobs: DataFrame) -> DataFrame:
         facts = {
@@ -81,12 +78,13 @@ class SalaryModel(JobModel):
     @classmethod
     def fit(cls, learning: DataFrame) -> Self:
         label = F.log1p(F.least(SALARY, F.lit(MAX_PLAUSIBLE_SALARY)))
-        ridge = LinearRegression(regParam=2e-4, standardization=False, maxIter=40, tol=1e-5)
-        return cls(ridge.fit(with_features(learning).withColumn("label", label)))
+        ridge = LinearRegression(regParam=5e-4, standardization=False, maxIter=15)
+        stages = [token_hasher(2**16), ridge]
+        return cls(Pipeline(stages=stages).fit(learning.withColumn("label", label)))
 
     def predict(self, examples: DataFrame) -> DataFrame:
         estimate = F.least(F.greatest(F.expm1("prediction"), F.lit(0)), F.lit(MAX_PLAUSIBLE_SALARY))
-        return _estimates(self.regression.transform(with_features(examples)), estimate)
+        return _estimates(self.fitted.transform(examples), estimate)
 
     @staticmethod
     def abstain(examples: DataFrame) -> DataFrame:
@@ -97,13 +95,6 @@ class SalaryModel(JobModel):
         error = F.abs(F.col("predicted_salary") - F.col(SALARY))
         return predictions.agg(F.avg(error).alias("mean_absolute_error")).first().asDict()
 
-    def save(self, path: str) -> None:
-        self.regression.write().overwrite().save(path)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(LinearRegressionModel.read().session(spark).load(path))
-
 
 def _estimates(examples: DataFrame, estimate: Column) -> DataFrame:
     return examples.select("posting_id", "held_out", SALARY, estimate.alias("predicted_salary"))

@@ -1,6 +1,7 @@
 """Segments of jobs that ask for similar skills."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobloom.skill_model import FLAGGED_SKILLS, columns_of
 from jobloom.sources.literals import small_frame
-from jobloom.sources.storage import checkpoint
+from jobloom.sources.storage import materialize
 
 _FLAGS = columns_of(FLAGGED_SKILLS)
 _STARTS = 32
@@ -23,27 +24,33 @@ class Segmentation:
     segments: DataFrame
 
 
+class _Clusters(NamedTuple):
+    labels: np.ndarray
+    means: np.ndarray
+    distances: np.ndarray
+
+
 def segment_jobs(jobs: DataFrame, count: int = 6, seed: int = 0) -> Segmentation:
     """K-means over the skill flags of the jobs that list any skill.
 
     Eleven flags allow 2,048 profiles at most. Spark counts the jobs of each, and clustering those
-    weighted points equals clustering the jobs; it is cheap enough to take the best of many starts,
-    and its outcome doesn't depend on how the jobs are partitioned.
+    weighted points equals clustering the jobs. Unlike MLlib's k-means this can afford the best of
+    many starts, never leaves a segment empty and doesn't depend on how the jobs are partitioned.
     """
     code = sum(F.shiftleft(flag, place) for place, flag in enumerate(_FLAGS))
     profile = F.when(F.size("skill_list") > 0, code).alias("profile")
-    profiled = checkpoint(jobs.select("posting_id", profile)).dropna()
+    profiled = materialize(jobs.select("posting_id", profile), "profiles").dropna()
     tallies = sorted(profiled.groupBy("profile").count().collect())
 
     placements, summaries = [], []
     if tallies:
         codes, weights = np.array(tallies).T
         points = (codes[:, None] >> np.arange(len(_FLAGS)) & 1).astype(float)
-        random = np.random.default_rng(seed)
-        starts = (_k_means(points, weights, min(count, len(points)), random) for _ in range(_STARTS))
-        labels, means, distances = min(starts, key=lambda found: weights @ found[2] ** 2)
+        random, count = np.random.default_rng(seed), min(count, len(points))
+        starts = (_k_means(points, weights, count, random) for _ in range(_STARTS))
+        labels, means, distances = min(starts, key=lambda found: weights @ found.distances**2)
         placements = list(zip(codes.tolist(), labels.tolist(), distances.tolist()))
-        summaries = [(n, int(weights[labels == n].sum()), *mean) for n, mean in enumerate(means.tolist())]
+        summaries = [(n, int(weights[labels == n].sum()), *means[n].tolist()) for n in range(count)]
 
     spark = jobs.sparkSession
     places = small_frame(spark, placements, "profile int, segment int, distance double")
@@ -56,19 +63,22 @@ def segment_jobs(jobs: DataFrame, count: int = 6, seed: int = 0) -> Segmentation
 
 def _k_means(
     points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Labels, means and distances of distinct points. A missing cluster starts k-means++ style."""
-    means = points[[random.choice(len(points), p=weights / weights.sum())]]
-    labels = np.full(len(points), -1)
+) -> _Clusters:
+    """Lloyd's algorithm on distinct points. A missing cluster is started as in k-means++."""
+
+    def draw(chances: np.ndarray) -> np.ndarray:
+        return points[[random.choice(len(points), p=chances / chances.sum())]]
+
+    means, labels = draw(weights), np.full(len(points), -1)
     for _ in range(_MAX_STEPS):
         squared = ((points[:, None] - means) ** 2).sum(axis=2)
         if len(means) < count:
-            chances = weights * squared.min(axis=1)
-            means = np.vstack([means, points[random.choice(len(points), p=chances / chances.sum())]])
+            means = np.vstack([means, draw(weights * squared.min(axis=1))])
             continue
         used, nearest = np.unique(squared.argmin(axis=1), return_inverse=True)
         if (nearest == labels).all():
             break
         labels = nearest
-        means = np.array([np.average(points, axis=0, weights=weights * (labels == n)) for n in range(len(used))])
-    return labels, means, np.linalg.norm(points - means[labels], axis=1)
+        members = weights * (labels == np.arange(len(used))[:, None])
+        means = members @ points / members.sum(axis=1, keepdims=True)
+    return _Clusters(labels, means, np.linalg.norm(points - means[labels], axis=1))

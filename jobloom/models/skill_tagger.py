@@ -37,6 +37,7 @@ class SkillTagger(JobModel):
 
     @classmethod
     def fit(cls, learning: DataFrame) -> Self:
+        """The intercept is the score of a job without any token; a token's weight undoes that."""
         sums = [F.count("*").alias("jobs"), *[F.sum(flag).alias(flag) for flag in _FLAGS]]
         totals = learning.agg(*sums).first()
         counts = learning.withColumn("token", F.explode("tokens")).groupBy("token").agg(*sums)
@@ -45,8 +46,9 @@ class SkillTagger(JobModel):
         for flag in _FLAGS:
             base_rate = (totals[flag] + 0.5) / (totals["jobs"] + 1)
             prior = _log_odds(F.lit(0), F.lit(0), base_rate)
-            present = _log_odds(F.col(flag), F.col("jobs"), base_rate)
-            absent = _log_odds(totals[flag] - F.col(flag), totals["jobs"] - F.col("jobs"), base_rate)
+            tagged, jobs = F.col(flag), F.col("jobs")
+            present = _log_odds(tagged, jobs, base_rate)
+            absent = _log_odds(totals[flag] - tagged, totals["jobs"] - jobs, base_rate)
             own.append(F.when(is_total, prior).otherwise(present - absent).alias(flag))
             shared.append((absent - prior).alias(flag))
         evidence = counts.filter(is_total | (F.col("jobs") >= _MIN_JOBS)).select(
@@ -70,7 +72,7 @@ class SkillTagger(JobModel):
 
     @staticmethod
     def evaluate(predictions: DataFrame) -> dict[str, float | None]:
-        """The area under the ROC curve, averaged over the skills, from a histogram of the scores."""
+        """The area under the ROC curve, averaged over the skills, from a histogram of scores."""
         steps = (
             predictions.dropna(subset=["tagged"])
             .groupBy("skill", F.floor(F.col("score") * _SCORE_STEPS).alias("step"))
@@ -95,7 +97,8 @@ def _weight(flag: str) -> str:
 
 def _log_odds(tagged: Column, jobs: Column, base_rate: float) -> Column:
     """The log-odds of a tag among some jobs, pulled towards the base rate when they are few."""
-    return F.log((tagged + _PRIOR_JOBS * base_rate) / (jobs - tagged + _PRIOR_JOBS * (1 - base_rate)))
+    rate = (tagged + _PRIOR_JOBS * base_rate) / (jobs + _PRIOR_JOBS)
+    return F.log(rate) - F.log1p(-rate)
 
 
 def _per_skill(jobs: DataFrame, scores: dict[str, Column]) -> DataFrame:

@@ -1,9 +1,11 @@
-"""What the supervised models have in common: a split by time and hashed token features."""
+"""What the supervised models have in common: an interface, a split by time and token features."""
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +13,6 @@ from pyspark.sql import functions as F
 from jobloom.functions.text import words
 from jobloom.operators.balance import Lookup
 
-FEATURE_COUNT = 2**16
-
 
 class JobModel(ABC):
     """A model that learns one property of jobs from those that have it and predicts it for all."""
@@ -34,7 +34,7 @@ class JobModel(ABC):
     @staticmethod
     @abstractmethod
     def abstain(examples: DataFrame) -> DataFrame:
-        """The rows of ``predict`` with null predictions, for when there is nothing to learn from."""
+        """The rows of ``predict`` with null predictions, for when nothing can be learned."""
 
     @staticmethod
     @abstractmethod
@@ -51,6 +51,20 @@ class JobModel(ABC):
         """The model that was saved at ``path``."""
 
 
+@dataclass(frozen=True)
+class MLlibJobModel(JobModel):
+    """A model that is a fitted sequence of MLlib stages."""
+
+    fitted: PipelineModel
+
+    def save(self, path: str) -> None:
+        self.fitted.write().overwrite().save(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        return cls(PipelineModel.read().session(spark).load(path))
+
+
 def with_held_out(jobs: DataFrame, cutoff: datetime) -> DataFrame:
     """Flag as ``held_out`` every scrape of the URLs first seen at or after the cutoff.
 
@@ -76,10 +90,10 @@ def distinct_words(column: str) -> Column:
 
 def text_tokens() -> Column:
     """The words of a job's title and of its whole description."""
-    return F.concat(field_tokens("title", distinct_words("job_title")), distinct_words("job_description"))
+    title = field_tokens("title", distinct_words("job_title"))
+    return F.concat(title, distinct_words("job_description"))
 
 
-def with_features(examples: DataFrame) -> DataFrame:
-    """Hash ``tokens`` into a vector of fixed size, so unseen values need no vocabulary."""
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURE_COUNT, binary=True)
-    return hasher.transform(examples)
+def token_hasher(features: int) -> HashingTF:
+    """Hashes ``tokens`` into a vector of fixed size, so unseen values need no vocabulary."""
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True)

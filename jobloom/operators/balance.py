@@ -2,15 +2,69 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.operators.keyed import join_null_safe
-from jobloom.sources.storage import scratch_folder
+from jobloom.sources.storage import checkpoint, scratch_folder
 
-HOT_KEY_SHARE = 0.001
-MAX_SALTS = 1024
+SALT = "_salt"
+
+_PIECES_PER_PARTITION = 4
+# Without dictionaries and with a light codec, a table can't be vastly larger in memory than stored.
+_TRUE_TO_SIZE = {"parquet.enable.dictionary": "false", "compression": "snappy"}
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that hold more than a quarter of a task's fair share of some facts.
+
+    Each is to be cut into pieces of that size. So there are fewer than four such keys per shuffle
+    partition, whatever the data, and they are safe to broadcast.
+    """
+
+    keys: Sequence[str]
+    pieces: DataFrame
+
+    @classmethod
+    def of(cls, facts: DataFrame, keys: Sequence[str]) -> Self:
+        """Find them in one pass that shuffles only hashes and counts."""
+        counts = facts.groupBy(F.xxhash64(*keys).alias("_hot_key")).count()
+        share = F.col("count") / counts.agg(F.sum("count")).scalar()
+        pieces = F.ceil(share * _PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession))
+        cut = counts.select("_hot_key", pieces.alias("_pieces")).filter(F.col("_pieces") > 1)
+        return cls(keys, checkpoint(cut))
+
+    def salted(self, facts: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
+        """Add ``SALT``, the piece of its key that a fact is in, from a hash of ``spread_by``.
+
+        That is all columns unless given. The salt isn't random, so a task that is run again after a
+        failure routes every fact the same way.
+        """
+        piece = F.pmod(F.xxhash64(*(spread_by or facts.columns)), "_pieces")
+        return self._with_salt(facts, F.nvl2("_pieces", piece, F.lit(0)))
+
+    def copied(self, table: DataFrame) -> DataFrame:
+        """Each row once for every ``SALT`` that facts of its key can have."""
+        last = F.coalesce("_pieces", F.lit(1)) - 1
+        return self._with_salt(table, F.explode(F.sequence(F.lit(0), last)))
+
+    def split(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The facts of the hot keys, and the others."""
+        return self._matched(facts, "semi"), self._matched(facts, "anti")
+
+    def _matched(self, frame: DataFrame, how: str) -> DataFrame:
+        is_hot = F.xxhash64(*self.keys) == F.col("_hot_key")
+        return frame.join(F.broadcast(self.pieces), is_hot, how)
+
+    def _with_salt(self, frame: DataFrame, salt: Column) -> DataFrame:
+        return self._matched(frame, "left").withColumn(SALT, salt).drop("_hot_key", "_pieces")
 
 
 @dataclass(frozen=True)
@@ -21,11 +75,11 @@ class Lookup:
     fits_broadcast: bool
 
     @classmethod
-    def of(cls, frame: DataFrame, purpose: str) -> "Lookup":
+    def of(cls, frame: DataFrame, purpose: str) -> Self:
         """Store the frame and check its real size against the session's broadcast threshold."""
         spark = frame.sparkSession
         folder = scratch_folder(spark, purpose)
-        rows = folder.store(frame)
+        rows = folder.store(frame, **_TRUE_TO_SIZE)
         threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
         return cls(rows, folder.size_in_bytes() <= threshold)
 
@@ -37,47 +91,29 @@ class Lookup:
         facts: DataFrame,
         keys: Sequence[str],
         how: str = "inner",
+        keys_like: DataFrame | None = None,
         spread_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Join ``facts``, as the left side, to the table. Null keys match each other.
+        """An inner, left, semi or anti join of ``facts`` to the table. Null keys match each other.
 
-        A small table is broadcast. Otherwise the keys that hold a large share of the facts are
-        salted, and only their rows of the table are copied.
+        A small table is broadcast. Otherwise the hot keys of the facts are salted, and only their
+        rows of the table are copied. Finding them takes a pass over the facts, or over
+        ``keys_like``, a frame with the same keys that is cheaper to compute.
         """
         if self.fits_broadcast:
             return join_null_safe(facts, F.broadcast(self.rows), keys, how)
-        return salted_join(facts, self.rows, keys, how, spread_by)
-
-
-def salted_join(
-    facts: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    spread_by: Sequence[str] = (),
-) -> DataFrame:
-    """An inner, left, semi or anti join that spreads each hot key of ``facts`` over many tasks.
-
-    One pass finds the hot keys, at most 1 / ``HOT_KEY_SHARE`` of them. A fact's salt is a hash of
-    its ``spread_by`` columns, by default all. It isn't random, so a task that is run again after a
-    failure routes every fact the same way.
-    """
-    key_hash = F.xxhash64(*keys)
-    hot = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(key_hash.isin(hot), min(4 * partitions, MAX_SALTS)).otherwise(1)
-    fact_hash = F.xxhash64(*(spread_by or facts.columns))
-    salted = facts.withColumn("_salt", F.pmod(fact_hash, salts).cast("int"))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
+        hot = HotKeys.of(facts if keys_like is None else keys_like, keys)
+        salted, copied = hot.salted(facts, spread_by), hot.copied(self.rows)
+        return join_null_safe(salted, copied, [*keys, SALT], how).drop(SALT)
 
 
 def spread_small_scan(frame: DataFrame) -> DataFrame:
-    """Give every core a share of costly per-row work when a scan has too few splits to do so.
+    """Give every core a share of costly per-row work when a scan is too small to do so itself.
 
-    An input with a split for every other core is returned as it is, so nothing large is shuffled.
+    Parquet can't be split inside a row group, so such a scan often runs as a single task. An input
+    with more splits than there are cores is returned as it is: nothing large is shuffled.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or 2 * frame.rdd.getNumPartitions() > cores:
+    if frame.isStreaming or frame.rdd.getNumPartitions() > cores:
         return frame
     return frame.repartition(cores)

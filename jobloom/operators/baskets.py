@@ -38,7 +38,8 @@ def average_salary() -> Column:
 def skill_baskets(jobs: DataFrame) -> DataFrame:
     """Each distinct skill list, the empty one too, as stored ``items`` with an id and totals."""
     grouped = jobs.groupBy(F.col("skill_list").alias("items"))
-    return materialize(grouped.agg(F.min("posting_id").alias("basket_id"), *job_totals()), "baskets")
+    basket_id = F.min("posting_id").alias("basket_id")
+    return materialize(grouped.agg(basket_id, *job_totals()), "baskets")
 
 
 def unpacked(baskets: DataFrame) -> DataFrame:

@@ -15,21 +15,23 @@ _PARSED = ("location_clean", "experience_min", "experience_level", "salary_lpa_m
 @cache
 def _steps(model: SkillModel, compat: bool) -> tuple[dict[str, Column], ...]:
     """The derived columns, in steps that let each costly value be computed once and then reused."""
-    skill_list, joined = F.col("skill_list"), F.col("key_skills")
+    named, joined, skill_list = F.col("_named_skills"), F.col("_joined_skills"), F.col("skill_list")
+    key_skills = F.when(F.size(skill_list) > 0, F.concat_ws(skills.SKILL_SEPARATOR, skill_list))
     return (
         {
             "location_clean": fields.clean_location(F.col("location")),
             "experience_min": fields.min_experience(F.col("experience")),
             "salary_lpa_min": fields.min_salary(F.col("salary"), compat),
-            "skill_list": skills.skill_list(F.col("key_skills"), model),
+            "_named_skills": skills.named_skills(F.col("key_skills"), model),
         },
         {
             "experience_level": fields.experience_level(F.col("experience_min"), compat),
-            "key_skills": F.array_join(skill_list, skills.SKILL_SEPARATOR),
+            "skill_list": F.sort_array(F.array_distinct(named)),
+            "_joined_skills": F.concat_ws(skills.SKILL_SEPARATOR, named),
         },
-        {flag.column: skills.skill_flag(flag, skill_list, joined) for flag in model.flags},
+        {flag.column: skills.skill_flag(flag, named, joined) for flag in model.flags},
         {layer.column: skills.flag_sum(layer.skills) for layer in model.layers}
-        | {"key_skills": F.when(joined != "", joined)},
+        | {"key_skills": key_skills},
     )
 
 

@@ -27,7 +27,7 @@ def _with_status(files: DataFrame) -> DataFrame:
 
 
 def check_records(files: DataFrame) -> DataFrame:
-    """One row per record, with its ``verdict``, its raw text and its ``values``.
+    """One row per record, with its ``verdict``, its ``values`` and, if rejected, its text.
 
     A file without usable records still has a row, with its status as the verdict.
     """
@@ -42,12 +42,13 @@ def check_records(files: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     nulled = F.transform(csv_fields(record), lambda text: F.when(~text.isin(*NULL_WORDS), text))
-    return records.withColumn("values", nulled).select(
+    judged = records.withColumn("values", nulled).withColumn("verdict", verdict)
+    return judged.select(
         "file_id",
         "status",
         (F.col("position") + 1).alias("record_no"),
-        verdict.alias("verdict"),
-        "record",
+        "verdict",
+        F.when(F.col("verdict") != ACCEPTED, record).alias("record"),
         "values",
     )
 
@@ -65,7 +66,8 @@ def rejections(checked: DataFrame) -> DataFrame:
 
 def audit(files: DataFrame) -> DataFrame:
     """Per file: its status, its record counts by verdict and the file that it repeats, if any."""
-    counts = [F.count_if(F.col("verdict") == v).alias(v) for v in (ACCEPTED, MALFORMED, MISSING_URL)]
+    verdicts = (ACCEPTED, MALFORMED, MISSING_URL)
+    counts = [F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in verdicts]
     tallies = check_records(files).groupBy("file_id", "status").agg(*counts)
 
     digests = files.select("file_id", "delivered_at", fingerprint(F.col("content")).alias("digest"))

@@ -1,73 +1,116 @@
 """From stored detail pages to postings."""
 
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions import page_rules
 from jobloom.functions.text import has_content
+from jobloom.operators.balance import Lookup
 from jobloom.operators.keyed import last_per_key
 from jobloom.operators.listings import FETCH_ORDER, SIGHTING_ORDER, blank_to_null, first_sightings
-from jobloom.operators.page_scan import scan_detail_pages
+from jobloom.operators.page_scan import pages_to_scan, scan_detail_pages
 from jobloom.sources.schemas import PAGE_FIELDS, POSTING_FIELDS
 
 
-def marked_up_fields(compat: bool = False) -> dict[str, Column]:
-    """The fields that a scanned page's markup gives away."""
-    body = F.col("body_text")
+class Field(NamedTuple):
+    """A rule, and the parts of a scanned page that it reads."""
+
+    rule: Column
+    parts: tuple[str, ...]
+
+
+def page_part(name: str) -> Field:
+    return Field(F.col(name), (name,))
+
+
+def _applied(rule: Callable[..., Column], *parts: str, **options: bool) -> Field:
+    return Field(rule(*map(F.col, parts), **options), parts)
+
+
+@cache
+def marked_up_fields(compat: bool = False) -> Mapping[str, Field]:
+    """The fields that a page's markup gives away."""
+    pay_parts = ("body_text", "mentions_salary", "pay_text")
     return {
-        "job_title": F.col("title"),
-        "company": page_rules.company(F.col("company_candidates")),
-        "location": page_rules.location(F.col("location_candidates")),
-        "experience": page_rules.experience(F.col("experience_candidates"), body),
-        "salary": page_rules.salary(body, F.col("mentions_salary"), F.col("pay_text"), compat),
-        "job_description": page_rules.description(body),
-        "key_skills": page_rules.key_skills(F.col("links"), F.col("heading_offsets")),
+        "job_title": page_part("title"),
+        "company": _applied(page_rules.company, "company_candidates"),
+        "location": _applied(page_rules.location, "location_candidates"),
+        "experience": _applied(page_rules.experience, "experience_candidates", "body_text"),
+        "salary": _applied(page_rules.salary, *pay_parts, compat=compat),
+        "job_description": _applied(page_rules.description, "body_text"),
+        "key_skills": _applied(page_rules.key_skills, "skill_links"),
     }
 
 
-def stated_fields() -> dict[str, Column]:
-    """The fields that a scanned page's plain text gives away."""
-    return page_rules.stated_facts(F.col("body_text"))
+@cache
+def stated_fields() -> Mapping[str, Field]:
+    """The fields that a page's plain text gives away."""
+    facts = page_rules.stated_facts(F.col("body_text"))
+    return {name: Field(rule, ("body_text",)) for name, rule in facts.items()}
+
+
+def _posting_field(name: str, compat: bool) -> Field:
+    """A field from the page's markup, or else from its plain text."""
+    found = [each[name] for each in (marked_up_fields(compat), stated_fields()) if name in each]
+    parts = tuple(part for field in found for part in field.parts)
+    return Field(F.coalesce(*[field.rule for field in found]), parts)
+
 
+def _with_fields(pages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
+    """Replace ``html`` by the fields."""
+    scanned = scan_detail_pages(pages, [part for field in fields.values() for part in field.parts])
+    values = [field.rule.alias(name) for name, field in fields.items()]
+    return scanned.select(*pages.drop("html").columns, *values)
 
-def per_fetch(detail_pages: DataFrame, **fields: Column) -> DataFrame:
+
+def per_fetch(detail_pages: DataFrame, **fields: Field) -> DataFrame:
     """The given fields for each distinct fetch. A failed fetch counts as an empty page."""
-    pages = scan_detail_pages(detail_pages.select("fetch_id", "url", "html"))
-    return pages.select("fetch_id", *[rule.alias(name) for name, rule in fields.items()]).distinct()
+    pages = pages_to_scan(detail_pages, "fetch_id", keep_failed=True)
+    return _with_fields(pages, fields).drop("url").distinct()
+
 
+def extract_fields(
+    detail_pages: DataFrame,
+    names: Sequence[str] = PAGE_FIELDS,
+    compat: bool = False,
+    wanted: Lookup | None = None,
+) -> DataFrame:
+    """The posting fields of each successful fetch, with its ``job_url``, time and id.
 
-def extract_fields(detail_pages: DataFrame, compat: bool = False) -> DataFrame:
-    """The nine fields of each successful fetch: from its markup, or else from its plain text."""
-    fetched = detail_pages.filter(F.col("html").isNotNull()).select(*FETCH_ORDER, "url", "html")
-    sources = (marked_up_fields(compat), stated_fields())
-    fields = [
-        F.coalesce(*[source[name] for source in sources if name in source]).alias(name)
-        for name in PAGE_FIELDS
-    ]
-    pages = scan_detail_pages(fetched)
-    return blank_to_null(pages.select(*FETCH_ORDER, F.col("url").alias("job_url"), *fields))
+    If the ``wanted`` URLs are few enough to broadcast, other pages are skipped unparsed. If not,
+    all are parsed where they lie, which costs less than shuffling their markup into a join.
+    """
+    pages = pages_to_scan(detail_pages, *FETCH_ORDER)
+    if wanted and wanted.fits_broadcast:
+        pages = wanted.renamed(job_url="url").join(pages, ["url"], "semi")
+    found = _with_fields(pages, {name: _posting_field(name, compat) for name in names})
+    return blank_to_null(found).withColumnRenamed("url", "job_url")
 
 
-def listed_companies(listings: DataFrame) -> DataFrame:
-    """Each listed URL with the company on its first card, all that a posting takes from there."""
-    needed = ("job_url", "company", "page_no", *SIGHTING_ORDER)
-    cards = listings.select(*[name for name in needed if name in listings.columns])
-    return first_sightings(cards).select("job_url", F.col("company").alias("listed_company"))
+def first_cards(listings: DataFrame, *columns: str) -> Lookup:
+    """Each listed ``job_url`` with ``card``, a struct of these columns of its first sighting."""
+    needed = ("job_url", *columns, "page_no", *SIGHTING_ORDER)
+    cards = first_sightings(listings.select(*[name for name in needed if name in listings.columns]))
+    return Lookup.of(cards.select("job_url", F.struct(*columns).alias("card")), "first-cards")
 
 
 def newest_per_url(pages: DataFrame) -> DataFrame:
     return last_per_key(pages, ["job_url"], FETCH_ORDER)
 
 
-def assemble(listed: DataFrame, detail_pages: DataFrame, compat: bool = False) -> DataFrame:
-    """A posting for each of ``listed_companies`` from its newest good page, with that fetch's ids.
+def assemble(cards: Lookup, detail_pages: DataFrame, compat: bool = False) -> DataFrame:
+    """A posting for each of ``first_cards`` from its newest good page, with that fetch's ids.
 
     The card's company is more reliable than the page's and wins unless it is blank.
     """
-    on_card = F.when(has_content(F.col("listed_company")), F.col("listed_company"))
+    on_card = F.when(has_content(F.col("card.company")), F.col("card.company"))
     return (
-        newest_per_url(extract_fields(detail_pages, compat))
-        .join(listed, "job_url")
+        newest_per_url(extract_fields(detail_pages, compat=compat, wanted=cards))
+        .join(cards.rows, "job_url")
         .withColumn("company", F.coalesce(on_card, "company"))
         .select(*POSTING_FIELDS, *FETCH_ORDER)
     )
@@ -75,7 +118,7 @@ def assemble(listed: DataFrame, detail_pages: DataFrame, compat: bool = False) -
 
 def postings_of(listings: DataFrame, detail_pages: DataFrame, compat: bool = False) -> DataFrame:
     """The ten-field posting of every listed URL that has a good page."""
-    return assemble(listed_companies(listings), detail_pages, compat).select(*POSTING_FIELDS)
+    return assemble(first_cards(listings, "company"), detail_pages, compat).select(*POSTING_FIELDS)
 
 
 def failures(listings: DataFrame, detail_pages: DataFrame) -> DataFrame:

@@ -1,64 +1,83 @@
-"""Graph computations as sequences of joins. Every iteration is stored on shared storage."""
+"""Graph computations as sequences of joins. Every iteration is kept on shared storage."""
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Callable
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from jobloom.operators.balance import Lookup
+from jobloom.operators.balance import SALT, HotKeys, Lookup
 from jobloom.sources.storage import checkpoint, materialize
 
 MAX_PAGERANK_ITERATIONS = 200
 
+_BROADCAST_HOPS = 3
+
 
 def star_links(members: DataFrame, key: str, node: str) -> DataFrame:
     """Edges ``a``, ``b`` that connect the nodes sharing a key: n - 1 for n nodes, not all pairs."""
-    hubs = (
-        members.groupBy(key)
-        .agg(F.min(node).alias("b"), F.max(node).alias("_last"))
-        .filter(F.col("b") != F.col("_last"))
-        .drop("_last")
-    )
-    return Lookup.of(hubs, "hubs").join(members, [key]).select(F.col(node).alias("a"), "b")
+    ends = members.groupBy(key).agg(F.min(node).alias("b"), F.max(node).alias("last"))
+    hubs = Lookup.of(ends.filter(F.col("b") != F.col("last")).drop("last"), "hubs")
+    return hubs.join(members, [key]).select(F.col(node).alias("a"), "b")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` of the edges ``a``, ``b`` with ``root``, the smallest node it is connected to.
+def _components(links: DataFrame) -> Lookup:
+    """The ``component`` of each ``node`` that doesn't name its component itself.
 
-    Roots themselves have no row. Large-star and small-star steps alternate (Kiveris et al.,
-    "Connected Components in MapReduce and Beyond", 2014), so a chain of n nodes takes about log n
-    iterations.
+    The graph is contracted until no edge is left: every node takes the name of its foremost
+    neighbour in an order that changes from step to step (after Bögeholz et al., "In-database
+    connected component analysis", 2020). Finished components drop out and the rest shrink by a
+    constant factor, so a chain of n nodes takes about log n ever cheaper steps.
     """
-    edges = links.filter(F.col("a") != F.col("b")).select(
-        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
-    )
-    while True:
-        edges = materialize(edges.distinct(), "edges")
-        if _only_stars(edges):
-            return edges
-        edges = _small_star(_large_star(edges))
+    steps: list[Lookup] = []
+    for step in count():
+        proper = links.filter(F.col("a") != F.col("b"))
+        ordered = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        edges = checkpoint(ordered.distinct())
+        if steps and edges.isEmpty():
+            break
+        steps.append(Lookup.of(_new_names(edges, step), "contraction"))
+        links = _renamed(_renamed(edges, "a", steps[-1]), "b", steps[-1], keys_like=edges)
+
+    final = Lookup(steps[-1].rows.limit(0), fits_broadcast=True)
+    for names in reversed(steps):
+        moved = _renamed(names.rows.withColumn("component", F.col("node")), "component", names)
+        resolved = _followed(moved, "component", final)
+        final = Lookup.of(resolved.union(final.rows).distinct(), "components")
+    return final
 
 
-def _lowest_neighbours(edges: DataFrame) -> Lookup:
-    return Lookup.of(edges.groupBy("node").agg(F.min("root").alias("lowest")), "neighbours")
+def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
+    """Add ``component``, a value that rows share exactly if links connect their ``node`` values."""
+    labelled = rows.withColumn("component", F.col(node))
+    return _followed(labelled, "component", _components(links))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each edge's lower end on to that end's own lowest neighbour."""
-    joined = _lowest_neighbours(edges).renamed(node="root").join(edges, ["root"], "left")
-    return joined.select("node", F.coalesce("lowest", "root").alias("root"))
+def _new_names(edges: DataFrame, step: int) -> DataFrame:
+    """The first step goes by the nodes' own order, which collapses ``star_links`` at once."""
 
+    def placed(end: str) -> Column:
+        shuffled = F.xxhash64(end, F.lit(step)) if step else F.lit(0)
+        return F.struct(shuffled.alias("place"), F.col(end).alias("node"))
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hang each node and its lower neighbours from the lowest of them."""
-    node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = _lowest_neighbours(edges).join(edges, ["node"])
-    return joined.select(node.alias("node"), F.col("lowest").alias("root"))
+    ahead, behind = F.least(placed("a"), placed("b")), F.greatest(placed("a"), placed("b"))
+    return edges.groupBy(behind["node"].alias("node")).agg(F.min(ahead)["node"].alias("component"))
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether no node that hangs from a root has any other edge."""
-    ends = edges.select(F.posexplode(F.array("root", "node")).alias("hangs", "node"))
-    degrees = ends.groupBy("node").agg(F.max("hangs").alias("hangs"), F.count("*").alias("degree"))
-    return degrees.filter((F.col("hangs") == 1) & (F.col("degree") > 1)).isEmpty()
+def _followed(
+    rows: DataFrame, column: str, names: Lookup, keys_like: DataFrame | None = None
+) -> DataFrame:
+    joined = names.renamed(component="_name", node=column).join(rows, [column], "left", keys_like)
+    return joined.withColumn(column, F.coalesce("_name", column)).drop("_name")
+
+
+def _renamed(
+    rows: DataFrame, column: str, names: Lookup, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """Apply one step. Following a broadcast costs no shuffle, so it is done several times over."""
+    for _ in range(_BROADCAST_HOPS if names.fits_broadcast else 1):
+        rows = _followed(rows, column, names, keys_like)
+    return rows
 
 
 def ancestors(nodes: DataFrame) -> DataFrame:
@@ -73,75 +92,87 @@ def ancestors(nodes: DataFrame) -> DataFrame:
     )
     reach = 1
     while True:
-        shortest = paths.groupBy("node", "ancestor").agg(F.min("steps").alias("steps"))
-        stored = Lookup.of(shortest, "ancestors")
-        farthest = stored.rows.filter(F.col("steps") == reach)
+        shortest = checkpoint(paths.groupBy("node", "ancestor").agg(F.min("steps").alias("steps")))
+        farthest = shortest.filter(F.col("steps") == reach).selectExpr("node", "ancestor AS via")
         if farthest.isEmpty():
-            return stored.rows.drop("steps")
-        beyond = stored.renamed(node="via").join(
-            farthest.select("node", F.col("ancestor").alias("via")), ["via"]
-        )
-        paths = stored.rows.union(beyond.select("node", "ancestor", F.col("steps") + reach))
+            return shortest.drop("steps")
+        beyond = farthest.join(shortest.withColumnRenamed("node", "via"), "via")
+        paths = shortest.union(beyond.select("node", "ancestor", F.col("steps") + reach))
         reach *= 2
 
 
-def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """``node``, ``neighbours`` and weighted ``rank`` for undirected edges ``a``, ``b``, ``weight``.
 
     With W the weights and D the nodes' total weights, rank = D y (1 - damping) / n where
     (D - damping W) y = 1. That system is symmetric, so conjugate gradients solve it in a fraction
-    of the passes of power iteration; this is the form with one pass per step (Chronopoulos and
-    Gear, 1989). A residual within ``tolerance`` bounds the relative error of every rank by it.
+    of the passes of power iteration. ``tolerance`` bounds the relative error of every rank.
+
+    The edges are partitioned once, with those of a hub spread over several tasks, and stay in
+    place; an iteration shuffles only values per node.
     """
-    both_ways = F.array(
-        F.struct(F.col("a").alias("source"), F.col("b").alias("node")),
-        F.struct(F.col("b").alias("source"), F.col("a").alias("node")),
-    )
-    edges = checkpoint(links.select(F.inline(both_ways), F.col("weight").cast("double")))
-    state = (
-        edges.groupBy("node")
-        .agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
-        .selectExpr("*", "0d AS y", "1d AS residual", "0d AS direction", "0d AS effect")
-    )
-    previous_norm = step = None
+    both_ways = "inline(array(struct(a AS source, b AS node), struct(b AS source, a AS node)))"
+    stored = materialize(links, "edges").selectExpr(both_ways, "double(weight) AS weight")
+    salted = HotKeys.of(stored, ["source"]).salted(stored)
+    edges = salted.repartition(max(stored.rdd.getNumPartitions(), 1), "source", SALT).persist()
+
+    def inflow(state: DataFrame) -> DataFrame:
+        salts = F.explode(F.sequence(F.lit(0), "last_salt")).alias(SALT)
+        copies = state.select(F.col("node").alias("source"), "scaled", salts)
+        sent = edges.join(copies.hint("shuffle_hash"), ["source", SALT])
+        return sent.select("node", (F.col("weight") * F.col("scaled") * damping).alias("inflow"))
+
+    try:
+        nodes = edges.groupBy(F.col("source").alias("node")).agg(
+            F.count("*").alias("neighbours"),
+            F.sum("weight").alias("strength"),
+            F.max(SALT).alias("last_salt"),
+        )
+        solved, node_count = _conjugate_gradients(nodes, inflow, tolerance)
+    finally:
+        edges.unpersist()
+    rank = F.col("strength") * F.col("y") * (1 - damping) / node_count
+    return solved.select("node", "neighbours", rank.alias("rank"))
+
+
+def _conjugate_gradients(
+    nodes: DataFrame, inflow: Callable[[DataFrame], DataFrame], tolerance: float
+) -> tuple[DataFrame, int]:
+    """The nodes with their ``y``, and their number.
+
+    This is the form with one pass per step (Chronopoulos and Gear, 1989), preconditioned by D.
+    """
+    state = nodes.selectExpr("*", "0d AS y", "1d AS residual", "0d AS direction", "0d AS effect")
+    product = F.col("residual") - F.col("inflow")
+    step = previous_norm = None
     for _ in range(MAX_PAGERANK_ITERATIONS):
-        state, measured = _multiply(edges, state, damping)
+        state = state.withColumn("scaled", F.col("residual") / F.col("strength"))
+        carried = [F.max(name).alias(name) for name in state.columns if name != "node"]
+        multiplied = (
+            state.unionByName(inflow(state), allowMissingColumns=True)
+            .groupBy("node")
+            .agg(*carried, F.sum("inflow").alias("inflow"))
+        )
+        observation = Observation()
+        state = checkpoint(
+            multiplied.observe(
+                observation,
+                F.count("*").alias("nodes"),
+                F.max(F.abs("residual")).alias("worst"),
+                F.sum(F.col("residual") * F.col("scaled")).alias("norm"),
+                F.sum(product * F.col("scaled")).alias("curvature"),
+            )
+        )
+        measured = observation.get
         if not measured["nodes"] or measured["worst"] <= tolerance:
-            rank = F.col("strength") * F.col("y") * (1 - damping) / max(measured["nodes"], 1)
-            return state.select("node", "neighbours", rank.alias("rank"))
+            return state, measured["nodes"]
         norm = measured["norm"]
         carry = norm / previous_norm if step else 0.0
         step = norm / (measured["curvature"] - (carry * norm / step if step else 0.0))
         previous_norm = norm
         direction = F.col("scaled") + F.col("direction") * carry
-        effect = F.col("product") + F.col("effect") * carry
-        state = state.withColumns(
-            {
-                "y": F.col("y") + direction * step,
-                "residual": F.col("residual") - effect * step,
-                "direction": direction,
-                "effect": effect,
-            }
-        ).drop("scaled", "product")
+        effect = product + F.col("effect") * carry
+        moved = {"y": F.col("y") + direction * step, "residual": F.col("residual") - effect * step}
+        moved |= {"direction": direction, "effect": effect}
+        state = state.withColumns(moved).drop("inflow")
     raise RuntimeError(f"PageRank did not converge in {MAX_PAGERANK_ITERATIONS} iterations")
-
-
-def _multiply(edges: DataFrame, state: DataFrame, damping: float) -> tuple[DataFrame, dict]:
-    """Add ``scaled``, the residual over D, and its ``product`` with D - damping W; measure both."""
-    scaled = F.col("residual") / F.col("strength")
-    sent = edges.join(state.select(F.col("node").alias("source"), scaled.alias("scaled")), "source")
-    received = sent.groupBy("node").agg(F.sum(F.col("weight") * F.col("scaled")).alias("inflow"))
-    observation = Observation()
-    multiplied = (
-        state.join(received, "node")
-        .withColumns({"scaled": scaled, "product": F.col("residual") - F.col("inflow") * damping})
-        .drop("inflow")
-        .observe(
-            observation,
-            F.count("*").alias("nodes"),
-            F.max(F.abs("residual")).alias("worst"),
-            F.sum(F.col("residual") * F.col("scaled")).alias("norm"),
-            F.sum(F.col("product") * F.col("scaled")).alias("curvature"),
-        )
-    )
-    return materialize(multiplied, "ranks"), observation.get

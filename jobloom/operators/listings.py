@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.urls import BOARD_URL, search_url
 from jobloom.operators.keyed import first_per_key, last_per_key
-from jobloom.operators.page_scan import scan_search_pages
+from jobloom.operators.page_scan import pages_to_scan, scan_search_pages
 from jobloom.sources.schemas import LISTING
 
 SEARCH = ("run_id", "city_ord")
@@ -46,39 +46,38 @@ def _linked_cards(pages: DataFrame, *page_columns: str) -> DataFrame:
     )
 
 
-def _scanned(search_pages: DataFrame, *columns: str) -> DataFrame:
-    fetched = search_pages.filter(F.col("html").isNotNull())
-    return scan_search_pages(fetched.select(*columns, "url", "html")).drop("url")
-
-
 def listing_cards(search_pages: DataFrame) -> DataFrame:
     """Every linked card of every distinct fetch; a missing field is ''."""
-    pages = _scanned(search_pages, "fetch_id", "city", "page_no")
+    pages = scan_search_pages(pages_to_scan(search_pages, "fetch_id", "city", "page_no"), ["cards"])
     cards = _linked_cards(pages, "fetch_id", "city", "page_no")
     return cards.select("fetch_id", "card_pos", *LISTING.names).distinct()
 
 
-def paginate(search_pages: DataFrame, runs: DataFrame) -> DataFrame:
-    """The latest good fetch of each page within its run's limit, with ``cards`` and ``reached``.
+def paginate(search_pages: DataFrame, runs: DataFrame, with_cards: bool = False) -> DataFrame:
+    """The latest good fetch of each page within its run's limit, and whether it is ``reached``.
 
     Paging stops at the first page that is missing or has no cards, so page n is reached exactly
     when n of the pages up to it have cards. A search's window holds at most ``max_pages`` rows.
     """
     numbered = search_pages.filter(F.col("page_no") >= 1)
-    fetches = _scanned(numbered, *SEARCH, "page_no", "city", *FETCH_ORDER)
+    fetches = scan_search_pages(
+        pages_to_scan(numbered, *SEARCH, "page_no", "city", *FETCH_ORDER),
+        ["card_count", "cards"] if with_cards else ["card_count"],
+    )
     so_far = Window.partitionBy(*SEARCH).orderBy("page_no")
+    pages_with_cards = F.count_if(F.col("card_count") > 0).over(so_far)
     return (
-        last_per_key(fetches, [*SEARCH, "page_no"], FETCH_ORDER)
+        last_per_key(fetches.drop("url"), [*SEARCH, "page_no"], FETCH_ORDER)
         .join(runs.select("run_id", "started_at", "max_pages"), "run_id")
         .filter(F.col("page_no") <= F.col("max_pages"))
-        .withColumn("reached", F.count_if(F.size("cards") > 0).over(so_far) == F.col("page_no"))
+        .withColumn("reached", pages_with_cards == F.col("page_no"))
     )
 
 
 def reached_pages(search_pages: DataFrame, runs: DataFrame) -> DataFrame:
     """The pages that paging gets to, each with its fetch and its number of cards."""
     reached = paginate(search_pages, runs).filter("reached")
-    return reached.select(*SEARCH, "page_no", "fetch_id", F.size("cards").alias("cards"))
+    return reached.select(*SEARCH, "page_no", "fetch_id", F.col("card_count").alias("cards"))
 
 
 def blank_to_null(frame: DataFrame) -> DataFrame:
@@ -88,7 +87,7 @@ def blank_to_null(frame: DataFrame) -> DataFrame:
 
 def harvest(search_pages: DataFrame, runs: DataFrame) -> DataFrame:
     """One listing per URL on the reached pages: the first card in crawl order, whole."""
-    reached = paginate(search_pages, runs).filter("reached")
+    reached = paginate(search_pages, runs, with_cards=True).filter("reached")
     cards = _linked_cards(reached, "started_at", *SEARCH, "page_no", "city")
     return blank_to_null(first_per_key(cards, ["job_url"], CRAWL_ORDER).select(*LISTING.names))
 

@@ -1,24 +1,26 @@
 """The one Python pass over stored HTML.
 
-It runs where the pages are read and replaces each by a few short texts, so markup doesn't reach
-the joins and aggregates that follow.
+It runs where the pages are read and replaces each by a few short texts, its *parts*, so markup
+doesn't reach the joins and aggregates that follow. Only the parts that are asked for are made.
 """
 
-import re
 import sys
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cache, partial
+from typing import NamedTuple
 from urllib.parse import urljoin
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from jobloom.operators.balance import spread_small_scan
 from jobloom.sources import markup
-from jobloom.sources.markup import LABEL, OWN_TEXT, Element, Page, Selector
+from jobloom.sources.markup import Page, Selector, read_tag
 
 # The tasks carry this code with them, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(markup)
@@ -26,11 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _class_token(tags: tuple[str, ...], tokens: str) -> Selector:
-    return Selector(tags, "class", re.compile(rf"(?<!\S)(?:{tokens})(?!\S)", re.ASCII))
-
-
-def _containing(attribute: str, pattern: str, tags: tuple[str, ...] = ()) -> Selector:
-    return Selector(tags, attribute, re.compile(pattern))
+    return Selector(tags, rf"(?a)(?<!\S)(?:{tokens})(?!\S)")
 
 
 # Where the board's result pages keep their job cards and each card's fields.
@@ -42,95 +40,136 @@ CARD_TEXTS = {
     "experience": _class_token(("span",), "expwdth"),
     "posted_time": _class_token(("span",), "job-post-day"),
 }
-CARD_LINKS = (CARD_TEXTS["job_title"], _containing("href", "job-listings", ("a",)))
+ADVERTISEMENT_LINK = Selector(("a",), "job-listings", "href")
 
-# Where the layouts of detail pages keep each field, the most trusted place first.
+# Where the layouts of detail pages keep each field, the most trusted place first. A text stands for
+# the element that follows a label with that text.
 TITLE = Selector(("h1",))
-CANDIDATES = {
-    "company_candidates": (
-        _class_token(("a", "div", "span"), "comp-name"),
-        _containing("href", "/company/|/cmp/", ("a",)),
-        _containing("class", "companyName|comp-name"),
-        _containing(LABEL, "Company:"),
-    ),
-    "location_candidates": (
-        _class_token(("span", "div"), "loc|location"),
-        _containing("class", "loc"),
-        _containing(LABEL, "Location:"),
-    ),
-    "experience_candidates": (_containing(LABEL, "Experience"), _containing("class", "exp")),
-}
-PAY_ELEMENT = _containing("class", "salary|ctc|pay")
-SKILLS_HEADING = _containing(OWN_TEXT, "(?i)key skills")
-LINK = Selector(("a",))
-
-_SEARCH_PARTS = (
-    "cards array<struct<job_title: string, company: string, location: string, "
-    "experience: string, posted_time: string, job_url: string>>"
+COMPANY_PLACES = (
+    _class_token(("a", "div", "span"), "comp-name"),
+    Selector(("a",), "/company/|/cmp/", "href"),
+    Selector(pattern="companyName|comp-name"),
+    "Company:",
 )
-_DETAIL_PARTS = (
-    "title string, body_text string, company_candidates array<string>, "
-    "location_candidates array<string>, experience_candidates array<string>, "
-    "mentions_salary boolean, pay_text string, links array<string>, heading_offsets array<int>"
+LOCATION_PLACES = (
+    _class_token(("span", "div"), "loc|location"),
+    Selector(pattern="loc"),
+    "Location:",
 )
+EXPERIENCE_PLACES = ("Experience", Selector(pattern="exp"))
+PAY_ELEMENT = Selector(pattern="salary|ctc|pay")
+SKILLS_HEADING = "key skills"
+LINK = Selector(("a",))
+
+
+class _Part(NamedTuple):
+    """Something to take from a page: its Arrow type, and how to read it given the page's URL."""
+
+    kind: pa.DataType
+    read: Callable[[Page, str], object]
+
+
+def _first_text(page: Page, selector: Selector, within: int = 0) -> str | None:
+    found = page.select(selector, within)
+    return page.text(found[0]) if found else None
+
 
+def _labelled_text(page: Page, label: str) -> str | None:
+    labels = [element for element, text in page.own_texts.items() if label in text]
+    values = list(filter(None, map(page.next_sibling, labels)))
+    return page.text(min(values)) if values else None
 
-def _card_url(page: Page, card: Element, page_url: str) -> str | None:
-    links = filter(None, (next(page.select(selector, card), None) for selector in CARD_LINKS))
-    href = next(filter(None, (link.attributes.get("href") for link in links)), None)
-    try:
-        return href and urljoin(page_url, href.strip(" \t\n\f\r"))
-    except ValueError:
-        return href
 
+def _candidates(places: Sequence[Selector | str], page: Page, url: str) -> list[str | None]:
+    return [(_labelled_text if isinstance(at, str) else _first_text)(page, at) for at in places]
 
-def _read_search_page(page: Page, url: str) -> dict:
-    cards = [
-        {name: page.first_text(selector, card) or "" for name, selector in CARD_TEXTS.items()}
+
+def _skill_links(page: Page, url: str) -> dict[str, list]:
+    """The ``texts`` of the links after any skills heading, and where each heading's links start."""
+    own_texts = page.own_texts.items()
+    headings = sorted(element for element, text in own_texts if SKILLS_HEADING in text.lower())
+    links = page.select(LINK)
+    starts = [bisect_left(links, page.ends[heading]) for heading in headings]
+    first = min(starts, default=len(links))
+    return {"texts": list(map(page.text, links[first:])), "starts": [at - first for at in starts]}
+
+
+def _card_url(page: Page, card: int, page_url: str) -> str | None:
+    for selector in (CARD_TEXTS["job_title"], ADVERTISEMENT_LINK):
+        links = page.select(selector, card)
+        if links and (href := page.tags[links[0]].href):
+            try:
+                return urljoin(page_url, href.strip(" \t\n\f\r"))
+            except ValueError:
+                return href
+    return None
+
+
+def _cards(page: Page, url: str) -> list[dict]:
+    return [
+        {name: _first_text(page, selector, card) or "" for name, selector in CARD_TEXTS.items()}
         | {"job_url": _card_url(page, card, url)}
         for card in page.select(CARD)
     ]
-    return {"cards": cards}
 
 
-def _read_detail_page(page: Page, url: str) -> dict:
-    heading_ends = [heading.after for heading in page.select(SKILLS_HEADING)]
-    first_end = min(heading_ends, default=len(page.elements))
-    links = [link for link in page.select(LINK) if link.index >= first_end]
-    return {
-        "title": page.first_text(TITLE),
-        "body_text": page.text(page.root),
-        **{name: list(map(page.first_text, places)) for name, places in CANDIDATES.items()},
-        "mentions_salary": "salary" in "".join(page.text_nodes).lower(),
-        "pay_text": "\n".join(map(page.text, page.select(PAY_ELEMENT))),
-        "links": list(map(page.text, links)),
-        "heading_offsets": [sum(link.index < end for link in links) for end in heading_ends],
-    }
+_TEXT, _TEXTS = pa.string(), pa.list_(pa.string())
+_CARDS = pa.list_(pa.struct(dict.fromkeys([*CARD_TEXTS, "job_url"], _TEXT)))
+_LINKS = pa.struct({"texts": _TEXTS, "starts": pa.list_(pa.int32())})
+_SEARCH_PARTS = {
+    "cards": _Part(_CARDS, _cards),
+    "card_count": _Part(pa.int32(), lambda page, url: len(page.select(CARD))),
+}
+_DETAIL_PARTS = {
+    "title": _Part(_TEXT, lambda page, url: _first_text(page, TITLE)),
+    "body_text": _Part(_TEXT, lambda page, url: page.text()),
+    "company_candidates": _Part(_TEXTS, partial(_candidates, COMPANY_PLACES)),
+    "location_candidates": _Part(_TEXTS, partial(_candidates, LOCATION_PLACES)),
+    "experience_candidates": _Part(_TEXTS, partial(_candidates, EXPERIENCE_PLACES)),
+    "mentions_salary": _Part(pa.bool_(), lambda page, url: "salary" in page.all_text().lower()),
+    "pay_text": _Part(_TEXT, lambda page, url: "\n".join(map(page.text, page.select(PAY_ELEMENT)))),
+    "skill_links": _Part(_LINKS, _skill_links),
+}
+
+
+def _scan(pages: DataFrame, selectors: Sequence[Selector], parts: Mapping[str, _Part]) -> DataFrame:
+    def read_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        tag_reader = cache(partial(read_tag, selectors))
 
+        @cache
+        def read_page(html: bytes | None, url: str) -> list:
+            page = Page((html or b"").decode(errors="replace"), tag_reader)
+            return [part.read(page, url) for part in parts.values()]
 
-def _scan(pages: DataFrame, read: Callable[[Page, str], dict], parts_ddl: str) -> DataFrame:
-    parts = StructType.fromDDL(parts_ddl)
-    arrow_parts = to_arrow_schema(parts)
+        rows = list(map(read_page, batch["html"].to_pylist(), batch["url"].to_pylist()))
+        batch = batch.drop_columns("html")
+        for place, (name, part) in enumerate(parts.items()):
+            batch = batch.append_column(name, pa.array([row[place] for row in rows], part.kind))
+        return batch
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [
-                read(Page((html.as_py() or b"").decode(errors="replace")), url)
-                for html, url in zip(batch["html"], batch["url"].to_pylist())
-            ]
-            kept, found = batch.drop_columns("html"), pa.RecordBatch.from_pylist(rows, arrow_parts)
-            yield pa.record_batch(kept.columns + found.columns, kept.column_names + parts.names)
+        return map(read_batch, batches)
 
     # As bytes, a page in a broken encoding is repaired instead of failing the task.
-    raw = spread_small_scan(pages).withColumn("html", F.col("html").cast("binary"))
-    return raw.mapInArrow(read_batches, StructType(raw.drop("html").schema.fields + parts.fields))
+    raw = pages.withColumn("html", F.col("html").cast("binary"))
+    found = [StructField(name, from_arrow_type(part.kind)) for name, part in parts.items()]
+    return raw.mapInArrow(read_batches, StructType(raw.drop("html").schema.fields + found))
+
+
+def pages_to_scan(fetches: DataFrame, *columns: str, keep_failed: bool = False) -> DataFrame:
+    """The columns with ``url`` and ``html``. Pruning is by hand, as it can't see through Python."""
+    pages = fetches if keep_failed else fetches.filter(F.col("html").isNotNull())
+    return spread_small_scan(pages.select(*columns, "url", "html"))
 
 
-def scan_search_pages(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` by ``cards``, in page order. A card without a link has no ``job_url``."""
-    return _scan(pages, _read_search_page, _SEARCH_PARTS)
+def scan_search_pages(pages: DataFrame, parts: Iterable[str]) -> DataFrame:
+    """Replace ``html`` by ``card_count`` or ``cards``; an unlinked card has no ``job_url``."""
+    selectors = (CARD, *CARD_TEXTS.values(), ADVERTISEMENT_LINK)
+    return _scan(pages, selectors, {name: _SEARCH_PARTS[name] for name in parts})
 
 
-def scan_detail_pages(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` by the page's visible text and the candidate texts for each field."""
-    return _scan(pages, _read_detail_page, _DETAIL_PARTS)
+def scan_detail_pages(pages: DataFrame, parts: Iterable[str]) -> DataFrame:
+    """Replace ``html`` by the named parts: the visible text and the candidates for each field."""
+    places = (*COMPANY_PLACES, *LOCATION_PLACES, *EXPERIENCE_PLACES, TITLE, PAY_ELEMENT, LINK)
+    selectors = [place for place in places if isinstance(place, Selector)]
+    return _scan(pages, selectors, {name: _DETAIL_PARTS[name] for name in parts})

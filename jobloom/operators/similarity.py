@@ -2,34 +2,36 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import fingerprint
-from jobloom.operators.balance import Lookup
+from jobloom.operators.balance import Lookup, spread_small_scan
 from jobloom.operators.baskets import recoded, unpacked
 from jobloom.operators.graph import star_links
-from jobloom.sources.storage import checkpoint
+from jobloom.sources.storage import materialize
 
 _BUCKET = ("block", "shared")
+# The commonest items are also kept as bits of a long, where one instruction intersects them.
+_MASK_BITS = 63
 
 
 def one_edit_links(names: DataFrame, column: str) -> DataFrame:
-    """Edges ``a``, ``b`` that connect names differing by one inserted, deleted or replaced character.
+    """Edges ``a``, ``b`` that connect names one inserted, deleted or replaced character apart.
 
     A name is filed under every pattern made by putting a wildcard in place of, or next to, one of
     its characters. Names under one pattern are all one edit apart, so a star connects them.
     """
     name = F.col(column)
-    cut, skipped = F.shiftright("_place", 1), F.col("_place") % 2
+    place = F.explode(F.sequence(F.lit(0), F.length(name) * 2)).alias("place")
+    cut, skipped = F.shiftright("place", 1), F.col("place") % 2
     pattern = F.concat_ws(":", cut, F.left(name, cut), F.substr(name, cut + skipped + 1))
-    places = names.select(name, F.explode(F.sequence(F.lit(0), F.length(name) * 2)).alias("_place"))
-    links = star_links(places.select(name, fingerprint(pattern).alias("pattern")), "pattern", column)
-    return links.filter(F.col("a") != F.col("b"))
+    places = spread_small_scan(names).select(name, place)
+    return star_links(places.select(name, fingerprint(pattern).alias("pattern")), "pattern", column)
 
 
 def most_similar(
-    sets: DataFrame, threshold: float, bucket_size: int = 96, short_size: int = 16
+    sets: DataFrame, threshold: float, bucket_size: int = 512, short_size: int = 16
 ) -> DataFrame:
     """For each seeker the offer of its block with the highest Jaccard similarity, exactly.
 
@@ -44,20 +46,18 @@ def most_similar(
     subsets for this and meet the sets of compatible length in their first buckets. Both sizes tune
     speed only.
     """
-    members = checkpoint(_encoded(sets))
-    start = members.selectExpr(
-        "*", "CAST(array() AS array<bigint>) AS shared", "0 AS position", "0d AS similarity"
-    )
-    found = [_long_matches(_next_buckets(start, threshold), threshold, short_size)]
-    frontier = start.filter(F.col("size") <= short_size)
-    for _ in range(short_size):
-        probed = checkpoint(_probe(_next_buckets(frontier, threshold), bucket_size))
-        found.append(probed.filter(~F.col("is_offer")).select("id", "match_id", "similarity"))
-        frontier = probed.filter("crowded").select(*start.columns)
-        if frontier.isEmpty():
+    first_buckets = materialize(_next_buckets(_encoded(sets), threshold), "first-buckets")
+    frontier = first_buckets.filter(F.col("size") <= short_size)
+    levels = []
+    while True:
+        levels.append(materialize(_in_shared_buckets(frontier, bucket_size), "buckets"))
+        crowded = levels[-1].filter("crowded").select(*first_buckets.columns)
+        if crowded.isEmpty():
             break
+        frontier = _next_buckets(crowded, threshold)
     return (
-        reduce(DataFrame.union, found)
+        _short_matches(reduce(DataFrame.union, levels))
+        .union(_long_matches(first_buckets, threshold, short_size))
         .filter(F.col("similarity") >= threshold)
         .groupBy("id")
         .agg(F.max(F.struct("similarity", "match_id")).alias("best"))
@@ -65,77 +65,110 @@ def most_similar(
     )
 
 
+def _bit(item: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), item.cast("int"))
+
+
 def _encoded(sets: DataFrame) -> DataFrame:
-    """Number the items from rare to common. Those on one side only count just towards ``size``."""
-    shared_items = (
+    """The sets before any bucket: nothing ``shared``, and the ``rest`` numbered, rarest first.
+
+    Items that occur on one side only can't be shared and count just towards ``size``.
+    """
+    numbered = (
         unpacked(sets)
         .groupBy("skill")
         .agg(F.count("*").alias("sets"), F.count_if("is_offer").alias("offers"))
-        .filter((F.col("offers") > 0) & (F.col("offers") < F.col("sets")))
-        .orderBy("sets", "skill")
+        .filter(F.col("offers").between(1, F.col("sets") - 1))
+        .orderBy(F.desc("sets"), "skill")
         .select("skill", F.monotonically_increasing_id().alias("item"))
     )
     sized = sets.select("id", "block", "is_offer", F.size("items").alias("size"), "items")
-    return recoded(sized, Lookup.of(shared_items, "item-order"))
+    common = F.filter("items", lambda item: item < _MASK_BITS)
+    mask = F.aggregate(common, F.lit(0).cast("long"), lambda bits, item: bits + _bit(item))
+    start = {
+        "shared": F.array().cast("array<bigint>"),
+        "rest": F.reverse("items"),
+        "mask": mask,
+        "best": F.lit(0.0),
+    }
+    return recoded(sized, Lookup.of(numbered, "item-order")).withColumns(start).drop("items")
+
+
+def _least_overlap(threshold: float) -> Column:
+    return F.ceil(F.col("size") * threshold - 1e-9).cast("int")
 
 
 def _next_buckets(members: DataFrame, threshold: float) -> DataFrame:
-    """Add each later item to ``shared`` that leaves enough items for a match better than so far."""
-    size, count = F.col("size"), F.size("items")
-    needed = F.greatest(F.ceil(size * threshold - 1e-9), F.floor(size * F.col("similarity")) + 1)
-    last = F.least(count, count - needed + F.size("shared") + 1).cast("int")
-    later = F.when(last > F.col("position"), F.sequence(F.col("position") + 1, last))
-    moved = members.withColumn("position", F.explode(later))
-    return moved.withColumn("shared", F.array_append("shared", F.get("items", F.col("position") - 1)))
+    """Move each item to ``shared`` that leaves enough of the ``rest`` to beat the ``best``."""
+    to_improve = F.floor(F.col("size") * F.col("best")).cast("int") + 1
+    missing = F.greatest(_least_overlap(threshold), to_improve) - F.size("shared")
+    choices = F.slice("rest", 1, F.greatest(F.size("rest") - missing + 1, F.lit(0)))
+    item, mask = F.col("item"), F.col("mask")
+    moved = {
+        "shared": F.array_append("shared", item),
+        "rest": F.slice("rest", F.col("position") + 2, F.size("rest")),
+        "mask": F.when(item < _MASK_BITS, mask.bitwiseAND(_bit(item) - 1)).otherwise(mask),
+    }
+    chosen = members.select("*", F.posexplode(choices).alias("position", "item"))
+    return chosen.withColumns(moved).drop("position", "item")
+
+
+def _as_compared() -> Column:
+    """What a comparison needs to know of a bucket's member."""
+    rare = F.slice("rest", 1, F.size("rest") - F.bit_count("mask")).alias("rare")
+    return F.struct("size", "id", "mask", rare)
 
 
 def _jaccard(other: Column) -> Column:
-    overlap = F.size(F.array_intersect("items", other["items"]))
+    """The similarity if ``shared`` are the first items in common; in other buckets it is less."""
+    rare = _as_compared()["rare"]
+    both_have_rare = (F.size(other["rare"]) > 0) & (F.size("rest") > F.bit_count("mask"))
+    overlap = (
+        F.size("shared")
+        + F.bit_count(F.col("mask").bitwiseAND(other["mask"]))
+        + F.when(both_have_rare, F.size(F.array_intersect(rare, other["rare"]))).otherwise(0)
+    )
     return overlap / (F.col("size") + other["size"] - overlap)
 
 
-def _probe(members: DataFrame, bucket_size: int) -> DataFrame:
-    """Keep the members of buckets with both kinds, flag the crowded ones, and match the seekers."""
-    by_length = Window.partitionBy(*_BUCKET, "is_offer").orderBy("size", "id")
-    offer = F.when(F.col("is_offer"), F.struct("size", "id", "items"))
-    crowded = F.size("offers") > bucket_size
+def _in_shared_buckets(members: DataFrame, bucket_size: int) -> DataFrame:
+    """The members of two-sided buckets, with the flags ``crowded`` and ``compared``."""
+    is_offer, shortest = F.col("is_offer"), F.col("shortest")
     buckets = (
-        members.withColumn("place", F.row_number().over(by_length))
-        .filter(F.col("place") <= bucket_size + 1)
-        .groupBy(*_BUCKET)
-        .agg(F.sort_array(F.collect_list(offer)).alias("offers"), F.count("*").alias("members"))
-        .filter(F.size("offers").between(1, F.col("members") - 1))
-        .select(
-            *_BUCKET,
-            crowded.alias("crowded"),
-            F.when(crowded, F.slice("offers", 1, 1)).otherwise(F.col("offers")).alias("offers"),
+        members.groupBy(*_BUCKET)
+        .agg(
+            (F.count_if(is_offer) > bucket_size).alias("crowded"),
+            F.min(F.when(is_offer, _as_compared())).alias("shortest"),
+            (F.bool_or(is_offer) & F.bool_or(~is_offer)).alias("two_sided"),
         )
+        .filter("two_sided")
+        .select(*_BUCKET, "crowded", F.when(F.col("crowded"), shortest).alias("shortest"))
     )
-    scores = F.transform("offers", lambda other: F.struct(_jaccard(other).alias("score"), other["id"]))
-    return (
-        Lookup.of(buckets, "buckets")
-        .join(members, _BUCKET)
-        .filter(F.col("crowded") | ~F.col("is_offer"))
-        .withColumn("best", F.when(~F.col("is_offer"), F.array_max(scores)))
-        .withColumns({"similarity": F.coalesce("best.score", "similarity"), "match_id": F.col("best.id")})
-        .drop("offers", "best")
-    )
+    best = F.greatest("best", F.when(F.col("crowded") & ~is_offer, _jaccard(shortest)))
+    compared = ~F.col("crowded") | (F.col("id") == shortest["id"])
+    placed = Lookup.of(buckets, "bucket-sizes").join(members, _BUCKET)
+    return placed.withColumns({"best": best, "compared": compared}).drop("shortest")
+
+
+def _short_matches(members: DataFrame) -> DataFrame:
+    offers = members.filter("is_offer AND compared").select(*_BUCKET, _as_compared().alias("other"))
+    pairs = Lookup.of(offers, "offers").join(members.filter("NOT is_offer"), _BUCKET)
+    other = F.col("other")
+    return pairs.select("id", other["id"].alias("match_id"), _jaccard(other).alias("similarity"))
 
 
 def _long_matches(members: DataFrame, threshold: float, short_size: int) -> DataFrame:
     """Scores for the pairs with a long set that share a first bucket and fit in length."""
-    size, other = F.col("size"), F.col("other")
-    long_class = F.lit(short_size + 1)
-    shortest_partner = F.least(F.ceil(size * threshold - 1e-9).cast("int"), long_class)
+    size, other, long_class = F.col("size"), F.col("other"), F.lit(short_size + 1)
+    partner_classes = F.sequence(F.least(_least_overlap(threshold), long_class), long_class)
     long = members.filter(size > short_size).select(
         *_BUCKET,
         (~F.col("is_offer")).alias("is_offer"),
-        F.explode(F.sequence(shortest_partner, long_class)).alias("size_class"),
-        F.struct("size", "id", "items").alias("other"),
-    )
-    pairs = members.withColumn("size_class", F.least(size, long_class)).join(
-        long, [*_BUCKET, "is_offer", "size_class"]
+        F.explode(partner_classes).alias("size_class"),
+        _as_compared().alias("other"),
     )
+    classed = members.withColumn("size_class", F.least(size, long_class))
+    pairs = Lookup.of(long, "long-sets").join(classed, [*_BUCKET, "is_offer", "size_class"])
     return pairs.select(
         F.when(F.col("is_offer"), other["id"]).otherwise(F.col("id")).alias("id"),
         F.when(F.col("is_offer"), F.col("id")).otherwise(other["id"]).alias("match_id"),

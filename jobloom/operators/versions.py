@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobloom.operators.balance import HotKeys
 from jobloom.operators.keyed import first_per_key, last_per_key
-from jobloom.sources.storage import checkpoint
+from jobloom.sources.storage import materialize
 
 SCRAPE_ORDER = ("scraped_at", "posting_id")
 TRACKED_COLUMNS = ("location_clean", "experience_min", "salary_lpa_min", "key_skills")
@@ -28,7 +29,8 @@ def first_jobs(jobs: DataFrame, *columns: str) -> DataFrame:
 
 def current_jobs_since(jobs: DataFrame, *columns: str) -> DataFrame:
     """``current_jobs`` with each URL's ``first_scraped_at``."""
-    return merge_current(_narrowed(jobs, columns).withColumn("first_scraped_at", F.col("scraped_at")))
+    scrapes = _narrowed(jobs, columns).withColumn("first_scraped_at", F.col("scraped_at"))
+    return merge_current(scrapes)
 
 
 def merge_current(rows: DataFrame) -> DataFrame:
@@ -36,57 +38,62 @@ def merge_current(rows: DataFrame) -> DataFrame:
     return last_per_key(rows, ["job_url"], SCRAPE_ORDER, first_scraped_at=F.min("first_scraped_at"))
 
 
-def in_chunks(postings: DataFrame) -> DataFrame:
-    """Cut all scrapes, in order of URL and time, into evenly sized and numbered ``chunk``s."""
-    ranges = postings.repartitionByRange("job_url", *SCRAPE_ORDER)
-    return ranges.withColumn("chunk", F.spark_partition_id())
+def change_history(jobs: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
+    """One row per version: a run of consecutive scrapes of a URL that agree in the tracked columns.
 
-
-def change_history(chunked_jobs: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
-    """One row per run of consecutive scrapes of a URL that agree in the tracked columns.
-
-    A window over a URL would sort all its scrapes in one task. So runs are found within the chunks
-    of ``in_chunks``, and only one summary row per chunk meets the URL's others, to join up the runs
-    that cross a border and to number them.
+    A window sorts all scrapes of a URL in one task, so URLs with too many for that are cut into
+    chunks of time, whose versions are joined up afterwards.
     """
-    chunk = ("job_url", "chunk")
-    scrapes = checkpoint(chunked_jobs.select(*chunk, *SCRAPE_ORDER, F.struct(*tracked).alias("state")))
-
-    in_order = Window.partitionBy(*chunk).orderBy(*SCRAPE_ORDER)
-    changed = ~F.col("state").eqNullSafe(F.lag("state").over(in_order))
-    runs = (
-        scrapes.withColumn("run_no", F.count_if(changed).over(in_order))
-        .groupBy(*chunk, "run_no", "state")
+    scrapes = jobs.select("job_url", *SCRAPE_ORDER, F.struct(*tracked).alias("state"))
+    hot_urls = HotKeys.of(scrapes, ["job_url"])
+    if hot_urls.pieces.isEmpty():
+        versions = _versions(scrapes, "job_url")
+    else:
+        hot, others = hot_urls.split(scrapes)
+        versions = _versions(others, "job_url").unionByName(_chunked_versions(hot))
+    return versions.select("job_url", "version_no", "valid_from", "valid_to", "scrapes", "state.*")
+
+
+def _versions(scrapes: DataFrame, *keys: str) -> DataFrame:
+    in_time = Window.partitionBy(*keys).orderBy(*SCRAPE_ORDER)
+    changed = ~F.col("state").eqNullSafe(F.lag("state").over(in_time))
+    next_start = F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("version_no"))
+    return (
+        scrapes.withColumn("version_no", F.count_if(changed).over(in_time).cast("int"))
+        .groupBy(*keys, "version_no", "state")
         .agg(F.min("scraped_at").alias("valid_from"), F.count("*").alias("scrapes"))
+        .withColumn("valid_to", next_start)
     )
 
-    borders = _chunk_borders(runs)
-    next_run = F.lead("valid_from").over(Window.partitionBy(*chunk).orderBy("run_no"))
-    version_no = (F.col("versions_before") + F.col("run_no")).cast("int")
+
+def _chunked_versions(scrapes: DataFrame) -> DataFrame:
+    """Only one summary row per chunk meets the URL's others, to number and join the versions."""
+    ranges = scrapes.repartitionByRange("job_url", *SCRAPE_ORDER)
+    chunked = ranges.withColumn("chunk", F.spark_partition_id())
+    pieces = materialize(_versions(chunked, "job_url", "chunk"), "chunk-versions")
+    version_no = (F.col("versions_before") + F.col("version_no")).cast("int")
     return (
-        runs.withColumn("valid_to", next_run)
-        .join(borders, list(chunk))
+        pieces.join(_chunk_borders(pieces), ["job_url", "chunk"])
         .groupBy("job_url", version_no.alias("version_no"), "state")
         .agg(
             F.min("valid_from").alias("valid_from"),
             F.max(F.coalesce("valid_to", "next_change_at")).alias("valid_to"),
             F.sum("scrapes").alias("scrapes"),
         )
-        .select("job_url", "version_no", "valid_from", "valid_to", "scrapes", "state.*")
     )
 
 
-def _chunk_borders(runs: DataFrame) -> DataFrame:
+def _chunk_borders(pieces: DataFrame) -> DataFrame:
     """Per URL and chunk: the versions that end before it, and when one ends at its far border."""
-    summaries = runs.groupBy("job_url", "chunk").agg(
-        F.min_by("state", "run_no").alias("first_state"),
-        F.max_by("state", "run_no").alias("last_state"),
+    summaries = pieces.groupBy("job_url", "chunk").agg(
+        F.min_by("state", "version_no").alias("first_state"),
+        F.max_by("state", "version_no").alias("last_state"),
         F.min("valid_from").alias("starts_at"),
-        F.count("*").alias("runs"),
+        F.count("*").alias("pieces"),
     )
     chunks = Window.partitionBy("job_url").orderBy("chunk")
     changes = ~F.col("last_state").eqNullSafe(F.lead("first_state").over(chunks))
-    ended = F.col("runs") - 1 + F.col("changes").cast("int")
+    ended = F.col("pieces") - 1 + F.col("changes").cast("int")
     return summaries.withColumn("changes", changes).select(
         "job_url",
         "chunk",

@@ -2,14 +2,16 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.analytics import exploration
 from jobloom.analytics.measures import SALARY, tally, union_all
 from jobloom.analytics.reports import skill_demand_ranked
 from jobloom.skill_model import ADVANCED, CORE, MAIN_TOOLS, columns_of
+from jobloom.sources.schemas import JOB
 from jobloom.sources.storage import checkpoint
+from jobloom.sources.tables import read_input
 
 PREVIEW = "preview"
 
@@ -19,8 +21,8 @@ def explore(jobs: DataFrame) -> dict[str, DataFrame]:
 
     Apart from the preview and the null profile, all come from one tally of the jobs.
     """
-    charted = ("location_clean", "experience_level", *columns_of(MAIN_TOOLS), *exploration.BOX_SCORES)
-    cells = checkpoint(tally(jobs, *charted, SALARY))
+    skills = (*columns_of(MAIN_TOOLS), *exploration.BOX_SCORES)
+    cells = checkpoint(tally(jobs, "location_clean", "experience_level", *skills, SALARY))
     boxes = checkpoint(exploration.salary_box_stats(cells))
 
     def boxes_by(score: str) -> DataFrame:
@@ -41,8 +43,14 @@ def explore(jobs: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def explore_stored_jobs(
+    spark: SparkSession, location: str, input_format: str = "parquet"
+) -> dict[str, DataFrame]:
+    return explore(read_input(spark, location, JOB, input_format))
+
+
 def as_one_table(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The charts of ``explore`` in long form: a table's first column is the item, the rest measures."""
+    """The charts in long form: a table's first column is the item and the others are measures."""
 
     def long_form(chart: str, table: DataFrame) -> DataFrame:
         item, *measures = table.columns

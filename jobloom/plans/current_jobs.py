@@ -25,15 +25,15 @@ def current_jobs_table(spark: SparkSession, path: str) -> MergedTable:
     return MergedTable(Folder(spark, path), merge_current)
 
 
-def merge_delivery(table: MergedTable, postings: DataFrame, label: str) -> bool:
-    """Insert the delivery's new URLs and update the known ones; False if it was merged before.
+def merge_delivery(table: MergedTable, postings: DataFrame) -> None:
+    """Insert the delivery's new URLs and update the known ones.
 
-    The newest scrape wins whichever delivery it comes in, so deliveries may overlap and come in any
-    order.
+    The newest scrape wins whichever delivery it comes in, so deliveries may overlap, be repeated
+    and come in any order.
     """
     current = current_jobs_since(clean_jobs(postings), *KEPT_COLUMNS)
-    change = current.select("job_url", "posting_id", "first_scraped_at", "scraped_at", *KEPT_COLUMNS)
-    return table.merge(change, label)
+    scrape = ("job_url", "posting_id", "first_scraped_at", "scraped_at")
+    table.merge(current.select(*scrape, *KEPT_COLUMNS))
 
 
 def deliveries_of(postings: DataFrame, count: int) -> Iterator[tuple[str, DataFrame]]:
@@ -50,6 +50,9 @@ def deliveries_of(postings: DataFrame, count: int) -> Iterator[tuple[str, DataFr
 
 def merge_backlog(table: MergedTable, postings: DataFrame, deliveries: int = 3) -> DataFrame:
     """Merge a whole postings table in several deliveries; a restart skips the finished ones."""
+    finished = table.folder / "deliveries"
     for label, delivery in deliveries_of(postings, deliveries):
-        merge_delivery(table, delivery, label)
+        if not (finished / label).exists():
+            merge_delivery(table, delivery)
+            finished.mark(label)
     return table.read()

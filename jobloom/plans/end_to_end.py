@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.analytics.reports import pay_by_level_and_skill_group
 from jobloom.operators import cleaning, details, listings
-from jobloom.plans.stages import replace_text_table
+from jobloom.plans.stages import counting, replace_text_table
 from jobloom.sources.database import TableTarget
 from jobloom.sources.storage import Folder
 from jobloom.sources.tables import read_table
@@ -30,16 +30,18 @@ class Stages:
     def run(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """A stage's rows: as stored if it and all stages before it had finished, else made anew."""
         output = self.folder / name
-        markers = [entry for entry in output.names() if entry.startswith(_FINISHED)]
+        markers = output.names(f"{_FINISHED}*")
         if markers and not self.computed:
-            rows, count = output.spark.read.parquet(output.path), int(markers[0].removeprefix(_FINISHED))
-        else:
-            rows = output.store(compute())
-            count = rows.count()
-            output.mark(f"{_FINISHED}{count}")
-            self.computed.append(name)
-        log.info("stage %s %s: %d rows", name, "done" if name in self.computed else "kept", count)
-        self.row_counts[name] = count
+            self.row_counts[name] = int(markers[0].removeprefix(_FINISHED))
+            log.info("stage %s was finished before, with %d rows", name, self.row_counts[name])
+            return output.spark.read.parquet(output.path)
+
+        counted, row_count = counting(compute())
+        rows = output.store(counted)
+        output.mark(f"{_FINISHED}{row_count()}")
+        self.row_counts[name] = row_count()
+        self.computed.append(name)
+        log.info("stage %s finished with %d rows", name, self.row_counts[name])
         return rows
 
 
@@ -62,5 +64,8 @@ def pages_to_report(spark: SparkSession, data_dir: str, work_dir: str, target: T
     stages.run("failures", lambda: details.failures(listed, detail_pages))
     postings = stages.run("postings", lambda: details.postings_of(listed, detail_pages))
     jobs = stages.run("jobs", lambda: cleaning.clean_jobs(postings))
-    table = from_text(replace_text_table(jobs, target))
-    return Run(stages.run("report", lambda: pay_by_level_and_skill_group(table)), stages)
+
+    def load_and_report() -> DataFrame:
+        return pay_by_level_and_skill_group(from_text(replace_text_table(jobs, target)))
+
+    return Run(stages.run("report", load_and_report), stages)

@@ -3,9 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from jobloom.operators import deliveries
+from jobloom.operators.balance import Lookup
 from jobloom.sources.merged_table import MergedTable
 from jobloom.sources.storage import Folder, materialize
 
@@ -34,9 +34,8 @@ def ingest_posting_files(files: DataFrame, output: str) -> Intake:
 
 def _append_new_files(rows: DataFrame, folder: Folder) -> DataFrame:
     table = MergedTable(folder)
-    loads = len(table.labels())
-    if loads:
-        held = table.read().select(F.col("file_id").alias("held")).distinct()
-        rows = rows.join(held, F.col("file_id") == F.col("held"), "anti")
-    table.merge(rows, f"load {loads + 1}")
+    if not table.change_count():
+        return table.merge(rows)
+    held = Lookup.of(table.read().select("file_id").distinct(), "held-files")
+    table.merge(held.join(rows, ["file_id"], "anti"))
     return table.read()

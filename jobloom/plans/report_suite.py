@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobloom.analytics import reports
 from jobloom.analytics.measures import SALARY, tally, union_all
@@ -19,7 +20,9 @@ from jobloom.skill_model import (
     SCORED_SKILLS,
     columns_of,
 )
-from jobloom.sources.storage import Folder, checkpoint
+from jobloom.sources.schemas import JOB
+from jobloom.sources.storage import checkpoint
+from jobloom.sources.tables import read_input
 
 ANALYTIC_COLUMNS = (
     "experience_level",
@@ -65,14 +68,26 @@ def run_reports(jobs: DataFrame) -> dict[str, DataFrame]:
     return {name: report(cells) for name, report in REPORTS.items()}
 
 
+def report_on_stored_jobs(
+    spark: SparkSession, location: str, input_format: str = "parquet", compat: bool = False
+) -> dict[str, DataFrame]:
+    """``run_reports`` on a stored jobs table. With ``compat`` a missing salary counts as 0."""
+    needed = StructType([JOB[name] for name in ANALYTIC_COLUMNS])
+    jobs = read_input(spark, location, needed, input_format)
+    return run_reports(reports.missing_salary_as_zero(jobs) if compat else jobs)
+
+
+def _labelled(name: str, result: DataFrame, *values: str) -> DataFrame:
+    return result.selectExpr(f"'{name}' AS report", f"string({result.columns[0]}) AS item", *values)
+
+
 def as_one_table(results: Mapping[str, DataFrame]) -> DataFrame:
     """The results of ``run_reports`` in long form: ``report``, ``item`` and ``value``."""
 
     def long_form(name: str, result: DataFrame) -> DataFrame:
         if name in _ONE_ROW_ITEMS:
             result = result.toDF(*_ONE_ROW_ITEMS[name]).unpivot([], None, "item", "value")
-        item, value = result.columns
-        return result.selectExpr(f"'{name}' AS report", f"string({item}) AS item", f"double({value}) AS value")
+        return _labelled(name, result, f"double({result.columns[1]}) AS value")
 
     return union_all(long_form(name, result) for name, result in results.items())
 
@@ -80,7 +95,8 @@ def as_one_table(results: Mapping[str, DataFrame]) -> DataFrame:
 def legacy_salary_reports(compat_jobs: DataFrame) -> DataFrame:
     """The salary figures as legacy reports had them, for jobs cleaned with ``compat``."""
     zeroed = reports.missing_salary_as_zero(compat_jobs)
-    cells = checkpoint(tally(zeroed, "experience_level", SALARY, *columns_of(PAY_TOOLS), ADVANCED.column))
+    reported = ("experience_level", SALARY, *columns_of(PAY_TOOLS), ADVANCED.column)
+    cells = checkpoint(tally(zeroed, *reported))
     overall = reports.pay_by(cells).select(F.lit("all").alias("item"), "*")
     results = {
         "salary_overall": reports.with_rounded_salary(overall),
@@ -89,13 +105,4 @@ def legacy_salary_reports(compat_jobs: DataFrame) -> DataFrame:
         "salary_by_advanced_score": reports.pay_by(cells, ADVANCED.column),
         "salary_by_skill_group": reports.pay_by(cells, skill_group().alias("skill_group")),
     }
-    return union_all(
-        result.selectExpr(f"'{name}' AS report", f"string({result.columns[0]}) AS item", "jobs", "avg_salary")
-        for name, result in results.items()
-    )
-
-
-def publish(results: Mapping[str, DataFrame], folder: Folder) -> None:
-    """Replace one Parquet table per named result."""
-    for name, result in results.items():
-        (folder / name).store(result)
+    return union_all(_labelled(name, rows, "jobs", "avg_salary") for name, rows in results.items())

@@ -1,14 +1,14 @@
 """The four stages of the job flow, each run on its own with CSV hand-offs between them."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.operators import cleaning, details, listings
-from jobloom.sources.csv_files import read_csv, read_csv_text, write_csv
+from jobloom.sources.csv_files import read_csv_text, write_csv
 from jobloom.sources.database import TableTarget
 from jobloom.sources.schemas import LISTING, POSTING
 from jobloom.sources.tables import read_declared, read_input
@@ -25,15 +25,21 @@ class HandOff:
     row_count: int
 
 
-def hand_off(frame: DataFrame, path: str, label_headers: bool = False) -> HandOff:
-    """Replace the CSV folder by the frame, counting the rows while they are written."""
+def counting(frame: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The frame, and a way to learn its row count after it is written, without a second pass."""
     written = Observation()
-    counted = frame.observe(written, F.count("*").alias("rows"))
-    write_csv(with_label_headers(counted) if label_headers else counted, path)
-    return HandOff(read_csv(frame.sparkSession, path, frame.schema), written.get["rows"])
+    return frame.observe(written, F.count("*").alias("rows")), lambda: written.get["rows"]
+
 
+def hand_off(frame: DataFrame, path: str, label_headers: bool = False) -> HandOff:
+    """Replace the CSV folder by the frame."""
+    counted, row_count = counting(with_label_headers(frame) if label_headers else frame)
+    return HandOff(write_csv(counted, path), row_count())
 
-def harvest_listings(spark: SparkSession, search_pages: str, crawl_runs: str, output: str) -> HandOff:
+
+def harvest_listings(
+    spark: SparkSession, search_pages: str, crawl_runs: str, output: str
+) -> HandOff:
     """Turn stored result pages into the listings file: one row per advertisement URL."""
     found = listings.harvest(
         read_declared(spark, search_pages, "search_pages"),

@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.models.segments import segment_jobs
 from jobloom.models.supervised import JobModel, with_held_out
-from jobloom.sources.storage import materialize
+from jobloom.sources.storage import Folder, materialize
 
 log = logging.getLogger(__name__)
 
@@ -37,3 +38,16 @@ def train_and_apply(
     quality = model.evaluate(model.predict(examples.filter("held_out")))
     log.info("%s on held-out jobs: %s", model_type.__name__, quality)
     return Training(model.predict(examples), quality)
+
+
+def apply_saved(model_type: type[JobModel], jobs: DataFrame, model_path: str) -> DataFrame:
+    """A saved model's predictions for jobs that came after its training."""
+    model = model_type.load(jobs.sparkSession, model_path)
+    return model.predict(model_type.examples(jobs.withColumn("held_out", F.lit(True))))
+
+
+def publish_segments(jobs: DataFrame, path: str) -> DataFrame:
+    """Cluster the jobs, store each segment's size and mean profile, and return the assignments."""
+    found = segment_jobs(jobs)
+    Folder(jobs.sparkSession, path).store(found.segments)
+    return found.assignments

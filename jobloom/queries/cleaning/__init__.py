@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.analytics import crawl_health
+from jobloom.analytics import cleaning_audit
 from jobloom.functions import fields
 from jobloom.functions.dates import utc_date
 from jobloom.plans import stages
@@ -101,9 +101,14 @@ def posting_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropped_skill_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the skill filters throw away, to find real skills lost among the junk."""
-    return crawl_health.dropped_skill_tokens(read_postings(spark, data_dir))
+    return cleaning_audit.dropped_skill_tokens(read_postings(spark, data_dir))
 
 
 def unparsed_salary_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shapes of salary texts that yield no number: the formats that the parser misses."""
-    return crawl_health.unparsed_salary_forms(read_postings(spark, data_dir))
+    return cleaning_audit.unparsed_salary_forms(read_postings(spark, data_dir))
+
+
+def legacy_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which levels and salaries the legacy rules read differently, and in how many postings."""
+    return cleaning_audit.legacy_rule_impact(read_postings(spark, data_dir))

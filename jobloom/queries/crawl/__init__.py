@@ -50,7 +50,8 @@ def blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first sighting of each job URL, with blank fields as nulls."""
-    return listings.first_sightings(read_table(spark, data_dir, "listings").drop("run_id")).drop("seen_at")
+    cards = read_table(spark, data_dir, "listings").drop("run_id")
+    return listings.first_sightings(cards).drop("seen_at")
 
 
 def posting_failures(spark: SparkSession, data_dir: str) -> DataFrame:

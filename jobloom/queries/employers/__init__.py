@@ -19,3 +19,8 @@ def employer_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URLs that are one vacancy posted again, so that demand isn't overcounted."""
     return employers.repost_groups(read_postings(spark, data_dir))
+
+
+def vacancy_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each skill's demand in scrapes, advertisements and real vacancies, to see the overcount."""
+    return employers.vacancy_skill_demand(read_jobs(spark, data_dir))

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from jobloom.analytics import exploration
 from jobloom.operators.cleaning import clean_jobs, published_jobs
 from jobloom.plans import chart_data
-from jobloom.queries.inputs import read_jobs, read_postings, stored_jobs
+from jobloom.queries.inputs import read_jobs, read_postings, store_jobs
 from jobloom.skill_model import ADVANCED, CORE
+from jobloom.sources.schemas import JOB
 
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +72,5 @@ def salary_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exploration_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of every exploratory chart, as one long table."""
-    return chart_data.as_one_table(chart_data.explore(stored_jobs(spark, data_dir)))
+    location = store_jobs(spark, data_dir, "posting_id", *JOB.names)
+    return chart_data.as_one_table(chart_data.explore_stored_jobs(spark, location))

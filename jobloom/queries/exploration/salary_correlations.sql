@@ -3,7 +3,8 @@ WITH factors AS (
         AS names
 ), points AS (
     SELECT unnest((SELECT names FROM factors)) AS factor,
-        unnest([core_tools_score, bi_tools_score, advanced_score, cloud_score, experience_min]) AS x,
+        unnest([core_tools_score, bi_tools_score, advanced_score, cloud_score, experience_min])
+            AS x,
         salary_lpa_min AS y
     FROM clean_jobs
 ), ranked AS (

@@ -6,6 +6,7 @@ from jobloom.operators import deliveries
 from jobloom.operators.cleaning import published_jobs
 from jobloom.plans import ingest, stages
 from jobloom.queries.inputs import read_jobs, read_postings
+from jobloom.sources.csv_files import write_csv
 from jobloom.sources.database import CatalogTable
 from jobloom.sources.storage import scratch_folder
 from jobloom.sources.tables import read_table, table_path
@@ -13,7 +14,7 @@ from jobloom.sources.tables import read_table, table_path
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the postings as CSV and return what the files hold."""
-    return stages.hand_off(read_postings(spark, data_dir), scratch_folder(spark, "export").path).rows
+    return write_csv(read_postings(spark, data_dir), scratch_folder(spark, "export").path)
 
 
 def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.analytics import trends
+from jobloom.operators import versions
 from jobloom.plans import current_jobs
 from jobloom.queries.inputs import read_jobs, read_postings
 from jobloom.sources.storage import scratch_folder
@@ -16,7 +17,7 @@ def upsert_current_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posting_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advertisement's versions of location, experience, pay and skills."""
-    return trends.posting_change_history(read_postings(spark, data_dir))
+    return versions.change_history(read_jobs(spark, data_dir))
 
 
 def weekly_skill_trend(spark: SparkSession, data_dir: str) -> DataFrame:

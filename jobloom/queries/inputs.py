@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.operators.cleaning import clean_jobs, published_jobs
-from jobloom.sources.storage import materialize
+from jobloom.operators.cleaning import clean_jobs
+from jobloom.sources.storage import scratch_folder
 from jobloom.sources.tables import read_table
 
 
@@ -16,6 +16,8 @@ def read_jobs(spark: SparkSession, data_dir: str, compat: bool = False) -> DataF
     return clean_jobs(read_postings(spark, data_dir), compat=compat)
 
 
-def stored_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postings, cleaned once into a stored jobs table for several readers."""
-    return materialize(published_jobs(read_jobs(spark, data_dir)), "jobs")
+def store_jobs(spark: SparkSession, data_dir: str, *columns: str) -> str:
+    """Clean the postings into a scratch jobs table with these columns, and return its location."""
+    folder = scratch_folder(spark, "jobs")
+    folder.store(read_jobs(spark, data_dir).select(*columns))
+    return folder.path

@@ -4,11 +4,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.models import aliases, phrases, salary, segments
+from jobloom.models import aliases, phrases, salary
 from jobloom.models.level import LevelModel
 from jobloom.models.skill_tagger import SkillTagger
 from jobloom.models.supervised import JobModel
-from jobloom.plans.training import train_and_apply
+from jobloom.plans.training import publish_segments, train_and_apply
 from jobloom.queries.inputs import read_jobs, read_postings
 from jobloom.sources.storage import scratch_folder
 from jobloom.sources.tables import read_table
@@ -44,9 +44,7 @@ def skill_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job in one of six segments by its skills; the segments are published beside it."""
-    found = segments.segment_jobs(read_jobs(spark, data_dir))
-    scratch_folder(spark, "segments").store(found.segments.coalesce(1))
-    return found.assignments
+    return publish_segments(read_jobs(spark, data_dir), scratch_folder(spark, "segments").path)
 
 
 def skill_phrase_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Queries on stored detail pages."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.analytics import crawl_health
 from jobloom.operators import details
@@ -10,7 +9,7 @@ from jobloom.sources.storage import scratch_folder
 from jobloom.sources.tables import read_table, table_path
 
 
-def _per_fetch(spark: SparkSession, data_dir: str, **fields: Column) -> DataFrame:
+def _per_fetch(spark: SparkSession, data_dir: str, **fields: details.Field) -> DataFrame:
     return details.per_fetch(read_table(spark, data_dir, "detail_pages"), **fields)
 
 
@@ -20,7 +19,8 @@ def _marked_up(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title and the visible text of every fetched page."""
-    return _per_fetch(spark, data_dir, job_title=F.col("title"), body_text=F.col("body_text"))
+    title, text = details.page_part("title"), details.page_part("body_text")
+    return _per_fetch(spark, data_dir, job_title=title, body_text=text)
 
 
 def page_title(spark: SparkSession, data_dir: str) -> DataFrame:

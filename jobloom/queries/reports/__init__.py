@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.analytics import reports
+from jobloom.analytics import insights, reports
 from jobloom.plans import dashboard, end_to_end, report_suite
-from jobloom.queries.inputs import read_jobs, stored_jobs
+from jobloom.queries.inputs import read_jobs, store_jobs
 from jobloom.sources.database import CatalogTable
 from jobloom.sources.storage import scratch_folder
 
@@ -104,6 +104,11 @@ def salary_by_tool_combo(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.salary_by_tool_combo(read_jobs(spark, data_dir))
 
 
+def hiring_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten common claims on demand and pay, each with the figures that say whether it holds."""
+    return insights.hiring_insights(read_jobs(spark, data_dir))
+
+
 def view_job_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view with each job's level, salary, flags and scores."""
     return _view(spark, data_dir, "job_analytics")
@@ -127,7 +132,8 @@ def view_jobs_by_core_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fixed report over the stored jobs table, as one long table."""
-    return report_suite.as_one_table(report_suite.run_reports(stored_jobs(spark, data_dir)))
+    location = store_jobs(spark, data_dir, *report_suite.ANALYTIC_COLUMNS)
+    return report_suite.as_one_table(report_suite.report_on_stored_jobs(spark, location))
 
 
 def salary_reports_compat(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ def has_sql(name: str) -> bool:
 
 
 def duckdb_sql(name: str) -> str:
-    """A self-contained statement that computes the query ``name`` from views of the input tables."""
-    parts = [f"{part} AS MATERIALIZED (\n{_statements()[part]})" for part in [*_needed_by(name), name]]
+    """A self-contained statement that computes a query from views of the input tables."""
+    names = [*_needed_by(name), name]
+    parts = [f"{part} AS MATERIALIZED (\n{_statements()[part]})" for part in names]
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"

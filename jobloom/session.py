@@ -1,5 +1,6 @@
 """Spark sessions and scoped settings."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -23,6 +24,13 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     return builder.config(map=options).getOrCreate()
 
 
+def job_session() -> SparkSession:
+    """The running session, the one that ``spark-submit`` has set up, or else a local one."""
+    if SparkSession.getActiveSession() or "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.getOrCreate()
+    return local_session(os.cpu_count() or 1)
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and put the session's own back afterwards."""

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from jobloom.sources.schemas import require_columns
 from jobloom.sources.text_form import from_text, to_text, with_column_headers
@@ -16,14 +16,22 @@ _READ_OPTIONS = {
     "multiLine": True,
     "enforceSchema": False,
     "mode": "FAILFAST",
-    # A bare empty field is null in any case. Naming a noncharacter here keeps "" an empty string.
-    "nullValue": "\uffff",
+    # By default this is NUL, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    # A bare empty field is null in any case. Naming noncharacters here keeps "" an empty string.
+    "nullValue": "\uffff\ufffe\uffff",
 }
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Replace a CSV folder. Every task writes its own file, so reading it back stays parallel."""
+def write_csv(frame: DataFrame, path: str) -> DataFrame:
+    """Replace a CSV folder and return its typed content.
+
+    Multi-line CSV can't be split, so every task writes its own file and reading stays parallel.
+    """
     to_text(frame).write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    header = StructType([StructField(name, StringType()) for name in frame.columns])
+    text = frame.sparkSession.read.options(**_READ_OPTIONS).csv(path, header)
+    return from_text(with_column_headers(text), null_words=())
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
@@ -50,11 +58,11 @@ def read_csv(
 def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files under a folder, one per row, in the shape of the table ``posting_files``.
 
-    ``file_id`` is a hash of the path, so it is the same in every run.
+    ``file_id`` is a hash of path and content: the same in every run, but new for a corrected file.
     """
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return reader.load(folder).select(
-        F.xxhash64("path").alias("file_id"),
+    reader = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
+    return reader.load(folder, format="binaryFile").select(
+        F.xxhash64("path", "content").alias("file_id"),
         F.col("path").alias("file_name"),
         F.col("modificationTime").alias("delivered_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
-    """Going through Arrow makes the rows a local relation, which no Python worker has to unpickle."""
+    """Through Arrow the rows become a local relation, which no Python worker has to unpickle."""
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

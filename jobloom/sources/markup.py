@@ -1,54 +1,80 @@
 """A small, forgiving HTML reader for use inside Spark tasks.
 
-It answers one question, which text a browser would show for the elements that a selector picks.
-What those texts mean is decided afterwards, by Spark expressions.
+It does the one thing that SQL expressions can't: nest tags as a browser does, to tell which text
+belongs to an element and whether it is shown. What that text means is decided in Spark.
 """
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from bisect import bisect
+from collections import defaultdict
+from collections.abc import Callable, Sequence, Set
+from dataclasses import dataclass
+from functools import cached_property
 from html import unescape
 from html.entities import html5
-from typing import NamedTuple
+from itertools import compress
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-CONTAINERS = frozenset("ul ol dl table section article header footer nav main aside".split())
-LINE_BREAKING = HEADINGS | CONTAINERS | {"br", "div", "p", "li", "dt", "dd", "tr"}
+SECTIONS = frozenset("ul ol dl table section article header footer nav main aside".split())
+LINE_BREAKING = HEADINGS | SECTIONS | {"br", "div", "p", "li", "dt", "dd", "tr"}
 BLOCKS = LINE_BREAKING - {"br"} | frozenset("blockquote fieldset figure form hr pre".split())
+FORMATTING = frozenset("a b big code em font i s small strong u".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 IN_HEAD = frozenset("base link meta noscript script style template title".split())
-NEVER_SHOWN = frozenset({"head", "script", "style", "template", "title"})
+NEVER_SHOWN = frozenset({"head", "script", "style", "title"})
 TABLE_PARTS = frozenset({"table", "thead", "tbody", "tfoot", "tr", "td", "th"})
 CELLS = frozenset({"table", "td", "th"})
+RAW_TEXT = ("script", "style", "title", "textarea")
 
 # For a start tag: the unclosed elements that it ends, unless one of the second set stands between.
 IMPLIED_ENDS = {
     "a": ({"a"}, BLOCKS),
     "li": ({"li"}, BLOCKS - {"div", "p"}),
-    "dt": ({"dt", "dd"}, BLOCKS - {"div", "p"}),
-    "dd": ({"dt", "dd"}, BLOCKS - {"div", "p"}),
     "tr": ({"tr"}, {"table"}),
-    "td": ({"td", "th"}, {"table"}),
-    "th": ({"td", "th"}, {"table"}),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, BLOCKS - {"div", "p"})),
+    **dict.fromkeys(HEADINGS, (HEADINGS, BLOCKS | FORMATTING | {"span"})),
 }
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
-_TOKEN = re.compile(
-    r"((?:[^<]++|<(?![a-z/!?]))++)"
-    rf"|<(script|style|title|textarea)(?=[\s/>])({_ATTRIBUTES})>(.*?)(?:</\2(?=[\s/>])[^>]*+>?|\Z)"
-    rf"|<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>"
-    r"|</?[a-z].*|<!--(?:-?>|.*?(?:--!?>|\Z))|<[^>]*+>?",
-    re.ASCII | re.IGNORECASE | re.DOTALL,
-)
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_RAW = "|".join(rf"{name}(?=[\s/>]){_ATTRIBUTES}>.*?(?=</{name}[\s/>]|\Z)" for name in RAW_TEXT)
+_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))"
+_MARKUP = re.compile(rf"(?ais)<(/[^>]*+>?|{_RAW}|[a-z]{_ATTRIBUTES}>?|{_COMMENT}|[!?][^>]*+>?)")
+_TAG = re.compile(rf"(?ais)(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>(.*)")
+_ATTRIBUTE = re.compile(r"""(?a)([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _ENTITY = re.compile(r"&(#[xX]?[0-9a-fA-F]{1,32};?|[a-zA-Z][a-zA-Z0-9]*[;=]?)")
-_DISPLAY_NONE = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.IGNORECASE)
-_SPACES = re.compile(r"[^\S\x1c-\x1f]+")
+_DISPLAY_NONE = re.compile(r"(?i)(?:^|;)\s*display\s*:\s*none\b")
 _BREAK = "\0"
+# Python's quick str.split also cuts at these four controls, which Unicode doesn't call white space.
+_SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"
+_WORD = re.compile(rf"[\S{_SEPARATOR_CONTROLS}]+")
+
+
+@dataclass(frozen=True, eq=False)
+class Selector:
+    """Picks the elements with one of ``tags``, if given, whose ``attribute`` has ``pattern``."""
+
+    tags: tuple[str, ...] = ()
+    pattern: str = ""
+    attribute: str = "class"
+
+
+@dataclass
+class Tag:
+    """What one piece of markup means wherever it stands. A comment has no name."""
+
+    name: str = ""
+    shown: str = ""
+    opens: bool = False
+    hides: bool = False
+    href: str = ""
+    raw_text: str = ""
+    may_end: Set[str] = frozenset()
+    picked_by: Sequence[Selector] = ()
 
 
 def _decode(text: str) -> str:
-    return _ENTITY.sub(lambda entity: unescape(entity[0]), text) if "&" in text else text
+    return _ENTITY.sub(lambda entity: html5.get(entity[1]) or unescape(entity[0]), text)
 
 
 def _decode_attribute(value: str) -> str:
@@ -59,152 +85,128 @@ def _decode_attribute(value: str) -> str:
     )
 
 
-def _attributes(source: str) -> dict[str, str]:
-    found: dict[str, str] = {}
-    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source):
-        value = double_quoted or single_quoted or bare
-        found.setdefault(name.lower(), _decode_attribute(value) if "&" in value else value)
-    return found
-
-
-class Selector(NamedTuple):
-    """Picks the elements with one of ``tags``, if given, whose ``attribute`` matches ``pattern``.
-
-    Two more attributes are on offer: ``OWN_TEXT``, an element's first text node, and ``LABEL``,
-    that of the sibling element before it.
-    """
-
-    tags: tuple[str, ...] = ()
-    attribute: str | None = None
-    pattern: re.Pattern | None = None
-
-
-OWN_TEXT, LABEL = "own text", "label text"
-
-
-class Element:
-    """``start`` and ``end`` delimit its visible chunks, ``index`` and ``after`` its descendants."""
+def _implied_ends(name: str) -> list[tuple[Set[str], Set[str]]]:
+    rules = [] if name in IN_HEAD else [({"head"}, {"noscript", "template"})]
+    rules += [({"p"}, CELLS)] if name in BLOCKS else []
+    return rules + [IMPLIED_ENDS[name]] if name in IMPLIED_ENDS else rules
 
-    __slots__ = ("tag", "attributes", "hidden", "start", "end", "index", "after", "last_child")
 
-    def __init__(self, tag: str, attributes: dict[str, str], hidden: bool, start: int, index: int):
-        self.tag, self.attributes, self.hidden = tag, attributes, hidden
-        self.start, self.index, self.last_child = start, index, None
+def read_tag(selectors: Sequence[Selector], source: str) -> Tag:
+    """Interpret the markup after a '<'. Cache it: a site repeats the same few hundred tags."""
+    found = _TAG.match(source)
+    if not found:
+        return Tag()
+    name = found[2].lower()
+    if found[1]:
+        return Tag() if name in ("html", "body") else Tag(name)
+    shown = _BREAK if name in LINE_BREAKING else _decode(found[4])
+    values = defaultdict(str)
+    for attribute, *spellings in reversed(_ATTRIBUTE.findall(found[3])):
+        values[attribute.lower()] = _decode_attribute("".join(spellings))
+    hides = name in NEVER_SHOWN or "hidden" in values or bool(_DISPLAY_NONE.search(values["style"]))
+    eligible = [selector for selector in selectors if not selector.tags or name in selector.tags]
+    picked_by = [each for each in eligible if re.search(each.pattern, values[each.attribute])]
+    may_end = {other for names, _ in _implied_ends(name) for other in names}
+    return Tag(name, shown, True, hides, values["href"], found[4], may_end, picked_by)
 
 
 class Page:
-    """The elements of one document, in order, nested the way a browser nests them."""
-
-    def __init__(self, html: str):
-        self.elements: list[Element] = []
-        self.text_nodes: list[str] = []
-        self._chunks: list[str] = []
-        self._open = [Element("", {}, False, 0, -1)]
-        self._open_tags: Counter[str] = Counter()
-        self.root = self._open[0]
-        for text, raw_tag, raw_attributes, raw_text, closing, tag, attributes in _TOKEN.findall(
-            html.replace(_BREAK, "").removeprefix("\ufeff")
-        ):
-            if text:
-                self._add_text(_decode(text))
-            elif closing:
-                self._end_tag(tag.lower())
-            elif tag:
-                self._start_tag(tag.lower(), attributes)
-            elif raw_tag:
-                self._start_tag(raw_tag.lower(), raw_attributes)
-                self._add_text(_decode(raw_text))
-                self._pop()
-        while self._open:
-            self._pop()
-
-    def select(self, selector: Selector, within: Element | None = None) -> Iterator[Element]:
-        """The matching descendants of an element or the page, visible or not, in document order."""
-        tags, attribute, pattern = selector
-        within = within or self.root
-        for element in self.elements[within.index + 1 : within.after]:
-            if tags and element.tag not in tags:
-                continue
-            if not attribute or (
-                attribute in element.attributes and pattern.search(element.attributes[attribute])
-            ):
-                yield element
-
-    def text(self, element: Element) -> str:
+    """One document. An element is the index of its start tag in ``tags``; 0 is the whole page."""
+
+    def __init__(self, html: str, tag_reader: Callable[[str], Tag]):
+        pieces = ["", *_MARKUP.split(html.replace(_BREAK, "").removeprefix("\N{BYTE ORDER MARK}"))]
+        self.tags = list(map(tag_reader, pieces[::2]))
+        self._texts = [_decode(text) if "&" in text else text for text in pieces[1::2]]
+        pieces[::2], pieces[1::2] = [tag.shown for tag in self.tags], self._texts
+        self._shown = pieces
+        self._split = _WORD.findall if any(c in html for c in _SEPARATOR_CONTROLS) else str.split
+        self._open, self._open_names = [0], ["#document"]
+        self.ends = [len(self.tags)] * len(self.tags)
+        self._parents: dict[int, int] = {}
+        self._text_owners: list[int] = []
+        self._picked: dict[Selector, list[int]] = defaultdict(list)
+        self._lay_out(hidden=self._nest())
+
+    def select(self, selector: Selector, within: int = 0) -> list[int]:
+        """The matching descendants of an element, visible or not, in document order."""
+        picked = self._picked[selector]
+        return picked and picked[bisect(picked, within) : bisect(picked, self.ends[within] - 1)]
+
+    @cached_property
+    def own_texts(self) -> dict[int, str]:
+        """The first own text node of each element that has one."""
+        return dict(reversed(list(compress(zip(self._text_owners, self._texts), self._texts))))
+
+    def next_sibling(self, element: int) -> int | None:
+        for later in range(self.ends[element], len(self.tags)):
+            if later in self._parents:
+                return later if self._parents[later] == self._parents[element] else None
+        return None
+
+    def text(self, element: int = 0) -> str:
         """The element's visible text: tidy, non-empty lines joined by newlines."""
-        flat = _SPACES.sub(" ", "".join(self._chunks[element.start : element.end]))
-        return "\n".join(filter(None, [line.strip(" ") for line in flat.split(_BREAK)]))
-
-    def first_text(self, selector: Selector, within: Element | None = None) -> str | None:
-        return next(map(self.text, self.select(selector, within)), None)
-
-    def _add_text(self, text: str) -> None:
-        if self._open[-1].tag == "head" and not text.isspace():
-            self._pop()
-        parent = self._open[-1]
-        parent.attributes.setdefault(OWN_TEXT, text)
-        self.text_nodes.append(text)
-        if not parent.hidden:
-            self._chunks.append(text)
-
-    def _start_tag(self, tag: str, source: str) -> None:
-        if tag in ("html", "head", "body") and self._open_tags["body"]:
-            return
-        if self._open[-1].tag == "head" and tag not in IN_HEAD:
-            self._pop()
-        if tag in IMPLIED_ENDS:
-            self._close(*IMPLIED_ENDS[tag])
-        if tag in BLOCKS:
-            self._close({"p"}, CELLS)
-            if tag in HEADINGS and self._open[-1].tag in HEADINGS:
-                self._pop()
-        self._push(tag, _attributes(source) if source else {})
-        if tag in VOID or (source.endswith("/") and self._open_tags["svg"]):
-            self._pop()
-
-    def _end_tag(self, tag: str) -> None:
-        if tag in ("html", "body"):
-            return
-        if self._open[-1].tag == tag:
-            self._pop()
-            return
-        fences = {"table"} if tag in TABLE_PARTS else CELLS if tag in BLOCKS else BLOCKS
-        if not self._close(HEADINGS if tag in HEADINGS else {tag}, fences) and tag in ("p", "br"):
-            self._push(tag, {})
-            self._pop()
-
-    def _close(self, tags: frozenset[str] | set[str], fences: frozenset[str] | set[str]) -> bool:
-        """End the innermost open element among ``tags``, unless a fence was opened inside it."""
-        if any(map(self._open_tags.get, tags)):
-            for depth in range(len(self._open) - 1, 0, -1):
-                if self._open[depth].tag in tags:
-                    while len(self._open) > depth:
-                        self._pop()
-                    return True
-                if self._open[depth].tag in fences:
-                    break
+        words = self._split("".join(self._shown[2 * element : 2 * self.ends[element]]))
+        return "\n".join(filter(None, [line.strip(" ") for line in " ".join(words).split(_BREAK)]))
+
+    def all_text(self) -> str:
+        """Every text node as it stands, those of the head, scripts and hidden elements too."""
+        return "".join([tag.raw_text + text for tag, text in zip(self.tags, self._texts)])
+
+    def _nest(self) -> list[int]:
+        """Find each element's parent and end, and return the hidden ones."""
+        stack, names, hidden = self._open, self._open_names, []
+        for place, tag in enumerate(self.tags):
+            if tag.opens:
+                if not tag.may_end.isdisjoint(names):
+                    for ended, fences in _implied_ends(tag.name):
+                        self._close(place, ended, fences)
+                self._parents[place] = stack[-1]
+                if tag.name in VOID:
+                    self.ends[place] = place
+                else:
+                    stack.append(place)
+                    names.append(tag.name)
+                if tag.hides:
+                    hidden.append(place)
+                for selector in tag.picked_by:
+                    self._picked[selector].append(place)
+            elif tag.name == names[-1]:
+                self.ends[stack.pop()] = place
+                names.pop()
+            elif tag.name:
+                self._close_misnested(place, tag.name)
+            self._text_owners.append(stack[-1])
+        return hidden
+
+    def _close(self, place: int, ended: Set[str], fences: Set[str]) -> bool:
+        """End the innermost open element among ``ended``, unless a fence was opened inside it."""
+        for depth in range(len(self._open) - 1, 0, -1):
+            if self._open_names[depth] in ended:
+                for element in self._open[depth:]:
+                    self.ends[element] = place
+                del self._open[depth:], self._open_names[depth:]
+                return True
+            if self._open_names[depth] in fences:
+                break
         return False
 
-    def _push(self, tag: str, attributes: dict[str, str]) -> None:
-        parent = self._open[-1]
-        hidden = (
-            parent.hidden
-            or tag in NEVER_SHOWN
-            or "hidden" in attributes
-            or ("style" in attributes and bool(_DISPLAY_NONE.search(attributes["style"])))
-        )
-        if parent.last_child and OWN_TEXT in parent.last_child.attributes:
-            attributes[LABEL] = parent.last_child.attributes[OWN_TEXT]
-        if tag in LINE_BREAKING and not hidden:
-            self._chunks.append(_BREAK)
-        parent.last_child = Element(tag, attributes, hidden, len(self._chunks), len(self.elements))
-        self.elements.append(parent.last_child)
-        self._open.append(parent.last_child)
-        self._open_tags[tag] += 1
-
-    def _pop(self) -> None:
-        element = self._open.pop()
-        self._open_tags[element.tag] -= 1
-        element.end, element.after = len(self._chunks), len(self.elements)
-        if element.tag in LINE_BREAKING and not element.hidden:
-            self._chunks.append(_BREAK)
+    def _close_misnested(self, place: int, name: str) -> None:
+        if name in TABLE_PARTS:
+            fences = {"table"}
+        else:
+            fences = CELLS if name in BLOCKS or name in FORMATTING else BLOCKS
+        closed = self._close(place, HEADINGS if name in HEADINGS else {name}, fences)
+        if not closed and name in ("p", "br"):
+            self._shown[2 * place] = _BREAK
+
+    def _lay_out(self, hidden: list[int]) -> None:
+        """Blank what is hidden, but for stray text in the head, and end lines after blocks."""
+        for element in hidden:
+            self._shown[2 * element] = ""
+            for place in range(element, self.ends[element]):
+                self._shown[2 * place] = ""
+                if self._text_owners[place] != element or self.tags[element].name != "head":
+                    self._shown[2 * place + 1] = ""
+        for element in self._parents:
+            if self._shown[2 * element] == _BREAK:
+                self._shown[2 * self.ends[element] - 1] += _BREAK

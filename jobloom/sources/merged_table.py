@@ -1,33 +1,24 @@
 """Upserts on plain Parquet, for places without a table format that offers MERGE."""
 
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 
 from jobloom.sources.storage import Folder
 
 
-class _Commit(NamedTuple):
-    """A finished merge, whose folder holds the changes of the versions ``first`` to ``version``."""
-
-    version: int
-    first: int
-    label: str
-
-
 @dataclass(frozen=True)
 class MergedTable:
-    """A table that grows by labelled changes and resolves them with ``combine``.
+    """A table that grows by numbered changes and resolves them with ``combine`` when it is read.
 
     ``combine`` reduces rows to one per key and must not care how they were grouped before: newest
     wins, sums, minima. Leave it out for a table that is only appended to.
 
     A merge writes just its change, so its cost doesn't grow with the table. Every ``fan_in``-th
-    merge also absorbs the changes before it, and so on in tiers, which keeps both the number of
-    folders to read and the rewrites of a row logarithmic. A version counts once its marker exists
+    merge also compacts the changes before it, and so on in tiers, which keeps both the number of
+    folders to read and the rewrites of a row logarithmic. A change counts once its marker exists
     and is never touched again, so a stop at any moment leaves the previous table readable. There
     may be one writer at a time.
     """
@@ -36,56 +27,68 @@ class MergedTable:
     combine: Callable[[DataFrame], DataFrame] | None = None
     fan_in: int = 8
 
-    def labels(self) -> list[str]:
-        """The labels of the changes merged so far, oldest first."""
-        return [commit.label for commit in self._commits()]
-
-    def merge(self, change: DataFrame, label: str) -> bool:
-        """Merge a change with at most one row per key; False if its label was merged before."""
-        commits = self._commits()
-        if any(commit.label == label for commit in commits):
-            return False
-        version, span = len(commits), 1
-        while (version + 1) % (span * self.fan_in) == 0:
-            span *= self.fan_in
-        first = version + 1 - span
-        if absorbed := [commit for commit in _live(commits) if commit.version >= first]:
-            change = self._combined(self._scan(absorbed).unionByName(change))
-        change.write.mode("overwrite").parquet(self._path(version))
-        (self.folder / "commits").mark(f"{version:010d}-{first}-{quote(label, safe='')}")
-        return True
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table's rows. ``narrow`` may drop unwanted keys before versions are combined."""
-        live = _live(self._commits())
-        if not live:
-            raise FileNotFoundError(f"nothing has been merged into {self.folder.path} yet")
-        rows = narrow(self._scan(live)) if narrow else self._scan(live)
-        return self._combined(rows) if len(live) > 1 else rows
+    def change_count(self) -> int:
+        """How many changes are merged. Bisection spares listing the markers of a long history."""
+        beyond = 1
+        while self.has(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2, key=lambda at: not self.has(at))
+
+    def has(self, number: int) -> bool:
+        return (self.folder / f"commits/{number}").exists()
+
+    def merge(self, change: DataFrame, number: int | None = None) -> DataFrame:
+        """Merge a change that has at most one row per key, and return its rows as stored.
+
+        Changes are numbered from 0. Giving the ``number`` makes the merge safe to repeat: if that
+        change is in the table already, it stays as it is.
+        """
+        number = self.change_count() if number is None else number
+        own = range(number, number + 1)
+        if self.has(number):
+            return self._scan([own])
+        stored = self._segment(own).store(change)
+        compacted = self._live(number + 1)[-1]
+        if compacted != own:
+            absorbed = [span for span in self._live(number) if span.start in compacted]
+            self._segment(compacted).store(self._combined([*absorbed, own]))
+        self.folder.mark(f"commits/{number}")
+        return stored
+
+    def read(self) -> DataFrame:
+        """The table's rows."""
+        return self._combined(self._live(self.change_count()))
+
+    def before(self, number: int) -> DataFrame:
+        """The rows stored ahead of a change, not yet combined, for a caller that wants few keys."""
+        return self._scan(self._live(number))
 
     def superseded_paths(self) -> list[str]:
-        """Folders that no new reader needs, for the owner's retention policy to expire."""
-        commits = self._commits()
-        return [self._path(commit.version) for commit in sorted(set(commits) - set(_live(commits)))]
-
-    def _commits(self) -> list[_Commit]:
-        markers = (name.split("-", 2) for name in (self.folder / "commits").names())
-        return [_Commit(int(version), int(first), unquote(label)) for version, first, label in markers]
-
-    def _path(self, version: int) -> str:
-        return (self.folder / f"version-{version:010d}").path
-
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        return self.folder.spark.read.parquet(*[self._path(commit.version) for commit in commits])
-
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        return self.combine(rows) if self.combine else rows
-
+        """Folders that neither a new reader nor a restart needs, for a retention job to expire."""
+        last = max(self.change_count() - 1, 0)
+        needed = [*self._live(last), *self._live(last + 1)]
+        spans = (range(*map(int, name.split("-")[1:])) for name in self.folder.names("changes-*"))
+        return [self._segment(s).path for s in spans if s.stop <= last and s not in needed]
+
+    def _live(self, changes: int) -> list[range]:
+        """The segments that hold the first ``changes`` changes: the digits of that number."""
+        spans, start = [], 0
+        while start < changes:
+            size = 1
+            while start + size * self.fan_in <= changes:
+                size *= self.fan_in
+            spans.append(range(start, start + size))
+            start += size
+        return spans
+
+    def _segment(self, span: range) -> Folder:
+        return self.folder / f"changes-{span.start}-{span.stop}"
+
+    def _scan(self, spans: list[range]) -> DataFrame:
+        if not spans:
+            raise FileNotFoundError(f"nothing has been merged into {self.folder.path} yet")
+        return self.folder.spark.read.parquet(*[self._segment(span).path for span in spans])
 
-def _live(commits: list[_Commit]) -> list[_Commit]:
-    """The commits that no later one has absorbed."""
-    live, version = [], len(commits) - 1
-    while version >= 0:
-        live.append(commits[version])
-        version = commits[version].first - 1
-    return live
+    def _combined(self, spans: list[range]) -> DataFrame:
+        rows = self._scan(spans)
+        return self.combine(rows) if self.combine and len(spans) > 1 else rows

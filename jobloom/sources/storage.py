@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,20 +21,19 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def _resolve(self):
-        context = self.spark.sparkContext
-        location = context._jvm.org.apache.hadoop.fs.Path(self.path)
-        return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+        """Hadoop's file system and path objects, for which PySpark has no wrapper."""
+        location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        settings = self.spark.sparkContext._jsc.hadoopConfiguration()
+        return location.getFileSystem(settings), location
 
     def exists(self) -> bool:
         files, location = self._resolve()
         return files.exists(location)
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it doesn't exist."""
-        files, location = self._resolve()
-        if not files.exists(location):
-            return []
-        return sorted(entry.getPath().getName() for entry in files.listStatus(location))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the entries that match a glob pattern."""
+        files, location = (self / pattern)._resolve()
+        return sorted(entry.getPath().getName() for entry in files.globStatus(location) or [])
 
     def size_in_bytes(self) -> int:
         files, location = self._resolve()
@@ -44,11 +44,16 @@ class Folder:
         files, location = (self / name)._resolve()
         files.create(location, True).close()
 
-    def store(self, frame: DataFrame) -> DataFrame:
+    def store(self, frame: DataFrame, **options: str) -> DataFrame:
         """Make the frame the folder's content, as Parquet, and return the stored rows."""
-        frame.write.mode("overwrite").parquet(self.path)
+        frame.write.mode("overwrite").options(**options).parquet(self.path)
         return self.spark.read.schema(frame.schema).parquet(self.path)
 
+    def store_each(self, frames: Mapping[str, DataFrame]) -> None:
+        """Store each frame in the subfolder of its name."""
+        for name, frame in frames.items():
+            (self / name).store(frame)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints; a local session may do without one."""
@@ -72,13 +77,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute the frame once into scratch Parquet, where the planner sees its true size."""
+    """Compute a large frame once into scratch Parquet, where readers can prune its columns."""
     return scratch_folder(frame.sparkSession, purpose).store(frame)
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute the frame once into a reliable checkpoint, which is quicker for narrow rows."""
-    spark = frame.sparkSession
+def checkpoint(summary: DataFrame) -> DataFrame:
+    """Compute the result of an aggregation once, into a reliable checkpoint.
+
+    If adaptive execution found it small enough for one partition, the planner is told so, and the
+    reports derived from it need no further shuffles.
+    """
+    spark = summary.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return frame.checkpoint()
+    kept = summary.checkpoint()
+    return kept.coalesce(1) if kept.rdd.getNumPartitions() <= 1 else kept

@@ -35,7 +35,7 @@ def read_input(
 ) -> DataFrame:
     """A stage's input from Parquet, CSV or a catalog table, checked to have the needed columns.
 
-    Further columns are kept. A catalog table that is all text gets its declared types back.
+    Those get their declared types, also in a catalog table that is all text; others are kept.
     """
     if input_format == "csv":
         return read_csv(spark, location, schema, null_words)
@@ -44,7 +44,9 @@ def read_input(
         if all(kind == "string" for _, kind in frame.dtypes):
             frame = from_text(frame)
     elif input_format == "parquet":
-        frame = spark.read.parquet(location)
+        stored = spark.read.parquet(location).schema
+        fields = [schema[field.name] if field.name in schema.names else field for field in stored]
+        frame = spark.read.schema(StructType(fields)).parquet(location)
     else:
         raise ValueError(f"unknown input format {input_format!r}; choose one of {FORMATS}")
     require_columns(frame, schema, location)

@@ -4,7 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType, StringType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    IntegralType,
+    StringType,
+    TimestampType,
+)
 
 from jobloom.functions.numbers import plain_decimal
 from jobloom.skill_model import FLAGGED_SKILLS

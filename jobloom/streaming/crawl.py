@@ -8,8 +8,7 @@ from jobloom.operators import details
 from jobloom.operators.keyed import first_per_key
 from jobloom.sources.merged_table import MergedTable
 from jobloom.sources.schemas import POSTING_FIELDS
-from jobloom.sources.storage import materialize
-from jobloom.streaming.runtime import StreamJob, StreamSetup, first_arrivals, merge_batch
+from jobloom.streaming.runtime import StreamJob, StreamSetup, first_arrivals, merge_stateful_batch
 
 MAX_FETCH_DELAY_MICROS = MICROS_PER_DAY
 
@@ -26,7 +25,8 @@ def _merge_sightings(rows: DataFrame) -> DataFrame:
 
 def listing_sightings(listings: DataFrame, setup: StreamSetup) -> StreamJob:
     """Keep a record per URL: its first and last sighting, and how many cards have shown it."""
-    cards = listings.filter(F.col("job_url") != "").select("listing_id", "job_url", "seen_at", "city")
+    linked = listings.filter(F.col("job_url") != "")
+    cards = first_arrivals(linked.select("listing_id", "job_url", "seen_at", "city"))
 
     def change(batch: DataFrame) -> DataFrame:
         return _merge_sightings(
@@ -41,11 +41,12 @@ def listing_sightings(listings: DataFrame, setup: StreamSetup) -> StreamJob:
         )
 
     table = MergedTable(setup.folder / "sightings", _merge_sightings)
-    return setup.start_merging(first_arrivals(cards), table, change)
+    return setup.start_merging(cards, table, change)
 
 
 def _sum_periods(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("period_start").agg(*[F.sum(n).alias(n) for n in ("fetches", "failures")])
+    sums = [F.sum(name).alias(name) for name in ("fetches", "failures")]
+    return rows.groupBy("period_start").agg(*sums)
 
 
 def fetch_failure_rate(detail_pages: DataFrame, setup: StreamSetup) -> StreamJob:
@@ -73,54 +74,62 @@ def failed_fetches(setup: StreamSetup) -> MergedTable:
 
 def extract_postings(detail_pages: DataFrame, listings: DataFrame, setup: StreamSetup) -> StreamJob:
     """Keep the posting from the newest good page of each URL in the fixed table ``listings``."""
-    listed = materialize(details.listed_companies(listings), "listed-urls")
+    cards = details.first_cards(listings, "company")
     postings = MergedTable(setup.folder / "postings", details.newest_per_url)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         failed = batch.filter(F.isnull("html")).drop("html").distinct()
-        merge_batch(failed_fetches(setup), failed, batch_id)
-        merge_batch(postings, details.assemble(listed, batch), batch_id)
+        failed_fetches(setup).merge(failed, batch_id)
+        postings.merge(details.assemble(cards, batch), batch_id)
 
     writer = detail_pages.writeStream.foreachBatch(upsert)
     return setup.start(writer, lambda: postings.read().select(*POSTING_FIELDS))
 
 
-def listing_fetch_delay(listings: DataFrame, detail_pages: DataFrame, setup: StreamSetup) -> StreamJob:
+def listing_fetch_delay(
+    listings: DataFrame, detail_pages: DataFrame, setup: StreamSetup
+) -> StreamJob:
     """Append each pair of a card and a fetch of its URL within the following 24 hours.
 
-    Either side may be any amount late, and a stream-stream join would hold both streams in state
-    for good. So events go to a Parquet log instead, and a batch is joined to the part of the log
-    that lies near it in time, by an ordinary join that adaptive execution can rebalance.
+    Either side may be any amount late, so a stream-stream join would keep all events of a URL in
+    one task's state for good. They go to a Parquet log instead, and a batch meets the part of the
+    log that lies near it in time, in an ordinary join that adaptive execution can rebalance.
     """
-    cards = listings.selectExpr(
-        "true AS is_card", "listing_id AS id", "job_url", "unix_micros(seen_at) AS at", "true AS succeeded"
-    )
+    cards = listings.selectExpr("true", "listing_id", "job_url", "unix_micros(seen_at)", "true")
     fetches = detail_pages.selectExpr(
         "false", "fetch_id", "url", "unix_micros(fetched_at)", "html IS NOT NULL"
     )
-    events, matches = MergedTable(setup.folder / "events"), MergedTable(setup.folder / "matches")
+    events = cards.toDF("is_card", "id", "job_url", "at", "succeeded").union(fetches)
+    log, matches = MergedTable(setup.folder / "events"), MergedTable(setup.folder / "matches")
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(events, batch.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
-        log = events.read()
-        new = log.filter(F.col("batch") == batch_id)
-        first, last = (at or 0 for at in new.agg(F.min("at"), F.max("at")).first())
-        near = log.filter(F.col("at").between(first - MAX_FETCH_DELAY_MICROS, last + MAX_FETCH_DELAY_MICROS))
-        older = near.filter(F.col("batch") < batch_id)
-        merge_batch(matches, _delays(new, near).union(_delays(older, new)), batch_id)
+        new = merge_stateful_batch(log, batch, batch_id)
+        if batch_id:
+            older = _near(log.before(batch_id), new)
+            matches.merge(_delays(new, new.union(older)).union(_delays(older, new)), batch_id)
+        else:
+            matches.merge(_delays(new, new), batch_id)
+
+    writer = first_arrivals(events).writeStream.outputMode("update").foreachBatch(match)
+    return setup.start(writer, matches.read)
+
 
-    arrivals = first_arrivals(cards.union(fetches))
-    return setup.start(arrivals.writeStream.outputMode("update").foreachBatch(match), matches.read)
+def _near(log: DataFrame, events: DataFrame) -> DataFrame:
+    """The part of the log that the events can match, as a filter that Parquet can skip files by."""
+    first, last = (at or 0 for at in events.agg(F.min("at"), F.max("at")).first())
+    reach = MAX_FETCH_DELAY_MICROS
+    return log.filter(F.col("at").between(first - reach, last + reach))
 
 
 def _delays(card_events: DataFrame, fetch_events: DataFrame) -> DataFrame:
     """Joining on the day as well splits a busy URL, and keeps its distant events from meeting."""
     day = floor_divide(F.col("at"), MAX_FETCH_DELAY_MICROS)
+    card_days = F.explode(F.array(day - 1, day))
     cards = card_events.filter("is_card").select(
         F.col("id").alias("listing_id"), "job_url", F.col("at").alias("seen"), day.alias("day")
     )
     fetches = fetch_events.filter("NOT is_card").select(
-        F.col("id").alias("fetch_id"), "job_url", "at", "succeeded", F.explode(F.array(day - 1, day)).alias("day")
+        F.col("id").alias("fetch_id"), "job_url", "at", "succeeded", card_days.alias("day")
     )
     delay = F.col("at") - F.col("seen")
     seconds = floor_divide(delay, MICROS_PER_SECOND).alias("delay_seconds")

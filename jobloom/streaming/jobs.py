@@ -1,23 +1,24 @@
 """Streaming jobs over postings as they are delivered."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.analytics.measures import SALARY, job_count, mean_salary, per_skill
+from jobloom.analytics.measures import SALARY, WEIGHT, job_count, mean_salary, per_skill, tally
+from jobloom.analytics.reports import pay_by
 from jobloom.functions.dates import utc_date
 from jobloom.operators import cleaning
 from jobloom.operators.keyed import last_per_key
-from jobloom.operators.versions import current_jobs
+from jobloom.operators.versions import SCRAPE_ORDER, current_jobs
 from jobloom.skill_model import SCORED_SKILLS
 from jobloom.sources.merged_table import MergedTable
 from jobloom.sources.schemas import JOB
-from jobloom.streaming.runtime import StreamJob, StreamSetup, merge_batch
+from jobloom.streaming.runtime import StreamJob, StreamSetup
 
-_KPI_SUMS = ("jobs", "salaried_jobs", "salary_sum", "outsize_salary_sum")
+_KPI_CELL = ("experience_level", SALARY)
 
 
 def clean_jobs(postings: DataFrame, setup: StreamSetup) -> StreamJob:
-    """Append every posting, cleaned, to a jobs table. The file sink's log makes that exactly once."""
+    """Append every posting, cleaned, to a jobs table. The file sink's log makes it exactly once."""
     scrape_date = utc_date(F.col("scraped_at")).alias("scrape_date")
     jobs = cleaning.clean_jobs(postings).select("posting_id", *JOB.names, scrape_date)
     path = (setup.folder / "jobs").path
@@ -25,63 +26,58 @@ def clean_jobs(postings: DataFrame, setup: StreamSetup) -> StreamJob:
     return setup.start(writer, lambda: setup.folder.spark.read.schema(jobs.schema).parquet(path))
 
 
+def _newest_demand(rows: DataFrame) -> DataFrame:
+    """Demand only ever grows, so the row with the most is the newest."""
+    return last_per_key(rows, ["day", "skill"], ["demand"])
+
+
 def daily_skill_demand(postings: DataFrame, setup: StreamSetup) -> StreamJob:
     """Keep demand and mean pay per day and modelled skill. The state is one row per day."""
     jobs = cleaning.clean_jobs(postings)
-    daily = per_skill(
-        jobs,
-        SCORED_SKILLS,
-        lambda asked: [job_count(jobs, asked).alias("demand"), mean_salary(jobs, asked).alias("avg_salary")],
-        by=[utc_date(F.col("scraped_at")).alias("day")],
-    )
-    # Demand only ever grows, so the row with the most is the newest.
-    table = MergedTable(setup.folder / "demand", lambda rows: last_per_key(rows, ["day", "skill"], ["demand"]))
-    return setup.start_merging(daily.filter(F.col("demand") > 0), table)
 
+    def measures(asked: Column) -> list[Column]:
+        demand, pay = job_count(jobs, asked), mean_salary(jobs, asked)
+        return [demand.alias("demand"), pay.alias("avg_salary")]
 
-def _newest(rows: DataFrame) -> DataFrame:
-    return current_jobs(rows, "experience_level", SALARY)
+    day = utc_date(F.col("scraped_at")).alias("day")
+    daily = per_skill(jobs, SCORED_SKILLS, measures, by=[day]).filter(F.col("demand") > 0)
+    return setup.start_merging(daily, MergedTable(setup.folder / "demand", _newest_demand))
 
 
-def _contributions(jobs: DataFrame, sign: int) -> DataFrame:
-    """What each job adds to, or takes from, the sums of its level.
-
-    Salaries are summed as decimals, so taking one back leaves no rounding residue; the odd one too
-    large for that goes into a sum of its own.
-    """
-    exact = F.col(SALARY).try_cast("decimal(26,12)")
-    parts = (F.lit(1), F.isnotnull(SALARY).cast("int"), exact, F.when(exact.isNull(), F.col(SALARY)))
-    signed = [(part if sign > 0 else -part).alias(name) for part, name in zip(parts, _KPI_SUMS)]
-    return jobs.select("experience_level", *signed)
+def _newest(scrapes: DataFrame) -> DataFrame:
+    return current_jobs(scrapes, *_KPI_CELL)
 
 
-def _sum_levels(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("experience_level").agg(*[F.sum(name).alias(name) for name in _KPI_SUMS])
+def _net_counts(signed_jobs: DataFrame) -> DataFrame:
+    """Jobs per level and salary. Unlike a sum of salaries, a count can be taken back exactly."""
+    return tally(signed_jobs, *_KPI_CELL).filter(F.col(WEIGHT) != 0)
 
 
-def _kpis(sums: DataFrame) -> DataFrame:
-    total = sum(F.coalesce(F.col(name).cast("double"), F.lit(0)) for name in _KPI_SUMS[2:])
-    average = F.try_divide(total, "salaried_jobs").alias("avg_salary")
-    return sums.filter(F.col("jobs") > 0).select("experience_level", "jobs", "salaried_jobs", average)
+def _replacements(scrapes: DataFrame) -> DataFrame:
+    """Each URL's newest scrape with weight 1, and the newest one ``counted`` before with -1."""
+    order = F.struct(*SCRAPE_ORDER)
+    added, taken_back = (F.struct(*_KPI_CELL, F.lit(sign).alias(WEIGHT)) for sign in (1, -1))
+    both = F.array(F.max_by(added, order), F.max_by(taken_back, F.when(F.col("counted"), order)))
+    return scrapes.groupBy("job_url").agg(both.alias("both")).select(F.inline("both"))
 
 
 def current_kpis(postings: DataFrame, setup: StreamSetup) -> StreamJob:
     """Keep job counts and mean pay per level, counting only the newest scrape of each URL.
 
-    A batch looks up the stored versions of just its own URLs, takes their contribution back and
-    adds that of the winners; the rest of the history is never aggregated again.
+    A batch looks up the stored scrapes of just its own URLs, takes their contribution back and adds
+    that of the winners; the rest of the history is never aggregated again.
     """
     current = MergedTable(setup.folder / "current", _newest)
-    sums = MergedTable(setup.folder / "sums", _sum_levels)
+    counts = MergedTable(setup.folder / "counts", _net_counts)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = _newest(cleaning.clean_jobs(batch))
-        before = arrived.filter(F.lit(False))
-        if current.labels():
-            before = current.read(lambda rows: rows.join(arrived, "job_url", "semi"))
-        after = _newest(before.unionByName(arrived))
-        # The sums go first: should the batch be repeated, ``before`` is still what it was.
-        merge_batch(sums, _sum_levels(_contributions(before, -1).union(_contributions(after, 1))), batch_id)
-        merge_batch(current, arrived, batch_id)
-
-    return setup.start(postings.writeStream.foreachBatch(update), lambda: _kpis(sums.read()))
+        arrived = current.merge(_newest(batch), batch_id)
+        scrapes = arrived.withColumn("counted", F.lit(False))
+        if batch_id:
+            earlier = current.before(batch_id).join(arrived, "job_url", "semi")
+            scrapes = scrapes.unionByName(earlier.withColumn("counted", F.lit(True)))
+        counts.merge(_net_counts(_replacements(scrapes)), batch_id)
+
+    jobs = cleaning.clean_jobs(postings).select("job_url", *SCRAPE_ORDER, *_KPI_CELL)
+    writer = jobs.writeStream.foreachBatch(update)
+    return setup.start(writer, lambda: pay_by(counts.read(), "experience_level"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from jobloom.operators.balance import shuffle_partitions
 from jobloom.session import scoped_settings
 from jobloom.sources.merged_table import MergedTable
 from jobloom.sources.schemas import TABLES
@@ -20,7 +21,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_BYTES_PER_STATE_PARTITION = 2 * 1024 * 1024
+_INPUT_BYTES_PER_STATE_PARTITION = 2 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -67,22 +68,23 @@ class StreamSetup:
         change: Callable[[DataFrame], DataFrame] = lambda batch: batch,
         present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> StreamJob:
-        """Merge the ``change`` of each batch of updates into a table whose rows are ``present``ed."""
+        """Merge the ``change`` of each batch of updates into a table, which ``present`` shows."""
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            merge_batch(table, change(batch), batch_id)
+            merge_stateful_batch(table, change(batch), batch_id)
 
         writer = updates.writeStream.outputMode("update").foreachBatch(merge)
         return self.start(writer, lambda: present(table.read()))
 
 
-def merge_batch(table: MergedTable, change: DataFrame, batch_id: int) -> None:
+def merge_stateful_batch(table: MergedTable, change: DataFrame, batch_id: int) -> DataFrame:
     """Merge a batch's change unless the run before a restart got that far.
 
     A repeated batch is still evaluated, because only that commits the query's state.
     """
-    if not table.merge(change, f"batch_{batch_id}"):
+    if table.has(batch_id):
         change.write.format("noop").mode("overwrite").save()
+    return table.merge(change, batch_id)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -112,18 +114,17 @@ def replay(spark: SparkSession, path: str, table: str, batches: int = 3) -> Data
     A batch is a set of files, so only a table with too few files is first copied into more.
     """
     stored = read_declared(spark, path, table)
-    files = len(stored.inputFiles())
-    if files < batches:
-        files = batches * math.ceil(stored.rdd.getNumPartitions() / batches) or batches
+    if len(stored.inputFiles()) < batches:
+        files = batches * max(stored.rdd.getNumPartitions(), 1)
         landing = scratch_folder(spark, "replay")
-        landing.store(stored.repartition(files))
+        stored = landing.store(stored, maxRecordsPerFile=str(math.ceil(stored.count() / files)))
         path = landing.path
-    return read_stream(spark, path, table, math.ceil(files / batches))
+    return read_stream(spark, path, table, math.ceil(len(stored.inputFiles()) / batches))
 
 
 def backfill_setup(spark: SparkSession, *paths: str) -> StreamSetup:
-    """A scratch setup for one pass over stored tables, with no more state partitions than they need."""
+    """A scratch setup for one pass over stored tables, with only the state partitions they need."""
     size = sum(Folder(spark, path).size_in_bytes() for path in paths)
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(most, max(2, math.ceil(size / _BYTES_PER_STATE_PARTITION)))
+    needed = max(2, math.ceil(size / _INPUT_BYTES_PER_STATE_PARTITION))
+    partitions = min(needed, shuffle_partitions(spark))
     return StreamSetup(scratch_folder(spark, "stream"), state_partitions=partitions)

@@ -2,11 +2,14 @@
 
 import random
 
+from jobloom.sources.schemas import POSTING_FIELDS
 from tests.support import at
 
 HOT_URL = "https://www.jobs.example/job-listings-promoted"
 
-LOCATIONS = [None, "", " ", "Mumbai, Hyderabad", "navi MUMBAI", "Bangalore Rural", "Chennai", "पुणे"]
+LOCATIONS = [
+    None, "", " ", "Mumbai, Hyderabad", "navi MUMBAI", "Bangalore Rural", "Chennai", "पुणे",
+]
 EXPERIENCES = [
     None, "", "Fresher", "0-2 Yrs", "1.5-3 years", "03–05 years", "5+ years", "6 months",
     "३-५ वर्ष", "2147483647", "2147483648 years", "10 - 15 years", "0000000000004",
@@ -18,9 +21,9 @@ SALARIES = [
     "1000 lacs", "1,20,000 lpa", "4.1 Lac", "4.11 Lac", "4.105 Lac", "6 LPA", "6 LPA", "NA",
 ]
 SKILLS = [
-    "SQL", " sql\t", "MySQL", "Python", "Advanced Excel", "BI", "Power\u00a0BI", "PowerBI", "Tableau",
+    "SQL", " sql\t", "MySQL", "Python", "Advanced Excel", "BI", "Power\u00a0BI", "PowerBI",
     "Machine Learning", "Statistics", "Labour Laws", "Azure", "Analytics", "Business Analytics",
-    "Dashboards", "R", "😀", "😀😀", "ｚｚ", "C++", "AWS S3", "Excel ３６５", "Code Review",
+    "Dashboards", "R", "😀", "😀😀", "ｚｚ", "C++", "AWS S3", "Excel ３６５", "Code Review", "Tableau",
     "Terms & Conditions", 'say "hi"', "back\\slash", "डेटा विश्लेषण", "\u2003", "", "Modélisation",
 ]
 COMPANIES = [
@@ -37,12 +40,15 @@ SENTENCES = [
     "  Read more on our HOME page.  ",
     "Power BI and power  bi reports go to the finance desk each month.",
 ]
-AGES = [None, "Today", " JUST NOW\u00a0", "Few hours ago", "30+ days ago", "1 week ago", "12345 days ago"]
+AGES = [
+    None, "Today", " JUST NOW\u00a0", "Few hours ago", "30+ days ago", "1 week ago",
+    "12345 days ago",
+]
 APPLICANTS = [None, "37", " 100+ ", "Less than 10", "1234567890", "३७", "7\n"]
 TERMS = [
-    ("Tools", None), ("SQL", 1), ("sql server", 2), ("MySQL", 2), ("sql", 8), ("c++", 1), (".net", 99),
-    ("Data", None), ("++", 8), ("", 8), (" python", 1), ("python", 14), ("power bi", 12),
-    ("tableau", 13), ("azure", 15), ("d:\\extracts", 5), ("😀😀", 16),
+    ("Tools", None), ("SQL", 1), ("sql server", 2), ("MySQL", 2), ("sql", 8), ("c++", 1),
+    (".net", 99), ("Data", None), ("++", 8), ("", 8), (" python", 1), ("python", 14),
+    ("power bi", 12), ("tableau", 13), ("azure", 15), ("d:\\extracts", 5), ("😀😀", 16),
 ]
 
 
@@ -59,7 +65,7 @@ def _instant(rng: random.Random):
 
 def _posting(rng: random.Random) -> dict:
     skills = rng.choice([", ", ",", "\r\n"]).join(rng.choices(SKILLS, k=rng.randrange(9)))
-    description = " ".join(rng.sample(SENTENCES, rng.randrange(5)))
+    prose = " ".join(rng.sample(SENTENCES, rng.randrange(5)))
     return {
         "run_id": rng.randrange(1, 8),
         "job_title": rng.choice([None, "", "Data Analyst", ' "Senior", Analyst ', "#1 Analyst"]),
@@ -69,7 +75,7 @@ def _posting(rng: random.Random) -> dict:
         "salary": rng.choice(SALARIES),
         "posted_time": rng.choice(AGES),
         "applicants": rng.choice(APPLICANTS),
-        "job_description": rng.choice([None, "-" * 60, " ".join(SENTENCES[:3]), *[description] * 5]),
+        "job_description": rng.choice([None, "-" * 60, " ".join(SENTENCES[:3]), *[prose] * 5]),
         "key_skills": rng.choice([None, *[skills] * 9]),
         "job_url": _url(rng),
         "scraped_at": _instant(rng),
@@ -92,9 +98,11 @@ def _listing(rng: random.Random, number: int) -> dict:
 
 
 def _card(rng: random.Random) -> str:
-    link = rng.choice([_url(rng), "/job-listings-1?a=1&amp;b=2", "../job-listings-2", "//cdn.example/x"])
+    relative = ["/job-listings-1?a=1&amp;b=2", "../job-listings-2", "//cdn.example/x"]
+    link = rng.choice([_url(rng), *relative])
+    linked_title = f'<A CLASS="x title" HREF="{link}"> <b>Analyst</b></A>'
     parts = [
-        rng.choice([f'<A CLASS="x title" HREF="{link}"> <b>Analyst</b></A>', '<a class="title">T</a>', ""]),
+        rng.choice([linked_title, '<a class="title">T</a>', ""]),
         rng.choice([f"<a href='{link}'>more</a>", '<a class="subtitle" href="/saved">save</a>']),
         rng.choice(['<a class="comp-name">Quill &amp; Co</a>', '<a class="Comp-Name">no</a>']),
         rng.choice(['<span class=locWdth>Pune<i style="DISPLAY : none">Agra</i></span>', ""]),
@@ -124,11 +132,13 @@ def _detail_page(rng: random.Random, number: int) -> dict:
         '<div class="comp-name">Quill 4.1 1259 Reviews<br>second line</div>',
         '<span class="comp-name" style="display:none">Stale</span>',
         '<a href="/cmp/q">Q</a>',
-        "<dl><dt>Company:<dd>Zorvane&nbsp;Labs<dt>Experience<dd>2 - 5 Years<dt>Location:<dd>Pune</dl>",
+        "<dl><dt>Company:<dd>Zorvane&nbsp;Labs<dt>Experience<dd>2 - 5 Years"
+        "<dt>Location:<dd>Pune</dl>",
         '<div class="block">Remotely from NOIDA_2 or mumbai</div>',
         '<div class="expand">' + "long " * 12 + "</div><p>10+ YEARS",
         '<div class="hd_pay">2 years 9 LPA<br>5 yrs 4-7 LPA</div>',
         "<p>Pays 3.5-6 Lacs a year<p>₹\n 25,000 <br>Lakhs",
+        "<p>Premium profile for ₹ 499</p>",
         '<script>track("Salary")</script>',
         "<!-- salary --><p>POSTED : | x<br>applicants:12+",
         "<div>Posted:<br> 3 days ago | Applicants: none</div>",
@@ -138,7 +148,8 @@ def _detail_page(rng: random.Random, number: int) -> dict:
         "<h2>Key Skills</h2><a>SQL</a> <a>sql</a> <a>SQL</a> <a>R</a> <a hidden>Old</a>",
         "<footer><a>Careers</a> | <a>Trust &amp; safety</a></footer>",
     ]
-    html = "<html><head><title>t</title></head><body>" + "".join(rng.sample(blocks, rng.randrange(9)))
+    body = "".join(rng.sample(blocks, rng.randrange(9)))
+    html = f"<html><head><title>t</title></head><body>{body}"
     return {
         "fetch_id": number,
         "url": _url(rng),
@@ -148,6 +159,21 @@ def _detail_page(rng: random.Random, number: int) -> dict:
     }
 
 
+def _posting_file(rng: random.Random) -> dict:
+    cells = ["plain", "", '""', "NA", '"None"', " NA", '"a,b"', '"two\r\nlines\n\n"']
+    cells += ['"say ""hi"""', '5" disk', "back\\", '"\\"', "₹ 😀", '"a"tail', "\t", "lone\rreturn"]
+    sizes = rng.choices([10, 10, 10, 10, 9, 11, 1], k=rng.randrange(6))
+    records = [",".join(rng.choices(cells, k=size)) for size in sizes]
+    names = ",".join(POSTING_FIELDS)
+    quoted = names.replace("salary", '"salary"')
+    header = rng.choice([*[names] * 5, quoted, names[10:], names + ","])
+    start = rng.choice(["", "", "\N{BYTE ORDER MARK}", "\n\r\n"])
+    end = rng.choice(["", "\n", "\r\n", '\n,,,,,,,,,"cut off\nhere'])
+    content = start + rng.choice(["\n", "\r\n", "\n\n"]).join([header, *records]) + end
+    blank = rng.choice([None, "", "\r\n", "\N{BYTE ORDER MARK}", names])
+    return {"content": rng.choice([blank, *[content] * 5]), "delivered_at": _instant(rng)}
+
+
 def _with_copies(rng: random.Random, rows: list[dict]) -> list[dict]:
     repeated = rows + rng.choices(rows, k=len(rows) // 4) + [rows[0]] * 20
     return rng.sample(repeated, len(repeated))
@@ -170,5 +196,6 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
         "listings": _with_copies(rng, [_listing(rng, number) for number in range(300)]),
         "detail_pages": _with_copies(rng, [_detail_page(rng, number) for number in range(300)]),
         "postings": [_posting(rng) for _ in range(600)],
+        "posting_files": [_posting_file(rng) for _ in range(150)],
         "skill_terms": [{"term": term, "parent_id": parent} for term, parent in TERMS],
     }

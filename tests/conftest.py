@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.checkpoint.dir": str(folder / "shared"),
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     }
     session = local_session(settings=settings)
@@ -48,6 +50,14 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request) -> str:
+    """The sample tables, and the awkward ones on the code paths that large data takes."""
+    if request.param == "awkward":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Plan as for big data: nothing is broadcast and small shuffles keep all their partitions."""

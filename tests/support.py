@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from jobloom.operators.cleaning import clean_jobs
 from jobloom.queries.sql import duckdb_sql
 from jobloom.sources.literals import small_frame
 from jobloom.sources.schemas import TABLES
@@ -50,6 +51,10 @@ def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), TABLES[name])
 
 
+def jobs_of(spark: SparkSession, postings: Iterable[dict]) -> DataFrame:
+    return clean_jobs(frame(spark, "postings", postings))
+
+
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Write all input tables into the folder, empty unless rows are given."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -93,17 +98,17 @@ def assert_same_rows(
         for rows in (actual, expected)
     )
     for row, other in zip(found, wanted):
-        close = [pytest.approx(v, rel=1e-9, abs=1e-12) if isinstance(v, float) else v for v in other]
+        close = [pytest.approx(v, 1e-9, 1e-12) if isinstance(v, float) else v for v in other]
         assert list(row) == close, f"{row} != {other}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
 def evaluate(
-    spark: SparkSession, function: Callable[[Column], Column], values: Sequence, kind: str = "string"
+    spark: SparkSession, rule: Callable[[Column], Column], values: Sequence, kind: str = "string"
 ) -> list:
     """A column function's result for each value, in order."""
     inputs = small_frame(spark, list(enumerate(values)), f"place int, value {kind}")
-    results = inputs.repartition(2).select("place", function(F.col("value")).alias("result"))
+    results = inputs.repartition(2).select("place", rule(F.col("value")).alias("result"))
     return [result for _, result in sorted(tuples(results), key=lambda row: row[0])]
 
 
@@ -111,5 +116,5 @@ def assert_maps(
     spark: SparkSession, function: Callable[[Column], Column], cases: dict, kind: str = "string"
 ) -> None:
     found = dict(zip(cases, evaluate(spark, function, list(cases), kind)))
-    wrong = {value: (found[value], wanted) for value, wanted in cases.items() if found[value] != wanted}
+    wrong = {case: (found[case], cases[case]) for case in cases if found[case] != cases[case]}
     assert not wrong, f"value: (found, expected) {wrong}"
