@@ -61,9 +61,13 @@ def frequent_skill_sets(jobs: DataFrame, min_jobs: int = 10, min_percent: float
 
 def skill_centrality(jobs: DataFrame) -> DataFrame:
     """Each skill's PageRank in the network whose links count the jobs that ask for both ends."""
-    together = baskets.item_pairs(baskets.skill_baskets(jobs), ["jobs"])
+    lists = baskets.skill_baskets(jobs).select("basket_id", "jobs", "items")
+    number = F.monotonically_increasing_id().alias("item")
+    numbered = Lookup.of(baskets.common_skills(lists, 1).select("skill", number), "skills")
+    together = baskets.item_pairs(baskets.recoded(lists, numbered), ["jobs"])
     ranks = pagerank(together.withColumnRenamed("jobs", "weight"))
-    return ranks.withColumnsRenamed({"node": "skill", "rank": "centrality"})
+    named = ranks.join(numbered.rows, F.col("node") == F.col("item"))
+    return named.select("skill", "neighbours", F.col("rank").alias("centrality"))
 
 
 def comparable_salaried_jobs(jobs: DataFrame, min_similarity: float = 0.5) -> DataFrame:

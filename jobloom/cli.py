@@ -33,19 +33,18 @@ from jobloom.sources.storage import Folder
 from jobloom.sources.tables import FORMATS, read_declared, read_input
 from jobloom.sources.text_form import NULL_WORDS
 from jobloom.streaming import crawl, jobs
-from jobloom.streaming.runtime import StreamSetup, read_stream
+from jobloom.streaming.runtime import read_stream
 
 MODELS = {"salary": SalaryModel, "level": LevelModel, "skills": SkillTagger}
 
-# Each streaming job with the tables that it reads as streams, and those that it reads whole.
 STREAMS = {
-    "clean-jobs": (jobs.clean_jobs, ["postings"], []),
-    "daily-skill-demand": (jobs.daily_skill_demand, ["postings"], []),
-    "current-kpis": (jobs.current_kpis, ["postings"], []),
-    "listing-sightings": (crawl.listing_sightings, ["listings"], []),
-    "fetch-failure-rate": (crawl.fetch_failure_rate, ["detail_pages"], []),
-    "listing-fetch-delay": (crawl.listing_fetch_delay, ["listings", "detail_pages"], []),
-    "extract-postings": (crawl.extract_postings, ["detail_pages"], ["listings"]),
+    "clean-jobs": jobs.CleanJobs,
+    "daily-skill-demand": jobs.DailySkillDemand,
+    "current-kpis": jobs.CurrentKpis,
+    "listing-sightings": crawl.ListingSightings,
+    "fetch-failure-rate": crawl.FetchFailureRate,
+    "listing-fetch-delay": crawl.ListingFetchDelay,
+    "extract-postings": crawl.ExtractPostings,
 }
 
 
@@ -70,7 +69,9 @@ _ARGUMENTS = {
     "model": {"choices": MODELS},
     "model_dir": {"help": "folder of the saved model"},
     "query": {"help": "the query's name, as the command 'list' shows it"},
-    "--output": {"help": "folder to replace by the result as Parquet, in place of showing it"},
+    "statement": {"help": "Spark SQL over jobs, job_analytics and skill_salary"},
+    "stream": {"choices": STREAMS},
+    "--output": {"help": "folder to replace by the whole result, as Parquet"},
     "--format": {"choices": FORMATS, "default": "csv", "help": "of the first input (default csv)"},
     "--folder": {"action": "store_true", "help": "the input is a folder of CSV files"},
     "--compat": {"action": "store_true", "help": "follow the legacy rules for level and salary"},
@@ -116,6 +117,13 @@ def _cleaned(spark: SparkSession, args: Namespace) -> DataFrame:
     return clean_jobs(read_declared(spark, args.postings, "postings"))
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        Folder(result.sparkSession, args.output).store(result)
+    else:
+        result.show(truncate=60)
+
+
 @_command("harvest", "search_pages", "crawl_runs", "output")
 def _harvest(spark: SparkSession, args: Namespace) -> None:
     """Turn stored result pages into the listings file."""
@@ -151,6 +159,13 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     Folder(spark, args.output).store_each(results)
 
 
+@_command("sql", "jobs", "statement", "--format", "--label-headers", "--output")
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Answer a question of your own in SQL."""
+    cleaned = read_input(spark, args.jobs, JOB, args.format)
+    _deliver(report_suite.ask(cleaned, args.statement, args.label_headers), args)
+
+
 @_command("explore", "jobs", "output", "--format")
 def _explore(spark: SparkSession, args: Namespace) -> None:
     """Write a preview and the table behind each exploratory chart."""
@@ -170,27 +185,32 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     end_to_end.pages_to_report(spark, args.data_dir, args.work_dir, _target(args)).report.show()
 
 
-@_command("ingest", "files", "store", "--folder")
+@_command("ingest", "files", "store", "--folder", "--output")
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Take in delivered CSV files of postings and quarantine what is broken."""
     if args.folder:
         files = read_delivered_files(spark, args.files)
     else:
         files = read_declared(spark, args.files, "posting_files")
-    ingest.ingest_posting_files(files, args.store)
+    intake = ingest.ingest_posting_files(files, args.store)
+    intake.quarantine.groupBy("reason").count().show()
+    _deliver(intake.postings, args)
 
 
-@_command("merge", "postings", "store")
+@_command("merge", "postings", "store", "--output")
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge one delivery of postings into the table of current jobs."""
     table = current_jobs.current_jobs_table(spark, args.store)
     current_jobs.merge_delivery(table, read_declared(spark, args.postings, "postings"))
+    if args.output:
+        _deliver(table.read(), args)
 
 
-@_command("summarise", "postings", "store")
+@_command("summarise", "postings", "store", "--output")
 def _summarise(spark: SparkSession, args: Namespace) -> None:
     """Update the monthly sketches and show the distinct counts that they give."""
-    summaries.update_distinct_counts(_cleaned(spark, args), args.store).orderBy("period").show(1000)
+    counts = summaries.update_distinct_counts(_cleaned(spark, args), args.store)
+    _deliver(counts.orderBy("period", ascending=False), args)
 
 
 @_command("train", "model", "postings", "model_dir", "--held-out-from")
@@ -218,25 +238,28 @@ def _segment(spark: SparkSession, args: Namespace) -> None:
 @_command("query", "query", "data_dir", "--output")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query."""
-    result = all_queries()[args.query](spark, args.data_dir)
-    if args.output:
-        Folder(spark, args.output).store(result)
-    else:
-        result.show(truncate=60)
+    _deliver(all_queries()[args.query](spark, args.data_dir), args)
+
+
+@_command("stream-result", "stream", "store", "--output")
+def _stream_result(spark: SparkSession, args: Namespace) -> None:
+    """Read what a streaming job has stored so far."""
+    _deliver(STREAMS[args.stream](Folder(spark, args.store)).result(), args)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    job, streamed, whole = STREAMS[args.command.removeprefix("stream-")]
-    inputs = [read_stream(spark, vars(args)[name], name, args.files_per_batch) for name in streamed]
-    inputs += [read_declared(spark, vars(args)[name], name) for name in whole]
-    job(*inputs, StreamSetup(Folder(spark, args.store), args.interval)).query.awaitTermination()
+    job = STREAMS[args.command.removeprefix("stream-")](Folder(spark, args.store))
+    paths = vars(args)
+    inputs = [read_stream(spark, paths[name], name, args.files_per_batch) for name in job.streamed]
+    inputs += [read_declared(spark, paths[name], name) for name in job.fixed]
+    job.start(*inputs, interval=args.interval).awaitTermination()
 
 
 def build_parser() -> ArgumentParser:
     shared = ("store", "--interval", "--files-per-batch")
     streams = {
-        f"stream-{name}": (_stream, _summary(job), (*streamed, *whole, *shared))
-        for name, (job, streamed, whole) in STREAMS.items()
+        f"stream-{name}": (_stream, _summary(job), (*job.streamed, *job.fixed, *shared))
+        for name, job in STREAMS.items()
     }
     parser = ArgumentParser(prog="jobloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")

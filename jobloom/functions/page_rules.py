@@ -9,6 +9,7 @@ from jobloom.functions.fields import AMOUNT
 from jobloom.functions.skills import SKILL_SEPARATOR
 from jobloom.functions.text import (
     ALPHANUMERIC,
+    computed_once,
     contains_any,
     empty_to_null,
     first_match,
@@ -174,7 +175,7 @@ def description(body_text: Column, boilerplate: Sequence[str] = BOILERPLATE_PHRA
 
     above_skills = F.rtrim(F.regexp_replace(body_text, SKILLS_SECTION, ""))
     prose = F.array_join(lines_where(above_skills, is_prose), " ")
-    return _first(F.array(prose), lambda text: F.length(text) >= MIN_DESCRIPTION_LENGTH)
+    return computed_once(prose, lambda text: F.when(F.length(text) >= MIN_DESCRIPTION_LENGTH, text))
 
 
 def key_skills(links: Column) -> Column:

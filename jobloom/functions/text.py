@@ -62,10 +62,18 @@ def all_matches(text: Column, pattern: str, group: int = 0) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` for inside a lambda, where Spark would compute each mention of it anew."""
+    return F.transform(F.array(value), use)[0]
+
+
 def lines_where(text: Column, passes: Callable[[Column, Column], Column]) -> Column:
     """The lines that pass a test, which gets each line as it is and in lower case."""
-    lines, lowered = F.split(text, "\n"), F.split(F.lower(text), "\n")
-    return F.array_compact(F.zip_with(lines, lowered, lambda a, b: F.when(passes(a, b), a)))
+
+    def test(line: Column) -> Column:
+        return computed_once(F.lower(line), lambda lowered: passes(line, lowered))
+
+    return F.filter(F.split(text, "\n"), test)
 
 
 def words(text: Column) -> Column:

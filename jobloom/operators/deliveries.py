@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.csv_text import csv_fields, csv_records, quotes_are_closed
 from jobloom.functions.text import fingerprint
-from jobloom.operators.balance import Lookup
+from jobloom.operators.balance import Lookup, spread_small_scan
 from jobloom.sources.schemas import POSTING_FIELDS
 from jobloom.sources.text_form import NULL_WORDS
 
@@ -68,7 +68,7 @@ def audit(files: DataFrame) -> DataFrame:
     """Per file: its status, its record counts by verdict and the file that it repeats, if any."""
     verdicts = (ACCEPTED, MALFORMED, MISSING_URL)
     counts = [F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in verdicts]
-    tallies = check_records(files).groupBy("file_id", "status").agg(*counts)
+    tallies = check_records(spread_small_scan(files)).groupBy("file_id", "status").agg(*counts)
 
     digests = files.select("file_id", "delivered_at", fingerprint(F.col("content")).alias("digest"))
     earliest = F.min_by("file_id", F.struct("delivered_at", "file_id")).alias("original")

@@ -1,16 +1,19 @@
-"""Graph computations as sequences of joins. Every iteration is kept on shared storage."""
+"""Graph computations as sequences of joins. Their progress is kept on shared storage."""
 
-from collections.abc import Callable
+import math
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.balance import SALT, HotKeys, Lookup
+from jobloom.session import scoped_settings
 from jobloom.sources.storage import checkpoint, materialize
 
-MAX_PAGERANK_ITERATIONS = 200
+MAX_PAGERANK_STEPS = 200
 
+_STEPS_PER_JOB = 10
+_MIN_EDGES_PER_TASK = 100_000
 _BROADCAST_HOPS = 3
 
 
@@ -104,75 +107,70 @@ def ancestors(nodes: DataFrame) -> DataFrame:
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """``node``, ``neighbours`` and weighted ``rank`` for undirected edges ``a``, ``b``, ``weight``.
 
-    With W the weights and D the nodes' total weights, rank = D y (1 - damping) / n where
-    (D - damping W) y = 1. That system is symmetric, so conjugate gradients solve it in a fraction
-    of the passes of power iteration. ``tolerance`` bounds the relative error of every rank.
-
-    The edges are partitioned once, with those of a hub spread over several tasks, and stay in
-    place; an iteration shuffles only values per node.
+    It iterates until every node's equation holds within the relative ``tolerance``. The edges are
+    partitioned once, with those of a hub spread over several tasks, and stay in place; a step
+    shuffles only values per node.
     """
     both_ways = "inline(array(struct(a AS source, b AS node), struct(b AS source, a AS node)))"
     stored = materialize(links, "edges").selectExpr(both_ways, "double(weight) AS weight")
     salted = HotKeys.of(stored, ["source"]).salted(stored)
-    edges = salted.repartition(max(stored.rdd.getNumPartitions(), 1), "source", SALT).persist()
-
-    def inflow(state: DataFrame) -> DataFrame:
-        salts = F.explode(F.sequence(F.lit(0), "last_salt")).alias(SALT)
-        copies = state.select(F.col("node").alias("source"), "scaled", salts)
-        sent = edges.join(copies.hint("shuffle_hash"), ["source", SALT])
-        return sent.select("node", (F.col("weight") * F.col("scaled") * damping).alias("inflow"))
-
-    try:
-        nodes = edges.groupBy(F.col("source").alias("node")).agg(
-            F.count("*").alias("neighbours"),
-            F.sum("weight").alias("strength"),
-            F.max(SALT).alias("last_salt"),
-        )
-        solved, node_count = _conjugate_gradients(nodes, inflow, tolerance)
-    finally:
-        edges.unpersist()
-    rank = F.col("strength") * F.col("y") * (1 - damping) / node_count
-    return solved.select("node", "neighbours", rank.alias("rank"))
-
-
-def _conjugate_gradients(
-    nodes: DataFrame, inflow: Callable[[DataFrame], DataFrame], tolerance: float
-) -> tuple[DataFrame, int]:
-    """The nodes with their ``y``, and their number.
-
-    This is the form with one pass per step (Chronopoulos and Gear, 1989), preconditioned by D.
+    degrees = salted.groupBy(F.col("source").alias("node")).agg(
+        F.count("*").alias("neighbours"),
+        F.sum("weight").alias("strength"),
+        F.max(SALT).alias("last_salt"),
+    )
+    nodes = materialize(degrees, "nodes")
+    loops = nodes.selectExpr("node AS source", "node", "0d AS weight", f"0 AS {SALT}")
+    edges = materialize(salted.unionByName(loops), "salted-edges")
+
+    state = nodes.selectExpr("*", "1d AS rank", "1d AS previous")
+    with scoped_settings(links.sparkSession, _fixed_plan(edges)):
+        edges = edges.repartition("source", SALT).persist()
+        try:
+            for _ in range(MAX_PAGERANK_STEPS // _STEPS_PER_JOB):
+                for _ in range(_STEPS_PER_JOB):
+                    state = _pagerank_step(edges, state, damping)
+                state = materialize(state, "ranks")
+                if state.filter(F.col("error") > tolerance).isEmpty():
+                    rank = (F.col("rank") / state.count()).alias("rank")
+                    return state.select("node", "neighbours", rank)
+        finally:
+            edges.unpersist()
+    raise RuntimeError(f"PageRank did not converge in {MAX_PAGERANK_STEPS} steps")
+
+
+def _fixed_plan(edges: DataFrame) -> dict[str, str]:
+    """Equal steps leave adaptive execution nothing to learn, and without it they run as one job."""
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = min(edges.count() // _MIN_EDGES_PER_TASK + 1, max(cores, edges.rdd.getNumPartitions()))
+    return {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(tasks),
+        # Lets all steps share one generated class, which the JVM then has to compile only once.
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+
+
+def _pagerank_step(edges: DataFrame, state: DataFrame, damping: float) -> DataFrame:
+    """Power iteration with momentum, which on an undirected graph needs a third of the steps.
+
+    A node's own values reach it over its weightless loop, so the plan reads ``state`` only once.
     """
-    state = nodes.selectExpr("*", "0d AS y", "1d AS residual", "0d AS direction", "0d AS effect")
-    product = F.col("residual") - F.col("inflow")
-    step = previous_norm = None
-    for _ in range(MAX_PAGERANK_ITERATIONS):
-        state = state.withColumn("scaled", F.col("residual") / F.col("strength"))
-        carried = [F.max(name).alias(name) for name in state.columns if name != "node"]
-        multiplied = (
-            state.unionByName(inflow(state), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*carried, F.sum("inflow").alias("inflow"))
+    momentum = 2 / (1 + math.sqrt(1 - damping**2))
+    salts = f"explode(sequence(0, last_salt)) AS {SALT}"
+    carried = ("neighbours", "strength", "last_salt", "rank", "previous")
+    senders = state.selectExpr("node AS source", salts, *carried)
+    return (
+        edges.join(senders.hint("shuffle_hash"), ["source", SALT])
+        .groupBy("node")
+        .agg(
+            F.expr(f"1 - {damping}d + {damping}d * sum(weight * rank / strength) AS target"),
+            *[F.expr(f"max(if(source = node, {name}, NULL)) AS {name}") for name in carried],
         )
-        observation = Observation()
-        state = checkpoint(
-            multiplied.observe(
-                observation,
-                F.count("*").alias("nodes"),
-                F.max(F.abs("residual")).alias("worst"),
-                F.sum(F.col("residual") * F.col("scaled")).alias("norm"),
-                F.sum(product * F.col("scaled")).alias("curvature"),
-            )
+        .selectExpr(
+            "* EXCEPT (rank, previous, target)",
+            f"previous + {momentum}d * (target - previous) AS rank",
+            "rank AS previous",
+            "abs(try_divide(target - rank, target)) AS error",
         )
-        measured = observation.get
-        if not measured["nodes"] or measured["worst"] <= tolerance:
-            return state, measured["nodes"]
-        norm = measured["norm"]
-        carry = norm / previous_norm if step else 0.0
-        step = norm / (measured["curvature"] - (carry * norm / step if step else 0.0))
-        previous_norm = norm
-        direction = F.col("scaled") + F.col("direction") * carry
-        effect = product + F.col("effect") * carry
-        moved = {"y": F.col("y") + direction * step, "residual": F.col("residual") - effect * step}
-        moved |= {"direction": direction, "effect": effect}
-        state = state.withColumns(moved).drop("inflow")
-    raise RuntimeError(f"PageRank did not converge in {MAX_PAGERANK_ITERATIONS} iterations")
+    )

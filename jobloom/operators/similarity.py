@@ -72,7 +72,8 @@ def _bit(item: Column) -> Column:
 def _encoded(sets: DataFrame) -> DataFrame:
     """The sets before any bucket: nothing ``shared``, and the ``rest`` numbered, rarest first.
 
-    Items that occur on one side only can't be shared and count just towards ``size``.
+    Items that occur on one side only can't be shared and count just towards ``size``. Of the offers
+    that differ in nothing else, one is enough.
     """
     numbered = (
         unpacked(sets)
@@ -91,7 +92,14 @@ def _encoded(sets: DataFrame) -> DataFrame:
         "mask": mask,
         "best": F.lit(0.0),
     }
-    return recoded(sized, Lookup.of(numbered, "item-order")).withColumns(start).drop("items")
+    return (
+        recoded(sized, Lookup.of(numbered, "item-order"))
+        .withColumn("seeker", F.when(~F.col("is_offer"), F.col("id")))
+        .groupBy("block", "is_offer", "size", "items", "seeker")
+        .agg(F.min("id").alias("id"))
+        .withColumns(start)
+        .drop("items", "seeker")
+    )
 
 
 def _least_overlap(threshold: float) -> Column:

@@ -39,7 +39,7 @@ def explore(jobs: DataFrame) -> dict[str, DataFrame]:
         "core_score_distribution": exploration.core_score_distribution(cells),
         "salary_box_by_core": boxes_by(CORE.column),
         "salary_box_by_advanced": boxes_by(ADVANCED.column),
-        "bi_demand": exploration.bi_demand(cells),
+        "bi_demand": exploration.bi_demand(cells).withColumnRenamed("demand", "jobs"),
     }
 
 

@@ -1,17 +1,17 @@
 """Taking in delivered CSV files of postings."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from jobloom.operators import deliveries
-from jobloom.operators.balance import Lookup
+from jobloom.operators.balance import spread_small_scan
 from jobloom.sources.merged_table import MergedTable
-from jobloom.sources.storage import Folder, materialize
+from jobloom.sources.storage import Folder
 
 
-@dataclass(frozen=True)
-class Intake:
+class Intake(NamedTuple):
     """The stored ``postings`` and the ``quarantine`` of rejected files and records."""
 
     postings: DataFrame
@@ -21,21 +21,26 @@ class Intake:
 def ingest_posting_files(files: DataFrame, output: str) -> Intake:
     """Append the records of files not ingested before, and set bad files and records aside.
 
-    Each of the two tables gets a file's rows all at once and skips files that it already has, so
-    neither a rerun nor a stop between the two writes adds a copy.
+    New files are parsed once, into a ledger of checked records, and the two tables follow that
+    ledger change by change. So neither a rerun nor a stop between the writes adds a copy.
     """
     folder = Folder(files.sparkSession, output)
-    checked = materialize(deliveries.check_records(files), "checked-records")
+    ledger = MergedTable(folder / "ledger")
+    files = spread_small_scan(files)
+    if ledger.change_count():
+        files = files.join(ledger.read().select("file_id").distinct(), "file_id", "anti")
+    ledger.merge(deliveries.check_records(files))
     return Intake(
-        postings=_append_new_files(deliveries.accepted_postings(checked), folder / "postings"),
-        quarantine=_append_new_files(deliveries.rejections(checked), folder / "quarantine"),
+        postings=_following(ledger, deliveries.accepted_postings, folder / "postings"),
+        quarantine=_following(ledger, deliveries.rejections, folder / "quarantine"),
     )
 
 
-def _append_new_files(rows: DataFrame, folder: Folder) -> DataFrame:
+def _following(
+    ledger: MergedTable, derive: Callable[[DataFrame], DataFrame], folder: Folder
+) -> DataFrame:
+    """Bring the table in the folder up to date with the ledger, and return its rows."""
     table = MergedTable(folder)
-    if not table.change_count():
-        return table.merge(rows)
-    held = Lookup.of(table.read().select("file_id").distinct(), "held-files")
-    table.merge(held.join(rows, ["file_id"], "anti"))
+    for number in range(table.change_count(), ledger.change_count()):
+        table.merge(derive(ledger.change(number)), number)
     return table.read()

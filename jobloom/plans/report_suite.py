@@ -23,6 +23,7 @@ from jobloom.skill_model import (
 from jobloom.sources.schemas import JOB
 from jobloom.sources.storage import checkpoint
 from jobloom.sources.tables import read_input
+from jobloom.sources.text_form import with_label_headers
 
 ANALYTIC_COLUMNS = (
     "experience_level",
@@ -61,6 +62,18 @@ def create_views(jobs: DataFrame) -> None:
     reports.salary_by_skill(jobs, PAY_TOOLS).createOrReplaceTempView("skill_salary")
 
 
+def ask(jobs: DataFrame, statement: str, label_headers: bool = False) -> DataFrame:
+    """Answer a question in Spark SQL over ``jobs``, ``job_analytics`` and ``skill_salary``."""
+    spark = jobs.sparkSession
+    create_views(jobs)
+    for view, rows in {"jobs": jobs, "job_analytics": jobs.select(*ANALYTIC_COLUMNS)}.items():
+        (with_label_headers(rows) if label_headers else rows).createOrReplaceTempView(view)
+    try:
+        return spark.sql(statement)
+    finally:
+        spark.catalog.dropTempView("jobs")
+
+
 def run_reports(jobs: DataFrame) -> dict[str, DataFrame]:
     """Create the views and return every report by name. All of them share one scan of the jobs."""
     create_views(jobs)

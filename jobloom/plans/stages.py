@@ -59,7 +59,10 @@ def extract_postings(
     input_format: str = "parquet",
     compat: bool = False,
 ) -> HandOff:
-    """Write the postings file, and as Parquet the listings that have no usable page."""
+    """Write the postings file, and as Parquet the listings that have no usable page.
+
+    No page can stop the job: broken markup and encodings are read as far as they make sense.
+    """
     listed = read_input(spark, listings_input, LISTING, input_format)
     pages = read_declared(spark, detail_pages, "detail_pages")
     details.failures(listed, pages).write.mode("overwrite").parquet(failures_output)

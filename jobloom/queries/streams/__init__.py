@@ -1,54 +1,41 @@
 """Queries that replay stored tables through a streaming job and return its final result."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.sources.tables import read_table, table_path
+from jobloom.sources.storage import scratch_folder
 from jobloom.streaming import crawl, jobs
-from jobloom.streaming.runtime import StreamJob, backfill_setup, replay
-
-
-def _backfill(
-    spark: SparkSession, data_dir: str, job: Callable[..., StreamJob], *tables: str
-) -> DataFrame:
-    paths = [table_path(data_dir, table) for table in tables]
-    streams = [replay(spark, path, table) for path, table in zip(paths, tables)]
-    return job(*streams, setup=backfill_setup(spark, *paths)).finish()
 
 
 def stream_listing_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per job URL, kept up to date as search cards stream in."""
-    return _backfill(spark, data_dir, crawl.listing_sightings, "listings")
+    return crawl.ListingSightings(scratch_folder(spark, "stream")).backfill(data_dir)
 
 
 def stream_extract_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posting from the newest good page of each listed URL, as pages stream in."""
-    job = partial(crawl.extract_postings, listings=read_table(spark, data_dir, "listings"))
-    return _backfill(spark, data_dir, job, "detail_pages")
+    return crawl.ExtractPostings(scratch_folder(spark, "stream")).backfill(data_dir)
 
 
 def stream_listing_fetch_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon each listed page was fetched, by matching the streams of cards and fetches."""
-    return _backfill(spark, data_dir, crawl.listing_fetch_delay, "listings", "detail_pages")
+    return crawl.ListingFetchDelay(scratch_folder(spark, "stream")).backfill(data_dir)
 
 
 def stream_fetch_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of failed fetches over sliding hours, to notice outages and blocking."""
-    return _backfill(spark, data_dir, crawl.fetch_failure_rate, "detail_pages")
+    return crawl.FetchFailureRate(scratch_folder(spark, "stream")).backfill(data_dir)
 
 
 def stream_clean_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs table, appended to exactly once as postings are delivered."""
-    return _backfill(spark, data_dir, jobs.clean_jobs, "postings")
+    return jobs.CleanJobs(scratch_folder(spark, "stream")).backfill(data_dir)
 
 
 def stream_daily_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily demand and pay for each modelled skill, as postings stream in."""
-    return _backfill(spark, data_dir, jobs.daily_skill_demand, "postings")
+    return jobs.DailySkillDemand(scratch_folder(spark, "stream")).backfill(data_dir)
 
 
 def stream_current_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job counts and mean pay per level, counting only each advertisement's newest scrape."""
-    return _backfill(spark, data_dir, jobs.current_kpis, "postings")
+    return jobs.CurrentKpis(scratch_folder(spark, "stream")).backfill(data_dir)

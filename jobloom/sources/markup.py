@@ -111,7 +111,12 @@ def read_tag(selectors: Sequence[Selector], source: str) -> Tag:
 
 
 class Page:
-    """One document. An element is the index of its start tag in ``tags``; 0 is the whole page."""
+    """One document, kept as flat lists because a tree of objects takes twice as long to build.
+
+    An element is the index of its start tag in ``tags``, and 0 is the whole page. ``ends`` has for
+    each element the first tag that is not inside it. What tag i shows, such as a line break, is at
+    ``_shown[2 * i]``, followed by the text after the tag.
+    """
 
     def __init__(self, html: str, tag_reader: Callable[[str], Tag]):
         pieces = ["", *_MARKUP.split(html.replace(_BREAK, "").removeprefix("\N{BYTE ORDER MARK}"))]
@@ -180,6 +185,8 @@ class Page:
 
     def _close(self, place: int, ended: Set[str], fences: Set[str]) -> bool:
         """End the innermost open element among ``ended``, unless a fence was opened inside it."""
+        if ended.isdisjoint(self._open_names):
+            return False
         for depth in range(len(self._open) - 1, 0, -1):
             if self._open_names[depth] in ended:
                 for element in self._open[depth:]:
@@ -201,12 +208,14 @@ class Page:
 
     def _lay_out(self, hidden: list[int]) -> None:
         """Blank what is hidden, but for stray text in the head, and end lines after blocks."""
+        blanked_until = 0
         for element in hidden:
             self._shown[2 * element] = ""
-            for place in range(element, self.ends[element]):
+            for place in range(max(element, blanked_until), self.ends[element]):
                 self._shown[2 * place] = ""
                 if self._text_owners[place] != element or self.tags[element].name != "head":
                     self._shown[2 * place + 1] = ""
+            blanked_until = max(blanked_until, self.ends[element])
         for element in self._parents:
             if self._shown[2 * element] == _BREAK:
                 self._shown[2 * self.ends[element] - 1] += _BREAK

@@ -44,9 +44,9 @@ class MergedTable:
         change is in the table already, it stays as it is.
         """
         number = self.change_count() if number is None else number
-        own = range(number, number + 1)
         if self.has(number):
-            return self._scan([own])
+            return self.change(number)
+        own = range(number, number + 1)
         stored = self._segment(own).store(change)
         compacted = self._live(number + 1)[-1]
         if compacted != own:
@@ -59,6 +59,10 @@ class MergedTable:
         """The table's rows."""
         return self._combined(self._live(self.change_count()))
 
+    def change(self, number: int) -> DataFrame:
+        """The rows of one change."""
+        return self._scan([range(number, number + 1)])
+
     def before(self, number: int) -> DataFrame:
         """The rows stored ahead of a change, not yet combined, for a caller that wants few keys."""
         return self._scan(self._live(number))

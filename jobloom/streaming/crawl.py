@@ -2,116 +2,123 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from jobloom.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, floor_divide
 from jobloom.operators import details
 from jobloom.operators.keyed import first_per_key
 from jobloom.sources.merged_table import MergedTable
 from jobloom.sources.schemas import POSTING_FIELDS
-from jobloom.streaming.runtime import StreamJob, StreamSetup, first_arrivals, merge_stateful_batch
+from jobloom.streaming.runtime import MergingJob, StreamJob, first_arrivals, merge_stateful_batch
 
 MAX_FETCH_DELAY_MICROS = MICROS_PER_DAY
 
 
-def _merge_sightings(rows: DataFrame) -> DataFrame:
-    return first_per_key(
-        rows,
-        ["job_url"],
-        ["first_seen_at", "first_listing_id"],
-        last_seen_at=F.max("last_seen_at"),
-        sightings=F.sum("sightings"),
-    )
-
-
-def listing_sightings(listings: DataFrame, setup: StreamSetup) -> StreamJob:
+class ListingSightings(MergingJob):
     """Keep a record per URL: its first and last sighting, and how many cards have shown it."""
-    linked = listings.filter(F.col("job_url") != "")
-    cards = first_arrivals(linked.select("listing_id", "job_url", "seen_at", "city"))
-
-    def change(batch: DataFrame) -> DataFrame:
-        return _merge_sightings(
-            batch.selectExpr(
-                "job_url",
-                "listing_id AS first_listing_id",
-                "seen_at AS first_seen_at",
-                "city AS first_city",
-                "seen_at AS last_seen_at",
-                "1L AS sightings",
-            )
-        )
-
-    table = MergedTable(setup.folder / "sightings", _merge_sightings)
-    return setup.start_merging(cards, table, change)
 
+    streamed = ("listings",)
+
+    def updates(self, listings: DataFrame) -> DataFrame:
+        linked = listings.filter(F.col("job_url") != "")
+        return first_arrivals(linked.select("listing_id", "job_url", "seen_at", "city")).selectExpr(
+            "job_url",
+            "listing_id AS first_listing_id",
+            "seen_at AS first_seen_at",
+            "city AS first_city",
+            "seen_at AS last_seen_at",
+            "1L AS sightings",
+        )
 
-def _sum_periods(rows: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("fetches", "failures")]
-    return rows.groupBy("period_start").agg(*sums)
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(
+            rows,
+            ["job_url"],
+            ["first_seen_at", "first_listing_id"],
+            last_seen_at=F.max("last_seen_at"),
+            sightings=F.sum("sightings"),
+        )
 
 
-def fetch_failure_rate(detail_pages: DataFrame, setup: StreamSetup) -> StreamJob:
+class FetchFailureRate(MergingJob):
     """Keep the share of failed fetches for the hour that starts at each quarter hour."""
-    fetches = detail_pages.select("fetch_id", "fetched_at", F.isnull("html").alias("failed"))
 
-    def change(batch: DataFrame) -> DataFrame:
+    streamed = ("detail_pages",)
+
+    def updates(self, detail_pages: DataFrame) -> DataFrame:
+        fetches = detail_pages.select("fetch_id", "fetched_at", F.isnull("html").alias("failed"))
         return (
-            batch.groupBy(F.window("fetched_at", "1 hour", "15 minutes"))
-            .agg(F.count("*").alias("fetches"), F.count_if("failed").alias("failures"))
-            .selectExpr("window.start AS period_start", "fetches", "failures")
+            first_arrivals(fetches)
+            .select(F.window("fetched_at", "1 hour", "15 minutes").alias("hour"), "failed")
+            .selectExpr("hour.start AS period_start", "1L AS fetches", "bigint(failed) AS failures")
         )
 
-    def present(periods: DataFrame) -> DataFrame:
-        return periods.withColumn("failure_rate", F.col("failures") / F.col("fetches"))
+    def combine(self, rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("fetches", "failures")]
+        return rows.groupBy("period_start").agg(*sums)
+
+    def result(self) -> DataFrame:
+        return super().result().withColumn("failure_rate", F.col("failures") / F.col("fetches"))
 
-    table = MergedTable(setup.folder / "periods", _sum_periods)
-    return setup.start_merging(first_arrivals(fetches), table, change, present)
 
+class ExtractPostings(StreamJob):
+    """Keep the posting from the newest good page of each URL in a fixed table of listings."""
 
-def failed_fetches(setup: StreamSetup) -> MergedTable:
-    """The failures output of ``extract_postings``: each failed fetch once."""
-    return MergedTable(setup.folder / "failures", lambda rows: rows.distinct())
+    streamed = ("detail_pages",)
+    fixed = ("listings",)
 
+    def writer(self, detail_pages: DataFrame, listings: DataFrame) -> DataStreamWriter:
+        cards = details.first_cards(listings, "company")
 
-def extract_postings(detail_pages: DataFrame, listings: DataFrame, setup: StreamSetup) -> StreamJob:
-    """Keep the posting from the newest good page of each URL in the fixed table ``listings``."""
-    cards = details.first_cards(listings, "company")
-    postings = MergedTable(setup.folder / "postings", details.newest_per_url)
+        def upsert(batch: DataFrame, batch_id: int) -> None:
+            self.failures.merge(batch.filter(F.isnull("html")).drop("html").distinct(), batch_id)
+            self._postings.merge(details.assemble(cards, batch), batch_id)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        failed = batch.filter(F.isnull("html")).drop("html").distinct()
-        failed_fetches(setup).merge(failed, batch_id)
-        postings.merge(details.assemble(cards, batch), batch_id)
+        return detail_pages.writeStream.foreachBatch(upsert)
 
-    writer = detail_pages.writeStream.foreachBatch(upsert)
-    return setup.start(writer, lambda: postings.read().select(*POSTING_FIELDS))
+    def result(self) -> DataFrame:
+        return self._postings.read().select(*POSTING_FIELDS)
 
+    @property
+    def failures(self) -> MergedTable:
+        """Each failed fetch once, with its error."""
+        return MergedTable(self.folder / "failures", lambda rows: rows.distinct())
 
-def listing_fetch_delay(
-    listings: DataFrame, detail_pages: DataFrame, setup: StreamSetup
-) -> StreamJob:
+    @property
+    def _postings(self) -> MergedTable:
+        return MergedTable(self.folder / "postings", details.newest_per_url)
+
+
+class ListingFetchDelay(StreamJob):
     """Append each pair of a card and a fetch of its URL within the following 24 hours.
 
     Either side may be any amount late, so a stream-stream join would keep all events of a URL in
     one task's state for good. They go to a Parquet log instead, and a batch meets the part of the
     log that lies near it in time, in an ordinary join that adaptive execution can rebalance.
     """
-    cards = listings.selectExpr("true", "listing_id", "job_url", "unix_micros(seen_at)", "true")
-    fetches = detail_pages.selectExpr(
-        "false", "fetch_id", "url", "unix_micros(fetched_at)", "html IS NOT NULL"
-    )
-    events = cards.toDF("is_card", "id", "job_url", "at", "succeeded").union(fetches)
-    log, matches = MergedTable(setup.folder / "events"), MergedTable(setup.folder / "matches")
 
-    def match(batch: DataFrame, batch_id: int) -> None:
+    streamed = ("listings", "detail_pages")
+
+    def writer(self, listings: DataFrame, detail_pages: DataFrame) -> DataStreamWriter:
+        cards = listings.selectExpr("true", "listing_id", "job_url", "unix_micros(seen_at)", "true")
+        fetches = detail_pages.selectExpr(
+            "false", "fetch_id", "url", "unix_micros(fetched_at)", "html IS NOT NULL"
+        )
+        events = cards.toDF("is_card", "id", "job_url", "at", "succeeded").union(fetches)
+        return first_arrivals(events).writeStream.outputMode("update").foreachBatch(self._match)
+
+    def result(self) -> DataFrame:
+        return self._matches.read()
+
+    @property
+    def _matches(self) -> MergedTable:
+        return MergedTable(self.folder / "matches")
+
+    def _match(self, batch: DataFrame, batch_id: int) -> None:
+        log = MergedTable(self.folder / "events")
         new = merge_stateful_batch(log, batch, batch_id)
-        if batch_id:
-            older = _near(log.before(batch_id), new)
-            matches.merge(_delays(new, new.union(older)).union(_delays(older, new)), batch_id)
-        else:
-            matches.merge(_delays(new, new), batch_id)
-
-    writer = first_arrivals(events).writeStream.outputMode("update").foreachBatch(match)
-    return setup.start(writer, matches.read)
+        older = _near(log.before(batch_id), new) if batch_id else new.limit(0)
+        self._matches.merge(_delays(new, new.union(older)).union(_delays(older, new)), batch_id)
 
 
 def _near(log: DataFrame, events: DataFrame) -> DataFrame:

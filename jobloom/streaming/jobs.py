@@ -2,82 +2,104 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from jobloom.analytics.measures import SALARY, WEIGHT, job_count, mean_salary, per_skill, tally
 from jobloom.analytics.reports import pay_by
 from jobloom.functions.dates import utc_date
-from jobloom.operators import cleaning
+from jobloom.operators.cleaning import clean_jobs
 from jobloom.operators.keyed import last_per_key
 from jobloom.operators.versions import SCRAPE_ORDER, current_jobs
 from jobloom.skill_model import SCORED_SKILLS
 from jobloom.sources.merged_table import MergedTable
 from jobloom.sources.schemas import JOB
-from jobloom.streaming.runtime import StreamJob, StreamSetup
+from jobloom.streaming.runtime import MergingJob, StreamJob
 
 _KPI_CELL = ("experience_level", SALARY)
 
 
-def clean_jobs(postings: DataFrame, setup: StreamSetup) -> StreamJob:
-    """Append every posting, cleaned, to a jobs table. The file sink's log makes it exactly once."""
-    scrape_date = utc_date(F.col("scraped_at")).alias("scrape_date")
-    jobs = cleaning.clean_jobs(postings).select("posting_id", *JOB.names, scrape_date)
-    path = (setup.folder / "jobs").path
-    writer = jobs.writeStream.format("parquet").option("path", path)
-    return setup.start(writer, lambda: setup.folder.spark.read.schema(jobs.schema).parquet(path))
+class CleanJobs(StreamJob):
+    """Append every posting, cleaned, to a Parquet table of jobs.
 
+    The file sink's log sees to it that readers get each one exactly once.
+    """
 
-def _newest_demand(rows: DataFrame) -> DataFrame:
-    """Demand only ever grows, so the row with the most is the newest."""
-    return last_per_key(rows, ["day", "skill"], ["demand"])
+    streamed = ("postings",)
 
+    def writer(self, postings: DataFrame) -> DataStreamWriter:
+        scrape_date = utc_date(F.col("scraped_at")).alias("scrape_date")
+        jobs = clean_jobs(postings).select("posting_id", *JOB.names, scrape_date)
+        return jobs.writeStream.format("parquet").option("path", (self.folder / "jobs").path)
 
-def daily_skill_demand(postings: DataFrame, setup: StreamSetup) -> StreamJob:
-    """Keep demand and mean pay per day and modelled skill. The state is one row per day."""
-    jobs = cleaning.clean_jobs(postings)
+    def result(self) -> DataFrame:
+        return self.folder.spark.read.parquet((self.folder / "jobs").path)
 
-    def measures(asked: Column) -> list[Column]:
-        demand, pay = job_count(jobs, asked), mean_salary(jobs, asked)
-        return [demand.alias("demand"), pay.alias("avg_salary")]
 
-    day = utc_date(F.col("scraped_at")).alias("day")
-    daily = per_skill(jobs, SCORED_SKILLS, measures, by=[day]).filter(F.col("demand") > 0)
-    return setup.start_merging(daily, MergedTable(setup.folder / "demand", _newest_demand))
+class DailySkillDemand(MergingJob):
+    """Keep demand and mean pay per day and modelled skill.
 
+    The state is one row per day, and a batch writes only the days that it changed.
+    """
 
-def _newest(scrapes: DataFrame) -> DataFrame:
-    return current_jobs(scrapes, *_KPI_CELL)
+    streamed = ("postings",)
 
+    def updates(self, postings: DataFrame) -> DataFrame:
+        jobs = clean_jobs(postings)
 
-def _net_counts(signed_jobs: DataFrame) -> DataFrame:
-    """Jobs per level and salary. Unlike a sum of salaries, a count can be taken back exactly."""
-    return tally(signed_jobs, *_KPI_CELL).filter(F.col(WEIGHT) != 0)
+        def measures(asked: Column) -> list[Column]:
+            demand, pay = job_count(jobs, asked), mean_salary(jobs, asked)
+            return [demand.alias("demand"), pay.alias("avg_salary")]
 
+        day = utc_date(F.col("scraped_at")).alias("day")
+        return per_skill(jobs, SCORED_SKILLS, measures, by=[day]).filter(F.col("demand") > 0)
 
-def _replacements(scrapes: DataFrame) -> DataFrame:
-    """Each URL's newest scrape with weight 1, and the newest one ``counted`` before with -1."""
-    order = F.struct(*SCRAPE_ORDER)
-    added, taken_back = (F.struct(*_KPI_CELL, F.lit(sign).alias(WEIGHT)) for sign in (1, -1))
-    both = F.array(F.max_by(added, order), F.max_by(taken_back, F.when(F.col("counted"), order)))
-    return scrapes.groupBy("job_url").agg(both.alias("both")).select(F.inline("both"))
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Demand only ever grows, so the row with the most is the newest."""
+        return last_per_key(rows, ["day", "skill"], ["demand"])
 
 
-def current_kpis(postings: DataFrame, setup: StreamSetup) -> StreamJob:
+class CurrentKpis(StreamJob):
     """Keep job counts and mean pay per level, counting only the newest scrape of each URL.
 
     A batch looks up the stored scrapes of just its own URLs, takes their contribution back and adds
     that of the winners; the rest of the history is never aggregated again.
     """
-    current = MergedTable(setup.folder / "current", _newest)
-    counts = MergedTable(setup.folder / "counts", _net_counts)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
+    streamed = ("postings",)
+
+    def writer(self, postings: DataFrame) -> DataStreamWriter:
+        jobs = clean_jobs(postings).select("job_url", *SCRAPE_ORDER, *_KPI_CELL)
+        return jobs.writeStream.foreachBatch(self._update)
+
+    def result(self) -> DataFrame:
+        return pay_by(self._counts.read(), "experience_level")
+
+    @property
+    def _counts(self) -> MergedTable:
+        return MergedTable(self.folder / "counts", _net_counts)
+
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
+        current = MergedTable(self.folder / "current", _newest)
         arrived = current.merge(_newest(batch), batch_id)
         scrapes = arrived.withColumn("counted", F.lit(False))
         if batch_id:
             earlier = current.before(batch_id).join(arrived, "job_url", "semi")
             scrapes = scrapes.unionByName(earlier.withColumn("counted", F.lit(True)))
-        counts.merge(_net_counts(_replacements(scrapes)), batch_id)
+        self._counts.merge(_net_counts(_replacements(scrapes)), batch_id)
 
-    jobs = cleaning.clean_jobs(postings).select("job_url", *SCRAPE_ORDER, *_KPI_CELL)
-    writer = jobs.writeStream.foreachBatch(update)
-    return setup.start(writer, lambda: pay_by(counts.read(), "experience_level"))
+
+def _newest(scrapes: DataFrame) -> DataFrame:
+    return current_jobs(scrapes, *_KPI_CELL)
+
+
+def _net_counts(signed_jobs: DataFrame) -> DataFrame:
+    """Jobs per level and salary. Unlike a sum of salaries, a count can be taken back exactly."""
+    return tally(signed_jobs, *_KPI_CELL).filter(F.col(WEIGHT) != 0)
+
+
+def _replacements(scrapes: DataFrame) -> DataFrame:
+    """Each URL's newest scrape with weight 1, and the newest one ``counted`` before with -1."""
+    order = F.struct(*SCRAPE_ORDER)
+    added, taken_back = (F.struct(*_KPI_CELL, F.lit(sign).alias(WEIGHT)) for sign in (1, -1))
+    both = F.array(F.max_by(added, order), F.max_by(taken_back, F.when(F.col("counted"), order)))
+    return scrapes.groupBy("job_url").agg(both.alias("both")).select(F.inline("both"))

@@ -1,8 +1,9 @@
 """What the streaming jobs share: sources, starting a query, dropping copies and merging batches."""
 
 import math
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from jobloom.session import scoped_settings
 from jobloom.sources.merged_table import MergedTable
 from jobloom.sources.schemas import TABLES
 from jobloom.sources.storage import Folder, scratch_folder
-from jobloom.sources.tables import read_declared
+from jobloom.sources.tables import read_declared, read_table, table_path
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,56 +26,82 @@ _INPUT_BYTES_PER_STATE_PARTITION = 2 * 1024 * 1024
 
 
 @dataclass(frozen=True)
-class StreamJob:
-    """A started query and a way to read the result that it has stored so far."""
+class StreamJob(ABC):
+    """A streaming job, with the folder in which it keeps its checkpoint and its result.
 
-    query: StreamingQuery
-    result: Callable[[], DataFrame]
+    Its inputs are streams of the tables ``streamed``, followed by the whole tables ``fixed``.
+    """
+
+    streamed: ClassVar[tuple[str, ...]]
+    fixed: ClassVar[tuple[str, ...]] = ()
+
+    folder: Folder
 
-    def finish(self) -> DataFrame:
-        """Wait for the query to end and return its result."""
+    @abstractmethod
+    def writer(self, *inputs: DataFrame) -> DataStreamWriter:
+        """What to do with the inputs."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The result as stored so far. Any session can read it, also while the job is running."""
+
+    def start(
+        self, *inputs: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume the job.
+
+        Without an ``interval`` such as '1 minute' it works off what has arrived and ends. The
+        ``state_partitions``, by default the session's shuffle partitions, are fixed at the first
+        start.
+        """
+        spark = self.folder.spark
+        partitions = str(state_partitions or shuffle_partitions(spark))
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = self.writer(*inputs).trigger(**trigger)
+        with scoped_settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": partitions}):
+            return writer.start(checkpointLocation=(self.folder / "checkpoint").path)
+
+    def backfill(self, data_dir: str) -> DataFrame:
+        """Replay stored tables through the job, with only the state partitions that they need."""
+        spark = self.folder.spark
+        paths = {table: table_path(data_dir, table) for table in self.streamed}
+        size = sum(Folder(spark, path).size_in_bytes() for path in paths.values())
+        needed = max(2, math.ceil(size / _INPUT_BYTES_PER_STATE_PARTITION))
+        query = self.start(
+            *[replay(spark, path, table) for table, path in paths.items()],
+            *[read_table(spark, data_dir, table) for table in self.fixed],
+            state_partitions=min(needed, shuffle_partitions(spark)),
+        )
         try:
-            self.query.awaitTermination()
+            query.awaitTermination()
         finally:
-            self.query.stop()
+            query.stop()
         return self.result()
 
 
-@dataclass(frozen=True)
-class StreamSetup:
-    """Where a job keeps its result and checkpoint, and how it runs.
+class MergingJob(StreamJob):
+    """A job whose result is a table into which each batch of a stateful stream is merged."""
 
-    Without an ``interval`` such as '1 minute' it works off what has arrived and ends. The number of
-    ``state_partitions``, by default the session's shuffle partitions, is fixed at the first start.
-    """
+    @abstractmethod
+    def updates(self, *inputs: DataFrame) -> DataFrame:
+        """The stream of rows to merge, in output mode update."""
 
-    folder: Folder
-    interval: str | None = None
-    state_partitions: int | None = None
-
-    def start(self, writer: DataStreamWriter, result: Callable[[], DataFrame]) -> StreamJob:
-        settings = dict(_STATE_ON_DISK)
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)
-        with scoped_settings(self.folder.spark, settings):
-            return StreamJob(writer.trigger(**trigger).start(), result)
-
-    def start_merging(
-        self,
-        updates: DataFrame,
-        table: MergedTable,
-        change: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-        present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> StreamJob:
-        """Merge the ``change`` of each batch of updates into a table, which ``present`` shows."""
+    @abstractmethod
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Reduce any such rows, of one batch or of many, to one per key."""
 
+    def writer(self, *inputs: DataFrame) -> DataStreamWriter:
         def merge(batch: DataFrame, batch_id: int) -> None:
-            merge_stateful_batch(table, change(batch), batch_id)
+            merge_stateful_batch(self._table, self.combine(batch), batch_id)
+
+        return self.updates(*inputs).writeStream.outputMode("update").foreachBatch(merge)
+
+    def result(self) -> DataFrame:
+        return self._table.read()
 
-        writer = updates.writeStream.outputMode("update").foreachBatch(merge)
-        return self.start(writer, lambda: present(table.read()))
+    @property
+    def _table(self) -> MergedTable:
+        return MergedTable(self.folder / "result", self.combine)
 
 
 def merge_stateful_batch(table: MergedTable, change: DataFrame, batch_id: int) -> DataFrame:
@@ -109,7 +136,7 @@ def read_stream(
 
 
 def replay(spark: SparkSession, path: str, table: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill a streaming job.
+    """A stored table as a stream of about ``batches`` batches.
 
     A batch is a set of files, so only a table with too few files is first copied into more.
     """
@@ -120,11 +147,3 @@ def replay(spark: SparkSession, path: str, table: str, batches: int = 3) -> Data
         stored = landing.store(stored, maxRecordsPerFile=str(math.ceil(stored.count() / files)))
         path = landing.path
     return read_stream(spark, path, table, math.ceil(len(stored.inputFiles()) / batches))
-
-
-def backfill_setup(spark: SparkSession, *paths: str) -> StreamSetup:
-    """A scratch setup for one pass over stored tables, with only the state partitions they need."""
-    size = sum(Folder(spark, path).size_in_bytes() for path in paths)
-    needed = max(2, math.ceil(size / _INPUT_BYTES_PER_STATE_PARTITION))
-    partitions = min(needed, shuffle_partitions(spark))
-    return StreamSetup(scratch_folder(spark, "stream"), state_partitions=partitions)

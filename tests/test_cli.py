@@ -1,10 +1,11 @@
 """The commands, chained as a scheduler would run them."""
 
+import shlex
+
 import pyarrow.parquet as pq
 import pytest
 
 from jobloom.cli import main
-from jobloom.plans import current_jobs
 from jobloom.queries.catalog import all_queries
 from jobloom.sources.tables import table_path
 from tests.slow_pages import Crawl
@@ -20,7 +21,7 @@ def run(spark, awkward_dir, tmp_path):
             return table_path(awkward_dir, word[1:]) if word[1:] else awkward_dir
         return f"{tmp_path}{word}" if word.startswith("/") else word
 
-    return lambda line: main([expand(word) for word in line.split()])
+    return lambda line: main([expand(word) for word in shlex.split(line)])
 
 
 @pytest.fixture
@@ -60,6 +61,14 @@ def test_compat_reproduces_the_legacy_figures(run, stored, awkward_dir):
     assert_same_rows(stored("reports/salary_by_level"), by_level)
 
 
+def test_own_sql_may_name_skills_by_their_labels(run, stored, awkward_dir):
+    run("clean @postings /jobs --format parquet")
+    statement = "SELECT 'Power BI' AS skill, SUM(`Power BI`) AS demand FROM job_analytics"
+    statement += " UNION ALL SELECT 'Tableau', SUM(Tableau) FROM jobs"
+    run(f'sql /jobs "{statement}" --label-headers --output /answer')
+    assert_same_rows(stored("answer"), sql_result(awkward_dir, "bi_demand"))
+
+
 def test_the_database_login_comes_from_a_file(spark, run, tmp_path):
     url = "jdbc:derby:memory:loaded;create=true"
     # The login is made up for the test.
@@ -69,12 +78,11 @@ def test_the_database_login_comes_from_a_file(spark, run, tmp_path):
     assert spark.read.jdbc(url, "jobs").count() == 600
 
 
-def test_commands_that_keep_a_store(spark, run, stored, awkward_dir, tmp_path, capsys):
-    run("merge @postings /current")
-    current = current_jobs.current_jobs_table(spark, str(tmp_path / "current")).read()
-    assert_same_rows(current, sql_result(awkward_dir, "upsert_current_jobs"))
+def test_commands_that_keep_a_store(run, stored, awkward_dir, capsys):
+    run("merge @postings /current --output /snapshot")
+    assert_same_rows(stored("snapshot"), sql_result(awkward_dir, "upsert_current_jobs"))
     run("ingest @posting_files /intake")
-    assert stored("intake/quarantine/changes-0-1").count()
+    assert "missing_url" in capsys.readouterr().out
     run("summarise @postings /sketches")
     assert "2025-02" in capsys.readouterr().out
     run("run @ /work --table staged_jobs --table-path /table")
@@ -85,7 +93,9 @@ def test_a_stream_works_off_a_landing_folder(run, stored, awkward_dir, tmp_path)
     postings = pq.read_table(table_path(awkward_dir, "postings"))
     pq.write_to_dataset(postings, tmp_path / "landing", max_rows_per_file=300, row_group_size=300)
     run("stream-clean-jobs /landing /stream --files-per-batch 1")
-    assert_same_rows(stored("stream/jobs"), sql_result(awkward_dir, "stream_clean_jobs"))
+    run("stream-result clean-jobs /stream --output /snapshot")
+    for output in ("stream/jobs", "snapshot"):
+        assert_same_rows(stored(output), sql_result(awkward_dir, "stream_clean_jobs"))
 
 
 def test_models_are_trained_and_applied(run, stored, caplog):

@@ -8,24 +8,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from jobloom.plans import current_jobs, end_to_end
+from jobloom.plans import current_jobs, end_to_end, ingest
 from jobloom.sources.database import CatalogTable
 from jobloom.sources.literals import small_frame
 from jobloom.sources.merged_table import MergedTable
 from jobloom.sources.storage import Folder
 from jobloom.sources.tables import read_table
 from jobloom.streaming import crawl, jobs
-from jobloom.streaming.runtime import StreamSetup, read_stream, replay
+from jobloom.streaming.runtime import read_stream, replay
 from tests.slow_pages import Crawl
 from tests.support import assert_same_rows, sql_result, stored_rows, tuples
 
 STREAMS = {
-    "stream_clean_jobs": (jobs.clean_jobs, ["postings"]),
-    "stream_daily_skill_demand": (jobs.daily_skill_demand, ["postings"]),
-    "stream_current_kpis": (jobs.current_kpis, ["postings"]),
-    "stream_listing_sightings": (crawl.listing_sightings, ["listings"]),
-    "stream_fetch_failure_rate": (crawl.fetch_failure_rate, ["detail_pages"]),
-    "stream_listing_fetch_delay": (crawl.listing_fetch_delay, ["listings", "detail_pages"]),
+    "stream_clean_jobs": jobs.CleanJobs,
+    "stream_daily_skill_demand": jobs.DailySkillDemand,
+    "stream_current_kpis": jobs.CurrentKpis,
+    "stream_listing_sightings": crawl.ListingSightings,
+    "stream_fetch_failure_rate": crawl.FetchFailureRate,
+    "stream_listing_fetch_delay": crawl.ListingFetchDelay,
 }
 
 
@@ -48,21 +48,23 @@ def stopped_before(marker: str):
 class Arrivals:
     """Tables that land in thirds, and a streaming job that works off what has landed."""
 
-    def __init__(self, spark, data_dir, folder: Path, job, tables):
+    def __init__(self, spark, data_dir, folder: Path, job_type):
         self.spark, self.data_dir, self.folder = spark, data_dir, folder
-        self.job, self.tables = job, tables
-        self.setup = StreamSetup(Folder(spark, str(folder / "job")), state_partitions=2)
+        self.job = job_type(Folder(spark, str(folder / "job")))
 
     def land(self, third: int) -> "Arrivals":
-        for name in self.tables:
+        for name in self.job.streamed:
             rows = pq.read_table(f"{self.data_dir}/{name}.parquet")
             (self.folder / name).mkdir(exist_ok=True)
             pq.write_table(rows[third::3], self.folder / name / f"{third}.parquet")
         return self
 
     def run(self):
-        streams = [read_stream(self.spark, str(self.folder / name), name) for name in self.tables]
-        return self.job(*streams, setup=self.setup).finish()
+        spark, job = self.spark, self.job
+        inputs = [read_stream(spark, str(self.folder / name), name) for name in job.streamed]
+        inputs += [read_table(spark, self.data_dir, name) for name in job.fixed]
+        job.start(*inputs, state_partitions=2).awaitTermination()
+        return job.result()
 
     def forget_commit(self, batch_id: int) -> None:
         """As if the job had stopped after writing a batch, before noting that in its checkpoint."""
@@ -72,7 +74,7 @@ class Arrivals:
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_may_repeat_a_written_batch(spark, awkward_dir, tmp_path, name):
-    arrivals = Arrivals(spark, awkward_dir, tmp_path, *STREAMS[name])
+    arrivals = Arrivals(spark, awkward_dir, tmp_path, STREAMS[name])
     arrivals.land(0).run()
     arrivals.land(1).run()
     arrivals.forget_commit(1)
@@ -81,10 +83,13 @@ def test_a_stream_may_repeat_a_written_batch(spark, awkward_dir, tmp_path, name)
 
 @pytest.mark.parametrize(
     ("name", "marker"),
-    [("stream_current_kpis", "counts/commits/1"), ("stream_listing_fetch_delay", "hes/commits/1")],
+    [
+        ("stream_current_kpis", "counts/commits/1"),
+        ("stream_listing_fetch_delay", "matches/commits/1"),
+    ],
 )
 def test_a_stream_may_stop_between_its_two_tables(spark, awkward_dir, tmp_path, name, marker):
-    arrivals = Arrivals(spark, awkward_dir, tmp_path, *STREAMS[name])
+    arrivals = Arrivals(spark, awkward_dir, tmp_path, STREAMS[name])
     arrivals.land(0).run()
     with stopped_before(marker):
         arrivals.land(1).run()
@@ -92,24 +97,21 @@ def test_a_stream_may_stop_between_its_two_tables(spark, awkward_dir, tmp_path,
 
 
 def test_streamed_extraction_restarts_and_keeps_each_failure_once(spark, awkward_dir, tmp_path):
-    def job(pages, setup):
-        return crawl.extract_postings(pages, read_table(spark, awkward_dir, "listings"), setup)
-
-    arrivals = Arrivals(spark, awkward_dir, tmp_path, job, ["detail_pages"])
+    arrivals = Arrivals(spark, awkward_dir, tmp_path, crawl.ExtractPostings)
     arrivals.land(2).run()
     with stopped_before("postings/commits/1"):
         arrivals.land(0).run()
     assert_same_rows(arrivals.land(1).run(), Crawl(awkward_dir).extract_postings())
     fetches = stored_rows(awkward_dir, "detail_pages")
     failed = {(row["fetch_id"],) for row in fetches if row["html"] is None}
-    assert_same_rows(crawl.failed_fetches(arrivals.setup).read().select("fetch_id"), failed)
+    assert_same_rows(arrivals.job.failures.read().select("fetch_id"), failed)
 
 
 def test_a_single_file_is_replayed_in_several_batches(spark, awkward_dir, tmp_path):
     postings = replay(spark, f"{awkward_dir}/postings.parquet", "postings")
-    job = jobs.clean_jobs(postings, StreamSetup(Folder(spark, str(tmp_path))))
-    job.finish()
-    assert [batch.numInputRows for batch in job.query.recentProgress] == [200, 200, 200]
+    query = jobs.CleanJobs(Folder(spark, str(tmp_path))).start(postings)
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [200, 200, 200]
 
 
 def test_a_stopped_merge_leaves_the_previous_table(spark, awkward_dir, tmp_path):
@@ -127,6 +129,16 @@ def test_a_stopped_merge_leaves_the_previous_table(spark, awkward_dir, tmp_path)
     assert_same_rows(table.read(), expected)
 
 
+def test_a_stopped_intake_is_completed_by_the_next(spark, awkward_dir, tmp_path):
+    files = read_table(spark, awkward_dir, "posting_files")
+    with stopped_before("quarantine/commits/0"):
+        ingest.ingest_posting_files(files.filter("file_id < 70"), str(tmp_path / "broken"))
+    resumed = ingest.ingest_posting_files(files, str(tmp_path / "broken"))
+    unbroken = ingest.ingest_posting_files(files, str(tmp_path / "unbroken"))
+    assert_same_rows(resumed.postings, unbroken.postings)
+    assert_same_rows(resumed.quarantine, unbroken.quarantine)
+
+
 def test_compaction_keeps_every_change_and_frees_old_folders(spark, tmp_path):
     table = MergedTable(Folder(spark, str(tmp_path)), lambda r: r.agg(F.sum("n").alias("n")), 2)
     with pytest.raises(FileNotFoundError):
