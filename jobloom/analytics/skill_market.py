@@ -84,14 +84,11 @@ def comparable_salaried_jobs(jobs: DataFrame, min_similarity: float = 0.5) -> Da
         F.col("skill_list").alias("items"),
     )
     skilled = materialize(current.filter(F.size("items") > 0), "skilled-jobs")
-    first_job = F.struct(
-        F.min("posting_id").alias("posting_id"), F.min_by(SALARY, "posting_id").alias("salary")
-    )
-    profiles = materialize(skilled.groupBy(*profile).agg(first_job.alias("id")), "profiles")
-    matches = Lookup.of(most_similar(profiles, min_similarity).join(profiles, "id"), "matches")
-    return matches.join(skilled.filter(~F.col("is_offer")), profile).select(
-        "posting_id",
-        F.col("match_id.posting_id").alias("match_id"),
-        "similarity",
-        F.col("match_id.salary").alias("match_salary"),
-    )
+    first_job = F.min("posting_id").alias("id"), F.min_by(SALARY, "posting_id").alias(SALARY)
+    profiles = materialize(skilled.groupBy(*profile).agg(*first_job), "profiles")
+    found = most_similar(profiles, min_similarity).join(profiles.drop(SALARY), "id")
+    matches = Lookup.of(found, "matches")
+    offers = profiles.filter("is_offer").selectExpr("id AS match_id", f"{SALARY} AS match_salary")
+    matched = matches.join(skilled.filter("NOT is_offer"), profile)
+    paid = Lookup.of(offers, "offered-pay").join(matched, ["match_id"])
+    return paid.select("posting_id", "match_id", "similarity", "match_salary")

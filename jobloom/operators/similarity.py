@@ -2,18 +2,18 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import fingerprint
-from jobloom.operators.balance import Lookup, spread_small_scan
+from jobloom.operators.balance import Lookup, shuffle_partitions, spread_small_scan
 from jobloom.operators.baskets import recoded, unpacked
 from jobloom.operators.graph import star_links
+from jobloom.operators.tile_scores import score_tiles
 from jobloom.sources.storage import materialize
 
-_BUCKET = ("block", "shared")
-# The commonest items are also kept as bits of a long, where one instruction intersects them.
-_MASK_BITS = 63
+_BUCKET = ("block", "for_long", "shared")
+_ROWS_PER_CALL = 20_000
 
 
 def one_edit_links(names: DataFrame, column: str) -> DataFrame:
@@ -31,7 +31,7 @@ def one_edit_links(names: DataFrame, column: str) -> DataFrame:
 
 
 def most_similar(
-    sets: DataFrame, threshold: float, bucket_size: int = 512, short_size: int = 16
+    sets: DataFrame, threshold: float, bucket_size: int = 4096, short_size: int = 16
 ) -> DataFrame:
     """For each seeker the offer of its block with the highest Jaccard similarity, exactly.
 
@@ -42,22 +42,27 @@ def most_similar(
     with a good match (prefix filtering, Bayardo et al., 2007). Seekers are compared with the offers
     of a bucket only if there are at most ``bucket_size``. A fuller bucket is split by the next
     shared item instead, again and again; of its offers that share nothing further the shortest is
-    the most similar, so that one stands for them all. Sets longer than ``short_size`` have too many
-    subsets for this and meet the sets of compatible length in their first buckets. Both sizes tune
-    speed only.
+    the most similar, so that one stands for them all. Seekers longer than ``short_size`` have too
+    many subsets for this and get buckets of their own, with just the offers long enough for them.
+    Both sizes tune speed only.
     """
-    first_buckets = materialize(_next_buckets(_encoded(sets), threshold), "first-buckets")
-    frontier = first_buckets.filter(F.col("size") <= short_size)
-    levels = []
+    crowded = (F.col("offers") > bucket_size) & ~F.col("for_long")
+    members, settled, found = _encoded(sets, threshold, short_size), [], []
     while True:
-        levels.append(materialize(_in_shared_buckets(frontier, bucket_size), "buckets"))
-        crowded = levels[-1].filter("crowded").select(*first_buckets.columns)
-        if crowded.isEmpty():
+        members = materialize(_next_buckets(members, threshold), "buckets")
+        sizes = Lookup.of(_two_sided_buckets(members), "bucket-sizes")
+        placed = sizes.join(members, _BUCKET)
+        settled.append((placed.filter(~crowded), members.count()))
+        if sizes.rows.filter(crowded).isEmpty():
             break
-        frontier = _next_buckets(crowded, threshold)
+        members = _against_shortest(placed.filter(crowded).select(*members.columns))
+        found.append(members.filter("NOT is_offer").select("id", "match_id", "similarity"))
+        members = members.withColumn("best", F.greatest("best", "similarity"))
+
+    frames, row_counts = zip(*settled)
+    found.append(_best_in_tiles(reduce(DataFrame.union, frames), bucket_size, sum(row_counts)))
     return (
-        _short_matches(reduce(DataFrame.union, levels))
-        .union(_long_matches(first_buckets, threshold, short_size))
+        reduce(DataFrame.union, found)
         .filter(F.col("similarity") >= threshold)
         .groupBy("id")
         .agg(F.max(F.struct("similarity", "match_id")).alias("best"))
@@ -65,11 +70,7 @@ def most_similar(
     )
 
 
-def _bit(item: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), item.cast("int"))
-
-
-def _encoded(sets: DataFrame) -> DataFrame:
+def _encoded(sets: DataFrame, threshold: float, short_size: int) -> DataFrame:
     """The sets before any bucket: nothing ``shared``, and the ``rest`` numbered, rarest first.
 
     Items that occur on one side only can't be shared and count just towards ``size``. Of the offers
@@ -80,105 +81,67 @@ def _encoded(sets: DataFrame) -> DataFrame:
         .groupBy("skill")
         .agg(F.count("*").alias("sets"), F.count_if("is_offer").alias("offers"))
         .filter(F.col("offers").between(1, F.col("sets") - 1))
-        .orderBy(F.desc("sets"), "skill")
+        .orderBy("sets", "skill")
         .select("skill", F.monotonically_increasing_id().alias("item"))
     )
+    size, is_offer, for_long = F.col("size"), F.col("is_offer"), F.col("for_long")
+    offer_fits = F.when(for_long, size / (short_size + 1)).otherwise(short_size / size) >= threshold
     sized = sets.select("id", "block", "is_offer", F.size("items").alias("size"), "items")
-    common = F.filter("items", lambda item: item < _MASK_BITS)
-    mask = F.aggregate(common, F.lit(0).cast("long"), lambda bits, item: bits + _bit(item))
-    start = {
-        "shared": F.array().cast("array<bigint>"),
-        "rest": F.reverse("items"),
-        "mask": mask,
-        "best": F.lit(0.0),
-    }
     return (
         recoded(sized, Lookup.of(numbered, "item-order"))
-        .withColumn("seeker", F.when(~F.col("is_offer"), F.col("id")))
-        .groupBy("block", "is_offer", "size", "items", "seeker")
+        .groupBy("block", "is_offer", "size", "items", F.when(~is_offer, F.col("id")))
         .agg(F.min("id").alias("id"))
-        .withColumns(start)
-        .drop("items", "seeker")
+        .withColumn("for_long", F.explode(F.lit([False, True])))
+        .filter(F.when(is_offer, offer_fits).otherwise(for_long == (size > short_size)))
+        .selectExpr("*", "CAST(array() AS array<long>) AS shared", "items AS rest", "0d AS best")
     )
 
 
-def _least_overlap(threshold: float) -> Column:
-    return F.ceil(F.col("size") * threshold - 1e-9).cast("int")
-
-
 def _next_buckets(members: DataFrame, threshold: float) -> DataFrame:
     """Move each item to ``shared`` that leaves enough of the ``rest`` to beat the ``best``."""
-    to_improve = F.floor(F.col("size") * F.col("best")).cast("int") + 1
-    missing = F.greatest(_least_overlap(threshold), to_improve) - F.size("shared")
-    choices = F.slice("rest", 1, F.greatest(F.size("rest") - missing + 1, F.lit(0)))
-    item, mask = F.col("item"), F.col("mask")
-    moved = {
-        "shared": F.array_append("shared", item),
-        "rest": F.slice("rest", F.col("position") + 2, F.size("rest")),
-        "mask": F.when(item < _MASK_BITS, mask.bitwiseAND(_bit(item) - 1)).otherwise(mask),
-    }
-    chosen = members.select("*", F.posexplode(choices).alias("position", "item"))
-    return chosen.withColumns(moved).drop("position", "item")
-
-
-def _as_compared() -> Column:
-    """What a comparison needs to know of a bucket's member."""
-    rare = F.slice("rest", 1, F.size("rest") - F.bit_count("mask")).alias("rare")
-    return F.struct("size", "id", "mask", rare)
-
-
-def _jaccard(other: Column) -> Column:
-    """The similarity if ``shared`` are the first items in common; in other buckets it is less."""
-    rare = _as_compared()["rare"]
-    both_have_rare = (F.size(other["rare"]) > 0) & (F.size("rest") > F.bit_count("mask"))
-    overlap = (
-        F.size("shared")
-        + F.bit_count(F.col("mask").bitwiseAND(other["mask"]))
-        + F.when(both_have_rare, F.size(F.array_intersect(rare, other["rare"]))).otherwise(0)
-    )
-    return overlap / (F.col("size") + other["size"] - overlap)
-
-
-def _in_shared_buckets(members: DataFrame, bucket_size: int) -> DataFrame:
-    """The members of two-sided buckets, with the flags ``crowded`` and ``compared``."""
-    is_offer, shortest = F.col("is_offer"), F.col("shortest")
-    buckets = (
-        members.groupBy(*_BUCKET)
-        .agg(
-            (F.count_if(is_offer) > bucket_size).alias("crowded"),
-            F.min(F.when(is_offer, _as_compared())).alias("shortest"),
-            (F.bool_or(is_offer) & F.bool_or(~is_offer)).alias("two_sided"),
-        )
-        .filter("two_sided")
-        .select(*_BUCKET, "crowded", F.when(F.col("crowded"), shortest).alias("shortest"))
-    )
-    best = F.greatest("best", F.when(F.col("crowded") & ~is_offer, _jaccard(shortest)))
-    compared = ~F.col("crowded") | (F.col("id") == shortest["id"])
-    placed = Lookup.of(buckets, "bucket-sizes").join(members, _BUCKET)
-    return placed.withColumns({"best": best, "compared": compared}).drop("shortest")
-
-
-def _short_matches(members: DataFrame) -> DataFrame:
-    offers = members.filter("is_offer AND compared").select(*_BUCKET, _as_compared().alias("other"))
-    pairs = Lookup.of(offers, "offers").join(members.filter("NOT is_offer"), _BUCKET)
-    other = F.col("other")
-    return pairs.select("id", other["id"].alias("match_id"), _jaccard(other).alias("similarity"))
-
-
-def _long_matches(members: DataFrame, threshold: float, short_size: int) -> DataFrame:
-    """Scores for the pairs with a long set that share a first bucket and fit in length."""
-    size, other, long_class = F.col("size"), F.col("other"), F.lit(short_size + 1)
-    partner_classes = F.sequence(F.least(_least_overlap(threshold), long_class), long_class)
-    long = members.filter(size > short_size).select(
-        *_BUCKET,
-        (~F.col("is_offer")).alias("is_offer"),
-        F.explode(partner_classes).alias("size_class"),
-        _as_compared().alias("other"),
+    size = F.col("size")
+    needed = F.greatest(F.ceil(size * threshold - 1e-9), F.floor(size * F.col("best")) + 1)
+    spare = (F.size("shared") + F.size("rest") - needed).cast("int")
+    choices = F.posexplode(F.slice("rest", 1, F.greatest(spare + 1, F.lit(0))))
+    return members.select("*", choices.alias("position", "item")).select(
+        *("id", "is_offer", "size", "best", "block", "for_long"),
+        F.array_append("shared", F.col("item")).alias("shared"),
+        F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest"),
     )
-    classed = members.withColumn("size_class", F.least(size, long_class))
-    pairs = Lookup.of(long, "long-sets").join(classed, [*_BUCKET, "is_offer", "size_class"])
-    return pairs.select(
-        F.when(F.col("is_offer"), other["id"]).otherwise(F.col("id")).alias("id"),
-        F.when(F.col("is_offer"), F.col("id")).otherwise(other["id"]).alias("match_id"),
-        _jaccard(other).alias("similarity"),
+
+
+def _two_sided_buckets(members: DataFrame) -> DataFrame:
+    sides = F.count_if("is_offer").alias("offers"), F.count_if(~F.col("is_offer")).alias("seekers")
+    return members.groupBy(*_BUCKET).agg(*sides).filter("offers > 0 AND seekers > 0")
+
+
+def _against_shortest(members: DataFrame) -> DataFrame:
+    """Give each seeker the ``match_id`` and ``similarity`` of its bucket's shortest offer.
+
+    A similarity is right in the bucket whose ``shared`` are the first items that the two have in
+    common. In other buckets it comes out too low, and so never wins.
+    """
+    shortest = F.min(F.struct("size", "id", "rest")).alias("offer")
+    offers = Lookup.of(members.filter("is_offer").groupBy(*_BUCKET).agg(shortest), "short-offers")
+    overlap = F.size("shared") + F.size(F.array_intersect("rest", "offer.rest"))
+    similarity = overlap / (F.col("size") + F.col("offer.size") - overlap)
+    scores = {"match_id": F.col("offer.id"), "similarity": F.when(~F.col("is_offer"), similarity)}
+    return offers.join(members, _BUCKET).withColumns(scores)
+
+
+def _best_in_tiles(members: DataFrame, tile_size: int, row_count: int) -> DataFrame:
+    """Cut buckets into tiles of about ``tile_size`` a side, and score many per Python call."""
+    for side, is_own in {"offers": F.col("is_offer"), "seekers": ~F.col("is_offer")}.items():
+        pieces = F.ceil(F.col(side) / tile_size)
+        own_piece, all_pieces = F.pmod(F.xxhash64("id"), pieces), F.sequence(F.lit(0), pieces - 1)
+        visited = F.when(is_own, F.array(own_piece)).otherwise(all_pieces)
+        members = members.withColumn(f"piece_of_{side}", F.explode(visited))
+    tile = F.struct(*_BUCKET, "piece_of_offers", "piece_of_seekers").cast("string").alias("tile")
+    calls = row_count // _ROWS_PER_CALL + 1
+    return (
+        members.select(tile, "id", "is_offer", "size", "rest", F.size("shared").alias("depth"))
+        .withColumn("call", F.pmod(F.xxhash64("tile"), calls))
+        .repartition(min(calls, shuffle_partitions(members.sparkSession)), "call")
+        .groupBy("call")
+        .applyInPandas(score_tiles, "id long, match_id long, similarity double")
     )

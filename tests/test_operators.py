@@ -108,7 +108,7 @@ def test_centrality_solves_the_pagerank_equations(spark, data_dir):
     assert [row[2] for row in found] == pytest.approx(ranks, rel=1e-8)
 
 
-@pytest.mark.parametrize(("bucket_size", "short_size"), [(512, 16), (2, 16), (3, 5)])
+@pytest.mark.parametrize(("bucket_size", "short_size"), [(4096, 16), (2, 16), (3, 5)])
 def test_similarity_search_is_exact_however_it_is_tuned(spark, bucket_size, short_size):
     rng = random.Random(3)
     common, rare = [f"c{n}" for n in range(9)], [f"r{n}" for n in range(90)]
