@@ -36,13 +36,38 @@ def _trigrams(skill: Column) -> Column:
     return F.array_distinct(all_matches(_compact(skill), "(?=(...)).", 1))
 
 
+def _respaced(entries: DataFrame) -> DataFrame:
+    """Each entry with the leading ``other`` one that differs only in spacing or punctuation."""
+    filed = entries.withColumn("key", _compact(F.col("entry.skill"))).filter(F.col("key") != "")
+    leaders = filed.groupBy("key").agg(F.max("entry").alias("other"), F.count("*").alias("n"))
+    led = Lookup.of(leaders.filter(F.col("n") > 1), "leading-spellings").join(filed, ["key"])
+    return led.select("entry", "other")
+
+
+def _testable_pairs(entries: DataFrame, total_jobs: int) -> DataFrame:
+    """The entries that share a trigram or initials and are common enough to be expected together.
+
+    That takes a large product of their job counts. Joining on the counts' magnitude as well keeps
+    the many rare skills from meeting each other, so the pairs grow no faster than the jobs.
+    """
+    skill, jobs = F.col("entry.skill"), F.col("entry.jobs")
+    keys = F.array_union(_trigrams(skill), F.array(_compact(skill), _initials(skill)))
+    filed = entries.withColumn("key", F.explode(keys)).filter(F.col("key") != "")
+    least_partner = F.greatest(MIN_EXPECTED_TOGETHER * total_jobs / jobs, F.lit(1))
+    magnitudes = F.sequence(F.floor(F.log2(least_partner)), F.floor(F.log2(jobs)))
+    commoner = filed.filter(jobs >= least_partner).withColumn("magnitude", F.explode(magnitudes))
+    pairs = Lookup.of(commoner.withColumnRenamed("entry", "other"), "common-spellings").join(
+        filed.withColumn("magnitude", F.floor(F.log2(jobs))), ["key", "magnitude"]
+    )
+    return pairs.filter(F.col("other.jobs") >= least_partner).select("entry", "other")
+
+
 def _spelling_evidence(skill: Column, canonical: Column) -> Column:
-    """How two spellings resemble each other; null if they don't, or are too rare to judge."""
+    """How two spellings resemble each other; null if they don't."""
     in_both = F.array_intersect(_trigrams(skill), _trigrams(canonical))
     overlap = F.try_divide(F.size(in_both), F.size(_trigrams(canonical)))
     return (
         F.when(_compact(skill) == _compact(canonical), "spacing")
-        .when(F.col("expected_together") < MIN_EXPECTED_TOGETHER, None)
         .when(_compact(skill) == _initials(canonical), "initials")
         .when(_initials(skill) == _compact(canonical), "initials")
         .when(overlap >= MIN_SPELLING_OVERLAP, "wording")
@@ -50,29 +75,26 @@ def _spelling_evidence(skill: Column, canonical: Column) -> Column:
 
 
 def _candidates(vocabulary: DataFrame, total_jobs: int) -> DataFrame:
-    """Each ``skill`` with the better established ``canonical`` skills that it resembles.
+    """Each ``skill`` with the ``canonical`` skills that it resembles.
 
-    A skill is only held against the leading skill under each of its trigrams and its initials, so
-    candidates grow with the vocabulary and not with its square.
+    Of two spellings the canonical one is that in the taxonomy, or else that of more jobs.
     """
-    skill, leader = F.col("skill"), F.col("leader")
-    keys = F.array_union(_trigrams(skill), F.array(_compact(skill), _initials(skill)))
-    filed = vocabulary.withColumn("key", F.explode(keys)).filter(F.col("key") != "")
-    standing = F.struct("in_taxonomy", "jobs", "skill")
-    leaders = Lookup.of(filed.groupBy("key").agg(F.max(standing).alias("leader")), "leading-skills")
+    entries = vocabulary.select(F.struct("in_taxonomy", "jobs", "skill").alias("entry"))
+    lesser, leading = F.least("entry", "other"), F.greatest("entry", "other")
     return (
-        leaders.join(filed, ["key"])
-        .filter(skill != leader["skill"])
+        _respaced(entries)
+        .union(_testable_pairs(entries, total_jobs))
+        .filter(F.col("entry.skill") != F.col("other.skill"))
         .select(
-            "skill",
-            leader["skill"].alias("canonical"),
-            F.col("jobs").alias("alias_jobs"),
-            leader["jobs"].alias("canonical_jobs"),
-            (F.col("jobs") / total_jobs * leader["jobs"]).alias("expected_together"),
+            lesser["skill"].alias("skill"),
+            leading["skill"].alias("canonical"),
+            lesser["jobs"].alias("alias_jobs"),
+            leading["jobs"].alias("canonical_jobs"),
+            (lesser["jobs"] / total_jobs * leading["jobs"]).alias("expected_together"),
         )
-        .withColumn("evidence", _spelling_evidence(skill, F.col("canonical")))
-        .dropna(subset=["evidence"])
         .distinct()
+        .withColumn("evidence", _spelling_evidence(F.col("skill"), F.col("canonical")))
+        .dropna(subset=["evidence"])
     )
 
 

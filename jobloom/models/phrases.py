@@ -40,13 +40,15 @@ def phrase_contexts(postings: DataFrame) -> DataFrame:
     """How often each short run of words stands in each ``pattern``.
 
     A pattern is the word before, the run's capitalisation and the word after: 'with X X helps'.
+    Descriptions repeat their clauses a lot, so each distinct clause is taken apart only once.
     """
     clause = F.col("clause")
     clauses = (
         spread_small_scan(postings.select("job_description"))
         .select(F.explode(all_matches(F.col("job_description"), _CLAUSE)).alias("clause"))
-        .select(squeeze(clause).alias("clause"))
-        .select(F.split(F.lower(clause), " ").alias("words"), _shape(clause).alias("shape"))
+        .groupBy(squeeze(clause).alias("clause"))
+        .count()
+        .withColumns({"words": F.split(F.lower(clause), " "), "shape": _shape(clause)})
     )
     start, length, size = F.col("start"), F.col("length"), F.size("words")
     runs = clauses.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1))).withColumn(
@@ -57,7 +59,7 @@ def phrase_contexts(postings: DataFrame) -> DataFrame:
     pattern = F.concat_ws(" ", before, F.substr("shape", start * 2 + 1, length * 2 - 1), after)
     phrase = F.array_join(F.slice("words", start + 1, length), " ")
     contexts = runs.groupBy(phrase.alias("phrase"), pattern.alias("pattern"))
-    return contexts.agg(F.count("*").alias("mentions"))
+    return contexts.agg(F.sum("count").alias("mentions"))
 
 
 def discover_phrases(postings: DataFrame, known: DataFrame, min_score: float = 0.5) -> DataFrame:

@@ -150,8 +150,10 @@ class Page:
 
     def text(self, element: int = 0) -> str:
         """The element's visible text: tidy, non-empty lines joined by newlines."""
-        words = self._split("".join(self._shown[2 * element : 2 * self.ends[element]]))
-        return "\n".join(filter(None, [line.strip(" ") for line in " ".join(words).split(_BREAK)]))
+        flat = " ".join(self._split("".join(self._shown[2 * element : 2 * self.ends[element]])))
+        if _BREAK not in flat:
+            return flat
+        return "\n".join(filter(None, [line.strip(" ") for line in flat.split(_BREAK) if line]))
 
     def all_text(self) -> str:
         """Every text node as it stands, those of the head, scripts and hidden elements too."""
@@ -160,14 +162,15 @@ class Page:
     def _nest(self) -> list[int]:
         """Find each element's parent and end, and return the hidden ones."""
         stack, names, hidden = self._open, self._open_names, []
+        parents, ends, owners = self._parents, self.ends, self._text_owners
         for place, tag in enumerate(self.tags):
             if tag.opens:
                 if not tag.may_end.isdisjoint(names):
                     for ended, fences in _implied_ends(tag.name):
                         self._close(place, ended, fences)
-                self._parents[place] = stack[-1]
+                parents[place] = stack[-1]
                 if tag.name in VOID:
-                    self.ends[place] = place
+                    ends[place] = place
                 else:
                     stack.append(place)
                     names.append(tag.name)
@@ -176,11 +179,11 @@ class Page:
                 for selector in tag.picked_by:
                     self._picked[selector].append(place)
             elif tag.name == names[-1]:
-                self.ends[stack.pop()] = place
+                ends[stack.pop()] = place
                 names.pop()
             elif tag.name:
                 self._close_misnested(place, tag.name)
-            self._text_owners.append(stack[-1])
+            owners.append(stack[-1])
         return hidden
 
     def _close(self, place: int, ended: Set[str], fences: Set[str]) -> bool:

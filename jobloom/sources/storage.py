@@ -63,13 +63,18 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="jobloom-"))
+    context.setCheckpointDir(_temporary(Folder(spark, tempfile.gettempdir()), "local").path)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """Make a new, uniquely named folder on shared storage that lasts as long as the application."""
-    folder = Folder(spark, shared_folder(spark)) / f"jobloom-{purpose}-{uuid.uuid4().hex}"
+    """A new folder on shared storage that lasts as long as the application."""
+    return _temporary(Folder(spark, shared_folder(spark)), purpose)
+
+
+def _temporary(parent: Folder, purpose: str) -> Folder:
+    """Make a uniquely named subfolder, and have just that removed when the application ends."""
+    folder = parent / f"jobloom-{purpose}-{uuid.uuid4().hex}"
     files, location = folder._resolve()
     files.mkdirs(location)
     files.deleteOnExit(location)
