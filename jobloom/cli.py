@@ -1,7 +1,6 @@
 """Job-posting analytics on Spark: one command for each job."""
 
 import logging
-import tomllib
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -79,7 +78,7 @@ _ARGUMENTS = {
     "--label-headers": {"action": "store_true", "help": "name flags 'Power BI', not has_power_bi"},
     "--table": {"default": "jobs", "help": "name of the all-text table (default jobs)"},
     "--table-path": {"help": "where the catalog keeps the table (default: the warehouse)"},
-    "--jdbc": {"type": Path, "help": "TOML file with url, user and so on, to use a database"},
+    "--jdbc": {"type": Path, "help": "TOML file with the url and login of a database to use"},
     "--interval": {"help": "such as '1 minute'; without it, work off what has arrived and end"},
     "--files-per-batch": {"type": int, "help": "the most files to take into one batch"},
     "--held-out-from": {
@@ -107,10 +106,9 @@ def _command(name: str, *arguments: str) -> Callable[[_Action], _Action]:
 
 
 def _target(args: Namespace) -> TableTarget:
-    if not args.jdbc:
-        return CatalogTable(args.table, args.table_path)
-    properties = {name: str(value) for name, value in tomllib.loads(args.jdbc.read_text()).items()}
-    return JdbcTable(properties.pop("url"), args.table, properties)
+    if args.jdbc:
+        return JdbcTable.from_file(args.jdbc, args.table)
+    return CatalogTable(args.table, args.table_path)
 
 
 def _cleaned(spark: SparkSession, args: Namespace) -> DataFrame:

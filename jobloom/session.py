@@ -14,6 +14,14 @@ _LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every Column costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # Most queries share their cleaning code; these let them share its compiled classes as well.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every task zeroes its memory pages, which by default are far larger than a small task needs.
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
 }
 
 

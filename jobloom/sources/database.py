@@ -1,8 +1,10 @@
 """Targets for the all-text jobs table: Spark's catalog or a JDBC database."""
 
-from collections.abc import Mapping
+import tomllib
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
+from pathlib import Path
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame
 
@@ -30,16 +32,27 @@ class CatalogTable:
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """A table in an external database. The login comes from the caller, through ``properties``."""
+    """A table in an external database. The login comes from the caller, through ``properties``.
+
+    An all-text table has no column that Spark could split a read by. To read a large one back in
+    parallel, give ``read_predicates``: conditions in the database's SQL that cover each row once.
+    """
 
     url: str = field(repr=False)
     name: str = "jobs"
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
     batch_size: int = 10_000
+    read_predicates: Sequence[str] = ("1 = 1",)
+
+    @classmethod
+    def from_file(cls, path: Path, name: str) -> Self:
+        """From a TOML file with this class's fields; the login is in its table ``properties``."""
+        return cls(name=name, **tomllib.loads(path.read_text(encoding="utf-8")))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         properties = dict(self.properties)
         writer = rows.write.options(numPartitions=self.max_connections, batchsize=self.batch_size)
         writer.jdbc(self.url, self.name, mode="overwrite", properties=properties)
-        return rows.sparkSession.read.jdbc(self.url, self.name, properties=properties)
+        reader, predicates = rows.sparkSession.read, list(self.read_predicates)
+        return reader.jdbc(self.url, self.name, predicates=predicates, properties=properties)

@@ -72,7 +72,8 @@ def test_own_sql_may_name_skills_by_their_labels(run, stored, awkward_dir):
 def test_the_database_login_comes_from_a_file(spark, run, tmp_path):
     url = "jdbc:derby:memory:loaded;create=true"
     # The login is made up for the test.
-    (tmp_path / "database.toml").write_text(f'url = "{url}"\nuser = "app"\npassword = "made-up"')
+    login = '[properties]\nuser = "app"\npassword = "made-up"'
+    (tmp_path / "database.toml").write_text(f'url = "{url}"\nmax_connections = 2\n{login}')
     run("clean @postings /jobs --format parquet")
     run("load /jobs --jdbc /database.toml")
     assert spark.read.jdbc(url, "jobs").count() == 600

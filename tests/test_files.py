@@ -122,7 +122,8 @@ def test_the_catalog_table_is_replaced_and_reads_back_typed(spark, tmp_path):
 
 
 def test_the_jdbc_table_is_replaced(spark, awkward_dir):
-    target = JdbcTable("jdbc:derby:memory:market;create=true")
-    target.replace(spark.range(3))
+    halves = ['LENGTH("posting_id") < 3', 'LENGTH("posting_id") >= 3']
+    target = JdbcTable("jdbc:derby:memory:market;create=true", read_predicates=halves)
+    assert target.replace(spark.range(3)).rdd.getNumPartitions() == 2
     jobs = published_jobs(read_jobs(spark, awkward_dir))
     assert_same_rows(stages.replace_text_table(jobs, target), to_text(jobs).fillna(""))
