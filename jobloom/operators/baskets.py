@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.balance import Lookup
+from jobloom.operators.balance import Lookup, shuffle_partitions
 from jobloom.sources.storage import materialize
 
 TOTALS = ("jobs", "salaried_jobs", "salary_sum")
@@ -70,7 +70,7 @@ def item_pairs(baskets: DataFrame, totals: Sequence[str] = TOTALS) -> DataFrame:
     long = baskets.filter(size > _PAIR_TILE).withColumn("tile", tiles)
     tiled = baskets.filter(size <= _PAIR_TILE).withColumn("tile", F.lit(1))
     return (
-        tiled.union(long.repartition("basket_id", "tile"))
+        tiled.union(long.repartition(shuffle_partitions(baskets.sparkSession), "basket_id", "tile"))
         .select("*", F.posexplode(F.slice("items", F.col("tile"), _PAIR_TILE)).alias("offset", "a"))
         .withColumn("b", F.explode(F.slice("items", F.col("tile") + F.col("offset") + 1, size)))
         .groupBy("a", "b")

@@ -61,10 +61,13 @@ class Selector:
 
 @dataclass
 class Tag:
-    """What one piece of markup means wherever it stands. A comment has no name."""
+    """What one piece of markup means wherever it stands. A comment has no name.
+
+    The start tag of a script or the like comes with its ``raw_text``, in which '<' is ordinary.
+    """
 
     name: str = ""
-    shown: str = ""
+    gap: str = ""
     opens: bool = False
     hides: bool = False
     href: str = ""
@@ -99,7 +102,8 @@ def read_tag(selectors: Sequence[Selector], source: str) -> Tag:
     name = found[2].lower()
     if found[1]:
         return Tag() if name in ("html", "body") else Tag(name)
-    shown = _BREAK if name in LINE_BREAKING else _decode(found[4])
+    gap = _BREAK if name in LINE_BREAKING else ""
+    raw_text = found[4] if name in ("script", "style") else _decode(found[4])
     values = defaultdict(str)
     for attribute, *spellings in reversed(_ATTRIBUTE.findall(found[3])):
         values[attribute.lower()] = _decode_attribute("".join(spellings))
@@ -107,22 +111,25 @@ def read_tag(selectors: Sequence[Selector], source: str) -> Tag:
     eligible = [selector for selector in selectors if not selector.tags or name in selector.tags]
     picked_by = [each for each in eligible if re.search(each.pattern, values[each.attribute])]
     may_end = {other for names, _ in _implied_ends(name) for other in names}
-    return Tag(name, shown, True, hides, values["href"], found[4], may_end, picked_by)
+    return Tag(name, gap, True, hides, values["href"], raw_text, may_end, picked_by)
 
 
 class Page:
     """One document, kept as flat lists because a tree of objects takes twice as long to build.
 
     An element is the index of its start tag in ``tags``, and 0 is the whole page. ``ends`` has for
-    each element the first tag that is not inside it. What tag i shows, such as a line break, is at
+    each element the first tag that is not inside it. The line break that tag i makes, if any, is at
     ``_shown[2 * i]``, followed by the text after the tag.
     """
 
     def __init__(self, html: str, tag_reader: Callable[[str], Tag]):
         pieces = ["", *_MARKUP.split(html.replace(_BREAK, "").removeprefix("\N{BYTE ORDER MARK}"))]
         self.tags = list(map(tag_reader, pieces[::2]))
-        self._texts = [_decode(text) if "&" in text else text for text in pieces[1::2]]
-        pieces[::2], pieces[1::2] = [tag.shown for tag in self.tags], self._texts
+        self._texts = [
+            _decode(text) if "&" in text else text or tag.raw_text
+            for tag, text in zip(self.tags, pieces[1::2])
+        ]
+        pieces[::2], pieces[1::2] = [tag.gap for tag in self.tags], self._texts
         self._shown = pieces
         self._split = _WORD.findall if any(c in html for c in _SEPARATOR_CONTROLS) else str.split
         self._open, self._open_names = [0], ["#document"]
@@ -157,7 +164,7 @@ class Page:
 
     def all_text(self) -> str:
         """Every text node as it stands, those of the head, scripts and hidden elements too."""
-        return "".join([tag.raw_text + text for tag, text in zip(self.tags, self._texts)])
+        return "".join(self._texts)
 
     def _nest(self) -> list[int]:
         """Find each element's parent and end, and return the hidden ones."""

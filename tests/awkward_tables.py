@@ -149,7 +149,8 @@ def _detail_page(rng: random.Random, number: int) -> dict:
         "<footer><a>Careers</a> | <a>Trust &amp; safety</a></footer>",
     ]
     body = "".join(rng.sample(blocks, rng.randrange(9)))
-    html = f"<html><head><title>t</title></head><body>{body}"
+    title = rng.choice([*["Analyst"] * 9, "Customer Experience Lead", "Key skills &amp; salary"])
+    html = f"<html><head><title>{title}</title><style></style></head><body>{body}"
     return {
         "fetch_id": number,
         "url": _url(rng),

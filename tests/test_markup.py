@@ -75,6 +75,12 @@ def test_own_texts_and_siblings():
     assert (page.next_sibling(label), page.next_sibling(value)) == (value, None)
 
 
+def test_titles_and_scripts_have_own_texts_too():
+    page = parse("<title class=x>a &amp; b</title><script class=x>1<2 &amp;</script>")
+    assert [page.own_texts[element] for element in page.select(MARKED)] == ["a & b", "1<2 &amp;"]
+    assert (page.text(), page.all_text()) == ("", "a & b1<2 &amp;")
+
+
 def test_a_query_string_keeps_what_only_looks_like_an_entity():
     assert read_tag([], 'a href="?a=1&amp;b=2&copy=3&region=4">').href == "?a=1&b=2&copy=3&region=4"
 
