@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions import page_rules
 from jobloom.functions.text import has_content
-from jobloom.operators.balance import Lookup
+from jobloom.operators.balance import Lookup, shuffle_partitions
 from jobloom.operators.keyed import last_per_key
 from jobloom.operators.listings import FETCH_ORDER, SIGHTING_ORDER, blank_to_null, first_sightings
 from jobloom.operators.page_scan import pages_to_scan, scan_detail_pages
@@ -73,44 +73,53 @@ def per_fetch(detail_pages: DataFrame, **fields: Field) -> DataFrame:
     return _with_fields(pages, fields).drop("url").distinct()
 
 
-def extract_fields(
-    detail_pages: DataFrame,
-    names: Sequence[str] = PAGE_FIELDS,
-    compat: bool = False,
-    wanted: Lookup | None = None,
-) -> DataFrame:
-    """The posting fields of each successful fetch, with its ``job_url``, time and id.
-
-    If the ``wanted`` URLs are few enough to broadcast, other pages are skipped unparsed. If not,
-    all are parsed where they lie, which costs less than shuffling their markup into a join.
-    """
-    pages = pages_to_scan(detail_pages, *FETCH_ORDER)
-    if wanted and wanted.fits_broadcast:
-        pages = wanted.renamed(job_url="url").join(pages, ["url"], "semi")
+def _with_posting_fields(pages: DataFrame, names: Sequence[str], compat: bool) -> DataFrame:
     found = _with_fields(pages, {name: _posting_field(name, compat) for name in names})
     return blank_to_null(found).withColumnRenamed("url", "job_url")
 
 
+def extract_fields(
+    detail_pages: DataFrame, names: Sequence[str] = PAGE_FIELDS, compat: bool = False
+) -> DataFrame:
+    """The posting fields of each successful fetch, with its ``job_url``, time and id."""
+    return _with_posting_fields(pages_to_scan(detail_pages, *FETCH_ORDER), names, compat)
+
+
 def first_cards(listings: DataFrame, *columns: str) -> Lookup:
-    """Each listed ``job_url`` with ``card``, a struct of these columns of its first sighting."""
+    """Each listed ``url`` with ``card``, a struct of these columns of its first sighting."""
     needed = ("job_url", *columns, "page_no", *SIGHTING_ORDER)
     cards = first_sightings(listings.select(*[name for name in needed if name in listings.columns]))
-    return Lookup.of(cards.select("job_url", F.struct(*columns).alias("card")), "first-cards")
+    url, card = F.col("job_url").alias("url"), F.struct(*columns).alias("card")
+    return Lookup.of(cards.select(url, card), "first-cards")
 
 
-def newest_per_url(pages: DataFrame) -> DataFrame:
-    return last_per_key(pages, ["job_url"], FETCH_ORDER)
+def extract_listed(
+    cards: Lookup, detail_pages: DataFrame, names: Sequence[str] = PAGE_FIELDS, compat: bool = False
+) -> DataFrame:
+    """``extract_fields`` for just the newest good page of each of ``first_cards``, with its card.
+
+    Parsing a page costs several times as much as shuffling it, so pages are chosen first. If the
+    cards are few enough to broadcast, the pages of other URLs aren't even shuffled.
+    """
+    good = detail_pages.filter(F.col("html").isNotNull()).select("url", *FETCH_ORDER, "html")
+    wanted = cards.join(good, ["url"], "semi") if cards.fits_broadcast else good
+    # Adaptive execution would size the parsing tasks by bytes and leave cores idle. A stated number
+    # of partitions on one side of the join keeps it from that.
+    spark = detail_pages.sparkSession
+    listed = cards.rows.repartition(shuffle_partitions(spark), "url").hint("merge")
+    tasks = max(spark.sparkContext.defaultParallelism, good.rdd.getNumPartitions())
+    chosen = last_per_key(wanted, ["url"], FETCH_ORDER).join(listed, "url").coalesce(tasks)
+    return _with_posting_fields(chosen, names, compat)
 
 
 def assemble(cards: Lookup, detail_pages: DataFrame, compat: bool = False) -> DataFrame:
-    """A posting for each of ``first_cards`` from its newest good page, with that fetch's ids.
+    """A posting for each of ``first_cards`` that has a good page, with that fetch's time and id.
 
     The card's company is more reliable than the page's and wins unless it is blank.
     """
     on_card = F.when(has_content(F.col("card.company")), F.col("card.company"))
     return (
-        newest_per_url(extract_fields(detail_pages, compat=compat, wanted=cards))
-        .join(cards.rows, "job_url")
+        extract_listed(cards, detail_pages, compat=compat)
         .withColumn("company", F.coalesce(on_card, "company"))
         .select(*POSTING_FIELDS, *FETCH_ORDER)
     )

@@ -1,12 +1,15 @@
 """Streaming jobs that watch the crawl: search cards and fetches of detail pages."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from jobloom.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, floor_divide
 from jobloom.operators import details
-from jobloom.operators.keyed import first_per_key
+from jobloom.operators.keyed import first_per_key, last_per_key
+from jobloom.operators.listings import FETCH_ORDER
 from jobloom.sources.merged_table import MergedTable
 from jobloom.sources.schemas import POSTING_FIELDS
 from jobloom.streaming.runtime import MergingJob, StreamJob, first_arrivals, merge_stateful_batch
@@ -86,7 +89,8 @@ class ExtractPostings(StreamJob):
 
     @property
     def _postings(self) -> MergedTable:
-        return MergedTable(self.folder / "postings", details.newest_per_url)
+        newest = partial(last_per_key, keys=["job_url"], order=FETCH_ORDER)
+        return MergedTable(self.folder / "postings", newest)
 
 
 class ListingFetchDelay(StreamJob):

@@ -108,6 +108,15 @@ def test_centrality_solves_the_pagerank_equations(spark, data_dir):
     assert [row[2] for row in found] == pytest.approx(ranks, rel=1e-8)
 
 
+def test_pagerank_of_a_star_whose_hub_is_salted(spark):
+    leaves = 500
+    links = spark.range(1, leaves + 1).selectExpr("0L AS a", "id AS b", "1 AS weight")
+    hub = (1 + 0.85 * leaves) / (leaves + 1) / 1.85
+    found = sorted(tuples(graph.pagerank(links)))
+    assert [row[1] for row in found] == [leaves] + [1] * leaves
+    assert [row[2] for row in found] == pytest.approx([hub] + [(1 - hub) / leaves] * leaves, 1e-8)
+
+
 @pytest.mark.parametrize(("bucket_size", "short_size"), [(4096, 16), (2, 16), (3, 5)])
 def test_similarity_search_is_exact_however_it_is_tuned(spark, bucket_size, short_size):
     rng = random.Random(3)

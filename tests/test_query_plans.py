@@ -47,8 +47,8 @@ def test_a_query_scans_once_and_only_what_it_needs(spark, tiny_dir, plan_of, nam
     assert scanned_columns(plan_of(QUERIES[name](spark, tiny_dir))) == [columns]
 
 
-@pytest.mark.parametrize("name", ["page_text", "posting_assemble", "unseen_listings"])
-def test_the_markup_of_a_large_table_is_never_shuffled(spark, tiny_dir, as_if_large, plan_of, name):
+@pytest.mark.parametrize("name", ["page_text", "extraction_fill_rates", "unseen_listings"])
+def test_a_large_table_is_parsed_where_it_is_read(spark, tiny_dir, as_if_large, plan_of, name):
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
         plan = plan_of(QUERIES[name](spark, tiny_dir))
     shuffled = re.findall(r"Exchange\nInput.*", plan)
@@ -56,6 +56,12 @@ def test_the_markup_of_a_large_table_is_never_shuffled(spark, tiny_dir, as_if_la
     assert len(re.findall(r"\) MapInArrow", plan)) == 1
 
 
+def test_only_the_chosen_page_of_a_listing_is_parsed(spark, tiny_dir, as_if_large, plan_of):
+    plan = plan_of(QUERIES["posting_assemble"](spark, tiny_dir))
+    assert plan.index("MapInArrow") < plan.index("SortMergeJoin") < plan.index("SortAggregate")
+    assert len(re.findall(r"\) Exchange", plan)) == 2
+
+
 def test_top_skills_are_cut_before_the_shuffle_into_their_window(spark, tiny_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(QUERIES["top_skills_by_segment"](spark, tiny_dir))
 
