@@ -80,6 +80,7 @@ _ARGUMENTS = {
     "--table-path": {"help": "where the catalog keeps the table (default: the warehouse)"},
     "--jdbc": {"type": Path, "help": "TOML file with the url and login of a database to use"},
     "--interval": {"help": "such as '1 minute'; without it, work off what has arrived and end"},
+    "--max-lateness": {"help": "such as '30 days': forget older rows when looking for repeats"},
     "--files-per-batch": {"type": int, "help": "the most files to take into one batch"},
     "--held-out-from": {
         "type": _utc_instant,
@@ -246,7 +247,8 @@ def _stream_result(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    job = STREAMS[args.command.removeprefix("stream-")](Folder(spark, args.store))
+    job_type = STREAMS[args.command.removeprefix("stream-")]
+    job = job_type(Folder(spark, args.store), args.max_lateness)
     paths = vars(args)
     inputs = [read_stream(spark, paths[name], name, args.files_per_batch) for name in job.streamed]
     inputs += [read_declared(spark, paths[name], name) for name in job.fixed]
@@ -254,7 +256,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
-    shared = ("store", "--interval", "--files-per-batch")
+    shared = ("store", "--interval", "--files-per-batch", "--max-lateness")
     streams = {
         f"stream-{name}": (_stream, _summary(job), (*job.streamed, *job.fixed, *shared))
         for name, job in STREAMS.items()

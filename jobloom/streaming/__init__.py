@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored results up to date as files arrive.
 
-Rows can be weeks late and must still count, so no job sets a watermark. What has to be remembered
-lives in RocksDB state or in Parquet, never on the heap. Every job keeps a checkpoint and writes
-each batch under the batch's number, so a restart neither loses nor doubles anything.
+Rows can be weeks late and must still count, so no job sets a watermark unless asked to. What has to
+be remembered lives in RocksDB state or in Parquet, never on the heap. Every job keeps a checkpoint
+and writes each batch under the batch's number, so a restart neither loses nor doubles anything.
 """

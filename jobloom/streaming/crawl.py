@@ -12,7 +12,7 @@ from jobloom.operators.keyed import first_per_key, last_per_key
 from jobloom.operators.listings import FETCH_ORDER
 from jobloom.sources.merged_table import MergedTable
 from jobloom.sources.schemas import POSTING_FIELDS
-from jobloom.streaming.runtime import MergingJob, StreamJob, first_arrivals, merge_stateful_batch
+from jobloom.streaming.runtime import MergingJob, StreamJob, merge_stateful_batch
 
 MAX_FETCH_DELAY_MICROS = MICROS_PER_DAY
 
@@ -23,8 +23,8 @@ class ListingSightings(MergingJob):
     streamed = ("listings",)
 
     def updates(self, listings: DataFrame) -> DataFrame:
-        linked = listings.filter(F.col("job_url") != "")
-        return first_arrivals(linked.select("listing_id", "job_url", "seen_at", "city")).selectExpr(
+        cards = listings.select("listing_id", "job_url", "seen_at", "city").filter("job_url != ''")
+        return self._first_arrivals(cards, "seen_at").selectExpr(
             "job_url",
             "listing_id AS first_listing_id",
             "seen_at AS first_seen_at",
@@ -51,7 +51,7 @@ class FetchFailureRate(MergingJob):
     def updates(self, detail_pages: DataFrame) -> DataFrame:
         fetches = detail_pages.select("fetch_id", "fetched_at", F.isnull("html").alias("failed"))
         return (
-            first_arrivals(fetches)
+            self._first_arrivals(fetches, "fetched_at")
             .select(F.window("fetched_at", "1 hour", "15 minutes").alias("hour"), "failed")
             .selectExpr("hour.start AS period_start", "1L AS fetches", "bigint(failed) AS failures")
         )
@@ -104,12 +104,12 @@ class ListingFetchDelay(StreamJob):
     streamed = ("listings", "detail_pages")
 
     def writer(self, listings: DataFrame, detail_pages: DataFrame) -> DataStreamWriter:
-        cards = listings.selectExpr("true", "listing_id", "job_url", "unix_micros(seen_at)", "true")
-        fetches = detail_pages.selectExpr(
-            "false", "fetch_id", "url", "unix_micros(fetched_at)", "html IS NOT NULL"
-        )
+        cards = listings.selectExpr("true", "listing_id", "job_url", "seen_at", "true")
+        succeeded = F.isnotnull("html")
+        fetches = detail_pages.select(F.lit(False), "fetch_id", "url", "fetched_at", succeeded)
         events = cards.toDF("is_card", "id", "job_url", "at", "succeeded").union(fetches)
-        return first_arrivals(events).writeStream.outputMode("update").foreachBatch(self._match)
+        new = self._first_arrivals(events, "at").withColumn("at", F.unix_micros("at"))
+        return new.writeStream.outputMode("update").foreachBatch(self._match)
 
     def result(self) -> DataFrame:
         return self._matches.read()

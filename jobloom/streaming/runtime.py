@@ -30,12 +30,16 @@ class StreamJob(ABC):
     """A streaming job, with the folder in which it keeps its checkpoint and its result.
 
     Its inputs are streams of the tables ``streamed``, followed by the whole tables ``fixed``.
+
+    A job that drops repeated rows has to remember every row, so that one counts however late it is.
+    With ``max_lateness``, such as '30 days', it forgets older rows and may ignore such latecomers.
     """
 
     streamed: ClassVar[tuple[str, ...]]
     fixed: ClassVar[tuple[str, ...]] = ()
 
     folder: Folder
+    max_lateness: str | None = None
 
     @abstractmethod
     def writer(self, *inputs: DataFrame) -> DataStreamWriter:
@@ -78,6 +82,18 @@ class StreamJob(ABC):
             query.stop()
         return self.result()
 
+    def _first_arrivals(self, stream: DataFrame, event_time: str) -> DataFrame:
+        """Each distinct row once, in the batch in which it first arrives; for output mode update.
+
+        ``dropDuplicates`` would send every copy of a row to the same task, whereas an aggregate
+        merges copies before the shuffle. A row is new while it was seen at one batch time only.
+        """
+        if self.max_lateness:
+            stream = stream.withWatermark(event_time, self.max_lateness)
+        stamped = stream.withColumn("_batch_time", F.current_timestamp())
+        is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_new")
+        return stamped.groupBy(*stream.columns).agg(is_new).filter("_new").drop("_new")
+
 
 class MergingJob(StreamJob):
     """A job whose result is a table into which each batch of a stateful stream is merged."""
@@ -114,17 +130,6 @@ def merge_stateful_batch(table: MergedTable, change: DataFrame, batch_id: int) -
     return table.merge(change, batch_id)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives; for output mode update.
-
-    ``dropDuplicates`` would send every copy of a row to the same task, whereas an aggregate merges
-    copies before the shuffle. A row is new as long as it has been seen at a single batch time.
-    """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return stamped.groupBy(*stream.columns).agg(is_new.alias("_new")).filter("_new").drop("_new")
-
-
 def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:

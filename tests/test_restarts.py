@@ -17,7 +17,7 @@ from jobloom.sources.tables import read_table
 from jobloom.streaming import crawl, jobs
 from jobloom.streaming.runtime import read_stream, replay
 from tests.slow_pages import Crawl
-from tests.support import assert_same_rows, sql_result, stored_rows, tuples
+from tests.support import arrow_table, assert_same_rows, at, sql_result, stored_rows, tuples
 
 STREAMS = {
     "stream_clean_jobs": jobs.CleanJobs,
@@ -114,6 +114,25 @@ def test_a_single_file_is_replayed_in_several_batches(spark, awkward_dir, tmp_pa
     assert [batch.numInputRows for batch in query.recentProgress] == [200, 200, 200]
 
 
+def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path):
+    stored = Folder(spark, str(tmp_path / "listings.parquet"))
+    stored.store(read_table(spark, awkward_dir, "listings").repartition(5))
+    result = crawl.ListingSightings(Folder(spark, str(tmp_path / "job"))).backfill(str(tmp_path))
+    assert_same_rows(result, sql_result(awkward_dir, "stream_listing_sightings"))
+
+
+def test_a_lateness_limit_bounds_the_state(spark, tmp_path):
+    job = crawl.FetchFailureRate(Folder(spark, str(tmp_path / "job")), max_lateness="2 days")
+    (tmp_path / "in").mkdir()
+    for name, days in {"first": [0, 1, 9], "late": [0, 8, 9]}.items():
+        rows = [{"fetch_id": day, "fetched_at": at(days=day)} for day in days]
+        pq.write_table(arrow_table("detail_pages", rows), tmp_path / "in" / f"{name}.parquet")
+        query = job.start(read_stream(spark, str(tmp_path / "in"), "detail_pages"))
+        query.awaitTermination()
+    assert [row.fetches for row in job.result().collect()] == [1] * 4 * 4
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+
+
 def test_a_stopped_merge_leaves_the_previous_table(spark, awkward_dir, tmp_path):
     postings = read_table(spark, awkward_dir, "postings")
     table = current_jobs.current_jobs_table(spark, str(tmp_path))
