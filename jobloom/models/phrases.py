@@ -26,14 +26,9 @@ def known_skills(postings: DataFrame, skill_terms: DataFrame) -> DataFrame:
     return named.select(squeeze(F.col("skill")).alias("phrase")).distinct()
 
 
-def _shape(text: Column) -> Column:
+def _shape(word: Column) -> Column:
     """X for a word that starts with a capital, 9 for a number and x for any other."""
-    initials = F.regexp_replace(text, r"([^ ])[^ ]*", "$1")
-    return F.regexp_replace(
-        F.regexp_replace(F.regexp_replace(initials, r"[^\p{Lu}\p{N} ]", "x"), r"\p{Lu}", "X"),
-        r"\p{N}",
-        "9",
-    )
+    return F.when(word.rlike(r"\A\p{Lu}"), "X").when(word.rlike(r"\A\p{N}"), "9").otherwise("x")
 
 
 def phrase_contexts(postings: DataFrame) -> DataFrame:
@@ -48,7 +43,8 @@ def phrase_contexts(postings: DataFrame) -> DataFrame:
         .select(F.explode(all_matches(F.col("job_description"), _CLAUSE)).alias("clause"))
         .groupBy(squeeze(clause).alias("clause"))
         .count()
-        .withColumns({"words": F.split(F.lower(clause), " "), "shape": _shape(clause)})
+        .withColumn("words", F.split(F.lower(clause), " "))
+        .withColumn("shapes", F.transform(F.split(clause, " "), _shape))
     )
     start, length, size = F.col("start"), F.col("length"), F.size("words")
     runs = clauses.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1))).withColumn(
@@ -56,8 +52,8 @@ def phrase_contexts(postings: DataFrame) -> DataFrame:
     )
     edge = F.lit(_CLAUSE_EDGE)
     before, after = (F.coalesce(F.get("words", at), edge) for at in (start - 1, start + length))
-    pattern = F.concat_ws(" ", before, F.substr("shape", start * 2 + 1, length * 2 - 1), after)
-    phrase = F.array_join(F.slice("words", start + 1, length), " ")
+    phrase, shape = (F.concat_ws(" ", F.slice(of, start + 1, length)) for of in ("words", "shapes"))
+    pattern = F.concat_ws(" ", before, shape, after)
     contexts = runs.groupBy(phrase.alias("phrase"), pattern.alias("pattern"))
     return contexts.agg(F.sum("count").alias("mentions"))
 

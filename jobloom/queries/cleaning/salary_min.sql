@@ -1,11 +1,13 @@
-WITH usable AS (
+WITH disclosed AS (
+    SELECT posting_id, if(lower(salary) LIKE '%not disclosed%', NULL, lower(salary)) AS salary
+    FROM postings
+), usable AS (
     SELECT posting_id, [
         regexp_replace(line, '[\t-\r\x85\pZ]', ' ', 'g')
-        FOR line IN string_split(lower(salary), chr(10))
-        IF lower(salary) NOT LIKE '%not disclosed%'
-            AND (line NOT LIKE '%years%' OR line LIKE '%lacs%' OR line LIKE '%lpa%')
+        FOR line IN string_split(salary, chr(10))
+        IF line NOT LIKE '%years%' OR line LIKE '%lacs%' OR line LIKE '%lpa%'
     ] AS lines
-    FROM postings
+    FROM disclosed
 ), matched AS (
     SELECT posting_id,
         [regexp_extract(line, '([0-9][0-9,]*(?:\.[0-9]+)?)'

@@ -91,6 +91,7 @@ def test_search_url(spark):
 def test_plain_decimal(spark):
     cases = {3.0: "3.0", 2.25: "2.25", 0.0005: "0.0005", 2.5e7: "25000000.0", None: None}
     cases |= {12345678.9: "12345678.9", -1e-5: "-0.00001", 2e23: "2" + "0" * 23 + ".0"}
+    cases[1e-21] = "0." + "0" * 20 + "1"
     assert_maps(spark, numbers.plain_decimal, cases, "double")
 
 

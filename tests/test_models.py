@@ -147,6 +147,12 @@ def test_a_planted_phrase_is_found_and_ordinary_words_are_not(spark):
     assert tuples(found.select("phrase", "mentions")) == [("zeta query", 1)]
 
 
+def test_a_very_long_clause_is_searched_to_its_end(spark):
+    postings = frame(spark, "postings", [{"job_description": "word " * 100_000 + "Zeta Query"}])
+    found = phrases.phrase_contexts(postings).filter("phrase = 'zeta query'")
+    assert tuples(found) == [("zeta query", "word X X |", 1)]
+
+
 def test_skills_hidden_from_the_teacher_are_found_again(spark, sample_dir, as_if_large):
     jobs = read_jobs(spark, sample_dir)
     known = phrases.known_skills(jobs, frame(spark, "skill_terms", []))
