@@ -3,6 +3,7 @@
 Spark's ``percentile`` holds a group's distinct values in memory, and ``percent_rank`` sorts a
 group in one task. Here rows are first reduced to counts per value. The running total of the counts
 is then taken in two levels: inside narrow bands of values, and across the bands' totals.
+Without keys Spark warns of a window with no partition, but that window holds only those totals.
 """
 
 from collections.abc import Sequence
