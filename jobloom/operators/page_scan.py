@@ -1,7 +1,7 @@
 """The one Python pass over stored HTML.
 
-It runs where the pages are read and replaces each by a few short texts, its *parts*, so markup
-doesn't reach the joins and aggregates that follow. Only the parts that are asked for are made.
+It replaces each page by a few short texts, its *parts*, so markup doesn't reach the steps that
+follow. Only the parts that are asked for are made.
 """
 
 import sys

@@ -83,6 +83,15 @@ def test_a_folder_of_files_is_ingested_and_rejects_carry_a_reason(spark, tmp_pat
     assert_same_rows(intake.quarantine.drop("file_id"), [*rejects, (None, "bad_header", None)])
 
 
+def test_a_file_that_is_sent_again_with_other_content_is_new(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for title in ("First", "First", "Corrected"):
+        (tmp_path / "in" / "a.csv").write_text(f"{HEADER}\n{title},,,,,,,,,u\n")
+        delivered = read_delivered_files(spark, str(tmp_path / "in"))
+        intake = ingest.ingest_posting_files(delivered, str(tmp_path / "out"))
+    assert_same_rows(intake.postings.select("job_title"), [("First",), ("Corrected",)])
+
+
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     rng = random.Random(1)
     pieces = [*"a,\"'\\\r\n \t#\0\x1a\x85\u2028\uffff₹😀", "\r\n", '""', "NA", "\N{BYTE ORDER MARK}"]

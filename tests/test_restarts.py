@@ -56,7 +56,9 @@ class Arrivals:
         for name in self.job.streamed:
             rows = pq.read_table(f"{self.data_dir}/{name}.parquet")
             (self.folder / name).mkdir(exist_ok=True)
-            pq.write_table(rows[third::3], self.folder / name / f"{third}.parquet")
+            unseen = self.folder / name / f"_{third}.parquet"
+            pq.write_table(rows[third::3], unseen)
+            unseen.rename(unseen.with_name(f"{third}.parquet"))
         return self
 
     def run(self):
@@ -121,6 +123,21 @@ def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path
     assert_same_rows(result, sql_result(awkward_dir, "stream_listing_sightings"))
 
 
+def test_a_running_job_can_be_read_by_its_folder_alone(spark, awkward_dir, tmp_path):
+    arrivals = Arrivals(spark, awkward_dir, tmp_path, jobs.CurrentKpis).land(0)
+    postings = read_stream(spark, str(tmp_path / "postings"), "postings")
+    reader = jobs.CurrentKpis(Folder(spark, arrivals.job.folder.path))
+    query = arrivals.job.start(postings, interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert reader.result().count()
+        arrivals.land(1).land(2)
+        query.processAllAvailable()
+        assert_same_rows(reader.result(), sql_result(awkward_dir, "stream_current_kpis"))
+    finally:
+        query.stop()
+
+
 def test_a_lateness_limit_bounds_the_state(spark, tmp_path):
     job = crawl.FetchFailureRate(Folder(spark, str(tmp_path / "job")), max_lateness="2 days")
     (tmp_path / "in").mkdir()
