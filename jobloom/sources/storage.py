@@ -7,8 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobloom.session import scoped_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A stored result never needs its shuffle files again, not even after an executor is lost.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -86,14 +91,32 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return scratch_folder(frame.sparkSession, purpose).store(frame)
 
 
-def checkpoint(summary: DataFrame) -> DataFrame:
-    """Compute the result of an aggregation once, into a reliable checkpoint.
+class Relay:
+    """Scratch space for a chain of steps, each of which reads only the step before it.
 
-    If adaptive execution found it small enough for one partition, the planner is told so, and the
-    reports derived from it need no further shuffles.
+    Storing a step frees its shuffle files and the folder made for the previous step, so the chain
+    takes the disk of two steps however long it is.
     """
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._previous: Folder | None = None
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Like ``materialize``, but the frame that the last call returned can't be read again."""
+        folder = scratch_folder(frame.sparkSession, self._purpose)
+        with scoped_settings(frame.sparkSession, _FREE_SHUFFLES):
+            stored = folder.store(frame)
+        if self._previous:
+            files, location = self._previous._resolve()
+            files.delete(location, True)
+        self._previous = folder
+        return stored
+
+
+def checkpoint(summary: DataFrame) -> DataFrame:
+    """Compute the result of an aggregation once, into a reliable checkpoint."""
     spark = summary.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    kept = summary.checkpoint()
-    return kept.coalesce(1) if kept.rdd.getNumPartitions() <= 1 else kept
+    return summary.checkpoint()
