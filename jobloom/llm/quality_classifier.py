@@ -10,6 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,17 +20,21 @@ from jobloom.llm.sampling import bounded_sample
 from jobloom.llm.training import train_in_shards
 
 _SHARD_ROWS = 2500
-# Stands in for the hash of a word that repeats the one before it.
+# What a word's shape has in place of each run of small letters, capitals and digits.
+_SHAPES = {r"[\p{Ll}\p{Lo}\p{M}]+": "a", r"\p{Lu}+": "A", r"\p{N}+": "0"}
+# The hashed shape of a word that repeats the one before it.
 _SAME_AGAIN = np.uint64(1)
+# The constant feature is about as large as the frequency of a very common word.
+_BIAS_VALUE = 0.1
 
 
 @dataclass(frozen=True)
 class Ngrams:
     """Word n-grams of up to ``longest`` words, hashed into 2^``bits`` slots.
 
-    A feature's value is its count per word of the text. Case and punctuation are kept, as they tell
-    much about quality. A word that repeats the one before it counts as one special word, so that
-    stuffing is recognised whatever the keyword.
+    A feature's value is its count per word of the text. Each n-gram counts as it is written and
+    once more by its words' shapes, such as 'Aa,' or 'A!!', so that shouting, symbols and keyword
+    stuffing are recognised in words that the model has never seen.
     """
 
     longest: int = 2
@@ -42,17 +47,21 @@ class Ngrams:
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The texts as a sparse matrix: the row, slot and value of each entry, which may repeat."""
         words = Words.of(texts)
-        hashes, owner = words.hashes(), owners_of(words.offsets)
-        leaders = words.window_starts(2)
-        hashes[leaders[hashes[leaders] == hashes[leaders + 1]] + 1] = _SAME_AGAIN
+        written, owner = words.hashes(), owners_of(words.offsets)
+        shapes = words.vocabulary
+        for run, letter in _SHAPES.items():
+            shapes = pc.replace_substring_regex(shapes, run, letter)
+        shaped, leaders = words.respelled(shapes).hashes(), words.window_starts(2)
+        shaped[leaders[written[leaders] == written[leaders + 1]] + 1] = _SAME_AGAIN
         per_word = 1 / np.maximum(np.diff(words.offsets), 1)
 
         count = len(texts)
-        entries = [(np.arange(count), np.full(count, self.bias_slot), np.ones(count))]
+        entries = [(np.arange(count), np.full(count, self.bias_slot), np.full(count, _BIAS_VALUE))]
         for size in range(1, self.longest + 1):
             starts = words.window_starts(size)
-            slots = window_hashes(hashes, size)[starts] >> np.uint64(64 - self.bits)
-            entries.append((owner[starts], slots.astype(np.int64), per_word[owner[starts]]))
+            for hashes in (written, shaped):
+                slots = window_hashes(hashes, size)[starts] >> np.uint64(64 - self.bits)
+                entries.append((owner[starts], slots.astype(np.int64), per_word[owner[starts]]))
         rows, slots, values = map(np.concatenate, zip(*entries))
         return rows, slots, values
 
@@ -61,8 +70,8 @@ class Ngrams:
 class Ftrl:
     """The settings of the learner. Feature values are frequencies, hence the small constants."""
 
-    alpha: float = 1.0
-    beta: float = 0.01
+    alpha: float = 3.0
+    beta: float = 0.02
     l1: float = 1e-4
     l2: float = 1e-4
 
