@@ -42,8 +42,10 @@ def remove_boilerplate(
     """
     key = row_key(doc_id, text)
     site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site")
-    numbered = F.posexplode(F.transform(F.split(text, "\n"), strip)).alias("number", "line")
-    split = docs.select(key.alias("row"), site_hash, numbered).filter(F.col("line") != "")
+    numbered = F.posexplode(F.transform(F.split("text", "\n"), strip)).alias("number", "line")
+    # Selected beside the lines, the key would hash the whole text once for each of them.
+    keyed = docs.select(key.alias("row"), site_hash, F.col(text).alias("text"))
+    split = keyed.select("row", "site", numbered).filter(F.col("line") != "")
     lines = materialize(split.withColumn("line", F.unhex(F.md5("line"))), "lines")
 
     boilerplate = Lookup.of(widespread_lines(lines, min_sites, sketch_bits), "boilerplate")
