@@ -17,8 +17,8 @@ BASE58 = "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"
 class SecretRule:
     """``pattern`` is tried only where one of the ASCII ``keywords`` starts.
 
-    Keywords match in either case, and any hexadecimal digit in them matches any other. The secret
-    is the match's ``group``, provided that it is ``valid``.
+    Keywords match in either case, and any hexadecimal digit in them matches any other. A match
+    counts if its ``group``, the secret value, is ``valid``.
     """
 
     kind: str

@@ -4,6 +4,7 @@ One Aho-Corasick pass finds the keywords of all rules. A rule's regular expressi
 there, anchored at the keyword, and its checksum last. So more rules cost hardly any more time.
 """
 
+import re
 import string
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -16,7 +17,8 @@ from jobloom.llm.batches import text_function
 from jobloom.llm.columns import whole_text
 from jobloom.llm.secret_rules import BASE_RULES, CHECKSUM_RULES, SecretRule
 
-_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+_OFFSETS = [(name, pa.int32()) for name in ("start", "end", "value_start")]
+_SPANS = pa.list_(pa.struct([("kind", pa.string()), *_OFFSETS]))
 _FOLDING = bytes.maketrans(string.hexdigits.encode(), b"0" * len(string.hexdigits)).lower()
 
 
@@ -27,6 +29,8 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end`` of each, in code points.
 
+    The secret itself begins at ``value_start``, which in ``password=…`` is after the name.
+
     Each rule takes its leftmost matches that don't overlap, and then drops those that aren't valid.
     Spans of different rules may overlap; they are sorted by start, then in the order of the rules.
     Null and empty texts have none. Each row is scanned whole and by itself; nothing is shuffled.
@@ -61,23 +65,23 @@ class _Scanner:
             self._keywords.add_word(keyword, (len(keyword), numbers))
         self._keywords.make_automaton()
 
-    def spans(self, text: str) -> list[tuple[str, int, int]]:
+    def spans(self, text: str) -> list[tuple[str, int, int, int]]:
         hits = defaultdict(list)
         for last, (length, numbers) in self._keywords.iter(_folded(text)):
             for number in numbers:
                 hits[number].append(last + 1 - length)
-        found = sorted(
-            (start, number, end)
-            for number, starts in hits.items()
-            for start, end in _confirmed(self._rules[number], text, sorted(starts))
-        )
-        return [(self._rules[number].kind, start, end) for start, number, end in found]
+        found = [
+            (rule.kind, *match.span(), match.start(rule.group))
+            for number, rule in enumerate(self._rules)
+            for match in _confirmed(rule, text, sorted(hits[number]))
+        ]
+        return sorted(found, key=lambda span: span[1])
 
 
-def _confirmed(rule: SecretRule, text: str, starts: Sequence[int]) -> Iterator[tuple[int, int]]:
+def _confirmed(rule: SecretRule, text: str, starts: Sequence[int]) -> Iterator[re.Match[str]]:
     taken_up_to = 0
     for start in starts:
         if start >= taken_up_to and (match := rule.pattern.match(text, start)):
             taken_up_to = match.end()
             if rule.valid(match[rule.group]):
-                yield match.span(rule.group)
+                yield match

@@ -12,12 +12,16 @@ from tests.llm.support import ODD_TEXTS, corpus, in_order
 from tests.support import records
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
-KINDS = {"assign": (ASSIGNMENT, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
+KINDS = {
+    "assign": (ASSIGNMENT, 2, 12),
+    "access": ("AKIA[A-Z0-9]+", 0, 18),
+    "hex": ("[0-9a-f]+", 0, 16),
+}
 
 
-def slow_spans(text: str | None) -> list[tuple[str, int, int]]:
+def slow_spans(text: str | None) -> list[tuple[str, int, int, int]]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(), match.start(group))
         for kind, (pattern, group, length) in KINDS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -60,7 +64,7 @@ def test_one_wrong_character_fails_the_checksum(spark):
         spelled(int.from_bytes(checked), BASE58, 111): "wallet",
     }
     found = scan(spark, [f"é ({secret})" for secret in secrets], CHECKSUM_RULES)
-    assert found == [[(kind, 3, 3 + len(secret))] for secret, kind in secrets.items()]
+    assert found == [[(kind, 3, 3 + len(secret), 3)] for secret, kind in secrets.items()]
     assert not any(scan(spark, [f"é ({secret[:-1]}7)" for secret in secrets], CHECKSUM_RULES))
     assert not any(scan(spark, [f"9{secret}" for secret in secrets], CHECKSUM_RULES))
 
@@ -69,7 +73,7 @@ def test_the_query_equals_brute_force(spark, sample_dir, sample_documents):
     found = {row["doc_id"]: row for row in records(queries.secret_spans(spark, sample_dir))}
     for document in sample_documents:
         row, spans = found[document["doc_id"]], slow_spans(document["text"])
-        listed = [":".join(map(str, span)) for span in spans]
+        listed = [":".join(map(str, span[:3])) for span in spans]
         assert row["base_sha256"] == sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row["spans"].split(",") if span.startswith(tuple(KINDS))] == listed
         for kind in KINDS:
