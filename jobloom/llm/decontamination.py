@@ -20,6 +20,9 @@ from jobloom.llm.batches import Words, offsets_of, owners_of, ranges, text_funct
 from jobloom.llm.columns import attach, split_words, unused_name, whole_text
 from jobloom.sources.storage import materialize
 
+# The scripts that are written without spaces.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 
 def find_leaks(
     docs: DataFrame,
@@ -30,10 +33,11 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``leaks``: the test items, rows of ``item_id`` and ``text``, that each document holds.
 
-    Texts are compared as words, without case or punctuation. A document holds an item if inserting,
-    deleting or replacing at most ``error_percent`` of the item's words, rounded down, gives a
-    passage of it. A leak has the ``item_id``, the least ``distance``, and the ``start`` and
-    exclusive ``end`` of the first passage at that distance, counted in words.
+    Texts are compared as words, without case or punctuation; in scripts without spaces, every
+    character is a word. A document holds an item if inserting, deleting or replacing at most
+    ``error_percent`` of the item's words, rounded down, gives a passage of it. A leak has the
+    ``item_id``, the least ``distance``, and the ``start`` and exclusive ``end`` of the first
+    passage at that distance, counted in words.
 
     The items are broadcast in blocks of ``block_chars`` characters. The first block shuffles
     nothing, and each further one takes another scan. Items without a word match nothing, nor do
@@ -112,7 +116,7 @@ def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[Row]]:
 
 
 def _plain_words(texts: pa.Array) -> Words:
-    words = Words.of(texts)
+    words = Words.of(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
     lowered = pc.utf8_lower(words.vocabulary)
     return words.respelled(pc.replace_substring_regex(lowered, r"[^\p{L}\p{M}\p{N}]+", ""))
 

@@ -70,6 +70,12 @@ def test_case_punctuation_and_odd_rows(spark):
     assert not any(in_order(find_leaks(docs, items_of(spark, [])), "leaks"))
 
 
+def test_an_item_is_found_inside_a_sentence_without_spaces(spark):
+    items, docs = items_of(spark, [(1, "哪条河是世界上最长的河?")]), corpus(spark, ["请问哪条江是世界上最长的河呢"])
+    expected = {"item_id": 1, "distance": 1, "start": 2, "end": 13}
+    assert in_order(find_leaks(docs, items), "leaks") == [[expected]]
+
+
 def test_a_long_line_of_an_item_can_count_by_itself(spark):
     rng = random.Random(2)
     long, short = prose(rng, 13), prose(rng, 12)
@@ -78,7 +84,7 @@ def test_a_long_line_of_an_item_can_count_by_itself(spark):
     assert list(map(len, in_order(find_leaks(docs, with_long_lines(items)), "leaks"))) == [1, 0]
 
 
-def test_the_query_finds_the_copied_items_and_nothing_unrelated(spark, sample_dir, sample_documents):
+def test_the_query_finds_copied_items_and_nothing_else(spark, sample_dir, sample_documents):
     items = {row["item_id"]: plain(row["text"]) for row in stored_rows(sample_dir, "benchmark")}
     found = {row["doc_id"]: row for row in records(queries.benchmark_leaks(spark, sample_dir))}
     assert any(row["contaminated"] for row in found.values())
