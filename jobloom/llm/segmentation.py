@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobloom.llm.batches import offsets_of, ranges, slices_of
-from jobloom.llm.columns import unused_name, whole_text
+from jobloom.llm.columns import whole_text
 from jobloom.llm.lattice import Lattice
 from jobloom.llm.piece_model import PieceModel
 
@@ -56,24 +56,26 @@ def sample_segmentations(
     if samples < 1 or alpha < 0:
         raise ValueError("samples must be positive and alpha must not be negative")
     added = StructType.fromDDL(_SAMPLE_COLUMNS)
-    packed = unused_name(docs, "input")
-    seeded = F.struct(
-        whole_text(text).cast("binary").alias("text"), F.xxhash64(key, F.lit(seed)).alias("seed")
+    others = docs.drop(text, *added.names).columns
+    # The other columns travel under numbers, so that their names can be anything.
+    passengers = [F.col(_quoted(name)).alias(f"_{place}") for place, name in enumerate(others)]
+    inputs = docs.select(
+        whole_text(text).cast("binary").alias("text"),
+        F.xxhash64(key, F.lit(seed)).alias("seed"),
+        *passengers,
     )
-    inputs = docs.withColumn(packed, seeded).drop(text, *added.names)
+    schema = StructType(inputs.schema.fields[2:] + added.fields)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, seeds = batch[packed].flatten()
-            others = batch.drop_columns(packed)
-            for rows in slices_of(texts):
-                own = texts.take(rows), seeds.to_numpy()[rows].view(np.uint64)
-                owners, columns = _sample_slice(shared.value, *own, samples, alpha)
-                kept = [column.take(rows[owners]) for column in others.columns]
-                yield pa.record_batch(kept + columns, others.schema.names + added.names)
+            for rows in slices_of(batch["text"]):
+                texts, seeds, *kept = batch.take(rows).columns
+                seeds = seeds.to_numpy().view(np.uint64)
+                owners, columns = _sample_slice(shared.value, texts, seeds, samples, alpha)
+                yield pa.record_batch([own.take(owners) for own in kept] + columns, schema.names)
 
-    return inputs.mapInArrow(encode, StructType(inputs.drop(packed).schema.fields + added.fields))
+    return inputs.mapInArrow(encode, schema).toDF(*others, *added.names)
 
 
 def decode_pieces(ids: Column, model: PieceModel) -> Column:
@@ -89,6 +91,10 @@ def decode_pieces(ids: Column, model: PieceModel) -> Column:
     return F.when(ids.isNotNull(), F.make_valid_utf8(spelled.cast("string")))
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 class _Search:
     """A* over one text's lattice, with scores perturbed by Gumbel noise from the top down.
 
