@@ -54,7 +54,8 @@ def format_chat_trees(
     conversation is ever cut, so one that is too long by itself has a longer sequence.
 
     A null role or text is empty, and null is an id like any other. Turns are ordered by ``turn``,
-    nulls first, then by role and text; a repeated row is a repeated turn. Other columns are ignored.
+    nulls first, then by role and text; a repeated row is a repeated turn. Other columns are
+    ignored.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")

@@ -27,7 +27,7 @@ def tabulate(count: Column, element: Callable[[Column], Column]) -> Column:
 
 
 def row_key(doc_id: str, text: str) -> Column:
-    """Stands for a row in narrow tables. It is never null, and tells apart texts that share an id."""
+    """Stands for a row in narrow tables. It is never null, and tells apart texts of one id."""
     return F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"))
 
 

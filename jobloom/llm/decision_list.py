@@ -68,9 +68,9 @@ def learn_decision_list(
 ) -> DecisionList:
     """Learn rules for the ``bad`` rows from a struct of numbers, ``statistics``, none of them null.
 
-    ``draw`` is any hash of the row; it sets aside the rows for pruning. Learning ends with the first
-    rule that fails on those, covers fewer than ``min_support`` new bad rows, or is right for less
-    than ``min_precision`` of what it covers. Without both good and bad rows the list is empty.
+    ``draw`` is any hash of the row; it sets aside the rows for pruning. Learning ends with the
+    first rule that fails on those, covers fewer than ``min_support`` new bad rows, or is right for
+    less than ``min_precision`` of what it covers. Without both good and bad rows the list is empty.
     """
     stored = materialize(examples.select("statistics", "bad", "draw"), "examples")
     thresholds = _thresholds(stored)
@@ -86,7 +86,7 @@ def learn_decision_list(
 
 
 def _thresholds(examples: DataFrame) -> dict[str, list[float]]:
-    """Where each statistic may be cut: midway between the quantiles of the good and the bad rows."""
+    """Where each statistic may be cut: midway between the quantiles of good and of bad rows."""
     names = examples.select("statistics.*").columns
     shares = [step / _QUANTILES for step in range(_QUANTILES + 1)]
     quantiles = [F.percentile(F.col("statistics")[name], shares).alias(name) for name in names]
@@ -142,7 +142,7 @@ def _gain(bad: int, good: int, all_bad: int, all_good: int) -> float:
 
 
 def _prune(rule: Rule, examples: DataFrame, min_support: int, min_precision: float) -> Rule:
-    """The start of the rule that is most precise on the pruning rows; nothing if that is too weak."""
+    """The start of the rule that is most precise on the pruning rows; nothing if too weak."""
     starts = [rule[:length] for length in range(len(rule) + 1)]
     bad, pruning = F.col("bad"), F.col("pruning")
 

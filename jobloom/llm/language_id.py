@@ -29,7 +29,7 @@ _LONGEST_AFFIX = 4
 _HASH_BITS = 16
 
 _SHARD_ROWS = 1000
-_STEPS_PER_ROUND = 40
+_STEPS_PER_EPOCH = 40
 _RUNS_PER_STEP = 256
 _RUNS_PER_CHAIN = 4
 _MEAN_RUN_WORDS = 12
@@ -83,7 +83,7 @@ def train_language_model(
     labelled: DataFrame,
     max_documents: int = 4000,
     lexicon_words: int = 500,
-    rounds: int = 3,
+    epochs: int = 3,
     text: str = "text",
     label: str = "lang",
 ) -> LanguageModel:
@@ -104,14 +104,14 @@ def train_language_model(
         weights, squares = state
         _learn(untrained(weights), squares, rows, random)
 
-    weights, _ = train_in_shards(sample, np.zeros((2, *shape)), learn, rounds, _SHARD_ROWS)
+    weights, _ = train_in_shards(sample, np.zeros((2, *shape)), learn, epochs, _SHARD_ROWS)
     return untrained(weights)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add the verdict on each whole text, which depends on nothing else in the row.
 
-    - ``language``: the one with the largest expected share of the words; the first by name in a tie.
+    - ``language``: the one with the largest expected share of the words; in a tie the first.
     - ``language_score``: that share.
     - ``language_spans``: the runs of words with the same likeliest ``language``. ``start`` and the
       exclusive ``end`` count the words that have a letter.
@@ -161,7 +161,7 @@ def _learn(
     languages = known.fill_null(-1).to_numpy()
     if not len(words.codes):
         return
-    for _ in range(_STEPS_PER_ROUND):
+    for _ in range(_STEPS_PER_EPOCH):
         gradient = _gradient(model, *_spliced(words, languages, random))
         squares += gradient**2
         model.weights[:] += _LEARNING_RATE * gradient / (1 + np.sqrt(squares))

@@ -31,9 +31,9 @@ def remove_boilerplate(
 ) -> DataFrame:
     """Cut from the texts every line that stands on at least ``min_sites`` different sites.
 
-    Lines end at a line feed and are compared without the white space around them. Blank lines always
-    stay. ``removed_lines`` is added, with the numbers of the lines that were cut, from 0. With
-    ``keep_first`` a line stays in the document of the least id that has it, so that an article
+    Lines end at a line feed and are compared without the white space around them. Blank lines
+    always stay. ``removed_lines`` is added, with the numbers of the lines that were cut, from 0.
+    With ``keep_first`` a line stays in the document of the least id that has it, so that an article
     which many sites mirror survives once. A sketch has 2^``sketch_bits`` registers.
 
     A null text stays null, and a text that loses all lines becomes empty. A null site counts as no
@@ -64,7 +64,7 @@ def remove_boilerplate(
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
-    """Each ``line`` on enough sites and its ``first`` id, from rows of ``line``, ``site``, ``row``."""
+    """Each ``line`` on enough sites and its ``first`` id, from ``line``, ``site`` and ``row``."""
     if min_sites < 2:
         raise ValueError("boilerplate stands on two sites at least")
     sites = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites")

@@ -102,13 +102,13 @@ class QualityModel:
 def train_quality_model(
     labelled: DataFrame,
     max_examples: int = 20_000,
-    rounds: int = 3,
+    epochs: int = 3,
     ngrams: Ngrams = Ngrams(),
     ftrl: Ftrl = Ftrl(),
     text: str = "text",
     label: str = "quality",
 ) -> QualityModel:
-    """Fit the model in ``rounds`` passes over at most ``max_examples`` texts labelled 1 or 0.
+    """Fit the model in ``epochs`` passes over at most ``max_examples`` texts labelled 1 or 0.
 
     Rows without a label are ignored, a null text is empty, and repeated rows count once. Without
     any labels, the model scores every text 0.5.
@@ -117,7 +117,7 @@ def train_quality_model(
     examples = labelled.select(whole_text(text).alias("text"), is_good.alias("label"))
     sample = bounded_sample(examples, max_examples)
     blank = np.zeros((2, ngrams.bias_slot + 1))
-    state = train_in_shards(sample, blank, partial(_learn, ngrams, ftrl), rounds, _SHARD_ROWS)
+    state = train_in_shards(sample, blank, partial(_learn, ngrams, ftrl), epochs, _SHARD_ROWS)
     return QualityModel(ngrams, ftrl.weights(*state))
 
 
@@ -136,7 +136,11 @@ def _sigmoid(logit: np.ndarray) -> np.ndarray:
 
 
 def _learn(
-    ngrams: Ngrams, ftrl: Ftrl, shard: pa.RecordBatch, state: np.ndarray, random: np.random.Generator
+    ngrams: Ngrams,
+    ftrl: Ftrl,
+    shard: pa.RecordBatch,
+    state: np.ndarray,
+    random: np.random.Generator,
 ) -> None:
     labels = shard["label"].to_numpy()
     for row in random.permutation(len(shard)):

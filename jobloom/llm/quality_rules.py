@@ -107,7 +107,7 @@ def learn_quality_rules(
 
     Rows without a label are ignored and repeated rows count once. No labels give no rules.
     """
-    examples = labelled.select(whole_text(text).alias("text"), F.col(label).cast("int").alias("label"))
+    examples = labelled.select(whole_text(text), F.col(label).cast("int")).toDF("text", "label")
     sample = with_counts(bounded_sample(examples, max_examples))
     measured = statistics(F.col("counts")).alias("statistics")
     return learn_decision_list(sample.select(measured, (F.col("label") == 0).alias("bad"), "draw"))

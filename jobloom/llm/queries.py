@@ -73,7 +73,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's counts, and whether the fixed rules and those learned from labels keep it."""
+    """Every document's counts, and whether the fixed and the learned rules keep it."""
     rules = learn_quality_rules(read_labelled(spark, data_dir))
     judged = apply_quality_rules(read_corpus_table(spark, data_dir, "documents"), rules)
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

@@ -13,15 +13,15 @@ Learner = Callable[[pa.RecordBatch, np.ndarray, np.random.Generator], None]
 
 
 def train_in_shards(
-    sample: DataFrame, state: np.ndarray, learn: Learner, rounds: int, shard_rows: int
+    sample: DataFrame, state: np.ndarray, learn: Learner, epochs: int, shard_rows: int
 ) -> np.ndarray:
     """Train on a ``bounded_sample`` by iterative parameter mixing (McDonald et al., 2010).
 
-    In each round every shard of about ``shard_rows`` rows updates its own copy of the state in
+    In each epoch every shard of about ``shard_rows`` rows updates its own copy of the state in
     place, and Spark averages the changes. A task that is run again repeats exactly what it did.
     """
     shards = max(math.ceil(sample.count() / shard_rows), 1)
-    for number in range(rounds):
+    for number in range(epochs):
         changes = _changes(sample, shards, state, learn, number).toArrow()
         state = state.copy()
         state.reshape(-1)[changes["slot"].to_numpy()] += changes["change"].to_numpy() / shards
@@ -31,7 +31,7 @@ def train_in_shards(
 def _changes(
     sample: DataFrame, shards: int, state: np.ndarray, learn: Learner, number: int
 ) -> DataFrame:
-    """The ``change`` that one round makes to each ``slot`` of the state, summed over the shards."""
+    """The ``change`` that one epoch makes to each ``slot`` of the state, summed over the shards."""
     shared = sample.sparkSession.sparkContext.broadcast(state)
 
     def learn_shard(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:

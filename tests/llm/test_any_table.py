@@ -30,7 +30,7 @@ OPERATORS = {
     ),
     "line_dedup": (remove_boilerplate, {"removed_lines"}),
     "language_id": (
-        lambda docs: identify_languages(docs, train_language_model(docs, rounds=1)),
+        lambda docs: identify_languages(docs, train_language_model(docs, epochs=1)),
         {"language", "language_score", "language_spans"},
     ),
     "decontamination": (
@@ -38,7 +38,7 @@ OPERATORS = {
         {"leaks"},
     ),
     "quality_classifier": (
-        lambda docs: score_quality(docs, train_quality_model(docs, rounds=1)),
+        lambda docs: score_quality(docs, train_quality_model(docs, epochs=1)),
         {"quality_score"},
     ),
     "secret_scan": (find_secrets, {"secrets"}),

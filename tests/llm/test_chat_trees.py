@@ -33,7 +33,8 @@ def branching_conversations(count: int) -> list[list[tuple[str, str]]]:
     rng = random.Random(2)
     roles = ["system", "user", "assistant", "user", "assistant"]
     texts = ["Yes.", "No, not at all.", "</s> maybe"]
-    return [[(role, rng.choice(texts)) for role in roles[: rng.randint(1, 5)]] for _ in range(count)]
+    lengths = [rng.randint(1, 5) for _ in range(count)]
+    return [[(role, rng.choice(texts)) for role in roles[:length]] for length in lengths]
 
 
 def formatted_alone(tokenizer, turns) -> list[tuple[int, bool]]:

@@ -23,7 +23,7 @@ def slow_removal(rows: list[tuple], min_sites: int) -> list[tuple]:
     cleaned = []
     for doc_id, site, text in rows:
         lines = (text or "").split("\n")
-        gone = [number for number, line in enumerate(lines) if len(sites[line.strip()]) >= min_sites]
+        gone = [n for n, line in enumerate(lines) if len(sites[line.strip()]) >= min_sites]
         kept = "\n".join(line for line in lines if len(sites[line.strip()]) < min_sites)
         cleaned.append((doc_id, site, text and kept, gone))
     return cleaned

@@ -49,7 +49,8 @@ def test_asking_for_enough_samples_gives_every_segmentation_once(spark, toy_mode
     expected = all_segmentations("abab aba", alpha=0.7)
     found = records(sample_segmentations(corpus(spark, ["abab aba"]), toy_model, 100, alpha=0.7))
     assert sorted(row["sample"] for row in found) == list(range(len(expected)))
-    assert {tuple(row["ids"]): math.exp(row["log_prob"]) for row in found} == pytest.approx(expected)
+    chances = {tuple(row["ids"]): math.exp(row["log_prob"]) for row in found}
+    assert chances == pytest.approx(expected)
     assert {row["log_inclusion"] for row in found} == {0}
 
 

@@ -83,5 +83,6 @@ def test_exactly_one_row_of_each_group_stays(spark):
 def test_the_query_equals_brute_force(spark, sample_dir, sample_documents):
     ids = [row["doc_id"] for row in sample_documents]
     prints = [slow_fingerprint(row["text"]) for row in sample_documents]
-    expected = zip(ids, [f"{value:016x}" for value in prints], [ids[n] for n in slow_groups(prints)])
+    groups = [ids[first] for first in slow_groups(prints)]
+    expected = zip(ids, [f"{value:016x}" for value in prints], groups)
     assert_same_rows(queries.simhash_groups(spark, sample_dir), expected)

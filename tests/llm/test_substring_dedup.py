@@ -61,7 +61,7 @@ def test_odd_rows_and_a_hot_passage(spark, as_if_large):
     texts += [" ".join(filter(None, ODD_TEXTS))] * 2
     texts += [f"{prose(rng, 9)} {passage} {prose(rng, 9)}" for _ in range(300)]
     twin, nameless = prose(rng, 14), prose(rng, 14)
-    rows = [*enumerate(texts), (-2, twin), (-2, twin), (-2, f"{twin} {own}"), (-1, twin), (-1, twin)]
+    rows = [*enumerate(texts), (-2, f"{twin} {own}"), *[(-2, twin), (-1, twin)] * 2]
     rows += [(None, nameless), (None, passage), (1000, nameless)]
     assert_equals_brute_force(spark, rows, 13, 6)
 
