@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.operators.keyed import join_null_safe
-from jobloom.sources.storage import checkpoint, scratch_folder
+from jobloom.sources.storage import Relay, checkpoint
 
 SALT = "_salt"
 
@@ -75,13 +75,15 @@ class Lookup:
     fits_broadcast: bool
 
     @classmethod
-    def of(cls, frame: DataFrame, purpose: str) -> Self:
-        """Store the frame and check its real size against the session's broadcast threshold."""
-        spark = frame.sparkSession
-        folder = scratch_folder(spark, purpose)
-        rows = folder.store(frame, **_TRUE_TO_SIZE)
-        threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-        return cls(rows, folder.size_in_bytes() <= threshold)
+    def of(cls, frame: DataFrame, purpose: str | Relay) -> Self:
+        """Store the frame and check its real size against the session's broadcast threshold.
+
+        A loop passes a ``Relay``, so that each table takes the place of the one before.
+        """
+        relay = Relay(purpose) if isinstance(purpose, str) else purpose
+        rows = relay.store(frame, **_TRUE_TO_SIZE)
+        settings = frame.sparkSession._jsparkSession.sessionState().conf()
+        return cls(rows, relay.size_in_bytes() <= settings.autoBroadcastJoinThreshold())
 
     def renamed(self, **names: str) -> "Lookup":
         return Lookup(self.rows.withColumnsRenamed(names), self.fits_broadcast)
@@ -107,6 +109,21 @@ class Lookup:
         return join_null_safe(salted, copied, [*keys, SALT], how).drop(SALT)
 
 
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, left_hot: HotKeys, right_hot: HotKeys
+) -> DataFrame:
+    """An inner join for keys that are hot on both sides: a task makes a tile of their pairs."""
+    left = right_hot.copied(left_hot.salted(left).withColumnRenamed(SALT, "_tile_row"))
+    right = left_hot.copied(right_hot.salted(right).withColumnRenamed(SALT, "_tile_column"))
+    tile = [*left_hot.keys, "_tile_row", "_tile_column"]
+    # Adaptive execution sees only the inputs' size, and would merge the tiles again.
+    spread = left.withColumnRenamed(SALT, "_tile_column").repartition(
+        shuffle_partitions(left.sparkSession), *tile
+    )
+    pairs = spread.join(right.withColumnRenamed(SALT, "_tile_row").hint("merge"), tile)
+    return pairs.drop("_tile_row", "_tile_column")
+
+
 def spread_small_scan(frame: DataFrame) -> DataFrame:
     """Give every core a share of costly per-row work when a scan is too small to do so itself.
 

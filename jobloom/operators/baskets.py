@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.balance import Lookup, shuffle_partitions
-from jobloom.sources.storage import materialize
+from jobloom.sources.storage import Relay, materialize
 
 TOTALS = ("jobs", "salaried_jobs", "salary_sum")
 _PAIR_TILE = 256
@@ -88,14 +88,16 @@ def frequent_sets(baskets: DataFrame, min_jobs: int) -> DataFrame:
     reduced = recoded(baskets, Lookup.of(singles, "common-skills")).filter(F.size("items") > 1)
     merged = materialize(reduced.groupBy("items").agg(*summed_totals()), "common-baskets")
     growing = _extended(merged.withColumn("skill_set", F.array().cast("array<string>")))
-    found = []
-    while not found or not found[-1].isEmpty():
+    found, level = [], Relay("growing-sets")
+    while True:
         candidates = _extended(growing)
         counted = candidates.groupBy("skill_set").agg(*summed_totals())
         frequent = Lookup.of(counted.filter(F.col("jobs") >= min_jobs), "frequent-sets")
         found.append(frequent.rows)
-        growing = frequent.join(candidates, ["skill_set"], "semi")
-    return reduce(DataFrame.union, found)
+        if frequent.rows.isEmpty():
+            return reduce(DataFrame.union, found)
+        extensible = candidates.filter(F.size("items") > 0)
+        growing = level.store(frequent.join(extensible, ["skill_set"], "semi"))
 
 
 def _extended(sets: DataFrame) -> DataFrame:

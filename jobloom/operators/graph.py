@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jobloom.operators.balance import SALT, HotKeys, Lookup
 from jobloom.session import scoped_settings
-from jobloom.sources.storage import checkpoint, materialize
+from jobloom.sources.storage import Relay, checkpoint, materialize
 
 MAX_PAGERANK_STEPS = 200
 
@@ -42,11 +42,11 @@ def _components(links: DataFrame) -> Lookup:
         steps.append(Lookup.of(_new_names(edges, step), "contraction"))
         links = _renamed(_renamed(edges, "a", steps[-1]), "b", steps[-1], keys_like=edges)
 
-    final = Lookup(steps[-1].rows.limit(0), fits_broadcast=True)
+    final, relay = Lookup(steps[-1].rows.limit(0), fits_broadcast=True), Relay("components")
     for names in reversed(steps):
         moved = _renamed(names.rows.withColumn("component", F.col("node")), "component", names)
         resolved = _followed(moved, "component", final)
-        final = Lookup.of(resolved.union(final.rows).distinct(), "components")
+        final = Lookup.of(resolved.union(final.rows).distinct(), relay)
     return final
 
 
@@ -124,13 +124,14 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     edges = materialize(salted.unionByName(loops), "salted-edges")
 
     state = nodes.selectExpr("*", "1d AS rank", "1d AS previous")
+    ranks = Relay("ranks")
     with scoped_settings(links.sparkSession, _fixed_plan(edges)):
         edges = edges.repartition("source", SALT).persist()
         try:
             for _ in range(MAX_PAGERANK_STEPS // _STEPS_PER_JOB):
                 for _ in range(_STEPS_PER_JOB):
                     state = _pagerank_step(edges, state, damping)
-                state = materialize(state, "ranks")
+                state = ranks.store(state)
                 if state.filter(F.col("error") > tolerance).isEmpty():
                     rank = (F.col("rank") / state.count()).alias("rank")
                     return state.select("node", "neighbours", rank)

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from jobloom.session import scoped_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_CONCURRENT_WRITES = 4
 # A stored result never needs its shuffle files again, not even after an executor is lost.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -54,10 +56,15 @@ class Folder:
         frame.write.mode("overwrite").options(**options).parquet(self.path)
         return self.spark.read.schema(frame.schema).parquet(self.path)
 
-    def store_each(self, frames: Mapping[str, DataFrame]) -> None:
-        """Store each frame in the subfolder of its name."""
-        for name, frame in frames.items():
-            (self / name).store(frame)
+    def store_each(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Store each frame in the subfolder of its name. Small jobs overlap well, so they do."""
+        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+            stored = pool.map(lambda name: (self / name).store(frames[name]), frames)
+            return dict(zip(frames, stored))
+
+
+def is_one_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,7 +73,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master.partition("[")[0] != "local":
+    if not is_one_process(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(_temporary(Folder(spark, tempfile.gettempdir()), "local").path)
     return context.getCheckpointDir()
@@ -100,19 +107,23 @@ class Relay:
 
     def __init__(self, purpose: str):
         self._purpose = purpose
-        self._previous: Folder | None = None
+        self._latest: Folder | None = None
 
-    def store(self, frame: DataFrame) -> DataFrame:
+    def store(self, frame: DataFrame, **options: str) -> DataFrame:
         """Like ``materialize``, but the frame that the last call returned can't be read again."""
         folder = scratch_folder(frame.sparkSession, self._purpose)
         with scoped_settings(frame.sparkSession, _FREE_SHUFFLES):
-            stored = folder.store(frame)
-        if self._previous:
-            files, location = self._previous._resolve()
+            stored = folder.store(frame, **options)
+        if self._latest:
+            files, location = self._latest._resolve()
             files.delete(location, True)
-        self._previous = folder
+        self._latest = folder
         return stored
 
+    def size_in_bytes(self) -> int:
+        """How large the latest step is as stored."""
+        return self._latest.size_in_bytes()
+
 
 def checkpoint(summary: DataFrame) -> DataFrame:
     """Compute the result of an aggregation once, into a reliable checkpoint."""
