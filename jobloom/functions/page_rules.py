@@ -147,7 +147,7 @@ def _money_line(text: Column, without: Sequence[str]) -> Column:
 
 
 def salary(
-    body_text: Column, mentions_salary: Column, pay_text: Column, compat: bool = False
+    body_text: Column, mentions_salary: Column, pay_line: Column, compat: bool = False
 ) -> Column:
     """The salary text by falling strength of evidence.
 
@@ -157,7 +157,7 @@ def salary(
     """
     return F.coalesce(
         F.when(mentions_salary, _money_line(body_text, without=("year", "yrs"))),
-        _money_line(pay_text, without=("year",)),
+        pay_line,
         strip(first_match(body_text, PAY.format(n="[0-9]+" if compat else AMOUNT))),
     )
 
@@ -187,11 +187,13 @@ def key_skills(links: Column) -> Column:
     def is_skill(text: Column) -> Column:
         return F.length(text).between(2, MAX_SKILL_LENGTH) & ~F.lower(text).isin(*NAVIGATION_LINKS)
 
-    def skills_from(start: Column) -> Column:
-        return F.filter(F.slice(links["texts"], start + 1, F.size(links["texts"])), is_skill)
+    def first_start(last_skill: Column) -> Column:
+        return _first(links["starts"], lambda start: start <= last_skill)
 
-    per_heading = F.transform(links["starts"], skills_from)
-    skills = F.array_distinct(_first(per_heading, lambda found: F.size(found) > 0))
+    texts = links["texts"]
+    skill_places = F.transform(texts, lambda text, place: F.when(is_skill(text), place))
+    start = computed_once(F.array_max(skill_places), first_start)
+    skills = F.array_distinct(F.filter(F.slice(texts, start + 1, F.size(texts)), is_skill))
     return empty_to_null(F.array_join(F.slice(skills, 1, MAX_SKILLS), SKILL_SEPARATOR))
 
 

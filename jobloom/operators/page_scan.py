@@ -4,6 +4,7 @@ It replaces each page by a few short texts, its *parts*, so markup doesn't reach
 follow. Only the parts that are asked for are made.
 """
 
+import re
 import sys
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
+from jobloom.functions.page_rules import MAX_SKILL_LENGTH, MONEY_WORDS
 from jobloom.operators.balance import spread_small_scan
 from jobloom.sources import markup
 from jobloom.sources.markup import Page, Selector, read_tag
@@ -58,6 +60,8 @@ LOCATION_PLACES = (
 )
 EXPERIENCE_PLACES = ("Experience", Selector(pattern="exp"))
 PAY_ELEMENT = Selector(pattern="salary|ctc|pay")
+PAY_WORD = re.compile("|".join(MONEY_WORDS), re.IGNORECASE)
+NO_PAY_WORD = re.compile("year", re.IGNORECASE)
 SKILLS_HEADING = "key skills"
 LINK = Selector(("a",))
 
@@ -85,13 +89,24 @@ def _candidates(places: Sequence[Selector | str], page: Page, url: str) -> list[
 
 
 def _skill_links(page: Page, url: str) -> dict[str, list]:
-    """The ``texts`` of the links after any skills heading, and where each heading's links start."""
+    """The ``texts`` of the links after any skills heading, and where each heading's links start.
+
+    A link that is too long for a skill has no text: an unclosed one may hold most of the page.
+    """
     own_texts = page.own_texts.items()
     headings = sorted(element for element, text in own_texts if SKILLS_HEADING in text.lower())
     links = page.select(LINK)
     starts = [bisect_left(links, page.ends[heading]) for heading in headings]
     first = min(starts, default=len(links))
-    return {"texts": list(map(page.text, links[first:])), "starts": [at - first for at in starts]}
+    texts = [
+        None if page.shows_more_than(link, MAX_SKILL_LENGTH) else page.text(link)
+        for link in links[first:]
+    ]
+    return {"texts": texts, "starts": [at - first for at in starts]}
+
+
+def _pay_line(page: Page, url: str) -> str | None:
+    return page.first_line(PAY_ELEMENT, PAY_WORD, NO_PAY_WORD)
 
 
 def _card_url(page: Page, card: int, page_url: str) -> str | None:
@@ -127,24 +142,35 @@ _DETAIL_PARTS = {
     "location_candidates": _Part(_TEXTS, partial(_candidates, LOCATION_PLACES)),
     "experience_candidates": _Part(_TEXTS, partial(_candidates, EXPERIENCE_PLACES)),
     "mentions_salary": _Part(pa.bool_(), lambda page, url: "salary" in page.all_text().lower()),
-    "pay_text": _Part(_TEXT, lambda page, url: "\n".join(map(page.text, page.select(PAY_ELEMENT)))),
+    "pay_line": _Part(_TEXT, _pay_line),
     "skill_links": _Part(_LINKS, _skill_links),
 }
 
 
-def _scan(pages: DataFrame, selectors: Sequence[Selector], parts: Mapping[str, _Part]) -> DataFrame:
+def _scan(
+    pages: DataFrame, selectors: Sequence[Selector], parts: Mapping[str, _Part], lenient: bool
+) -> DataFrame:
+    kinds = {name: part.kind for name, part in parts.items()}
+    if lenient:
+        kinds["parse_error"] = _TEXT
+
     def read_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
         tag_reader = cache(partial(read_tag, selectors))
 
         @cache
-        def read_page(html: bytes | None, url: str) -> list:
-            page = Page((html or b"").decode(errors="replace"), tag_reader)
-            return [part.read(page, url) for part in parts.values()]
+        def read_page(html: bytes | None, url: str) -> dict:
+            try:
+                page = Page((html or b"").decode(errors="replace"), tag_reader)
+                return {name: part.read(page, url) for name, part in parts.items()}
+            except Exception as error:
+                if not lenient:
+                    raise
+                return {"parse_error": repr(error)}
 
         rows = list(map(read_page, batch["html"].to_pylist(), batch["url"].to_pylist()))
         batch = batch.drop_columns("html")
-        for place, (name, part) in enumerate(parts.items()):
-            batch = batch.append_column(name, pa.array([row[place] for row in rows], part.kind))
+        for name, kind in kinds.items():
+            batch = batch.append_column(name, pa.array([row.get(name) for row in rows], kind))
         return batch
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +178,7 @@ def _scan(pages: DataFrame, selectors: Sequence[Selector], parts: Mapping[str, _
 
     # As bytes, a page in a broken encoding is repaired instead of failing the task.
     raw = pages.withColumn("html", F.col("html").cast("binary"))
-    found = [StructField(name, from_arrow_type(part.kind)) for name, part in parts.items()]
+    found = [StructField(name, from_arrow_type(kind)) for name, kind in kinds.items()]
     return raw.mapInArrow(read_batches, StructType(raw.drop("html").schema.fields + found))
 
 
@@ -165,11 +191,14 @@ def pages_to_scan(fetches: DataFrame, *columns: str, keep_failed: bool = False)
 def scan_search_pages(pages: DataFrame, parts: Iterable[str]) -> DataFrame:
     """Replace ``html`` by ``card_count`` or ``cards``; an unlinked card has no ``job_url``."""
     selectors = (CARD, *CARD_TEXTS.values(), ADVERTISEMENT_LINK)
-    return _scan(pages, selectors, {name: _SEARCH_PARTS[name] for name in parts})
+    return _scan(pages, selectors, {name: _SEARCH_PARTS[name] for name in parts}, lenient=False)
 
 
 def scan_detail_pages(pages: DataFrame, parts: Iterable[str]) -> DataFrame:
-    """Replace ``html`` by the named parts: the visible text and the candidates for each field."""
+    """Replace ``html`` by the named parts: the visible text and the candidates for each field.
+
+    A page on which the reader fails has null parts and a ``parse_error``; the others go on.
+    """
     places = (*COMPANY_PLACES, *LOCATION_PLACES, *EXPERIENCE_PLACES, TITLE, PAY_ELEMENT, LINK)
     selectors = [place for place in places if isinstance(place, Selector)]
-    return _scan(pages, selectors, {name: _DETAIL_PARTS[name] for name in parts})
+    return _scan(pages, selectors, {name: _DETAIL_PARTS[name] for name in parts}, lenient=True)

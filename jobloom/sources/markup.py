@@ -5,14 +5,14 @@ belongs to an element and whether it is shown. What that text means is decided i
 """
 
 import re
-from bisect import bisect
+from bisect import bisect, bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Sequence, Set
 from dataclasses import dataclass
 from functools import cached_property
 from html import unescape
 from html.entities import html5
-from itertools import compress
+from itertools import accumulate, compress
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SECTIONS = frozenset("ul ol dl table section article header footer nav main aside".split())
@@ -21,7 +21,8 @@ BLOCKS = LINE_BREAKING - {"br"} | frozenset("blockquote fieldset figure form hr
 FORMATTING = frozenset("a b big code em font i s small strong u".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 IN_HEAD = frozenset("base link meta noscript script style template title".split())
-NEVER_SHOWN = frozenset({"head", "script", "style", "title"})
+NEVER_SHOWN = frozenset({"head", "script", "style"})
+FOREIGN = frozenset({"svg", "math"})
 TABLE_PARTS = frozenset({"table", "thead", "tbody", "tfoot", "tr", "td", "th"})
 CELLS = frozenset({"table", "td", "th"})
 RAW_TEXT = ("script", "style", "title", "textarea")
@@ -38,8 +39,12 @@ IMPLIED_ENDS = {
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 _RAW = "|".join(rf"{name}(?=[\s/>]){_ATTRIBUTES}>.*?(?=</{name}[\s/>]|\Z)" for name in RAW_TEXT)
+# Inline graphics write an empty title or style as one tag, which no end tag follows.
+_EMPTY_RAW = r"(?:title|style)(?:\s[^<>]*)?/>"
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))"
-_MARKUP = re.compile(rf"(?ais)<(/[^>]*+>?|{_RAW}|[a-z]{_ATTRIBUTES}>?|{_COMMENT}|[!?][^>]*+>?)")
+_MARKUP = re.compile(
+    rf"(?ais)<(/[^>]*+>?|{_EMPTY_RAW}|{_RAW}|[a-z]{_ATTRIBUTES}>?|{_COMMENT}|[!?][^>]*+>?)"
+)
 _TAG = re.compile(rf"(?ais)(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>(.*)")
 _ATTRIBUTE = re.compile(r"""(?a)([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _ENTITY = re.compile(r"&(#[xX]?[0-9a-fA-F]{1,32};?|[a-zA-Z][a-zA-Z0-9]*[;=]?)")
@@ -72,8 +77,9 @@ class Tag:
     hides: bool = False
     href: str = ""
     raw_text: str = ""
-    may_end: Set[str] = frozenset()
+    implied_ends: Sequence[tuple[Set[str], Set[str]]] = ()
     picked_by: Sequence[Selector] = ()
+    self_closing: bool = False
 
 
 def _decode(text: str) -> str:
@@ -110,8 +116,14 @@ def read_tag(selectors: Sequence[Selector], source: str) -> Tag:
     hides = name in NEVER_SHOWN or "hidden" in values or bool(_DISPLAY_NONE.search(values["style"]))
     eligible = [selector for selector in selectors if not selector.tags or name in selector.tags]
     picked_by = [each for each in eligible if re.search(each.pattern, values[each.attribute])]
-    may_end = {other for names, _ in _implied_ends(name) for other in names}
-    return Tag(name, gap, True, hides, values["href"], raw_text, may_end, picked_by)
+    ends, self_closing = _implied_ends(name), found[3].endswith("/")
+    return Tag(name, gap, True, hides, values["href"], raw_text, ends, picked_by, self_closing)
+
+
+def _holds(spans: Sequence[tuple[int, int]], start: int, end: int) -> bool:
+    """Whether one of the sorted spans lies between two offsets."""
+    first = bisect_left(spans, (start, 0))
+    return first < len(spans) and spans[first][1] <= end
 
 
 class Page:
@@ -132,7 +144,10 @@ class Page:
         pieces[::2], pieces[1::2] = [tag.gap for tag in self.tags], self._texts
         self._shown = pieces
         self._split = _WORD.findall if any(c in html for c in _SEPARATOR_CONTROLS) else str.split
-        self._open, self._open_names = [0], ["#document"]
+        self._open = [0]
+        self._open_by_name: dict[str, list[int]] = defaultdict(list)
+        # Hidden formatting that ended without its end tag. A browser opens it again and again.
+        self._lingering: dict[str, int] = {}
         self.ends = [len(self.tags)] * len(self.tags)
         self._parents: dict[int, int] = {}
         self._text_owners: list[int] = []
@@ -155,77 +170,157 @@ class Page:
                 return later if self._parents[later] == self._parents[element] else None
         return None
 
+    @cached_property
+    def _flow(self) -> tuple[str, list[int]]:
+        """All that is shown, untidied, and the offset in it of each tag and of the end."""
+        return "".join(self._shown), [0, *accumulate(map(len, self._shown))][::2]
+
     def text(self, element: int = 0) -> str:
         """The element's visible text: tidy, non-empty lines joined by newlines."""
-        flat = " ".join(self._split("".join(self._shown[2 * element : 2 * self.ends[element]])))
+        flow, offsets = self._flow
+        flat = " ".join(self._split(flow[offsets[element] : offsets[self.ends[element]]]))
         if _BREAK not in flat:
             return flat
         return "\n".join(filter(None, [line.strip(" ") for line in flat.split(_BREAK) if line]))
 
+    def shows_more_than(self, element: int, characters: int) -> bool:
+        """Whether the element shows more than so many characters besides white space."""
+        flow, offsets = self._flow
+        more = re.compile(rf"(?:[\s{_BREAK}]*+.){{{characters + 1}}}")
+        return bool(more.match(flow, offsets[element], offsets[self.ends[element]]))
+
+    def first_line(
+        self, selector: Selector, wanted: re.Pattern, unwanted: re.Pattern
+    ) -> str | None:
+        """The first line in the texts of the selected elements with one word but not the other.
+
+        No other text is built. Of an element inside another only the first and the last line can be
+        new, so the cost doesn't depend on how deeply they are nested.
+        """
+        if not self.select(selector):
+            return None
+        flow, offsets = self._flow
+        hits, vetoes = ([hit.span() for hit in word.finditer(flow)] for word in (wanted, unwanted))
+        breaks = [-1, *(found.start() for found in re.finditer(_BREAK, flow)), len(flow)]
+        searched_until = 0
+        for element in self.select(selector):
+            low, high = offsets[element], offsets[self.ends[element]]
+            first, last = bisect_left(breaks, low), bisect_left(breaks, high)
+            for line in range(first, last + 1) if high > searched_until else (first, last):
+                start, end = max(low, breaks[line - 1] + 1), min(high, breaks[line])
+                if _holds(hits, start, end) and not _holds(vetoes, start, end):
+                    return " ".join(self._split(flow[start:end]))
+            searched_until = max(searched_until, high)
+        return None
+
     def all_text(self) -> str:
         """Every text node as it stands, those of the head, scripts and hidden elements too."""
         return "".join(self._texts)
 
     def _nest(self) -> list[int]:
         """Find each element's parent and end, and return the hidden ones."""
-        stack, names, hidden = self._open, self._open_names, []
+        stack, named, lingering, hidden = self._open, self._open_by_name, self._lingering, []
         parents, ends, owners = self._parents, self.ends, self._text_owners
+        body_start = self._body_start()
         for place, tag in enumerate(self.tags):
             if tag.opens:
-                if not tag.may_end.isdisjoint(names):
-                    for ended, fences in _implied_ends(tag.name):
-                        self._close(place, ended, fences)
+                for ended, fences in tag.implied_ends:
+                    self._close(place, ended, fences)
                 parents[place] = stack[-1]
-                if tag.name in VOID:
+                if tag.name in VOID or (tag.self_closing and self._innermost(FOREIGN)):
                     ends[place] = place
                 else:
                     stack.append(place)
-                    names.append(tag.name)
-                if tag.hides:
+                    named[tag.name].append(place)
+                if tag.hides or (tag.name == "title" and place < body_start):
                     hidden.append(place)
                 for selector in tag.picked_by:
                     self._picked[selector].append(place)
-            elif tag.name == names[-1]:
+            elif lingering and lingering.get(tag.name, 0) > self._innermost({tag.name}):
+                del lingering[tag.name]
+            elif tag.name and tag.name == self.tags[stack[-1]].name:
                 ends[stack.pop()] = place
-                names.pop()
+                named[tag.name].pop()
             elif tag.name:
                 self._close_misnested(place, tag.name)
             owners.append(stack[-1])
+            if lingering:
+                self._linger(place, tag)
         return hidden
 
+    def _body_start(self) -> int:
+        """The first tag that is, or is followed by, something that can't stand in the head."""
+        for place, (tag, text) in enumerate(zip(self.tags, self._texts)):
+            is_content = tag.opens and tag.name not in IN_HEAD and tag.name not in ("html", "head")
+            if is_content or (text.strip() and not (tag.opens and tag.name in IN_HEAD)):
+                return place
+        return len(self.tags)
+
+    def _innermost(self, names: Set[str]) -> int:
+        """The innermost open element with one of the names; 0 if there is none."""
+        innermost = 0
+        for name in names:
+            elements = self._open_by_name[name]
+            if elements and elements[-1] > innermost:
+                innermost = elements[-1]
+        return innermost
+
+    def _end_from(self, first: int, place: int) -> None:
+        """End the open elements that start at tag ``first`` or later."""
+        while self._open[-1] >= first:
+            element = self._open.pop()
+            tag = self.tags[element]
+            self.ends[element] = place
+            self._open_by_name[tag.name].pop()
+            if tag.hides and tag.name in FORMATTING and tag.name != self.tags[place].name:
+                self._lingering[tag.name] = element
+
     def _close(self, place: int, ended: Set[str], fences: Set[str]) -> bool:
         """End the innermost open element among ``ended``, unless a fence was opened inside it."""
-        if ended.isdisjoint(self._open_names):
+        element = self._innermost(ended)
+        if not element or element < self._innermost(fences):
             return False
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open_names[depth] in ended:
-                for element in self._open[depth:]:
-                    self.ends[element] = place
-                del self._open[depth:], self._open_names[depth:]
-                return True
-            if self._open_names[depth] in fences:
-                break
-        return False
+        self._end_from(element, place)
+        return True
 
     def _close_misnested(self, place: int, name: str) -> None:
-        if name in TABLE_PARTS:
-            fences = {"table"}
-        else:
-            fences = CELLS if name in BLOCKS or name in FORMATTING else BLOCKS
+        if name in FORMATTING:
+            self._close_formatting(place, name)
+            return
+        fences = {"table"} if name in TABLE_PARTS else CELLS if name in BLOCKS else BLOCKS
         closed = self._close(place, HEADINGS if name in HEADINGS else {name}, fences)
         if not closed and name in ("p", "br"):
             self._shown[2 * place] = _BREAK
 
+    def _close_formatting(self, place: int, name: str) -> None:
+        """Formatting ends at its end tag, but the blocks that were opened inside it go on."""
+        element = self._innermost({name})
+        if element > self._innermost(CELLS):
+            self._end_from(max(element, self._innermost(BLOCKS)) + 1, place)
+            self.ends[element] = place
+            self._open_by_name[name].pop()
+            del self._open[bisect_left(self._open, element)]
+
+    def _linger(self, place: int, tag: Tag) -> None:
+        """Hide the text after a tag, unless a table cell or another link has ended the hiding."""
+        if tag.name in TABLE_PARTS:
+            self._lingering.clear()
+        elif tag.name == "a":
+            self._lingering.pop("a", None)
+        if self._lingering:
+            self._shown[2 * place + 1] = ""
+
     def _lay_out(self, hidden: list[int]) -> None:
         """Blank what is hidden, but for stray text in the head, and end lines after blocks."""
         blanked_until = 0
         for element in hidden:
             self._shown[2 * element] = ""
             for place in range(max(element, blanked_until), self.ends[element]):
-                self._shown[2 * place] = ""
+                if place not in self._parents or self.ends[place] <= self.ends[element]:
+                    self._shown[2 * place] = ""
                 if self._text_owners[place] != element or self.tags[element].name != "head":
                     self._shown[2 * place + 1] = ""
             blanked_until = max(blanked_until, self.ends[element])
-        for element in self._parents:
-            if self._shown[2 * element] == _BREAK:
-                self._shown[2 * self.ends[element] - 1] += _BREAK
+        closing = {self.ends[each] for each in self._parents if self._shown[2 * each] == _BREAK}
+        for end in closing:
+            self._shown[2 * end - 1] += _BREAK

@@ -1,5 +1,7 @@
 """The HTML reader, on markup that is made up and often broken on purpose."""
 
+import re
+import time
 from functools import partial
 
 import pytest
@@ -40,6 +42,16 @@ def parse(html):
         ("</body></html>a", "a"),
         ('a<div class="cut off', "a"),
         ("a<script>cut off", "a"),
+        ("<p>a<svg><title>icon</title></svg>b", "aiconb"),
+        ("<svg><title/><path hidden/>a</svg><h1>Analyst</h1>b", "a\nAnalyst\nb"),
+        ("a<div hidden/>b", "a"),
+        ("<b><div hidden>a</b>stale</div>c", "c"),
+        ("a<b hidden><div>old</b>new</div>c", "a\nnew\nc"),
+        ("<p><b hidden>old<p>stale</b>new", "new"),
+        ("<p><b hidden>old<p><b>stale</b>too</b>new", "new"),
+        ("<i>a<b hidden>old</i>stale</b>new", "anew"),
+        ("<p><a hidden>old<p>stale<a>new</a>", "new"),
+        ("<table><tr><td><b hidden>old<td>new</table>", "new"),
     ],
 )
 def test_visible_text(html, text):
@@ -113,3 +125,22 @@ def test_no_markup_is_too_broken_to_read(pieces):
     assert "\0" not in page.text()
     for element in page.own_texts:
         page.next_sibling(element)
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(TREES).map("".join))
+def test_the_first_line_is_that_of_all_texts_joined(html):
+    page = parse(html)
+    lines = "\n".join(map(page.text, page.select(MARKED))).split("\n")
+    expected = next((line for line in lines if "a" in line and "b" not in line), None)
+    assert page.first_line(MARKED, re.compile("a"), re.compile("b")) == expected
+
+
+@pytest.mark.parametrize("unit", ["<span class=x>b a", "<div class=x>b", "<b hidden><div></b></i>"])
+def test_unclosed_tags_take_linear_time(unit):
+    def seconds(count):
+        began = time.process_time()
+        parse(unit * count).first_line(MARKED, re.compile("a"), re.compile("b"))
+        return time.process_time() - began
+
+    assert min(seconds(40_000) for _ in range(3)) < 24 * max(seconds(5_000), 0.02)
