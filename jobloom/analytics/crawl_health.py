@@ -7,7 +7,7 @@ from jobloom.functions import fields
 from jobloom.functions.dates import utc_week_start
 from jobloom.functions.text import empty_to_null, strip
 from jobloom.functions.urls import BOARD_URL
-from jobloom.operators.details import extract_fields, extract_listed, first_cards
+from jobloom.operators.details import extract_fields, first_cards, newest_pages, read_fetches
 from jobloom.operators.keyed import first_per_key
 from jobloom.operators.listings import SEARCH, SIGHTING_ORDER, page_url, paginate, planned_searches
 from jobloom.sources.schemas import PAGE_FIELDS
@@ -70,7 +70,8 @@ def _comparable_values(source: Column) -> Column:
 
 def listing_page_mismatch(listings: DataFrame, detail_pages: DataFrame) -> DataFrame:
     """The titles, cities and years of experience on which a card and its page disagree."""
-    pages = extract_listed(first_cards(listings, *_COMPARED), detail_pages, _COMPARED)
+    cards = first_cards(listings, *_COMPARED)
+    pages = newest_pages(cards, read_fetches(detail_pages, _COMPARED, cards=cards))
     card_values = F.explode(_comparable_values(F.col("card"))).alias("field", "card_value")
     return (
         pages.select("job_url", "card", _comparable_values(F.struct(*_COMPARED)).alias("page"))

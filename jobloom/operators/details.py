@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions import page_rules
-from jobloom.functions.text import has_content
-from jobloom.operators.balance import Lookup, shuffle_partitions
+from jobloom.functions.text import empty_to_null, has_content
+from jobloom.operators.balance import Lookup
 from jobloom.operators.keyed import last_per_key
-from jobloom.operators.listings import FETCH_ORDER, SIGHTING_ORDER, blank_to_null, first_sightings
+from jobloom.operators.listings import FETCH_ORDER, SIGHTING_ORDER, first_sightings
 from jobloom.operators.page_scan import pages_to_scan, scan_detail_pages
 from jobloom.sources.schemas import PAGE_FIELDS, POSTING_FIELDS
+from jobloom.sources.storage import materialize
 
 
 class Field(NamedTuple):
@@ -34,7 +35,7 @@ def _applied(rule: Callable[..., Column], *parts: str, **options: bool) -> Field
 @cache
 def marked_up_fields(compat: bool = False) -> Mapping[str, Field]:
     """The fields that a page's markup gives away."""
-    pay_parts = ("body_text", "mentions_salary", "pay_text")
+    pay_parts = ("body_text", "mentions_salary", "pay_line")
     return {
         "job_title": page_part("title"),
         "company": _applied(page_rules.company, "company_candidates"),
@@ -61,28 +62,48 @@ def _posting_field(name: str, compat: bool) -> Field:
 
 
 def _with_fields(pages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
-    """Replace ``html`` by the fields."""
+    """Replace ``html`` by the fields and ``parse_error``."""
     scanned = scan_detail_pages(pages, [part for field in fields.values() for part in field.parts])
     values = [field.rule.alias(name) for name, field in fields.items()]
-    return scanned.select(*pages.drop("html").columns, *values)
+    return scanned.select(*pages.drop("html").columns, *values, "parse_error")
 
 
 def per_fetch(detail_pages: DataFrame, **fields: Field) -> DataFrame:
     """The given fields for each distinct fetch. A failed fetch counts as an empty page."""
     pages = pages_to_scan(detail_pages, "fetch_id", keep_failed=True)
-    return _with_fields(pages, fields).drop("url").distinct()
+    return _with_fields(pages, fields).drop("url", "parse_error").distinct()
 
 
-def _with_posting_fields(pages: DataFrame, names: Sequence[str], compat: bool) -> DataFrame:
-    found = _with_fields(pages, {name: _posting_field(name, compat) for name in names})
-    return blank_to_null(found).withColumnRenamed("url", "job_url")
+def read_fetches(
+    detail_pages: DataFrame,
+    names: Sequence[str] = PAGE_FIELDS,
+    compat: bool = False,
+    cards: Lookup | None = None,
+) -> DataFrame:
+    """Each fetch with its fields, whether it ``succeeded`` and, if not, its ``fetch_error``.
+
+    Pages are parsed where they lie, so no HTML is sorted or shuffled. One on which the reader fails
+    counts as a failed fetch. If ``first_cards`` fit a broadcast, other URLs' pages are skipped.
+    """
+    pages = pages_to_scan(detail_pages, *FETCH_ORDER, "fetch_error", keep_failed=True)
+    wanted = cards.join(pages, ["url"], "semi") if cards and cards.fits_broadcast else pages
+    fields = {name: _posting_field(name, compat) for name in names}
+    found = _with_fields(wanted.withColumn("fetched", F.isnotnull("html")), fields)
+    return found.select(
+        F.col("url").alias("job_url"),
+        *FETCH_ORDER,
+        F.coalesce("parse_error", "fetch_error").alias("fetch_error"),
+        (F.col("fetched") & F.isnull("parse_error")).alias("succeeded"),
+        *[empty_to_null(F.col(name)).alias(name) for name in names],
+    )
 
 
 def extract_fields(
     detail_pages: DataFrame, names: Sequence[str] = PAGE_FIELDS, compat: bool = False
 ) -> DataFrame:
-    """The posting fields of each successful fetch, with its ``job_url``, time and id."""
-    return _with_posting_fields(pages_to_scan(detail_pages, *FETCH_ORDER), names, compat)
+    """The posting fields of each fetch that got a page, with its ``job_url``, time and id."""
+    fetches = read_fetches(detail_pages.filter(F.isnotnull("html")), names, compat)
+    return fetches.drop("fetch_error", "succeeded")
 
 
 def first_cards(listings: DataFrame, *columns: str) -> Lookup:
@@ -93,33 +114,22 @@ def first_cards(listings: DataFrame, *columns: str) -> Lookup:
     return Lookup.of(cards.select(url, card), "first-cards")
 
 
-def extract_listed(
-    cards: Lookup, detail_pages: DataFrame, names: Sequence[str] = PAGE_FIELDS, compat: bool = False
-) -> DataFrame:
-    """``extract_fields`` for just the newest good page of each of ``first_cards``, with its card.
+def newest_pages(cards: Lookup, fetches: DataFrame) -> DataFrame:
+    """The newest good one of ``read_fetches`` for each of ``first_cards``, with its ``card``."""
+    good = fetches.filter("succeeded").drop("succeeded", "fetch_error")
+    listed = cards.rows.withColumnRenamed("url", "job_url")
+    newest = last_per_key(good, ["job_url"], FETCH_ORDER)
+    return newest.join(F.broadcast(listed) if cards.fits_broadcast else listed, "job_url")
 
-    Parsing a page costs several times as much as shuffling it, so pages are chosen first. If the
-    cards are few enough to broadcast, the pages of other URLs aren't even shuffled.
-    """
-    good = detail_pages.filter(F.col("html").isNotNull()).select("url", *FETCH_ORDER, "html")
-    wanted = cards.join(good, ["url"], "semi") if cards.fits_broadcast else good
-    # Adaptive execution would size the parsing tasks by bytes and leave cores idle. A stated number
-    # of partitions on one side of the join keeps it from that.
-    spark = detail_pages.sparkSession
-    listed = cards.rows.repartition(shuffle_partitions(spark), "url").hint("merge")
-    tasks = max(spark.sparkContext.defaultParallelism, good.rdd.getNumPartitions())
-    chosen = last_per_key(wanted, ["url"], FETCH_ORDER).join(listed, "url").coalesce(tasks)
-    return _with_posting_fields(chosen, names, compat)
 
-
-def assemble(cards: Lookup, detail_pages: DataFrame, compat: bool = False) -> DataFrame:
-    """A posting for each of ``first_cards`` that has a good page, with that fetch's time and id.
+def assemble(cards: Lookup, fetches: DataFrame) -> DataFrame:
+    """The posting from each of the ``newest_pages``, with that fetch's time and id.
 
     The card's company is more reliable than the page's and wins unless it is blank.
     """
     on_card = F.when(has_content(F.col("card.company")), F.col("card.company"))
     return (
-        extract_listed(cards, detail_pages, compat=compat)
+        newest_pages(cards, fetches)
         .withColumn("company", F.coalesce(on_card, "company"))
         .select(*POSTING_FIELDS, *FETCH_ORDER)
     )
@@ -127,21 +137,39 @@ def assemble(cards: Lookup, detail_pages: DataFrame, compat: bool = False) -> Da
 
 def postings_of(listings: DataFrame, detail_pages: DataFrame, compat: bool = False) -> DataFrame:
     """The ten-field posting of every listed URL that has a good page."""
-    return assemble(first_cards(listings, "company"), detail_pages, compat).select(*POSTING_FIELDS)
+    cards = first_cards(listings, "company")
+    fetches = read_fetches(detail_pages, compat=compat, cards=cards)
+    return assemble(cards, fetches).select(*POSTING_FIELDS)
+
+
+class Extraction(NamedTuple):
+    """Every listed URL is in exactly one of the two."""
+
+    postings: DataFrame
+    failures: DataFrame
+
+
+def extract(listings: DataFrame, detail_pages: DataFrame, compat: bool = False) -> Extraction:
+    """``postings_of`` and ``failures``, unreadable pages included, from one pass over the pages."""
+    cards = first_cards(listings, "company")
+    fetches = materialize(read_fetches(detail_pages, compat=compat, cards=cards), "fetches")
+    urls = cards.rows.select(F.col("url").alias("job_url"))
+    return Extraction(assemble(cards, fetches).select(*POSTING_FIELDS), unserved(urls, fetches))
 
 
 def failures(listings: DataFrame, detail_pages: DataFrame) -> DataFrame:
-    """The listed URLs without a good page, with their number of attempts and the last error."""
-    fetches = detail_pages.select(
-        F.col("url").alias("job_url"),
-        *FETCH_ORDER,
-        "fetch_error",
-        F.col("html").isNotNull().alias("succeeded"),
-    ).distinct()
+    """The listed URLs that no fetch got a page for. This parses nothing."""
+    urls = listings.select("job_url").filter(F.col("job_url") != "").distinct()
+    outcomes = {"job_url": F.col("url"), "succeeded": F.isnotnull("html")}
+    return unserved(urls, detail_pages.withColumns(outcomes))
+
+
+def unserved(urls: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The URLs without a fetch that ``succeeded``, with their attempts and the last error."""
+    outcomes = fetches.select("job_url", *FETCH_ORDER, "fetch_error", "succeeded").distinct()
     attempts = last_per_key(
-        fetches, ["job_url"], FETCH_ORDER, attempts=F.count("*"), succeeded=F.max("succeeded")
+        outcomes, ["job_url"], FETCH_ORDER, attempts=F.count("*"), succeeded=F.max("succeeded")
     )
-    urls = listings.select("job_url").filter(F.col("job_url") != "").distinct()
     return (
         urls.join(attempts, "job_url", "left")
         .filter(~F.col("succeeded").eqNullSafe(True))

@@ -61,12 +61,14 @@ def extract_postings(
 ) -> HandOff:
     """Write the postings file, and as Parquet the listings that have no usable page.
 
-    No page can stop the job: broken markup and encodings are read as far as they make sense.
+    No page can stop the job: broken markup and encodings are read as far as they make sense, and a
+    page on which the reader fails counts as a failed fetch.
     """
     listed = read_input(spark, listings_input, LISTING, input_format)
     pages = read_declared(spark, detail_pages, "detail_pages")
-    details.failures(listed, pages).write.mode("overwrite").parquet(failures_output)
-    result = hand_off(details.postings_of(listed, pages, compat), output)
+    extraction = details.extract(listed, pages, compat)
+    extraction.failures.write.mode("overwrite").parquet(failures_output)
+    result = hand_off(extraction.postings, output)
     log.info("saved %d postings to %s", result.row_count, output)
     return result
 
@@ -81,10 +83,10 @@ def clean_jobs(
     label_headers: bool = False,
 ) -> HandOff:
     """Write the jobs file: every posting with its normalised fields, skill flags and scores."""
-    postings = read_input(spark, postings_input, POSTING, input_format, null_words)
+    postings, read = counting(read_input(spark, postings_input, POSTING, input_format, null_words))
     jobs = cleaning.published_jobs(cleaning.clean_jobs(postings, compat=compat))
     result = hand_off(jobs, output, label_headers)
-    log.info("read %d postings with %d columns", result.row_count, len(postings.columns))
+    log.info("read %d postings with %d columns", read(), len(postings.columns))
     log.info("saved %d jobs with %d columns to %s", result.row_count, len(jobs.columns), output)
     return result
 

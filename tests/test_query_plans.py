@@ -47,19 +47,23 @@ def test_a_query_scans_once_and_only_what_it_needs(spark, tiny_dir, plan_of, nam
     assert scanned_columns(plan_of(QUERIES[name](spark, tiny_dir))) == [columns]
 
 
-@pytest.mark.parametrize("name", ["page_text", "extraction_fill_rates", "unseen_listings"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "page_text",
+        "extraction_fill_rates",
+        "unseen_listings",
+        "posting_assemble",
+        "listing_page_mismatch",
+    ],
+)
 def test_a_large_table_is_parsed_where_it_is_read(spark, tiny_dir, as_if_large, plan_of, name):
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
         plan = plan_of(QUERIES[name](spark, tiny_dir))
-    shuffled = re.findall(r"Exchange\nInput.*", plan)
+    shuffled = re.findall(r"(?:Exchange|Sort)\nInput.*", plan)
     assert shuffled and not any("html" in columns for columns in shuffled)
     assert len(re.findall(r"\) MapInArrow", plan)) == 1
-
-
-def test_only_the_chosen_page_of_a_listing_is_parsed(spark, tiny_dir, as_if_large, plan_of):
-    plan = plan_of(QUERIES["posting_assemble"](spark, tiny_dir))
-    assert plan.index("MapInArrow") < plan.index("SortMergeJoin") < plan.index("SortAggregate")
-    assert len(re.findall(r"\) Exchange", plan)) == 2
+    assert sum("html" in columns for columns in scanned_columns(plan)) == 1
 
 
 def test_top_skills_are_cut_before_the_shuffle_into_their_window(spark, tiny_dir, plan_of):
@@ -71,6 +75,13 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert folder.path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_relay_keeps_only_its_latest_step(spark):
+    relay = storage.Relay("relayed")
+    doubled = relay.store(relay.store(spark.range(5)).selectExpr("2 * id"))
+    shared = storage.Folder(spark, storage.shared_folder(spark))
+    assert (doubled.count(), len(shared.names("*-relayed-*"))) == (5, 1)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
