@@ -8,11 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from jobloom.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, floor_divide
 from jobloom.operators import details
+from jobloom.operators.balance import HotKeys, Lookup, join_in_tiles
 from jobloom.operators.keyed import first_per_key, last_per_key
 from jobloom.operators.listings import FETCH_ORDER
 from jobloom.sources.merged_table import MergedTable
 from jobloom.sources.schemas import POSTING_FIELDS
-from jobloom.streaming.runtime import MergingJob, StreamJob, merge_stateful_batch
+from jobloom.sources.storage import Relay
+from jobloom.streaming.runtime import MergingJob, StreamJob, first_arrivals, merge_stateful_batch
 
 MAX_FETCH_DELAY_MICROS = MICROS_PER_DAY
 
@@ -24,7 +26,7 @@ class ListingSightings(MergingJob):
 
     def updates(self, listings: DataFrame) -> DataFrame:
         cards = listings.select("listing_id", "job_url", "seen_at", "city").filter("job_url != ''")
-        return self._first_arrivals(cards, "seen_at").selectExpr(
+        return first_arrivals(cards).selectExpr(
             "job_url",
             "listing_id AS first_listing_id",
             "seen_at AS first_seen_at",
@@ -51,7 +53,7 @@ class FetchFailureRate(MergingJob):
     def updates(self, detail_pages: DataFrame) -> DataFrame:
         fetches = detail_pages.select("fetch_id", "fetched_at", F.isnull("html").alias("failed"))
         return (
-            self._first_arrivals(fetches, "fetched_at")
+            first_arrivals(fetches)
             .select(F.window("fetched_at", "1 hour", "15 minutes").alias("hour"), "failed")
             .selectExpr("hour.start AS period_start", "1L AS fetches", "bigint(failed) AS failures")
         )
@@ -65,17 +67,26 @@ class FetchFailureRate(MergingJob):
 
 
 class ExtractPostings(StreamJob):
-    """Keep the posting from the newest good page of each URL in a fixed table of listings."""
+    """Keep the posting from the newest good page of each URL in a fixed table of listings.
+
+    The cards stay in place: the URLs of a batch are sent to them, not they to the batch.
+    """
 
     streamed = ("detail_pages",)
     fixed = ("listings",)
 
     def writer(self, detail_pages: DataFrame, listings: DataFrame) -> DataStreamWriter:
         cards = details.first_cards(listings, "company")
+        parsed, urls, own_cards = Relay("fetches"), Relay("batch-urls"), Relay("batch-cards")
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
-            self.failures.merge(batch.filter(F.isnull("html")).drop("html").distinct(), batch_id)
-            self._postings.merge(details.assemble(cards, batch), batch_id)
+            fetches = parsed.store(details.read_fetches(batch))
+            outcomes = fetches.withColumnRenamed("job_url", "url")
+            failed = outcomes.filter("NOT succeeded").select(batch.drop("html").columns)
+            self.failures.merge(failed.distinct(), batch_id)
+            wanted = Lookup.of(outcomes.select("url").distinct(), urls)
+            listed = Lookup.of(wanted.join(cards.rows, ["url"], "semi"), own_cards)
+            self._postings.merge(details.assemble(listed, fetches), batch_id)
 
         return detail_pages.writeStream.foreachBatch(upsert)
 
@@ -84,7 +95,7 @@ class ExtractPostings(StreamJob):
 
     @property
     def failures(self) -> MergedTable:
-        """Each failed fetch once, with its error."""
+        """Each failed fetch and each unreadable page once, with its error."""
         return MergedTable(self.folder / "failures", lambda rows: rows.distinct())
 
     @property
@@ -97,8 +108,8 @@ class ListingFetchDelay(StreamJob):
     """Append each pair of a card and a fetch of its URL within the following 24 hours.
 
     Either side may be any amount late, so a stream-stream join would keep all events of a URL in
-    one task's state for good. They go to a Parquet log instead, and a batch meets the part of the
-    log that lies near it in time, in an ordinary join that adaptive execution can rebalance.
+    one task's state for good. They go to a Parquet log in order of days instead. A batch reads only
+    the days and URLs that it can match, and the pairs of a busy URL are shared out among tasks.
     """
 
     streamed = ("listings", "detail_pages")
@@ -108,8 +119,9 @@ class ListingFetchDelay(StreamJob):
         succeeded = F.isnotnull("html")
         fetches = detail_pages.select(F.lit(False), "fetch_id", "url", "fetched_at", succeeded)
         events = cards.toDF("is_card", "id", "job_url", "at", "succeeded").union(fetches)
-        new = self._first_arrivals(events, "at").withColumn("at", F.unix_micros("at"))
-        return new.writeStream.outputMode("update").foreachBatch(self._match)
+        new = first_arrivals(events).withColumn("at", F.unix_micros("at"))
+        dated = new.withColumn("day", floor_divide(F.col("at"), MAX_FETCH_DELAY_MICROS))
+        return dated.writeStream.outputMode("update").foreachBatch(self._match)
 
     def result(self) -> DataFrame:
         return self._matches.read()
@@ -119,33 +131,40 @@ class ListingFetchDelay(StreamJob):
         return MergedTable(self.folder / "matches")
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
-        log = MergedTable(self.folder / "events")
-        new = merge_stateful_batch(log, batch, batch_id)
-        older = _near(log.before(batch_id), new) if batch_id else new.limit(0)
-        self._matches.merge(_delays(new, new.union(older)).union(_delays(older, new)), batch_id)
+        log = MergedTable(self.folder / "events", lambda events: events.orderBy("day"))
+        new = merge_stateful_batch(log, batch.sortWithinPartitions("day"), batch_id)
+        older = within_reach(log.before(batch_id), new) if batch_id else new.limit(0)
+        self._matches.merge(new_delays(new, older), batch_id)
 
 
-def _near(log: DataFrame, events: DataFrame) -> DataFrame:
-    """The part of the log that the events can match, as a filter that Parquet can skip files by."""
-    first, last = (at or 0 for at in events.agg(F.min("at"), F.max("at")).first())
-    reach = MAX_FETCH_DELAY_MICROS
-    return log.filter(F.col("at").between(first - reach, last + reach))
+def within_reach(log: DataFrame, events: DataFrame) -> DataFrame:
+    """The part of the log that the events can match. Parquet skips the other days unread."""
+    day = F.col("day")
+    days = F.explode(F.array(day, F.when(F.col("is_card"), day + 1).otherwise(day - 1)))
+    reach = events.select("job_url", days.alias("day")).distinct()
+    wanted = [row.day for row in reach.select("day").distinct().collect()]
+    return log.filter(day.isin(wanted)).join(reach, ["job_url", "day"], "semi")
 
 
-def _delays(card_events: DataFrame, fetch_events: DataFrame) -> DataFrame:
-    """Joining on the day as well splits a busy URL, and keeps its distant events from meeting."""
-    day = floor_divide(F.col("at"), MAX_FETCH_DELAY_MICROS)
-    card_days = F.explode(F.array(day - 1, day))
-    cards = card_events.filter("is_card").select(
-        F.col("id").alias("listing_id"), "job_url", F.col("at").alias("seen"), day.alias("day")
-    )
-    fetches = fetch_events.filter("NOT is_card").select(
-        F.col("id").alias("fetch_id"), "job_url", "at", "succeeded", card_days.alias("day")
+def _cards(events: DataFrame) -> DataFrame:
+    return events.filter("is_card").selectExpr("id AS listing_id", "job_url", "at AS seen", "day")
+
+
+def _fetches(events: DataFrame) -> DataFrame:
+    """Each fetch under both days on which its cards can have been seen."""
+    days = "explode(array(day - 1, day)) AS day"
+    fetches = events.filter("NOT is_card")
+    return fetches.selectExpr("id AS fetch_id", "job_url", "at", "succeeded", days)
+
+
+def new_delays(new: DataFrame, older: DataFrame) -> DataFrame:
+    """The pairs with a new event. Joining on the day keeps distant events from meeting."""
+    keys, events = ["job_url", "day"], new.unionByName(older)
+    hot = HotKeys.of(_cards(events), keys), HotKeys.of(_fetches(events), keys)
+    pairs = join_in_tiles(_cards(new), _fetches(events), *hot).union(
+        join_in_tiles(_cards(older), _fetches(new), *hot)
     )
     delay = F.col("at") - F.col("seen")
     seconds = floor_divide(delay, MICROS_PER_SECOND).alias("delay_seconds")
-    return (
-        cards.join(fetches, ["job_url", "day"])
-        .filter(delay.between(0, MAX_FETCH_DELAY_MICROS))
-        .select("listing_id", "fetch_id", "job_url", seconds, "succeeded")
-    )
+    soon = pairs.filter(delay.between(0, MAX_FETCH_DELAY_MICROS))
+    return soon.select("listing_id", "fetch_id", "job_url", seconds, "succeeded")

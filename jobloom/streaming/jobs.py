@@ -9,10 +9,9 @@ from jobloom.analytics.reports import pay_by
 from jobloom.functions.dates import utc_date
 from jobloom.operators.cleaning import clean_jobs
 from jobloom.operators.keyed import last_per_key
-from jobloom.operators.versions import SCRAPE_ORDER, current_jobs
 from jobloom.skill_model import SCORED_SKILLS
-from jobloom.sources.merged_table import MergedTable
 from jobloom.sources.schemas import JOB
+from jobloom.streaming.newest_state import replacements
 from jobloom.streaming.runtime import MergingJob, StreamJob
 
 _KPI_CELL = ("experience_level", SALARY)
@@ -58,48 +57,21 @@ class DailySkillDemand(MergingJob):
         return last_per_key(rows, ["day", "skill"], ["demand"])
 
 
-class CurrentKpis(StreamJob):
+class CurrentKpis(MergingJob):
     """Keep job counts and mean pay per level, counting only the newest scrape of each URL.
 
-    A batch looks up the stored scrapes of just its own URLs, takes their contribution back and adds
-    that of the winners; the rest of the history is never aggregated again.
+    That scrape is the URL's state. A batch looks up just its own URLs, takes back what the replaced
+    scrapes had contributed and adds the winners, so its cost doesn't grow with the history.
     """
 
     streamed = ("postings",)
 
-    def writer(self, postings: DataFrame) -> DataStreamWriter:
-        jobs = clean_jobs(postings).select("job_url", *SCRAPE_ORDER, *_KPI_CELL)
-        return jobs.writeStream.foreachBatch(self._update)
-
-    def result(self) -> DataFrame:
-        return pay_by(self._counts.read(), "experience_level")
-
-    @property
-    def _counts(self) -> MergedTable:
-        return MergedTable(self.folder / "counts", _net_counts)
-
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        current = MergedTable(self.folder / "current", _newest)
-        arrived = current.merge(_newest(batch), batch_id)
-        scrapes = arrived.withColumn("counted", F.lit(False))
-        if batch_id:
-            earlier = current.before(batch_id).join(arrived, "job_url", "semi")
-            scrapes = scrapes.unionByName(earlier.withColumn("counted", F.lit(True)))
-        self._counts.merge(_net_counts(_replacements(scrapes)), batch_id)
-
-
-def _newest(scrapes: DataFrame) -> DataFrame:
-    return current_jobs(scrapes, *_KPI_CELL)
-
-
-def _net_counts(signed_jobs: DataFrame) -> DataFrame:
-    """Jobs per level and salary. Unlike a sum of salaries, a count can be taken back exactly."""
-    return tally(signed_jobs, *_KPI_CELL).filter(F.col(WEIGHT) != 0)
+    def updates(self, postings: DataFrame) -> DataFrame:
+        return replacements(clean_jobs(postings), *_KPI_CELL)
 
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Jobs per level and salary. Unlike a sum of salaries, a count is taken back exactly."""
+        return tally(rows, *_KPI_CELL).filter(F.col(WEIGHT) != 0)
 
-def _replacements(scrapes: DataFrame) -> DataFrame:
-    """Each URL's newest scrape with weight 1, and the newest one ``counted`` before with -1."""
-    order = F.struct(*SCRAPE_ORDER)
-    added, taken_back = (F.struct(*_KPI_CELL, F.lit(sign).alias(WEIGHT)) for sign in (1, -1))
-    both = F.array(F.max_by(added, order), F.max_by(taken_back, F.when(F.col("counted"), order)))
-    return scrapes.groupBy("job_url").agg(both.alias("both")).select(F.inline("both"))
+    def result(self) -> DataFrame:
+        return pay_by(super().result(), "experience_level")

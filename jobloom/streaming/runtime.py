@@ -13,7 +13,7 @@ from jobloom.operators.balance import shuffle_partitions
 from jobloom.session import scoped_settings
 from jobloom.sources.merged_table import MergedTable
 from jobloom.sources.schemas import TABLES
-from jobloom.sources.storage import Folder, scratch_folder
+from jobloom.sources.storage import Folder
 from jobloom.sources.tables import read_declared, read_table, table_path
 
 _STATE_ON_DISK = {
@@ -22,7 +22,6 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_INPUT_BYTES_PER_STATE_PARTITION = 2 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -32,14 +31,12 @@ class StreamJob(ABC):
     Its inputs are streams of the tables ``streamed``, followed by the whole tables ``fixed``.
 
     A job that drops repeated rows has to remember every row, so that one counts however late it is.
-    With ``max_lateness``, such as '30 days', it forgets older rows and may ignore such latecomers.
     """
 
     streamed: ClassVar[tuple[str, ...]]
     fixed: ClassVar[tuple[str, ...]] = ()
 
     folder: Folder
-    max_lateness: str | None = None
 
     @abstractmethod
     def writer(self, *inputs: DataFrame) -> DataStreamWriter:
@@ -66,15 +63,11 @@ class StreamJob(ABC):
             return writer.start(checkpointLocation=(self.folder / "checkpoint").path)
 
     def backfill(self, data_dir: str) -> DataFrame:
-        """Replay stored tables through the job, with only the state partitions that they need."""
+        """Replay stored tables through the job and return its result."""
         spark = self.folder.spark
-        paths = {table: table_path(data_dir, table) for table in self.streamed}
-        size = sum(Folder(spark, path).size_in_bytes() for path in paths.values())
-        needed = max(2, math.ceil(size / _INPUT_BYTES_PER_STATE_PARTITION))
         query = self.start(
-            *[replay(spark, path, table) for table, path in paths.items()],
+            *[replay(spark, table_path(data_dir, table), table) for table in self.streamed],
             *[read_table(spark, data_dir, table) for table in self.fixed],
-            state_partitions=min(needed, shuffle_partitions(spark)),
         )
         try:
             query.awaitTermination()
@@ -82,18 +75,6 @@ class StreamJob(ABC):
             query.stop()
         return self.result()
 
-    def _first_arrivals(self, stream: DataFrame, event_time: str) -> DataFrame:
-        """Each distinct row once, in the batch in which it first arrives; for output mode update.
-
-        ``dropDuplicates`` would send every copy of a row to the same task, whereas an aggregate
-        merges copies before the shuffle. A row is new while it was seen at one batch time only.
-        """
-        if self.max_lateness:
-            stream = stream.withWatermark(event_time, self.max_lateness)
-        stamped = stream.withColumn("_batch_time", F.current_timestamp())
-        is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_new")
-        return stamped.groupBy(*stream.columns).agg(is_new).filter("_new").drop("_new")
-
 
 class MergingJob(StreamJob):
     """A job whose result is a table into which each batch of a stateful stream is merged."""
@@ -120,6 +101,17 @@ class MergingJob(StreamJob):
         return MergedTable(self.folder / "result", self.combine)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives; for output mode update.
+
+    ``dropDuplicates`` would send every copy of a row to the same task, whereas an aggregate merges
+    copies before the shuffle. A row is new while it was seen at one batch time only.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_new")
+    return stamped.groupBy(*stream.columns).agg(is_new).filter("_new").drop("_new")
+
+
 def merge_stateful_batch(table: MergedTable, change: DataFrame, batch_id: int) -> DataFrame:
     """Merge a batch's change unless the run before a restart got that far.
 
@@ -141,14 +133,8 @@ def read_stream(
 
 
 def replay(spark: SparkSession, path: str, table: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches.
-
-    A batch is a set of files, so only a table with too few files is first copied into more.
-    """
-    stored = read_declared(spark, path, table)
-    if len(stored.inputFiles()) < batches:
-        files = batches * max(stored.rdd.getNumPartitions(), 1)
-        landing = scratch_folder(spark, "replay")
-        stored = landing.store(stored, maxRecordsPerFile=str(math.ceil(stored.count() / files)))
-        path = landing.path
-    return read_stream(spark, path, table, math.ceil(len(stored.inputFiles()) / batches))
+    """A stored table as a stream of ``batches`` batches, or of one per file if it has fewer."""
+    files = len(read_declared(spark, path, table).inputFiles())
+    # A stream takes a plain path for a folder, whereas a pattern may also name a single file.
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    return read_stream(spark, f"{folder}{slash}{{{name}}}", table, math.ceil(files / batches))

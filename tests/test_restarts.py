@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from jobloom.plans import current_jobs, end_to_end, ingest
+from jobloom.session import scoped_settings
 from jobloom.sources.database import CatalogTable
 from jobloom.sources.literals import small_frame
 from jobloom.sources.merged_table import MergedTable
@@ -17,7 +18,7 @@ from jobloom.sources.tables import read_table
 from jobloom.streaming import crawl, jobs
 from jobloom.streaming.runtime import read_stream, replay
 from tests.slow_pages import Crawl
-from tests.support import arrow_table, assert_same_rows, at, sql_result, stored_rows, tuples
+from tests.support import arrow_table, assert_same_rows, sql_result, stored_rows, tuples
 
 STREAMS = {
     "stream_clean_jobs": jobs.CleanJobs,
@@ -86,7 +87,7 @@ def test_a_stream_may_repeat_a_written_batch(spark, awkward_dir, tmp_path, name)
 @pytest.mark.parametrize(
     ("name", "marker"),
     [
-        ("stream_current_kpis", "counts/commits/1"),
+        ("stream_current_kpis", "result/commits/1"),
         ("stream_listing_fetch_delay", "matches/commits/1"),
     ],
 )
@@ -109,11 +110,14 @@ def test_streamed_extraction_restarts_and_keeps_each_failure_once(spark, awkward
     assert_same_rows(arrivals.job.failures.read().select("fetch_id"), failed)
 
 
-def test_a_single_file_is_replayed_in_several_batches(spark, awkward_dir, tmp_path):
-    postings = replay(spark, f"{awkward_dir}/postings.parquet", "postings")
+@pytest.mark.parametrize(("files", "batches"), [(1, [600]), (6, [200, 200, 200])])
+def test_a_stored_table_is_replayed_by_files(spark, awkward_dir, tmp_path, files, batches):
+    rows, size = pq.read_table(f"{awkward_dir}/postings.parquet"), 600 // files
+    pq.write_to_dataset(rows, tmp_path / "table", max_rows_per_file=size, row_group_size=size)
+    postings = replay(spark, str(tmp_path / "table"), "postings")
     query = jobs.CleanJobs(Folder(spark, str(tmp_path))).start(postings)
     query.awaitTermination()
-    assert [batch.numInputRows for batch in query.recentProgress] == [200, 200, 200]
+    assert [batch.numInputRows for batch in query.recentProgress] == batches
 
 
 def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path):
@@ -138,16 +142,30 @@ def test_a_running_job_can_be_read_by_its_folder_alone(spark, awkward_dir, tmp_p
         query.stop()
 
 
-def test_a_lateness_limit_bounds_the_state(spark, tmp_path):
-    job = crawl.FetchFailureRate(Folder(spark, str(tmp_path / "job")), max_lateness="2 days")
-    (tmp_path / "in").mkdir()
-    for name, days in {"first": [0, 1, 9], "late": [0, 8, 9]}.items():
-        rows = [{"fetch_id": day, "fetched_at": at(days=day)} for day in days]
-        pq.write_table(arrow_table("detail_pages", rows), tmp_path / "in" / f"{name}.parquet")
-        query = job.start(read_stream(spark, str(tmp_path / "in"), "detail_pages"))
-        query.awaitTermination()
-    assert [row.fetches for row in job.result().collect()] == [1] * 4 * 4
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+def test_a_small_batch_touches_only_its_own_state(spark, awkward_dir, tmp_path):
+    arrivals = Arrivals(spark, awkward_dir, tmp_path, jobs.CurrentKpis)
+    before = sum(row.jobs for row in arrivals.land(0).land(1).run().collect())
+    pq.write_table(arrow_table("postings", [{"job_url": "new"}]), tmp_path / "postings/new.parquet")
+    query = arrivals.job.start(read_stream(spark, str(tmp_path / "postings"), "postings"))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (1, before + 1)
+    assert sum(row.jobs for row in arrivals.job.result().collect()) == before + 1
+
+
+def test_a_late_row_reads_its_own_days_of_the_log_however_long_that_is(spark, tmp_path):
+    def rows_read(days):
+        events = spark.range(1000 * days).selectExpr("string(id) AS job_url", "id DIV 1000 AS day")
+        log = Folder(spark, str(tmp_path / str(days))).store(events, maxRecordsPerFile="250")
+        rows = [("late", 0, True), ("recent", days - 1, False)]
+        batch = small_frame(spark, rows, "job_url string, day long, is_card boolean")
+        with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            reached = crawl.within_reach(log, batch)
+            reached.collect()
+        scan = reached._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert rows_read(8) == rows_read(32) == 4000
 
 
 def test_a_stopped_merge_leaves_the_previous_table(spark, awkward_dir, tmp_path):
@@ -203,3 +221,12 @@ def test_a_stopped_run_keeps_finished_stages_and_redoes_the_rest(spark, awkward_
     counts = resumed.stages.row_counts
     assert counts == unbroken.stages.row_counts
     assert counts["listings"] - counts["failures"] == counts["postings"] == counts["jobs"] > 0
+
+
+def test_stages_made_under_other_rules_are_not_kept(spark, awkward_dir, tmp_path):
+    target = CatalogTable("reruled_jobs", str(tmp_path / "table"))
+    first, second = (
+        end_to_end.pages_to_report(spark, awkward_dir, str(tmp_path / "work"), target, compat)
+        for compat in (False, True)
+    )
+    assert second.stages.computed == first.stages.computed
