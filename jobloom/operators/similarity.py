@@ -1,66 +1,63 @@
-"""Exact similarity search that doesn't compare everything with everything."""
+"""Similarity search that doesn't compare everything with everything."""
 
-from functools import reduce
+import math
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import fingerprint
 from jobloom.operators.balance import Lookup, shuffle_partitions, spread_small_scan
 from jobloom.operators.baskets import recoded, unpacked
 from jobloom.operators.graph import star_links
-from jobloom.operators.tile_scores import score_tiles
+from jobloom.operators.tile_scores import score_neighbours, score_tiles
 from jobloom.sources.storage import materialize
 
-_BUCKET = ("block", "for_long", "shared")
+_BUCKET = ("block", "shared")
 _ROWS_PER_CALL = 20_000
+_MATCH_COLUMNS = "id long, match_id long, similarity double"
 
+_BAND_HASHES = 10
+_BANDS_PER_DOUBLING = 4
+_NEIGHBOURS = 16
 
-def one_edit_links(names: DataFrame, column: str) -> DataFrame:
-    """Edges ``a``, ``b`` that connect names one inserted, deleted or replaced character apart.
 
-    A name is filed under every pattern made by putting a wildcard in place of, or next to, one of
-    its characters. Names under one pattern are all one edit apart, so a star connects them.
+def one_edit_patterns(names: DataFrame, column: str) -> DataFrame:
+    """Each row once for every ``pattern`` of its name; names that share one are one edit apart.
+
+    A pattern puts a wildcard in place of, or next to, one of the name's characters.
     """
     name = F.col(column)
-    place = F.explode(F.sequence(F.lit(0), F.length(name) * 2)).alias("place")
+    places = F.explode(F.sequence(F.lit(0), F.length(name) * 2))
     cut, skipped = F.shiftright("place", 1), F.col("place") % 2
     pattern = F.concat_ws(":", cut, F.left(name, cut), F.substr(name, cut + skipped + 1))
-    places = spread_small_scan(names).select(name, place)
-    return star_links(places.select(name, fingerprint(pattern).alias("pattern")), "pattern", column)
+    placed = spread_small_scan(names).withColumn("place", places)
+    return placed.withColumn("pattern", fingerprint(pattern)).drop("place")
+
+
+def one_edit_links(names: DataFrame, column: str) -> DataFrame:
+    """Edges ``a``, ``b`` that connect names one inserted, deleted or replaced character apart."""
+    return star_links(one_edit_patterns(names, column), "pattern", column)
 
 
 def most_similar(
     sets: DataFrame, threshold: float, bucket_size: int = 4096, short_size: int = 16
 ) -> DataFrame:
-    """For each seeker the offer of its block with the highest Jaccard similarity, exactly.
+    """For each seeker the offer of its block with the highest Jaccard similarity.
 
     ``sets`` has a unique ``id``, a ``block``, the flag ``is_offer`` and distinct ``items``. The
-    result has ``id``, ``match_id`` and ``similarity`` for the seekers that reach ``threshold``.
-
-    Items are ordered from rare to common, and sets are bucketed by the first item they could share
-    with a good match (prefix filtering, Bayardo et al., 2007). Seekers are compared with the offers
-    of a bucket only if there are at most ``bucket_size``. A fuller bucket is split by the next
-    shared item instead, again and again; of its offers that share nothing further the shortest is
-    the most similar, so that one stands for them all. Seekers longer than ``short_size`` have too
-    many subsets for this and get buckets of their own, with just the offers long enough for them.
-    Both sizes tune speed only.
+    result has ``id``, ``match_id`` and the exact ``similarity`` for the seekers that reach
+    ``threshold``. Those of up to ``short_size`` items get their best match for certain. Longer ones
+    have too many subsets for that, and get it with high probability. ``bucket_size`` tunes speed.
     """
-    crowded = (F.col("offers") > bucket_size) & ~F.col("for_long")
-    members, settled, found = _encoded(sets, threshold, short_size), [], []
-    while True:
-        members = materialize(_next_buckets(members, threshold), "buckets")
-        sizes = Lookup.of(_two_sided_buckets(members), "bucket-sizes")
-        placed = sizes.join(members, _BUCKET)
-        settled.append((placed.filter(~crowded), members.count()))
-        if sizes.rows.filter(crowded).isEmpty():
-            break
-        members = _against_shortest(placed.filter(crowded).select(*members.columns))
-        found.append(members.filter("NOT is_offer").select("id", "match_id", "similarity"))
-        members = members.withColumn("best", F.greatest("best", "similarity"))
-
-    frames, row_counts = zip(*settled)
-    found.append(_best_in_tiles(reduce(DataFrame.union, frames), bucket_size, sum(row_counts)))
+    members = materialize(_encoded(sets), "sets")
+    size, is_offer = F.col("size"), F.col("is_offer")
+    short = members.filter(F.when(is_offer, size * threshold).otherwise(size) <= short_size)
+    long = members.filter(F.when(is_offer, size / threshold).otherwise(size) > short_size)
+    found = _by_prefixes(short, threshold, bucket_size)
+    if not long.filter(~is_offer).isEmpty():
+        neighbours = partial(score_neighbours, offers_per_tile=_NEIGHBOURS)
+        found.append(minhash_order(long).mapInPandas(neighbours, _MATCH_COLUMNS))
     return (
         reduce(DataFrame.union, found)
         .filter(F.col("similarity") >= threshold)
@@ -70,8 +67,8 @@ def most_similar(
     )
 
 
-def _encoded(sets: DataFrame, threshold: float, short_size: int) -> DataFrame:
-    """The sets before any bucket: nothing ``shared``, and the ``rest`` numbered, rarest first.
+def _encoded(sets: DataFrame) -> DataFrame:
+    """The sets with their items numbered as ``rest``, rarest first.
 
     Items that occur on one side only can't be shared and count just towards ``size``. Of the offers
     that differ in nothing else, one is enough.
@@ -84,19 +81,66 @@ def _encoded(sets: DataFrame, threshold: float, short_size: int) -> DataFrame:
         .orderBy("sets", "skill")
         .select("skill", F.monotonically_increasing_id().alias("item"))
     )
-    size, is_offer, for_long = F.col("size"), F.col("is_offer"), F.col("for_long")
-    offer_fits = F.when(for_long, size / (short_size + 1)).otherwise(short_size / size) >= threshold
     sized = sets.select("id", "block", "is_offer", F.size("items").alias("size"), "items")
     return (
         recoded(sized, Lookup.of(numbered, "item-order"))
-        .groupBy("block", "is_offer", "size", "items", F.when(~is_offer, F.col("id")))
+        .groupBy("block", "is_offer", "size", "items", F.when(~F.col("is_offer"), F.col("id")))
         .agg(F.min("id").alias("id"))
-        .withColumn("for_long", F.explode(F.lit([False, True])))
-        .filter(F.when(is_offer, offer_fits).otherwise(for_long == (size > short_size)))
-        .selectExpr("*", "CAST(array() AS array<long>) AS shared", "items AS rest", "0d AS best")
+        .selectExpr("id", "block", "is_offer", "size", "items AS rest")
     )
 
 
+def minhash_order(members: DataFrame) -> DataFrame:
+    """The sets once per ``band``, sorted by its MinHash values, so that similar sets lie close.
+
+    This is an LSH forest (Bawa et al., 2005): a seeker's neighbours in that order agree with it in
+    as many hashes as any offer does. More offers push a good match away more often, so the number
+    of bands grows with their logarithm.
+    """
+    offers = members.filter("is_offer").count()
+    bands = math.ceil(_BANDS_PER_DOUBLING * math.log2(offers + 2))
+
+    def least_hash(number: Column) -> Column:
+        return F.array_min(F.transform("rest", lambda item: F.hash(item, "band", number)))
+
+    hashes = F.transform(F.sequence(F.lit(1), F.lit(_BAND_HASHES)), least_hash)
+    order = ("block", "band", "hashes", F.xxhash64("id", "band"))
+    return (
+        members.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .withColumn("hashes", hashes)
+        .repartitionByRange(shuffle_partitions(members.sparkSession), *order)
+        .sortWithinPartitions(*order)
+        .drop("hashes")
+    )
+
+
+def _by_prefixes(members: DataFrame, threshold: float, bucket_size: int) -> list[DataFrame]:
+    """Matches among which every seeker's best one is.
+
+    Sets are bucketed by the first item they could share with a good match (prefix filtering,
+    Bayardo et al., 2007). Seekers are compared with the offers of a bucket only if there are at
+    most ``bucket_size``. A fuller bucket is split by the next shared item instead, again and again;
+    of its offers that share nothing further the shortest is the most similar, so that one stands
+    for them all.
+    """
+    crowded = F.col("offers") > bucket_size
+    members = members.selectExpr("*", "CAST(array() AS array<long>) AS shared", "0d AS best")
+    settled, found = [], []
+    while True:
+        members = materialize(_next_buckets(members, threshold), "buckets")
+        sizes = Lookup.of(_two_sided_buckets(members), "bucket-sizes")
+        placed = sizes.join(members, _BUCKET)
+        settled.append((placed.filter(~crowded), members.count()))
+        if sizes.rows.filter(crowded).isEmpty():
+            break
+        members = _against_shortest(placed.filter(crowded).select(*members.columns))
+        found.append(members.filter("NOT is_offer").select("id", "match_id", "similarity"))
+        members = members.withColumn("best", F.greatest("best", "similarity"))
+
+    frames, row_counts = zip(*settled)
+    return [*found, _best_in_tiles(reduce(DataFrame.union, frames), bucket_size, sum(row_counts))]
+
+
 def _next_buckets(members: DataFrame, threshold: float) -> DataFrame:
     """Move each item to ``shared`` that leaves enough of the ``rest`` to beat the ``best``."""
     size = F.col("size")
@@ -104,7 +148,7 @@ def _next_buckets(members: DataFrame, threshold: float) -> DataFrame:
     spare = (F.size("shared") + F.size("rest") - needed).cast("int")
     choices = F.posexplode(F.slice("rest", 1, F.greatest(spare + 1, F.lit(0))))
     return members.select("*", choices.alias("position", "item")).select(
-        *("id", "is_offer", "size", "best", "block", "for_long"),
+        *("id", "is_offer", "size", "best", "block"),
         F.array_append("shared", F.col("item")).alias("shared"),
         F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest"),
     )
@@ -143,5 +187,5 @@ def _best_in_tiles(members: DataFrame, tile_size: int, row_count: int) -> DataFr
         .withColumn("call", F.pmod(F.xxhash64("tile"), calls))
         .repartition(min(calls, shuffle_partitions(members.sparkSession)), "call")
         .groupBy("call")
-        .applyInPandas(score_tiles, "id long, match_id long, similarity double")
+        .applyInPandas(score_tiles, _MATCH_COLUMNS)
     )

@@ -1,6 +1,7 @@
 """The part of the similarity search that runs inside tasks, on tiles of bounded size."""
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,8 @@ from pyspark import cloudpickle
 # The tasks carry this code with them, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ITEMS_AT_ONCE = 2048
+
 
 def _membership(sets: np.ndarray, items: np.ndarray) -> np.ndarray:
     """A matrix with a 1 where a set holds one of the sorted items."""
@@ -21,7 +24,11 @@ def _membership(sets: np.ndarray, items: np.ndarray) -> np.ndarray:
 
 def _overlaps(sought: np.ndarray, offered: np.ndarray) -> np.ndarray:
     items = np.intersect1d(np.concatenate(sought), np.concatenate(offered))
-    return _membership(sought, items) @ _membership(offered, items).T
+    overlaps = np.zeros((len(sought), len(offered)), np.float32)
+    for start in range(0, len(items), _ITEMS_AT_ONCE):
+        some = items[start : start + _ITEMS_AT_ONCE]
+        overlaps += _membership(sought, some) @ _membership(offered, some).T
+    return overlaps
 
 
 def score_tiles(members: pd.DataFrame) -> pd.DataFrame:
@@ -47,3 +54,17 @@ def score_tiles(members: pd.DataFrame) -> pd.DataFrame:
         similarities[seekers] = overlap / (sizes[seekers] + sizes[offers[best]] - overlap)
     scored = pd.DataFrame({"id": ids, "match_id": match_ids, "similarity": similarities})
     return scored[similarities > 0]
+
+
+def neighbour_tiles(ordered: pd.DataFrame, offers_per_tile: int) -> pd.Series:
+    """Cut each ``block`` and ``band`` into runs of rows with at most so many offers."""
+    run = ordered["is_offer"].cumsum() // offers_per_tile
+    return ordered.groupby(["block", "band", run], dropna=False).ngroup()
+
+
+def score_neighbours(
+    batches: Iterator[pd.DataFrame], offers_per_tile: int
+) -> Iterator[pd.DataFrame]:
+    """``score_tiles`` on the ``neighbour_tiles`` of sorted rows."""
+    for ordered in batches:
+        yield score_tiles(ordered.assign(tile=neighbour_tiles(ordered, offers_per_tile), depth=0))

@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobloom.operators import baskets, graph, quantiles, similarity
+from jobloom.analytics import employers
+from jobloom.operators import baskets, graph, quantiles, similarity, tile_scores
 from jobloom.operators.balance import SALT, HotKeys, Lookup
 from jobloom.operators.keyed import join_null_safe
 from jobloom.queries import skills
 from jobloom.sources.literals import small_frame
+from jobloom.streaming.crawl import new_delays
 from tests.support import assert_same_rows, records, sql_result, tuples
 
 
@@ -141,6 +143,68 @@ def test_similarity_search_is_exact_however_it_is_tuned(spark, bucket_size, shor
         assert jaccard(rows[seeker][3], rows[match][3]) == score
 
 
+def long_lists(spark, count):
+    """Lists of 18 skills out of 60, of which every fourth is a variation of the one before."""
+    rng, vocabulary, rows = random.Random(count), [f"s{n}" for n in range(60)], []
+    for number in range(count):
+        kept = rng.sample(rows[-1][3], rng.randint(12, 15)) if number % 4 == 1 else []
+        others = rng.sample([skill for skill in vocabulary if skill not in kept], 18 - len(kept))
+        rows.append((number, 0, number % 2 == 0, kept + others))
+    columns = "id long, block int, is_offer boolean, items array<string>"
+    return rows, small_frame(spark, rows, columns)
+
+
+def test_long_lists_nearly_always_get_their_best_match(spark):
+    rows, sets = long_lists(spark, 4000)
+    found = {row[0]: row[1:] for row in tuples(similarity.most_similar(sets, 0.5))}
+    offers = [set(row[3]) for row in rows[::2]]
+    overlaps = {row[0]: max(map(len, map(set(row[3]).intersection, offers))) for row in rows[1::2]}
+    best = {seeker: shared / (36 - shared) for seeker, shared in overlaps.items() if shared >= 12}
+    assert all(jaccard(rows[n][3], rows[match][3]) == score for n, (match, score) in found.items())
+    assert sum(best[seeker] == score for seeker, (_, score) in found.items()) >= 0.95 * len(best)
+
+
+def test_twice_the_long_lists_take_about_twice_the_comparisons(spark):
+    def comparisons(count):
+        members = long_lists(spark, count)[1].withColumnRenamed("items", "rest")
+        ordered = similarity.minhash_order(members).drop("rest").toPandas()
+        offers = ordered.groupby(tile_scores.neighbour_tiles(ordered, 16)).is_offer
+        return (offers.sum() * (offers.size() - offers.sum())).sum()
+
+    assert comparisons(4000) < 2.3 * comparisons(2000)
+
+
+def test_copies_of_a_hot_repost_never_reach_a_join(spark, as_if_large, monkeypatch):
+    pieces, salted = [], HotKeys.salted
+
+    def measured(hot, facts, spread_by=()):
+        rows = salted(hot, facts, spread_by)
+        pieces.extend(row["count"] for row in rows.groupBy(*hot.keys, SALT).count().collect())
+        return rows
+
+    monkeypatch.setattr(HotKeys, "salted", measured)
+    postings = spark.range(9000).selectExpr(
+        "string(if(id % 3 = 0, 0, id)) AS job_url",
+        "'Acme' AS company",
+        "rpad(string(if(id % 3 < 2, 0, id)), 200, 'x') AS job_description",
+    )
+    assert employers.repost_groups(postings).filter("group_size = 3001").count() == 3001
+    assert max(pieces) < 9000 / 12
+
+
+def test_the_pairs_of_a_hot_url_are_made_by_all_tasks(spark, as_if_large):
+    events = spark.range(900).selectExpr(
+        "id % 2 = 0 AS is_card",
+        "id",
+        "string(if(id < 300, 0, id)) AS job_url",
+        *("0L AS at", "true AS succeeded", "0L AS day"),
+    )
+    pairs = new_delays(events, events.limit(0))
+    made = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(made) == 150 * 150
+    assert max(made) < 0.6 * sum(made)
+
+
 def test_comparable_jobs_are_the_most_similar_ones(spark, data_dir):
     current = records(sql_result(data_dir, "newest_jobs"))
     jobs = {job["posting_id"]: job for job in current if job["skill_list"]}
