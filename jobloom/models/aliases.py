@@ -1,6 +1,6 @@
 """Finding skill spellings that mean the same, as proposals for the hand-written aliases.
 
-Similar spelling alone isn't enough: 'nosql' looks more like 'sql' than 'ml' like 'machine
+Similar spelling alone isn't enough: 'sql server' looks more like 'sql' than 'ml' like 'machine
 learning'. Two names for one thing also keep the same company in skill lists and yet are hardly ever
 listed together, because nobody asks for a thing twice.
 """
@@ -8,20 +8,24 @@ listed together, because nobody asks for a thing twice.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.analytics.measures import SALARY
+from jobloom.analytics.measures import SALARY, union_all
 from jobloom.analytics.taxonomy import taxonomy_skills
-from jobloom.functions.text import all_matches
+from jobloom.functions.text import all_matches, computed_once, strip
 from jobloom.operators import baskets
 from jobloom.operators.balance import Lookup
 from jobloom.operators.keyed import last_per_key
+from jobloom.operators.similarity import one_edit_patterns
 from jobloom.operators.versions import current_jobs
 from jobloom.sources.storage import materialize
 
-CONTEXT_SKILLS = 64
-MIN_SPELLING_OVERLAP = 0.6
-MIN_CONTEXT_SIMILARITY = 0.4
-MIN_EXPECTED_TOGETHER = 3
+# The ways in which two spellings can resemble each other, the most telling first.
+EVIDENCE = ("spacing", "initials", "wording", "typo")
+
+MIN_CONTEXT_SIMILARITY = 0.6
 MAX_LIFT = 0.15
+# Shorter words are too often one edit from another word, and a slip is rare beside its original.
+MIN_TYPO_LENGTH = 5
+MAX_TYPO_SHARE = 0.05
 
 
 def _compact(skill: Column) -> Column:
@@ -32,144 +36,134 @@ def _initials(skill: Column) -> Column:
     return F.array_join(all_matches(skill, r"(\p{L})[\p{L}\p{M}]*", 1), "")
 
 
-def _trigrams(skill: Column) -> Column:
-    return F.array_distinct(all_matches(_compact(skill), "(?=(...)).", 1))
-
-
-def _respaced(entries: DataFrame) -> DataFrame:
-    """Each entry with the leading ``other`` one that differs only in spacing or punctuation."""
-    filed = entries.withColumn("key", _compact(F.col("entry.skill"))).filter(F.col("key") != "")
-    leaders = filed.groupBy("key").agg(F.max("entry").alias("other"), F.count("*").alias("n"))
-    led = Lookup.of(leaders.filter(F.col("n") > 1), "leading-spellings").join(filed, ["key"])
-    return led.select("entry", "other")
-
-
-def _testable_pairs(entries: DataFrame, total_jobs: int) -> DataFrame:
-    """The entries that share a trigram or initials and are common enough to be expected together.
-
-    That takes a large product of their job counts. Joining on the counts' magnitude as well keeps
-    the many rare skills from meeting each other, so the pairs grow no faster than the jobs.
-    """
-    skill, jobs = F.col("entry.skill"), F.col("entry.jobs")
-    keys = F.array_union(_trigrams(skill), F.array(_compact(skill), _initials(skill)))
-    filed = entries.withColumn("key", F.explode(keys)).filter(F.col("key") != "")
-    least_partner = F.greatest(MIN_EXPECTED_TOGETHER * total_jobs / jobs, F.lit(1))
-    magnitudes = F.sequence(F.floor(F.log2(least_partner)), F.floor(F.log2(jobs)))
-    commoner = filed.filter(jobs >= least_partner).withColumn("magnitude", F.explode(magnitudes))
-    pairs = Lookup.of(commoner.withColumnRenamed("entry", "other"), "common-spellings").join(
-        filed.withColumn("magnitude", F.floor(F.log2(jobs))), ["key", "magnitude"]
-    )
-    return pairs.filter(F.col("other.jobs") >= least_partner).select("entry", "other")
+def _stems(skill: Column) -> Column:
+    """The words without what follows their eighth letter."""
+    return all_matches(skill, r"([\p{L}\p{M}+#]{1,8})[\p{L}\p{M}+#]*", 1)
 
 
-def _spelling_evidence(skill: Column, canonical: Column) -> Column:
-    """How two spellings resemble each other; null if they don't."""
-    in_both = F.array_intersect(_trigrams(skill), _trigrams(canonical))
-    overlap = F.try_divide(F.size(in_both), F.size(_trigrams(canonical)))
-    return (
-        F.when(_compact(skill) == _compact(canonical), "spacing")
-        .when(_compact(skill) == _initials(canonical), "initials")
-        .when(_initials(skill) == _compact(canonical), "initials")
-        .when(overlap >= MIN_SPELLING_OVERLAP, "wording")
-    )
+def _shortenings(words: Column) -> Column:
+    """The words as text, with any number of them left out at the start or at the end."""
+    heads = F.transform(words, lambda _, n: F.array_join(F.slice(words, 1, n + 1), " "))
+    tails = F.transform(words, lambda _, n: F.array_join(F.slice(words, -n - 1, n + 1), " "))
+    return F.array_union(heads, tails)
 
 
-def _candidates(vocabulary: DataFrame, total_jobs: int) -> DataFrame:
-    """Each ``skill`` with the ``canonical`` skills that it resembles.
+def _candidates(vocabulary: DataFrame) -> DataFrame:
+    """Each ``skill`` with the ``canonical`` skills that it resembles, however rare they are.
 
-    Of two spellings the canonical one is that in the taxonomy, or else that of more jobs.
+    Every skill is filed under a few keys and looks up a few. It meets only the leading skill of a
+    key, that in the taxonomy or else that of most jobs, so the pairs grow like the vocabulary.
     """
-    entries = vocabulary.select(F.struct("in_taxonomy", "jobs", "skill").alias("entry"))
+    skill = F.col("skill")
+    entries = vocabulary.select("skill", F.struct("in_taxonomy", "jobs", "skill").alias("entry"))
+    slips = one_edit_patterns(entries.filter(F.length(skill) >= MIN_TYPO_LENGTH), "skill")
+
+    def keyed(rows: DataFrame, evidence: str, key: Column) -> DataFrame:
+        way = F.lit(EVIDENCE.index(evidence)).alias("way")
+        return rows.select("entry", way, key.alias("key")).filter(F.col("key") != "")
+
+    mutual = [keyed(entries, "spacing", _compact(skill)), keyed(slips, "typo", F.hex("pattern"))]
+    filed = [
+        keyed(entries, "initials", _initials(skill)),
+        keyed(entries, "wording", F.array_join(_stems(skill), " ")),
+    ]
+    sought = [
+        keyed(entries, "initials", _compact(skill)),
+        keyed(entries, "wording", F.explode(computed_once(_stems(skill), _shortenings))),
+    ]
+    leaders = union_all(mutual + filed).groupBy("way", "key").agg(F.max("entry").alias("other"))
+    pairs = Lookup.of(leaders, "leading-spellings").join(union_all(mutual + sought), ["way", "key"])
     lesser, leading = F.least("entry", "other"), F.greatest("entry", "other")
     return (
-        _respaced(entries)
-        .union(_testable_pairs(entries, total_jobs))
-        .filter(F.col("entry.skill") != F.col("other.skill"))
-        .select(
+        pairs.filter(F.col("entry.skill") != F.col("other.skill"))
+        .groupBy(
             lesser["skill"].alias("skill"),
             leading["skill"].alias("canonical"),
             lesser["jobs"].alias("alias_jobs"),
             leading["jobs"].alias("canonical_jobs"),
-            (lesser["jobs"] / total_jobs * leading["jobs"]).alias("expected_together"),
         )
-        .distinct()
-        .withColumn("evidence", _spelling_evidence(F.col("skill"), F.col("canonical")))
-        .dropna(subset=["evidence"])
-    )
-
-
-def _contexts(listed: DataFrame, shares: dict[str, float]) -> DataFrame:
-    """Per listed skill, how much more often than usual each context skill accompanies it."""
-    names = F.lit(list(shares)).cast("array<string>")
-    usual_shares = F.lit(list(shares.values())).cast("array<double>")
-    # The empty name is beside every skill, so its count is the skill's own.
-    beside = F.explode(F.array_append(F.array_intersect("items", names), ""))
-    counts = F.map_from_entries(F.collect_list(F.struct("beside", "jobs"))).alias("counts")
-
-    def surplus(other: Column, usual: Column) -> Column:
-        rate = F.coalesce(F.col("counts")[other], F.lit(0)) / F.col("counts")[""]
-        return F.struct(other.alias("skill"), ((rate - usual) / F.sqrt(usual)).alias("surplus"))
-
-    return (
-        listed.withColumn("beside", beside)
-        .groupBy("skill", "beside")
-        .agg(F.sum("jobs").alias("jobs"))
-        .groupBy("skill")
-        .agg(counts)
-        .select("skill", F.zip_with(names, usual_shares, surplus).alias("context"))
+        .agg(F.lit(list(EVIDENCE))[F.min("way")].alias("evidence"))
+        .filter(f"evidence != 'typo' OR alias_jobs <= {MAX_TYPO_SHARE} * canonical_jobs")
     )
 
 
-def _context_similarity() -> Column:
-    """The cosine of the two contexts, leaving out the two skills themselves."""
-
-    def others(context: str) -> Column:
-        pair = (F.col("skill"), F.col("canonical"))
-        return F.filter(context, lambda entry: ~entry["skill"].isin(*pair))["surplus"]
-
-    def dot(left: Column, right: Column) -> Column:
-        products = F.zip_with(left, right, lambda x, y: x * y)
-        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def _companions(
+    candidates: DataFrame, lists: DataFrame, vocabulary: DataFrame, total_jobs: int
+) -> DataFrame:
+    """A sparse table: each candidate ``skill``, every skill ``beside`` it, and in how many jobs.
 
-    own, other = others("context"), others("canonical_context")
-    return F.try_divide(dot(own, other), F.sqrt(dot(own, own) * dot(other, other)))
-
-
-def _with_usage(candidates: Lookup, lists: DataFrame, shares: dict[str, float]) -> DataFrame:
-    """Add ``jobs_together`` and ``context_similarity`` to each candidate."""
+    ``surplus`` is how many more jobs those are than chance would give, or else zero.
+    """
+    ends = "stack(2, skill, alias_jobs, canonical, canonical_jobs) AS (skill, own)"
+    involved = Lookup.of(candidates.selectExpr(ends).distinct(), "involved-skills")
     listed = lists.select("basket_id", "jobs", "items", F.explode("items").alias("skill"))
-    ends = candidates.rows.select(F.explode(F.array("skill", "canonical")).alias("skill"))
-    involved = Lookup.of(ends.distinct(), "involved-skills").join(listed, ["skill"], "semi")
-    contexts = Lookup.of(_contexts(involved, shares), "skill-contexts")
-
-    with_both = F.when(F.array_contains("items", F.col("canonical")), F.col("jobs")).otherwise(0)
-    counted = (
-        candidates.join(listed, ["skill"])
+    counts = (
+        involved.join(listed, ["skill"])
+        .withColumn("beside", F.explode("items"))
+        .filter(F.col("beside") != F.col("skill"))
+        .groupBy("skill", "own", "beside")
+        .agg(F.sum("jobs").alias("together"))
+    )
+    usual = Lookup.of(vocabulary.selectExpr("skill AS beside", "jobs AS usual"), "skill-counts")
+    surplus = F.greatest(F.col("together") - F.col("own") / total_jobs * F.col("usual"), F.lit(0))
+    compared = usual.join(materialize(counts, "companions"), ["beside"])
+    return compared.select("skill", "beside", "together", surplus.alias("surplus"))
+
+
+def _with_usage(candidates: Lookup, companions: Lookup) -> DataFrame:
+    """Add ``jobs_together``, and as ``context_similarity`` the cosine of the two surpluses."""
+    length = F.sqrt(F.sum(F.pow("surplus", 2)))
+    of_canonical = companions.renamed(skill="canonical", surplus="other_surplus", together="other")
+    lengths = companions.rows.groupBy("skill").agg(length).toDF("canonical", "other_length")
+    own = companions.join(candidates.rows, ["skill"], "left")
+    with_both = F.when(F.col("beside") == F.col("canonical"), F.col("together")).otherwise(0)
+    projection = F.try_divide(F.sum(F.col("surplus") * F.col("other_surplus")), length)
+    summed = (
+        of_canonical.join(own, ["canonical", "beside"], "left")
         .groupBy(*candidates.rows.columns)
-        .agg(F.sum(with_both).alias("jobs_together"))
-        .join(contexts.rows, "skill")
+        .agg(F.sum(with_both).alias("jobs_together"), projection.alias("projection"))
     )
-    of_canonical = contexts.renamed(skill="canonical", context="canonical_context")
-    both = of_canonical.join(counted, ["canonical"], keys_like=candidates.rows)
-    similar = both.withColumn("context_similarity", _context_similarity())
-    return similar.drop("context", "canonical_context")
+    measured = Lookup.of(lengths, "context-lengths").join(
+        summed, ["canonical"], "left", keys_like=candidates.rows, spread_by=["skill"]
+    )
+    similarity = F.try_divide("projection", "other_length")
+    return measured.withColumn("context_similarity", similarity).drop("projection", "other_length")
+
+
+def _filed_under(skill_terms: DataFrame) -> DataFrame:
+    """Each ``term`` of the taxonomy with its ``parent``, once for every place where it stands."""
+    named = skill_terms.select("term_id", "parent_id", strip(F.lower("term")).alias("term"))
+    parents = named.selectExpr("term_id AS parent_id", "term AS parent")
+    return named.join(parents, "parent_id").select("term", "parent")
 
 
 def discover_aliases(jobs: DataFrame, skill_terms: DataFrame) -> DataFrame:
     """One row per proposed ``alias``, with its ``canonical`` skill and the evidence for it.
 
     Spellings that differ only in spacing or punctuation need no support from how they are used.
+    Usage can't tell an alias from a product of the same family, but the taxonomy can: a skill that
+    it files anywhere but right under the canonical one is something else.
     """
     lists = baskets.skill_baskets(current_jobs(jobs, "skill_list", SALARY))
     known = taxonomy_skills(skill_terms).withColumn("in_taxonomy", F.lit(True))
     vocabulary = materialize(baskets.common_skills(lists, 1).join(known, "skill", "left"), "skills")
     total = lists.filter(F.size("items") > 0).agg(F.sum("jobs")).first()[0] or 1
-    commonest = vocabulary.orderBy(F.desc("jobs"), "skill").take(CONTEXT_SKILLS)
 
-    candidates = Lookup.of(_candidates(vocabulary, total), "alias-candidates")
-    measured = _with_usage(candidates, lists, {row.skill: row.jobs / total for row in commonest})
-    kept_apart = F.col("jobs_together") <= F.col("expected_together") * MAX_LIFT
+    candidates = Lookup.of(_candidates(vocabulary), "alias-candidates")
+    companions = Lookup.of(_companions(candidates.rows, lists, vocabulary, total), "contexts")
+    expected = F.col("alias_jobs") / total * F.col("canonical_jobs")
+    kept_apart = F.col("jobs_together") <= expected * MAX_LIFT
     used_alike = F.col("context_similarity") >= MIN_CONTEXT_SIMILARITY
-    proposals = measured.filter((F.col("evidence") == "spacing") | (kept_apart & used_alike))
-    best = last_per_key(proposals, ["skill"], ["canonical_jobs", "canonical"])
-    return best.withColumnRenamed("skill", "alias")
+    is_respaced = F.col("evidence") == "spacing"
+    is_elsewhere = (F.col("term") == F.col("skill")) & (F.col("parent") != F.col("canonical"))
+    proposals = (
+        _with_usage(candidates, companions)
+        .filter(is_respaced | (kept_apart & used_alike))
+        .join(_filed_under(skill_terms), is_elsewhere & ~is_respaced, "anti")
+    )
+    return last_per_key(proposals, ["skill"], ["canonical_jobs", "canonical"]).select(
+        F.col("skill").alias("alias"),
+        *("canonical", "alias_jobs", "canonical_jobs"),
+        expected.alias("expected_together"),
+        *("evidence", "jobs_together", "context_similarity"),
+    )

@@ -1,16 +1,16 @@
 """Finding skills that descriptions name but that neither the tags nor the taxonomy know."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.analytics.taxonomy import taxonomy_skills
 from jobloom.functions.skills import skill_tokens
-from jobloom.functions.text import SPACE, all_matches, squeeze
+from jobloom.functions.text import SPACE, all_matches, computed_once, squeeze
 from jobloom.operators.balance import Lookup, spread_small_scan
 from jobloom.sources.storage import materialize
 
-MAX_PHRASE_WORDS = 3
-
 _WORD_PART = r"[\p{L}\p{M}\p{N}]++"
 _WORD = rf"{_WORD_PART}(?:[-/.&']{_WORD_PART})*+[+#]*+"
 _CLAUSE = rf"{_WORD}(?:{SPACE}++{_WORD})*+"
@@ -31,30 +31,77 @@ def _shape(word: Column) -> Column:
     return F.when(word.rlike(r"\A\p{Lu}"), "X").when(word.rlike(r"\A\p{N}"), "9").otherwise("x")
 
 
-def phrase_contexts(postings: DataFrame) -> DataFrame:
-    """How often each short run of words stands in each ``pattern``.
-
-    A pattern is the word before, the run's capitalisation and the word after: 'with X X helps'.
-    Descriptions repeat their clauses a lot, so each distinct clause is taken apart only once.
-    """
+def clauses_of(postings: DataFrame) -> DataFrame:
+    """The ``words`` and ``shapes`` of each distinct clause, and its ``count``. Many recur."""
     clause = F.col("clause")
-    clauses = (
+    return (
         spread_small_scan(postings.select("job_description"))
         .select(F.explode(all_matches(F.col("job_description"), _CLAUSE)).alias("clause"))
         .groupBy(squeeze(clause).alias("clause"))
         .count()
         .withColumn("words", F.split(F.lower(clause), " "))
         .withColumn("shapes", F.transform(F.split(clause, " "), _shape))
+        .drop("clause")
     )
-    start, length, size = F.col("start"), F.col("length"), F.size("words")
-    runs = clauses.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1))).withColumn(
-        "length", F.explode(F.sequence(F.lit(1), F.least(F.lit(MAX_PHRASE_WORDS), size - start)))
+
+
+def _run(of: str) -> Column:
+    return F.concat_ws(" ", F.slice(of, F.col("start") + 1, F.col("length")))
+
+
+def known_lengths(clauses: DataFrame, teacher: Lookup) -> list[int]:
+    """The numbers of words of those known skills that occur in a clause."""
+    words = F.split("phrase", " ")
+    lengths = F.collect_set(F.size(words)).alias("lengths")
+    openers = Lookup.of(teacher.rows.groupBy(words[0].alias("word")).agg(lengths), "openers")
+    used = clauses.select(F.explode("words").alias("word")).distinct()
+    possible = openers.join(used, ["word"]).select(F.explode("lengths").alias("length"))
+    runs = _runs_of(clauses, [row.length for row in possible.distinct().collect()])
+    found = teacher.join(runs.select(_run("words").alias("phrase"), "length"), ["phrase"], "semi")
+    return sorted(row.length for row in found.select("length").distinct().collect())
+
+
+def _runs_of(clauses: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """The ``start`` and ``length`` of every run of words that has one of the lengths."""
+    return (
+        clauses.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - 1)))
+        .withColumn("length", F.explode(F.lit(list(lengths)).cast("array<int>")))
+        .filter(F.col("start") + F.col("length") <= F.size("words"))
     )
-    edge = F.lit(_CLAUSE_EDGE)
-    before, after = (F.coalesce(F.get("words", at), edge) for at in (start - 1, start + length))
-    phrase, shape = (F.concat_ws(" ", F.slice(of, start + 1, length)) for of in ("words", "shapes"))
-    pattern = F.concat_ws(" ", before, shape, after)
-    contexts = runs.groupBy(phrase.alias("phrase"), pattern.alias("pattern"))
+
+
+def _names_in(clauses: DataFrame) -> DataFrame:
+    """The ``start`` and ``length`` of every whole run of capitalised words, however long."""
+
+    def edges(shapes: Column, outwards: int) -> Column:
+        def is_edge(at: Column) -> Column:
+            return (F.get(shapes, at) == "X") & ~F.get(shapes, at + outwards).eqNullSafe("X")
+
+        return F.filter(F.sequence(F.lit(0), F.size(shapes) - 1), is_edge)
+
+    def name(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("start"), (last - first + 1).alias("length"))
+
+    def names(shapes: Column) -> Column:
+        return F.zip_with(edges(shapes, -1), edges(shapes, 1), name)
+
+    named = clauses.withColumn("names", computed_once(F.col("shapes"), names))
+    return named.select(*clauses.columns, F.inline("names"))
+
+
+def phrase_contexts(clauses: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """How often each capitalised name, and each run of the given lengths, stands in a ``pattern``.
+
+    A pattern is the word before, the run's capitalisation and the word after: 'with X X helps'. In
+    it, 'X X' stands for two or more capitalised words.
+    """
+    other_names = _names_in(clauses).filter(~F.col("length").isin(list(lengths)))
+    runs = _runs_of(clauses, lengths).unionByName(other_names)
+    start, edge = F.col("start"), F.lit(_CLAUSE_EDGE)
+    ends = start - 1, start + F.col("length")
+    before, after = (F.coalesce(F.get("words", at), edge) for at in ends)
+    pattern = F.concat_ws(" ", before, F.regexp_replace(_run("shapes"), "X(?: X)++", "X X"), after)
+    contexts = runs.groupBy(_run("words").alias("phrase"), pattern.alias("pattern"))
     return contexts.agg(F.sum("count").alias("mentions"))
 
 
@@ -66,7 +113,9 @@ def discover_phrases(postings: DataFrame, known: DataFrame, min_score: float = 0
     that strays into a good pattern once doesn't pass.
     """
     teacher = Lookup.of(known.select("phrase", F.lit(True).alias("known")), "known-skills")
-    contexts = teacher.join(materialize(phrase_contexts(postings), "contexts"), ["phrase"], "left")
+    clauses = spread_small_scan(materialize(clauses_of(postings), "clauses"))
+    counted = materialize(phrase_contexts(clauses, known_lengths(clauses, teacher)), "contexts")
+    contexts = teacher.join(counted, ["phrase"], "left")
     precision = (F.count("known") / (F.count("*") + _PRIOR_MISSES)).alias("precision")
     patterns = contexts.groupBy("pattern").agg(precision).filter(F.col("precision") > 0)
     return (

@@ -1,9 +1,10 @@
 """What drives pay, and what a job that doesn't disclose it is likely to offer."""
 
+import sys
 from typing import Self
 
 import numpy as np
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,10 @@ from jobloom.skill_model import SCORED_SKILLS, columns_of
 from jobloom.sources.literals import small_frame
 
 MAX_PLAUSIBLE_YEARS = 50
-MAX_PLAUSIBLE_SALARY = 100_000
+
+_TOLERANCE = 1e-4
+# MLlib insists on a limit. The tolerance ends a fit long before it, and reaching it is an error.
+_MAX_STEPS = 10_000
 
 
 def salary_regression(jobs: DataFrame) -> DataFrame:
@@ -72,18 +76,22 @@ class SalaryModel(MLlibJobModel):
             field_tokens("place", distinct_words("location")),
             field_tokens("skill", F.col("skill_list")),
         )
-        labelled = F.col(SALARY).isNotNull().alias("labelled")
-        return jobs.select("posting_id", "held_out", SALARY, tokens.alias("tokens"), labelled)
+        labelled = (F.col(SALARY) <= sys.float_info.max).eqNullSafe(True).alias("labelled")
+        described = jobs.select("posting_id", "held_out", SALARY, tokens.alias("tokens"), labelled)
+        return token_hasher(2**16).transform(described).drop("tokens")
 
     @classmethod
     def fit(cls, learning: DataFrame) -> Self:
-        label = F.log1p(F.least(SALARY, F.lit(MAX_PLAUSIBLE_SALARY)))
-        ridge = LinearRegression(regParam=5e-4, standardization=False, maxIter=15)
-        stages = [token_hasher(2**16), ridge]
-        return cls(Pipeline(stages=stages).fit(learning.withColumn("label", label)))
+        ridge = LinearRegression(
+            regParam=5e-4, standardization=False, tol=_TOLERANCE, maxIter=_MAX_STEPS
+        )
+        fitted = ridge.fit(learning.withColumn("label", F.log1p(SALARY)))
+        if fitted.summary.totalIterations >= _MAX_STEPS:
+            raise RuntimeError(f"the salary model did not converge in {_MAX_STEPS} steps")
+        return cls(PipelineModel([fitted]))
 
     def predict(self, examples: DataFrame) -> DataFrame:
-        estimate = F.least(F.greatest(F.expm1("prediction"), F.lit(0)), F.lit(MAX_PLAUSIBLE_SALARY))
+        estimate = F.least(F.greatest(F.expm1("prediction"), F.lit(0)), F.lit(sys.float_info.max))
         return _estimates(self.fitted.transform(examples), estimate)
 
     @staticmethod

@@ -77,8 +77,8 @@ def _k_means(
             continue
         used, nearest = np.unique(squared.argmin(axis=1), return_inverse=True)
         if (nearest == labels).all():
-            break
+            return _Clusters(labels, means, np.linalg.norm(points - means[labels], axis=1))
         labels = nearest
         members = weights * (labels == np.arange(len(used))[:, None])
         means = members @ points / members.sum(axis=1, keepdims=True)
-    return _Clusters(labels, means, np.linalg.norm(points - means[labels], axis=1))
+    raise RuntimeError(f"k-means did not converge in {_MAX_STEPS} steps")

@@ -1,21 +1,21 @@
 """The modelled skills from a job's wording, for postings whose skill tags are missing."""
 
+import sys
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.models.supervised import JobModel, text_tokens
 from jobloom.operators.balance import Lookup
+from jobloom.operators.quantiles import rank_values
 from jobloom.skill_model import SCORED_SKILLS, columns_of
 
 _FLAGS = columns_of(SCORED_SKILLS)
 # Every job holds this token, so its counts are the totals and its weight is the intercept.
 _EVERY_JOB = ""
-_MIN_JOBS = 3
 _PRIOR_JOBS = 20
-_SCORE_STEPS = 1_000
 
 
 @dataclass(frozen=True)
@@ -51,9 +51,7 @@ class SkillTagger(JobModel):
             absent = _log_odds(totals[flag] - tagged, totals["jobs"] - jobs, base_rate)
             own.append(F.when(is_total, prior).otherwise(present - absent).alias(flag))
             shared.append((absent - prior).alias(flag))
-        evidence = counts.filter(is_total | (F.col("jobs") >= _MIN_JOBS)).select(
-            F.inline(F.array(F.struct(*own), F.struct(*shared)))
-        )
+        evidence = counts.select(F.inline(F.array(F.struct(*own), F.struct(*shared))))
         return cls(evidence.groupBy("token").agg(*[F.sum(f).alias(_weight(f)) for f in _FLAGS]))
 
     def predict(self, examples: DataFrame) -> DataFrame:
@@ -72,15 +70,16 @@ class SkillTagger(JobModel):
 
     @staticmethod
     def evaluate(predictions: DataFrame) -> dict[str, float | None]:
-        """The area under the ROC curve, averaged over the skills, from a histogram of scores."""
-        steps = (
-            predictions.dropna(subset=["tagged"])
-            .groupBy("skill", F.floor(F.col("score") * _SCORE_STEPS).alias("step"))
-            .agg(F.sum("tagged").alias("yes"), F.sum(1.0 - F.col("tagged")).alias("no"))
-        )
-        beaten = F.sum("no").over(Window.partitionBy("skill").orderBy("step")) - F.col("no") / 2
-        area = F.try_divide(F.sum(F.col("yes") * F.col("beaten")), F.sum("yes") * F.sum("no"))
-        areas = steps.withColumn("beaten", beaten).groupBy("skill").agg(area.alias("area"))
+        """The exact area under the ROC curve, averaged over the skills."""
+        # Scores crowd at 0 and 1. Their log-odds have the same order and spread over many bands.
+        score, tiny = F.col("score"), sys.float_info.min
+        odds = (F.log(score + tiny) - F.log(1 - score + tiny)).alias("value")
+        known = predictions.dropna(subset=["tagged"]).groupBy("skill", odds)
+        counts = known.agg(F.count("*").alias("n"), F.sum("tagged").cast("double").alias("yes"))
+        rank_sum = F.sum(F.col("yes") * (F.col("below") + F.col("n") / 2))
+        yes, no = F.sum("yes"), F.sum("n") - F.sum("yes")
+        area = F.try_divide(rank_sum - yes * yes / 2, yes * no).alias("area")
+        areas = rank_values(counts, ["skill"]).groupBy("skill").agg(area)
         return areas.agg(F.avg("area").alias("mean_auc")).first().asDict()
 
     def save(self, path: str) -> None:

@@ -20,7 +20,7 @@ class JobModel(ABC):
     @staticmethod
     @abstractmethod
     def examples(jobs: DataFrame) -> DataFrame:
-        """The jobs to predict for, reduced to their ``tokens``, their truth and ``labelled``."""
+        """The jobs to predict for, reduced to their features, their truth and ``labelled``."""
 
     @classmethod
     @abstractmethod

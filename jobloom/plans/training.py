@@ -35,9 +35,10 @@ def train_and_apply(
 
     model_type.fit(learning).save(model_path)
     model = model_type.load(jobs.sparkSession, model_path)
-    quality = model.evaluate(model.predict(examples.filter("held_out")))
+    predictions = materialize(model.predict(examples), "predictions")
+    quality = model.evaluate(predictions.filter("held_out"))
     log.info("%s on held-out jobs: %s", model_type.__name__, quality)
-    return Training(model.predict(examples), quality)
+    return Training(predictions, quality)
 
 
 def apply_saved(model_type: type[JobModel], jobs: DataFrame, model_path: str) -> DataFrame:

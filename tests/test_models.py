@@ -51,13 +51,14 @@ def test_skill_scores_rank_tagged_jobs_first(spark, sample_dir):
     found = predictions.toPandas()
     assert len(found) == 9 * read_jobs(spark, sample_dir).dropna(subset=["job_description"]).count()
     assert found.score.between(0, 1).all()
-    areas = [
-        np.mean(rows.score[rows.tagged == 1].values[:, None] > rows.score[rows.tagged == 0].values)
+    leads = [
+        rows.score[rows.tagged == 1].values[:, None] - rows.score[rows.tagged == 0].values
         for _, rows in found[found.held_out].groupby("skill")
     ]
+    areas = [np.mean(np.sign(lead) + 1) / 2 for lead in leads]
     assert np.mean(areas) >= 0.8
     reported = SkillTagger.evaluate(predictions.filter("held_out"))["mean_auc"]
-    assert reported == pytest.approx(np.mean(areas), abs=0.01)
+    assert reported == pytest.approx(np.mean(areas), abs=1e-4)
 
 
 @pytest.mark.parametrize(
@@ -95,6 +96,19 @@ def test_learning_from_one_job_or_none(spark, tmp_path, model_type, expected):
     assert {row[-1] for row in tuples(train(at()).predictions)} == {None}
 
 
+def test_huge_salaries_are_learned_and_infinite_ones_are_not(spark, tmp_path):
+    pay = F.when(F.col("posting_id") == 1, 500_000.0).otherwise(float("inf"))
+    jobs = jobs_of(spark, [{}, {}]).withColumn("salary_lpa_min", pay)
+    training = train_and_apply(SalaryModel, jobs, str(tmp_path), at(days=1))
+    assert [row[-1] for row in tuples(training.predictions)] == pytest.approx([500_000] * 2)
+
+
+def test_clustering_that_does_not_settle_is_an_error(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(segments, "_MAX_STEPS", 6)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        segments.segment_jobs(read_jobs(spark, awkward_dir))
+
+
 def test_regression_equals_least_squares_on_all_jobs(spark, data_dir):
     features = ["experience_min", *columns_of(SCORED_SKILLS)]
     jobs = sql_result(data_dir, "clean_jobs").to_pandas()
@@ -147,9 +161,26 @@ def test_a_planted_phrase_is_found_and_ordinary_words_are_not(spark):
     assert tuples(found.select("phrase", "mentions")) == [("zeta query", 1)]
 
 
+@pytest.mark.parametrize(
+    ("known_form", "planted"),
+    [
+        ("Tool{} Studio", "Zeta Query Data Flow Suite"),
+        ("tool{} for open data work", "zeta with very many words"),
+    ],
+)
+def test_a_five_word_skill_is_found(spark, known_form, planted):
+    tools = [known_form.format(letter) for letter in "abcdefghij"]
+    rows = [{"job_description": f"We use {tool} daily.", "key_skills": tool} for tool in tools]
+    postings = frame(spark, "postings", [*rows, {"job_description": f"We use {planted} daily."}])
+    known = phrases.known_skills(postings, frame(spark, "skill_terms", []))
+    found = phrases.discover_phrases(postings, known)
+    assert tuples(found.select("phrase")) == [(planted.lower(),)]
+
+
 def test_a_very_long_clause_is_searched_to_its_end(spark):
     postings = frame(spark, "postings", [{"job_description": "word " * 100_000 + "Zeta Query"}])
-    found = phrases.phrase_contexts(postings).filter("phrase = 'zeta query'")
+    found = phrases.phrase_contexts(phrases.clauses_of(postings), [1, 2, 3])
+    found = found.filter("phrase = 'zeta query'")
     assert tuples(found) == [("zeta query", "word X X |", 1)]
 
 
@@ -177,3 +208,25 @@ def test_aliases_need_both_a_like_spelling_and_a_like_use(spark, as_if_large):
         ("ms excel", "excel", "wording"),
         ("powerbi", "power bi", "spacing"),
     }
+
+
+def test_rare_aliases_are_found_among_uncommon_companions(spark):
+    rng = random.Random(5)
+    common = ["".join(rng.choices("bcdfghjkl", k=9)) for _ in range(70)]
+    rows = [", ".join(rng.sample(common, 6)) for _ in range(1500)]
+    rows += ["Geographic Information Systems, Cartography, Surveying"] * 9
+    rows += ["GIS, Cartography, Surveying"] * 3 + ["Geodesy, Lidar, Drones"] * 25
+    rows += ["Geodesi, Lidar, Drones", "Geodeny, Baking, Icing"]
+    jobs = jobs_of(spark, [{"key_skills": text} for text in rows])
+    found = aliases.discover_aliases(jobs, frame(spark, "skill_terms", []))
+    assert set(tuples(found.select("alias", "canonical", "evidence"))) == {
+        ("gis", "geographic information systems", "initials"),
+        ("geodesi", "geodesy", "typo"),
+    }
+
+
+def test_products_of_one_family_are_no_aliases(spark, sample_dir):
+    found = dict(row[:2] for row in tuples(models.skill_alias_discovery(spark, sample_dir)))
+    assert found.items() >= {"powerbi": "power bi", "ms excel": "excel"}.items()
+    products = {"mysql", "postgresql", "pl/sql", "sql server", "aws glue", "azure data factory"}
+    assert not products & set(found)
