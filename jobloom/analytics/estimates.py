@@ -43,11 +43,15 @@ def approx_salary_quantiles(jobs: DataFrame, rank_error: float = 0.001) -> DataF
 
 
 def monthly_summaries(jobs: DataFrame) -> DataFrame:
-    """Per month its number of jobs and HyperLogLog sketches of its URLs, employers and skills."""
+    """Per month its number of jobs and HyperLogLog sketches of its URLs, employers and skills.
+
+    ``deliveries`` holds a checksum of the month's scrapes, by which they are known if they recur.
+    """
     rows = jobs.select(
         utc_month(F.col("scraped_at")).alias("period"),
         _merge_group(),
         F.xxhash64("job_url").alias("url"),
+        F.xxhash64("posting_id", "job_url", "scraped_at").cast("decimal(28,0)").alias("scrape"),
         employer_name(F.col("company")).alias("employer"),
         "skill_list",
     ).select("*", F.posexplode_outer("skill_list").alias("position", "skill"))
@@ -59,21 +63,27 @@ def monthly_summaries(jobs: DataFrame) -> DataFrame:
     }
     partial = rows.groupBy("period", "merge_group").agg(
         F.count_if(once_per_job).alias("jobs"),
+        F.sum(F.when(once_per_job, F.col("scrape"))).alias("checksum"),
         *[F.hll_sketch_agg(value, _HLL_PRECISION).alias(name) for name, value in counted.items()],
     )
-    return merge_summaries(partial)
+    return _united(partial, deliveries=F.array(F.sum("checksum")))
 
 
 def merge_summaries(summaries: DataFrame) -> DataFrame:
     """Unite the summaries that have the same ``period``."""
+    return _united(summaries, deliveries=F.flatten(F.collect_list("deliveries")))
+
+
+def _united(summaries: DataFrame, deliveries: Column) -> DataFrame:
     sketches = [F.hll_union_agg(name).alias(name) for name in DISTINCT_COUNTS]
-    return summaries.groupBy("period").agg(F.sum("jobs").alias("jobs"), *sketches)
+    totals = F.sum("jobs").alias("jobs"), *sketches, deliveries.alias("deliveries")
+    return summaries.groupBy("period").agg(*totals)
 
 
 def distinct_counts(summaries: DataFrame) -> DataFrame:
     """The estimates for each summarised period and, from the summaries alone, for all together."""
     periods = F.explode(F.array("period", F.lit(ALL_PERIODS)))
-    merged = merge_summaries(summaries.withColumn("period", periods))
+    merged = merge_summaries(summaries.withColumn("period", periods)).drop("deliveries")
     return merged.withColumns({name: F.hll_sketch_estimate(name) for name in DISTINCT_COUNTS})
 
 

@@ -1,17 +1,23 @@
 """Monthly sketches that answer distinct counts for any span without rereading the jobs."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from jobloom.analytics.estimates import distinct_counts, monthly_summaries
+from jobloom.analytics.estimates import distinct_counts, merge_summaries, monthly_summaries
+from jobloom.sources.merged_table import MergedTable
+from jobloom.sources.storage import Folder
 
 
 def update_distinct_counts(jobs: DataFrame, path: str) -> DataFrame:
-    """Store a summary for each month of the jobs, and estimate from all stored summaries.
+    """Unite a delivery of jobs with the stored summaries of their months, and estimate from those.
 
-    The summaries of other months stay, so a routine run needs only the months that changed, whole.
+    Late rows add to their month. A delivery that is given again changes nothing; one that only
+    overlaps an earlier one raises ``jobs``, which counts repeats, but none of the estimates.
     """
-    summaries = monthly_summaries(jobs)
-    writer = summaries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("period").parquet(path)
-    stored = jobs.sparkSession.read.schema(summaries.schema).parquet(path)
-    return distinct_counts(stored)
+    table = MergedTable(Folder(jobs.sparkSession, path), merge_summaries)
+    fresh = monthly_summaries(jobs)
+    if table.change_count():
+        merged = table.read().select(F.explode("deliveries").alias("checksum"))
+        fresh = fresh.join(merged, F.col("deliveries")[0] == F.col("checksum"), "anti")
+    table.merge(fresh)
+    return distinct_counts(table.read())

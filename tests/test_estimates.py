@@ -55,15 +55,16 @@ def test_distinct_counts(spark, data_dir):
         assert estimated == pytest.approx([len(urls), len(employers), len(listed)], 0.05, 2)
 
 
-def test_summaries_of_other_months_stay(spark, tmp_path):
+def test_a_late_row_adds_to_its_month_once(spark, tmp_path):
     def update(day, *urls):
         jobs = jobs_of(spark, [{"job_url": url, "scraped_at": at(days=day)} for url in urls])
         return summaries.update_distinct_counts(jobs, str(tmp_path))
 
-    update(0, "a", "b")
-    update(30, "b")
-    expected = [("2025-01", 2, 2, 0, 0), ("2025-02", 2, 2, 0, 0), ("all", 4, 3, 0, 0)]
-    assert_same_rows(update(30, "b", "c"), expected)
+    update(0, *map(str, range(100)))
+    update(30, "0", "new")
+    expected = [("2025-01", 101, 101, 0, 0), ("2025-02", 2, 2, 0, 0), ("all", 103, 102, 0, 0)]
+    assert_same_rows(update(1, "late"), expected)
+    assert_same_rows(update(1, "late"), expected)
 
 
 def test_top_skills(spark, data_dir):
