@@ -7,6 +7,7 @@ from jobloom.analytics.measures import (
     SALARY,
     WEIGHT,
     job_count,
+    listed_skills,
     location_or_unknown,
     mean_salary,
     per_skill,
@@ -14,11 +15,12 @@ from jobloom.analytics.measures import (
     tally,
 )
 from jobloom.analytics.reports import pay_by
-from jobloom.functions.fields import ENTRY
+from jobloom.functions.fields import ENTRY, age_in_days, min_applicants
 from jobloom.functions.skills import asked_labels, skill_group
 from jobloom.operators.balance import Lookup
 from jobloom.operators.keyed import join_null_safe
-from jobloom.operators.quantiles import is_outlier, quantile, quartiles, rank_values
+from jobloom.operators.quantiles import count_values, is_outlier, quantile, quartiles, rank_values
+from jobloom.operators.versions import current_jobs
 from jobloom.skill_model import ADVANCED, BI, CLOUD, CORE, SCORED_SKILLS, columns_of
 from jobloom.sources.storage import checkpoint, materialize
 
@@ -139,3 +141,29 @@ def salary_peer_rank(jobs: DataFrame) -> DataFrame:
     )
     ranks = Lookup.of(places, "salary-ranks").join(salaried, [*PEER_GROUP, SALARY])
     return ranks.select("posting_id", "peers", "pct_rank", "is_outlier")
+
+
+def applicant_competition(jobs: DataFrame) -> DataFrame:
+    """Per level and skill of current jobs, the median applicants a day against the level's."""
+    level = "experience_level"
+    rate = min_applicants(F.col("applicants")) / (age_in_days(F.col("posted_time")) + 1)
+    current = current_jobs(jobs.withColumn("rate", rate), level, "skill_list", "rate")
+    rated = materialize(current.select(level, "skill_list", "rate"), "applicant-rates")
+    cells = checkpoint(tally(listed_skills(rated, level, "rate"), level, "skill", "rate"))
+
+    def medians(counts: DataFrame, *keys: str, name: str) -> DataFrame:
+        return rank_values(counts, keys).groupBy(*keys).agg(quantile(0.5).alias(name))
+
+    pair = [level, "skill"]
+    by_skill = medians(count_values(cells, pair, "rate", F.col(WEIGHT)), *pair, name="median_rate")
+    # There are only four levels.
+    by_level = F.broadcast(medians(count_values(rated, [level], "rate"), level, name="usual"))
+    measured = job_count(cells, F.isnotnull("rate")).alias("measured_jobs")
+    return (
+        cells.groupBy(*pair)
+        .agg(job_count(cells).alias("jobs"), measured)
+        .join(by_skill, pair, "left")
+        .join(by_level, level, "left")
+        .withColumn("competition", F.try_divide("median_rate", "usual"))
+        .drop("usual")
+    )

@@ -2,11 +2,12 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.analytics.comparisons import median_salaries
-from jobloom.analytics.measures import SALARY, listed_skills
+from jobloom.analytics.measures import SALARY, job_count, listed_skills, tally
+from jobloom.functions.dates import utc_date
 from jobloom.functions.fields import employer_name
 from jobloom.functions.page_rules import MIN_DESCRIPTION_LENGTH
 from jobloom.functions.text import fingerprint
@@ -14,9 +15,9 @@ from jobloom.functions.urls import without_query
 from jobloom.operators.balance import Lookup
 from jobloom.operators.graph import star_links, with_component
 from jobloom.operators.similarity import one_edit_links
-from jobloom.operators.versions import current_jobs
+from jobloom.operators.versions import current_jobs, current_jobs_since, merge_current
 from jobloom.skill_model import SCORED_SKILLS, columns_of
-from jobloom.sources.storage import materialize
+from jobloom.sources.storage import checkpoint, materialize
 
 # Endings that state a company's legal form.
 LEGAL_FORMS = (" pvt ltd", " pvt. ltd.", " private limited", " limited", " llp", ", inc.")
@@ -76,8 +77,10 @@ def repost_groups(postings: DataFrame) -> DataFrame:
     signed = F.concat(employer_name(F.col("company")), F.lit("\n"), description)
     wording = F.when(F.length(description) >= MIN_DESCRIPTION_LENGTH, fingerprint(signed))
     page = without_query(F.col("job_url")).alias("page")
-    worded = materialize(postings.select(page, wording.alias("wording")), "wordings").dropna()
-    urls = postings.select("job_url").distinct().select("job_url", page)
+    seen = materialize(postings.select("job_url", wording.alias("wording")).distinct(), "wordings")
+    # The URL keeps the rows distinct, so that salting can tell those of a hot wording apart.
+    worded = seen.select("job_url", page, "wording").dropna()
+    urls = seen.select("job_url").distinct().select("job_url", page)
     linked = with_component(urls, "page", star_links(worded, "wording", "page"))
     grouped = materialize(linked.drop("page"), "linked-urls")
 
@@ -116,3 +119,29 @@ def vacancy_skill_demand(jobs: DataFrame) -> DataFrame:
     ]
     demand = per_vacancy.agg(F.array(*rows).alias("skills")).select(F.inline("skills")).fillna(0)
     return demand.withColumn("overcount", F.try_divide("scrapes", "vacancies"))
+
+
+def vacancy_lifetimes(jobs: DataFrame, grace_days: int = 14) -> DataFrame:
+    """Per level, the Kaplan-Meier estimate of how many ``days`` a group of reposts stays up.
+
+    A vacancy that was scraped within ``grace_days`` of the table's last day may still be open, so
+    it counts as at risk for as long as it was seen, but not as closed.
+    """
+    urls = current_jobs_since(jobs, "experience_level").join(repost_groups(jobs), "job_url")
+    vacancies = merge_current(urls.withColumn("job_url", F.col("group_url")))
+    last_seen = utc_date(F.col("scraped_at"))
+    days = F.datediff(last_seen, utc_date(F.col("first_scraped_at"))).alias("days")
+    spans = checkpoint(tally(vacancies, "experience_level", days, last_seen.alias("last_seen")))
+
+    unseen_for = F.datediff(spans.agg(F.max("last_seen")).scalar(), "last_seen")
+    ends = spans.withColumn("is_closed", unseen_for > grace_days)
+    counts = ends.groupBy("experience_level", "days").agg(
+        job_count(ends, F.col("is_closed")).alias("closed"),
+        job_count(ends, ~F.col("is_closed")).alias("still_open"),
+    )
+    level = Window.partitionBy("experience_level")
+    at_risk = F.sum(F.col("closed") + F.col("still_open")).over(level.orderBy(F.desc("days")))
+    survival = F.product(1 - F.col("closed") / F.col("at_risk")).over(level.orderBy("days"))
+    return counts.withColumn("at_risk", at_risk).select(
+        "experience_level", "days", "at_risk", "closed", "still_open", survival.alias("survival")
+    )

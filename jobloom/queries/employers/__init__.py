@@ -24,3 +24,8 @@ def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def vacancy_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each skill's demand in scrapes, advertisements and real vacancies, to see the overcount."""
     return employers.vacancy_skill_demand(read_jobs(spark, data_dir))
+
+
+def vacancy_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long vacancies stay advertised per level, across reposts and allowing for open ones."""
+    return employers.vacancy_lifetimes(read_jobs(spark, data_dir))

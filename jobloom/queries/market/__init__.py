@@ -49,3 +49,8 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def salary_group_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% bootstrap intervals for the mean salary of the SQL and Python groups."""
     return estimates.salary_group_intervals(read_jobs(spark, data_dir))
+
+
+def applicant_competition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which skills draw many or few applicants a day at each level: supply beside demand."""
+    return comparisons.applicant_competition(read_jobs(spark, data_dir))
