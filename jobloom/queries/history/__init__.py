@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from jobloom.analytics import trends
 from jobloom.operators import versions
 from jobloom.plans import current_jobs
+from jobloom.plans.daily_refresh import CrawlStore
 from jobloom.queries.inputs import read_jobs, read_postings
 from jobloom.sources.storage import scratch_folder
+from jobloom.sources.tables import read_table
 
 
 def upsert_current_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +30,10 @@ def weekly_skill_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_jobs_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many advertisements were open on each day in each city."""
     return trends.open_jobs_by_day(read_jobs(spark, data_dir))
+
+
+def daily_crawl_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's jobs, changes, waiting listings and median pay, kept up delivery by delivery."""
+    store = CrawlStore(scratch_folder(spark, "daily"))
+    store.take_in_backlog(*[read_table(spark, data_dir, t) for t in ("listings", "detail_pages")])
+    return store.days()
