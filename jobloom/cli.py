@@ -7,7 +7,9 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from jobloom.analytics.reports import missing_salary_as_zero
 from jobloom.models.level import LevelModel
 from jobloom.models.salary import SalaryModel
 from jobloom.models.skill_tagger import SkillTagger
@@ -15,9 +17,11 @@ from jobloom.operators.cleaning import clean_jobs
 from jobloom.plans import (
     chart_data,
     current_jobs,
+    daily_refresh,
     dashboard,
     end_to_end,
     ingest,
+    publication,
     report_suite,
     stages,
     summaries,
@@ -26,10 +30,10 @@ from jobloom.plans import (
 from jobloom.queries.catalog import all_queries
 from jobloom.session import job_session
 from jobloom.sources.csv_files import read_delivered_files
-from jobloom.sources.database import CatalogTable, JdbcTable, TableTarget
+from jobloom.sources.database import CatalogTable, JdbcTable, MissingTableError, TableTarget
 from jobloom.sources.schemas import JOB, MissingColumnsError
 from jobloom.sources.storage import Folder
-from jobloom.sources.tables import FORMATS, read_declared, read_input
+from jobloom.sources.tables import FORMATS, read_declared, read_input, read_loaded
 from jobloom.sources.text_form import NULL_WORDS
 from jobloom.streaming import crawl, jobs
 from jobloom.streaming.runtime import read_stream
@@ -58,7 +62,7 @@ _ARGUMENTS = {
     "listings": {"help": "the listings"},
     "detail_pages": {"help": "Parquet table of stored detail pages"},
     "postings": {"help": "the raw postings"},
-    "jobs": {"help": "the cleaned jobs"},
+    "jobs": {"help": "the cleaned jobs: a location, or a table's name in the catalog or database"},
     "files": {"help": "Parquet table of delivered files, or with --folder a folder of CSV files"},
     "data_dir": {"help": "folder that holds the input tables as <name>.parquet"},
     "work_dir": {"help": "folder for the stages' outputs; give it again to continue a stopped run"},
@@ -80,7 +84,7 @@ _ARGUMENTS = {
     "--table-path": {"help": "where the catalog keeps the table (default: the warehouse)"},
     "--jdbc": {"type": Path, "help": "TOML file with the url and login of a database to use"},
     "--interval": {"help": "such as '1 minute'; without it, work off what has arrived and end"},
-    "--max-lateness": {"help": "such as '30 days': forget older rows when looking for repeats"},
+    "--publish": {"action": "store_true", "help": "write all reports, charts and panels instead"},
     "--files-per-batch": {"type": int, "help": "the most files to take into one batch"},
     "--held-out-from": {
         "type": _utc_instant,
@@ -88,6 +92,7 @@ _ARGUMENTS = {
         "help": "advertisements first seen from this ISO date on only measure the model",
     },
 }
+_SOURCE = ("--format", "--jdbc")
 _TARGET = ("--table", "--table-path", "--jdbc")
 
 _Action = Callable[[SparkSession, Namespace], None]
@@ -116,6 +121,15 @@ def _cleaned(spark: SparkSession, args: Namespace) -> DataFrame:
     return clean_jobs(read_declared(spark, args.postings, "postings"))
 
 
+def _stored_jobs(spark: SparkSession, args: Namespace, needed: StructType = JOB) -> DataFrame:
+    """The jobs to report on. Under the legacy rules a missing salary counts as 0."""
+    if args.jdbc:
+        stored = read_loaded(spark, JdbcTable.from_file(args.jdbc, args.jobs), needed)
+    else:
+        stored = read_input(spark, args.jobs, needed, args.format)
+    return missing_salary_as_zero(stored) if vars(args).get("compat") else stored
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         Folder(result.sparkSession, args.output).store(result)
@@ -151,37 +165,45 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     stages.load_jobs_table(spark, args.jobs, _target(args))
 
 
-@_command("report", "jobs", "output", "--format", "--compat")
+@_command("report", "jobs", "output", *_SOURCE, "--compat")
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Answer the standing questions on demand and pay, one table each."""
-    results = report_suite.report_on_stored_jobs(spark, args.jobs, args.format, args.compat)
+    results = report_suite.run_reports(_stored_jobs(spark, args, report_suite.ANALYTIC_SCHEMA))
     Folder(spark, args.output).store_each(results)
 
 
-@_command("sql", "jobs", "statement", "--format", "--label-headers", "--output")
+@_command("sql", "jobs", "statement", *_SOURCE, "--compat", "--label-headers", "--output")
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Answer a question of your own in SQL."""
-    cleaned = read_input(spark, args.jobs, JOB, args.format)
-    _deliver(report_suite.ask(cleaned, args.statement, args.label_headers), args)
+    _deliver(report_suite.ask(_stored_jobs(spark, args), args.statement, args.label_headers), args)
 
 
-@_command("explore", "jobs", "output", "--format")
+@_command("explore", "jobs", "output", *_SOURCE)
 def _explore(spark: SparkSession, args: Namespace) -> None:
     """Write a preview and the table behind each exploratory chart."""
-    tables = chart_data.explore_stored_jobs(spark, args.jobs, args.format)
-    Folder(spark, args.output).store_each(tables)
+    Folder(spark, args.output).store_each(chart_data.explore(_stored_jobs(spark, args)))
 
 
-@_command("dashboard", "jobs", "output", "--format")
+@_command("dashboard", "jobs", "output", *_SOURCE, "--compat")
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the dashboard's panel table."""
-    dashboard.refresh(read_input(spark, args.jobs, JOB, args.format), args.output)
+    dashboard.refresh(_stored_jobs(spark, args), args.output)
+
+
+@_command("publish", "output", *_TARGET, "--compat")
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Write all reports, charts and panels from the loaded table, and store its two views."""
+    publication.publish_from_table(spark, _target(args), args.output, args.compat)
 
 
-@_command("run", "data_dir", "work_dir", *_TARGET)
+@_command("run", "data_dir", "work_dir", *_TARGET, "--compat", "--publish")
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run all stages, from stored pages to the report on pay."""
-    end_to_end.pages_to_report(spark, args.data_dir, args.work_dir, _target(args)).report.show()
+    settings = (spark, args.data_dir, args.work_dir, _target(args), args.compat)
+    if args.publish:
+        end_to_end.pages_to_publication(*settings)
+    else:
+        end_to_end.pages_to_report(*settings).report.show()
 
 
 @_command("ingest", "files", "store", "--folder", "--output")
@@ -205,6 +227,19 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
         _deliver(table.read(), args)
 
 
+@_command("refresh", "listings", "detail_pages", "store", "--output")
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Take in one delivery of cards and pages; update the jobs, queue and daily figures."""
+    store = daily_refresh.CrawlStore(Folder(spark, args.store))
+    cards = read_declared(spark, args.listings, "listings")
+    store.take_in(cards, read_declared(spark, args.detail_pages, "detail_pages"))
+    if args.output:
+        tables = {"days": store.days(), "jobs": store.jobs(), "queue": store.queue()}
+        Folder(spark, args.output).store_each(tables)
+    else:
+        store.days().orderBy("day", ascending=False).show()
+
+
 @_command("summarise", "postings", "store", "--output")
 def _summarise(spark: SparkSession, args: Namespace) -> None:
     """Update the monthly sketches and show the distinct counts that they give."""
@@ -248,7 +283,7 @@ def _stream_result(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     job_type = STREAMS[args.command.removeprefix("stream-")]
-    job = job_type(Folder(spark, args.store), args.max_lateness)
+    job = job_type(Folder(spark, args.store))
     paths = vars(args)
     inputs = [read_stream(spark, paths[name], name, args.files_per_batch) for name in job.streamed]
     inputs += [read_declared(spark, paths[name], name) for name in job.fixed]
@@ -256,7 +291,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
-    shared = ("store", "--interval", "--files-per-batch", "--max-lateness")
+    shared = ("store", "--interval", "--files-per-batch")
     streams = {
         f"stream-{name}": (_stream, _summary(job), (*job.streamed, *job.fixed, *shared))
         for name, job in STREAMS.items()
@@ -286,5 +321,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("jobloom").setLevel(logging.INFO)
     try:
         args.action(job_session(), args)
-    except MissingColumnsError as error:
+    except (MissingColumnsError, MissingTableError) as error:
         parser.error(str(error))

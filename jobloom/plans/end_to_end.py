@@ -3,11 +3,13 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.analytics.reports import pay_by_level_and_skill_group
+from jobloom.analytics.reports import missing_salary_as_zero, pay_by_level_and_skill_group
 from jobloom.operators import cleaning, details, listings
+from jobloom.plans.publication import Publication, publish_from_table
 from jobloom.plans.stages import counting, replace_text_table
 from jobloom.sources.database import TableTarget
 from jobloom.sources.storage import Folder
@@ -16,29 +18,31 @@ from jobloom.sources.text_form import from_text
 
 log = logging.getLogger(__name__)
 
-_FINISHED = "_FINISHED_ROWS_"
-
 
 @dataclass
 class Stages:
-    """Stage outputs as Parquet under one folder, each marked with its row count once complete."""
+    """Stage outputs as Parquet under one folder, each marked with its row count once complete.
+
+    The marker also names the ``rules``, so an output that was made under others doesn't count.
+    """
 
     folder: Folder
+    rules: str
     row_counts: dict[str, int] = field(default_factory=dict)
     computed: list[str] = field(default_factory=list)
 
     def run(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """A stage's rows: as stored if it and all stages before it had finished, else made anew."""
-        output = self.folder / name
-        markers = output.names(f"{_FINISHED}*")
+        output, finished = self.folder / name, f"_FINISHED_{self.rules}_ROWS_"
+        markers = output.names(f"{finished}*")
         if markers and not self.computed:
-            self.row_counts[name] = int(markers[0].removeprefix(_FINISHED))
+            self.row_counts[name] = int(markers[0].removeprefix(finished))
             log.info("stage %s was finished before, with %d rows", name, self.row_counts[name])
             return output.spark.read.parquet(output.path)
 
         counted, row_count = counting(compute())
         rows = output.store(counted)
-        output.mark(f"{_FINISHED}{row_count()}")
+        output.mark(f"{finished}{row_count()}")
         self.row_counts[name] = row_count()
         self.computed.append(name)
         log.info("stage %s finished with %d rows", name, self.row_counts[name])
@@ -51,21 +55,41 @@ class Run:
     stages: Stages
 
 
-def pages_to_report(spark: SparkSession, data_dir: str, work_dir: str, target: TableTarget) -> Run:
-    """Harvest, extract, clean, load and report pay by experience level and skill group.
-
-    Running it again with the same ``work_dir`` continues a stopped run; new pages need a new one.
-    """
-    stages = Stages(Folder(spark, work_dir))
+def _jobs_from_pages(
+    spark: SparkSession, data_dir: str, work_dir: str, compat: bool
+) -> tuple[DataFrame, Stages]:
+    stages = Stages(Folder(spark, work_dir), "LEGACY" if compat else "CURRENT")
     runs, search_pages, detail_pages = (
         read_table(spark, data_dir, name) for name in ("crawl_runs", "search_pages", "detail_pages")
     )
     listed = stages.run("listings", lambda: listings.harvest(search_pages, runs))
-    stages.run("failures", lambda: details.failures(listed, detail_pages))
-    postings = stages.run("postings", lambda: details.postings_of(listed, detail_pages))
-    jobs = stages.run("jobs", lambda: cleaning.clean_jobs(postings))
+    extraction = cache(lambda: details.extract(listed, detail_pages, compat))
+    stages.run("failures", lambda: extraction().failures)
+    postings = stages.run("postings", lambda: extraction().postings)
+    return stages.run("jobs", lambda: cleaning.clean_jobs(postings, compat=compat)), stages
+
+
+def pages_to_report(
+    spark: SparkSession, data_dir: str, work_dir: str, target: TableTarget, compat: bool = False
+) -> Run:
+    """Harvest, extract, clean, load and report pay by experience level and skill group.
+
+    Running it again with the same ``work_dir`` continues a stopped run; new pages need a new one.
+    With ``compat`` every stage follows the legacy rules.
+    """
+    jobs, stages = _jobs_from_pages(spark, data_dir, work_dir, compat)
 
     def load_and_report() -> DataFrame:
-        return pay_by_level_and_skill_group(from_text(replace_text_table(jobs, target)))
+        loaded = from_text(replace_text_table(jobs, target))
+        return pay_by_level_and_skill_group(missing_salary_as_zero(loaded) if compat else loaded)
 
     return Run(stages.run("report", load_and_report), stages)
+
+
+def pages_to_publication(
+    spark: SparkSession, data_dir: str, work_dir: str, target: TableTarget, compat: bool = False
+) -> Publication:
+    """Like ``pages_to_report``, but publish all reports, charts and panels under ``work_dir``."""
+    jobs, stages = _jobs_from_pages(spark, data_dir, work_dir, compat)
+    replace_text_table(jobs, target)
+    return publish_from_table(spark, target, (stages.folder / "published").path, compat)

@@ -9,28 +9,14 @@ from pyspark.sql.types import StructType
 from jobloom.analytics import reports
 from jobloom.analytics.measures import SALARY, tally, union_all
 from jobloom.functions.skills import skill_group
-from jobloom.skill_model import (
-    ADVANCED,
-    CLOUD,
-    CORE,
-    DATA_VISUALIZATION,
-    LAYERS,
-    MACHINE_LEARNING,
-    PAY_TOOLS,
-    SCORED_SKILLS,
-    columns_of,
-)
+from jobloom.skill_model import ADVANCED, CLOUD, CORE, MACHINE_LEARNING, PAY_TOOLS, columns_of
 from jobloom.sources.schemas import JOB
 from jobloom.sources.storage import checkpoint
 from jobloom.sources.tables import read_input
 from jobloom.sources.text_form import with_label_headers
+from jobloom.sources.text_views import ANALYTIC_COLUMNS
 
-ANALYTIC_COLUMNS = (
-    "experience_level",
-    SALARY,
-    *columns_of((*SCORED_SKILLS, DATA_VISUALIZATION)),
-    *columns_of(LAYERS),
-)
+ANALYTIC_SCHEMA = StructType([JOB[name] for name in ANALYTIC_COLUMNS])
 
 REPORTS = {
     "total_jobs": reports.total_jobs,
@@ -81,13 +67,9 @@ def run_reports(jobs: DataFrame) -> dict[str, DataFrame]:
     return {name: report(cells) for name, report in REPORTS.items()}
 
 
-def report_on_stored_jobs(
-    spark: SparkSession, location: str, input_format: str = "parquet", compat: bool = False
-) -> dict[str, DataFrame]:
-    """``run_reports`` on a stored jobs table. With ``compat`` a missing salary counts as 0."""
-    needed = StructType([JOB[name] for name in ANALYTIC_COLUMNS])
-    jobs = read_input(spark, location, needed, input_format)
-    return run_reports(reports.missing_salary_as_zero(jobs) if compat else jobs)
+def report_on_stored_jobs(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    """``run_reports`` on a Parquet table of jobs."""
+    return run_reports(read_input(spark, location, ANALYTIC_SCHEMA))
 
 
 def _labelled(name: str, result: DataFrame, *values: str) -> DataFrame:

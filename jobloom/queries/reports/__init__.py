@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.analytics import insights, reports
-from jobloom.plans import dashboard, end_to_end, report_suite
+from jobloom.analytics.measures import union_all
+from jobloom.operators.cleaning import published_jobs
+from jobloom.plans import dashboard, end_to_end, publication, report_suite, stages
 from jobloom.queries.inputs import read_jobs, store_jobs
-from jobloom.sources.database import CatalogTable
+from jobloom.sources.database import CatalogTable, serverless_table
 from jobloom.sources.storage import scratch_folder
 
 
@@ -151,3 +153,22 @@ def pages_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "run")
     target = CatalogTable("jobs", (work / "table").path)
     return end_to_end.pages_to_report(spark, data_dir, work.path, target).report
+
+
+def pages_to_compat_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All report and chart figures from the stored pages, under the legacy rules at every stage."""
+    work = scratch_folder(spark, "run")
+    target = CatalogTable("jobs", (work / "table").path)
+    published = end_to_end.pages_to_publication(spark, data_dir, work.path, target, compat=True)
+    return published.report_figures().union(published.chart_figures())
+
+
+def database_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All report, chart and dashboard figures, from the all-text table in a database."""
+    work = scratch_folder(spark, "publication")
+    target = serverless_table(work / "database")
+    stages.replace_text_table(published_jobs(read_jobs(spark, data_dir)), target)
+    published = publication.publish_from_table(spark, target, work.path)
+    return union_all(
+        [published.report_figures(), published.chart_figures(), published.panel_figures()]
+    )

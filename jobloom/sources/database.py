@@ -1,41 +1,87 @@
-"""Targets for the all-text jobs table: Spark's catalog or a JDBC database."""
+"""Homes for the all-text jobs table: Spark's catalog or a JDBC database."""
 
 import tomllib
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Protocol, Self
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+from jobloom.sources.storage import Folder, is_one_process
+from jobloom.sources.text_views import VIEW_NAMES, has_view_columns, view_definitions
+
+
+class MissingTableError(LookupError):
+    """A table that a job reads hasn't been loaded."""
 
 
 class TableTarget(Protocol):
+    name: str
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Drop the table, create it with the frame's columns, fill it and return its content."""
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table as it was loaded, by this process or by another."""
+
+    def store_views(self, spark: SparkSession) -> None:
+        """Create or replace ``job_analytics`` and ``skill_salary`` where the table is kept."""
+
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """A Parquet table in the session's catalog, stored at ``path`` or else in the warehouse."""
+    """A Parquet table in the session's catalog, stored at ``path`` or else in the warehouse.
+
+    The location is always stated. A catalog without a metastore is empty in every new process, and
+    would refuse to create a managed table where an earlier process has left one.
+    """
 
     name: str = "jobs"
     path: str | None = None
 
     def replace(self, rows: DataFrame) -> DataFrame:
         spark = rows.sparkSession
-        # A bare name would resolve to a temporary view of that name first.
-        name = self.name if "." in self.name else f"`{spark.catalog.currentDatabase()}`.{self.name}"
-        location = {"path": self.path} if self.path else {}
-        rows.write.saveAsTable(name, format="parquet", mode="overwrite", **location)
+        name, path = self._full_name(spark), self._location(spark)
+        rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=path)
         return spark.table(name)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        name, path = self._full_name(spark), self._location(spark)
+        if spark.catalog.tableExists(name):
+            return spark.table(name)
+        if not Folder(spark, path).exists():
+            raise MissingTableError(f"there is no table {self.name} in the catalog or at {path}")
+        return spark.catalog.createTable(name, path, "parquet")
+
+    def store_views(self, spark: SparkSession) -> None:
+        """They outlive the session if the catalog has a metastore."""
+        columns, table = self.read(spark).columns, self._full_name(spark)
+        for view, query in view_definitions(table, columns, "`{}`".format, "DOUBLE({})").items():
+            spark.sql(f"CREATE OR REPLACE VIEW {self._database(spark)}.{view} AS {query}")
+
+    def _database(self, spark: SparkSession) -> str:
+        return self.name.rpartition(".")[0] or f"`{spark.catalog.currentDatabase()}`"
+
+    def _full_name(self, spark: SparkSession) -> str:
+        """A bare name would resolve to a temporary view of that name first."""
+        return f"{self._database(spark)}.{self.name.rpartition('.')[2]}"
+
+    def _location(self, spark: SparkSession) -> str:
+        home = Folder(spark, spark.catalog.getDatabase(self._database(spark)).locationUri)
+        return self.path or (home / self.name.rpartition(".")[2].strip("`").lower()).path
+
 
 @dataclass(frozen=True)
 class JdbcTable:
     """A table in an external database. The login comes from the caller, through ``properties``.
 
-    An all-text table has no column that Spark could split a read by. To read a large one back in
-    parallel, give ``read_predicates``: conditions in the database's SQL that cover each row once.
+    An all-text table has no key to split a read by, so ``max_connections`` readers share out the
+    rows by the length of their texts. ``read_predicates`` may name a better split: conditions in
+    the database's SQL that cover each row once.
     """
 
     url: str = field(repr=False)
@@ -43,7 +89,7 @@ class JdbcTable:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
     batch_size: int = 10_000
-    read_predicates: Sequence[str] = ("1 = 1",)
+    read_predicates: Sequence[str] = ()
 
     @classmethod
     def from_file(cls, path: Path, name: str) -> Self:
@@ -51,8 +97,81 @@ class JdbcTable:
         return cls(name=name, **tomllib.loads(path.read_text(encoding="utf-8")))
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        properties = dict(self.properties)
+        """Stored views are set aside meanwhile, as some databases won't drop a table under them."""
+        spark = rows.sparkSession
+        had_views = self._drop_views(spark)
         writer = rows.write.options(numPartitions=self.max_connections, batchsize=self.batch_size)
-        writer.jdbc(self.url, self.name, mode="overwrite", properties=properties)
-        reader, predicates = rows.sparkSession.read, list(self.read_predicates)
-        return reader.jdbc(self.url, self.name, predicates=predicates, properties=properties)
+        writer.jdbc(self.url, self.name, mode="overwrite", properties=dict(self.properties))
+        if had_views and has_view_columns(rows.columns):
+            self.store_views(spark)
+        return self.read(spark)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        if not self._exists(spark, self.name):
+            raise MissingTableError(f"the database has no table {self.name}")
+        # Not every database can compare long text columns, so Spark does the filtering.
+        properties = {"pushDownPredicate": "false", "fetchsize": str(self.batch_size)}
+        properties |= self.properties
+        columns = spark.read.jdbc(self.url, self.name, properties=properties).columns
+        quote, parts = self._quoter(spark), self.max_connections
+        length = " + ".join(f"COALESCE(LENGTH({quote(column)}), 0)" for column in columns)
+        by_length = [f"MOD({length}, {parts}) = {part}" for part in range(parts)]
+        predicates = list(self.read_predicates) or by_length
+        return spark.read.jdbc(self.url, self.name, predicates=predicates, properties=properties)
+
+    def store_views(self, spark: SparkSession) -> None:
+        # Derby has a function for this and no such cast.
+        is_derby = self.url.startswith("jdbc:derby")
+        double = "DOUBLE({})" if is_derby else "CAST({} AS DOUBLE PRECISION)"
+        views = view_definitions(self.name, self.read(spark).columns, self._quoter(spark), double)
+        self._drop_views(spark)
+        self._execute(spark, [f"CREATE VIEW {self._view(v)} AS {sql}" for v, sql in views.items()])
+
+    def _view(self, view: str) -> str:
+        """The views of the table ``jobs`` have plain names; another's begin with its name."""
+        schema, dot, table = self.name.rpartition(".")
+        return f"{schema}{dot}{view}" if table.lower() == "jobs" else f"{self.name}_{view}"
+
+    def _drop_views(self, spark: SparkSession) -> bool:
+        stored = [view for view in map(self._view, VIEW_NAMES) if self._exists(spark, view)]
+        self._execute(spark, [f"DROP VIEW {view}" for view in stored])
+        return bool(stored)
+
+    def _dialect(self, spark: SparkSession) -> JavaObject:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _quoter(self, spark: SparkSession) -> Callable[[str], str]:
+        return self._dialect(spark).quoteIdentifier
+
+    @contextmanager
+    def _connection(self, spark: SparkSession, table: str) -> Iterator[tuple[JavaObject, ...]]:
+        """A connection made as Spark makes its own, and its options. PySpark can only query."""
+        settings = {**self.properties, "url": self.url, "dbtable": table}
+        options = _jdbc(spark).JdbcOptionsInWrite(spark._jvm.PythonUtils.toScalaMap(settings))
+        with closing(self._dialect(spark).createConnectionFactory(options).apply(-1)) as connection:
+            yield connection, options
+
+    def _exists(self, spark: SparkSession, table: str) -> bool:
+        with self._connection(spark, table) as (connection, options):
+            return _jdbc(spark).JdbcUtils.tableExists(connection, options)
+
+    def _execute(self, spark: SparkSession, statements: Sequence[str]) -> None:
+        with self._connection(spark, self.name) as (connection, _):
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+
+
+def serverless_table(folder: Folder, name: str = "jobs") -> TableTarget:
+    """A table in a folder, for those who have no database server.
+
+    That is Spark's bundled Derby, embedded. Only one process at a time can open it, so on a cluster
+    or on remote storage the catalog takes its place.
+    """
+    location = urlsplit(folder.path)
+    if is_one_process(folder.spark) and location.scheme in ("", "file"):
+        return JdbcTable(f"jdbc:derby:{location.path};create=true", name)
+    return CatalogTable(name, folder.path)
+
+
+def _jdbc(spark: SparkSession) -> JavaObject:
+    return spark._jvm.org.apache.spark.sql.execution.datasources.jdbc

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from jobloom.sources.csv_files import read_csv
+from jobloom.sources.database import CatalogTable, TableTarget
 from jobloom.sources.schemas import TABLES, require_columns
 from jobloom.sources.text_form import from_text, with_column_headers
 
@@ -26,6 +27,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_declared(spark, table_path(data_dir, name), name)
 
 
+def read_loaded(spark: SparkSession, table: TableTarget, schema: StructType) -> DataFrame:
+    """A catalog or database table, checked to have the needed columns, and typed if all text."""
+    return _typed(table.read(spark), schema, table.name)
+
+
+def _typed(table: DataFrame, schema: StructType, name: str) -> DataFrame:
+    frame = with_column_headers(table)
+    require_columns(frame, schema, name)
+    return from_text(frame) if all(kind == "string" for _, kind in frame.dtypes) else frame
+
+
 def read_input(
     spark: SparkSession,
     location: str,
@@ -40,14 +52,13 @@ def read_input(
     if input_format == "csv":
         return read_csv(spark, location, schema, null_words)
     if input_format == "table":
-        frame = with_column_headers(spark.table(location))
-        if all(kind == "string" for _, kind in frame.dtypes):
-            frame = from_text(frame)
-    elif input_format == "parquet":
-        stored = spark.read.parquet(location).schema
-        fields = [schema[field.name] if field.name in schema.names else field for field in stored]
-        frame = spark.read.schema(StructType(fields)).parquet(location)
-    else:
+        if spark.catalog.tableExists(location):
+            return _typed(spark.table(location), schema, location)
+        return read_loaded(spark, CatalogTable(location), schema)
+    if input_format != "parquet":
         raise ValueError(f"unknown input format {input_format!r}; choose one of {FORMATS}")
+    stored = spark.read.parquet(location).schema
+    fields = [schema[field.name] if field.name in schema.names else field for field in stored]
+    frame = spark.read.schema(StructType(fields)).parquet(location)
     require_columns(frame, schema, location)
     return frame

@@ -1,15 +1,20 @@
 """The commands, chained as a scheduler would run them."""
 
+import os
 import shlex
+import subprocess
+import sys
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from jobloom.cli import main
 from jobloom.queries.catalog import all_queries
+from jobloom.sources.database import JdbcTable
 from jobloom.sources.tables import table_path
 from tests.slow_pages import Crawl
-from tests.support import assert_same_rows, sql_result, write_tables
+from tests.support import assert_same_rows, sql_result, tuples, write_tables
 
 
 @pytest.fixture
@@ -42,6 +47,7 @@ def test_the_stages_hand_over_through_csv(run, stored, awkward_dir, tmp_path, ca
     companies = {card[5]: card[1] for card in crawl.harvest_listings()}
     postings = crawl.postings(companies)
     assert f"saved {len(companies)} job URLs" in caplog.text
+    assert f"read {len(postings)} postings with 10 columns" in caplog.text
     assert f"saved {len(postings)} jobs with 31 columns" in caplog.text
     assert stored("failures").count() == len(companies) - len(postings)
     expected_dir = write_tables(tmp_path / "expected", postings=postings)
@@ -60,6 +66,13 @@ def test_compat_reproduces_the_legacy_figures(run, stored, awkward_dir):
     by_level = [(r["item"], r["avg_salary"]) for r in legacy if r["report"] == "salary_by_level"]
     assert_same_rows(stored("reports/salary_by_level"), by_level)
 
+    by_skill = [(r["item"], r["avg_salary"]) for r in legacy if r["report"] == "salary_by_skill"]
+    run("sql /jobs 'SELECT * FROM skill_salary' --compat --output /answer")
+    assert_same_rows(stored("answer"), by_skill)
+    run("dashboard /jobs /panels --compat")
+    panel = stored("panels").filter("panel = 'skill_vs_salary'")
+    assert_same_rows(panel.select("item", "salary"), by_skill)
+
 
 def test_own_sql_may_name_skills_by_their_labels(run, stored, awkward_dir):
     run("clean @postings /jobs --format parquet")
@@ -79,6 +92,51 @@ def test_the_database_login_comes_from_a_file(spark, run, tmp_path):
     assert spark.read.jdbc(url, "jobs").count() == 600
 
 
+def test_reports_and_stored_views_come_from_the_database(spark, run, stored, awkward_dir, tmp_path):
+    url = "jdbc:derby:memory:reported;create=true"
+    (tmp_path / "database.toml").write_text(f'url = "{url}"')
+    run("clean @postings /jobs --format parquet --label-headers")
+    run("load /jobs --jdbc /database.toml")
+    sizes = JdbcTable(url).read(spark).selectExpr("spark_partition_id() AS part").groupBy("part")
+    assert [0 < count < 150 for _, count in tuples(sizes.count())] == [True] * 8
+
+    run("report jobs /reports --jdbc /database.toml")
+    run("publish /all --jdbc /database.toml")
+    for output, query in [
+        ("reports/salary_by_level", "salary_by_level"),
+        ("all/reports/salary_by_level", "salary_by_level"),
+        ("all/charts/salary_histogram", "salary_histogram"),
+        ("all/panels", "dashboard_refresh"),
+    ]:
+        assert_same_rows(stored(output), sql_result(awkward_dir, query))
+    pay = spark.read.jdbc(url, "skill_salary")
+    assert_same_rows(pay, sql_result(awkward_dir, "view_skill_salary"))
+
+    write_tables(tmp_path / "next", postings=[{"key_skills": "SQL", "experience": "1 year"}])
+    run("clean /next/postings.parquet /jobs --format parquet")
+    run("load /jobs --jdbc /database.toml")
+    (job,) = spark.read.jdbc(url, "job_analytics").collect()
+    assert (job.experience_level, job.salary_lpa_min, job.has_sql) == ("Entry", None, 1)
+
+
+def test_new_processes_replace_the_table_that_earlier_ones_left(run, awkward_dir, tmp_path):
+    def in_a_new_process(*arguments):
+        environment = os.environ | {"PYTHONPATH": str(Path(__file__).parents[1])}
+        command = [sys.executable, "-m", "jobloom", *arguments]
+        subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=300)
+        return pq.read_table(tmp_path / "spark-warehouse" / "jobs")
+
+    for header in ("a,b", "c,d"):
+        (tmp_path / "jobs.csv").write_text(f"{header}\n1,2\n")
+        assert in_a_new_process("load", "jobs.csv").to_pylist() == [dict(zip(header[::2], "12"))]
+
+    run("run @ /work --table stopped_jobs")
+    (marker,) = (tmp_path / "work" / "report").glob("_FINISHED*")
+    marker.unlink()
+    assert in_a_new_process("run", awkward_dir, "work").num_columns == 31
+    assert marker.exists()
+
+
 def test_commands_that_keep_a_store(run, stored, awkward_dir, capsys):
     run("merge @postings /current --output /snapshot")
     assert_same_rows(stored("snapshot"), sql_result(awkward_dir, "upsert_current_jobs"))
@@ -120,6 +178,7 @@ def test_queries_are_listed_and_run_by_name(run, stored, capsys):
     ("line", "message"),
     [
         ("query nothing @", "no query 'nothing'"),
+        ("publish /all --table unloaded", "no table unloaded"),
         ("clean @listings /jobs --format parquet", "lacks the column(s) salary"),
     ],
 )

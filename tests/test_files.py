@@ -129,6 +129,10 @@ def test_the_catalog_table_is_replaced_and_reads_back_typed(spark, tmp_path):
     stages.replace_text_table(jobs, target)
     assert_same_rows(read_input(spark, "replaced_jobs", JOB, "table"), jobs)
 
+    spark.sql("DROP TABLE replaced_jobs")
+    target.store_views(spark)
+    assert dict(tuples(spark.table("default.skill_salary").dropna())) == {"SQL": 3}
+
 
 def test_the_jdbc_table_is_replaced(spark, awkward_dir):
     halves = ['LENGTH("posting_id") < 3', 'LENGTH("posting_id") >= 3']

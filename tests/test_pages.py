@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from jobloom.operators import details
+from jobloom.operators import details, page_scan
 from jobloom.queries.catalog import all_queries
 from tests.slow_pages import Crawl, read_detail_page
-from tests.support import assert_same_rows, frame, records, sql_result, write_tables
+from tests.support import assert_same_rows, frame, records, sql_result, tuples, write_tables
 
 QUERIES = all_queries()
 
@@ -50,6 +50,24 @@ def test_all_stages_equal_brute_force(spark, data_dir, tmp_path):
     assert_same_rows(QUERIES["pages_to_report"](spark, data_dir), expected)
 
 
+def test_the_legacy_rules_reach_every_stage(spark, sample_dir, tmp_path):
+    crawl = Crawl(sample_dir)
+    in_time = sorted(crawl.fetches.values(), key=lambda row: (row["fetched_at"], row["fetch_id"]))
+    pages = {row["url"]: row["html"] for row in in_time if row["html"] is not None}
+    postings = crawl.postings({card[5]: card[1] for card in crawl.harvest_listings()})
+    for posting in postings:
+        read = read_detail_page(pages[posting["job_url"]])
+        posting["salary"] = read["page_salary"][1] or read["text_metadata"][3]
+    legacy_dir = write_tables(tmp_path, postings=postings)
+
+    found = tuples(QUERIES["pages_to_compat_reports"](spark, sample_dir))
+    figures = {row[1:4]: row[4] for row in found}
+    for report, item, _, salary in tuples(sql_result(legacy_dir, "salary_reports_compat")):
+        assert figures[report, item, "value"] == pytest.approx(salary)
+    binned = sum(row[4] for row in found if (row[1], row[3]) == ("salary_histogram", "jobs"))
+    assert binned == len(sql_result(legacy_dir, "salary_min")["salary_lpa_compat"].drop_null())
+
+
 def test_one_page_worked_by_hand(spark):
     listings = frame(spark, "listings", [{"company": " ", "job_url": "u"}])
     pages = frame(spark, "detail_pages", [{"url": "u", "html": PAGE}])
@@ -106,3 +124,27 @@ def test_a_page_in_a_broken_encoding_does_not_stop_the_job(spark):
     broken = F.lit(b"<h1>Caf\xe9</h1>").cast("string")
     pages = frame(spark, "detail_pages", [{}]).withColumn("html", broken)
     assert details.extract_fields(pages).first().job_title == "Caf\N{REPLACEMENT CHARACTER}"
+
+
+def test_deeply_nested_pay_elements_and_links_are_read_once(spark):
+    nested = "<div class=pay>" * 4000 + ("x" * 999 + " ") * 600
+    inner = "<i class=pay>Per year: <i class=pay>ten lakhs</i></i>"
+    assert extracted(spark, "salary", nested, nested + inner) == [None, "ten lakhs"]
+    links = "<b>Key Skills</b>" * 4000 + "<a><div>" * 4000 + "y" * 600_000 + "<a>SQL</a>"
+    assert extracted(spark, "key_skills", links) == ["SQL"]
+
+
+def test_a_page_that_the_reader_fails_on_is_reported(spark, monkeypatch):
+    class FragilePage(page_scan.Page):
+        def all_text(self):
+            if "poison" in self.text():
+                raise ValueError("made to fail")
+            return super().all_text()
+
+    monkeypatch.setattr(page_scan, "Page", FragilePage)
+    listings = frame(spark, "listings", [{"job_url": "bad"}, {"job_url": "good"}])
+    rows = [{"url": "bad", "html": "poison"}, {"url": "good", "html": PAGE}]
+    postings, failures = details.extract(listings, frame(spark, "detail_pages", rows))
+    assert tuples(postings.select("job_url", "job_title")) == [("good", "Data Analyst")]
+    (failure,) = records(failures)
+    assert (failure["job_url"], failure["last_error"]) == ("bad", "ValueError('made to fail')")
