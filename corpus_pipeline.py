@@ -1,10 +1,12 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate and encode.
 
-Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and
-works on all that the stage before it kept. All but the last return the columns of ``documents``;
-other columns are dropped. An empty input gives an empty output.
+Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables,
+and works on all that the stage before it kept. All but the last return the columns of
+``documents``; other columns are dropped. An empty input gives an empty output.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from jobloom.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from jobloom.llm.queries import read_corpus_table, read_labelled
 from jobloom.llm.segmentation import sample_segmentations
 from jobloom.llm.simhash import drop_near_duplicates
+from jobloom.session import job_session
 from jobloom.sources.storage import Relay
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -84,3 +87,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = relay.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the encoded documents, as Parquet")
+    args = parser.parse_args()
+    run(job_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
