@@ -23,9 +23,9 @@ EVIDENCE = ("spacing", "initials", "wording", "typo")
 
 MIN_CONTEXT_SIMILARITY = 0.6
 MAX_LIFT = 0.15
-# Shorter words are too often one edit from another word, and a slip is rare beside its original.
+# Shorter words are too often one edit from another word, and only a common skill is misspelt.
 MIN_TYPO_LENGTH = 5
-MAX_TYPO_SHARE = 0.05
+MIN_MISSPELT_JOBS = 20
 
 
 def _compact(skill: Column) -> Column:
@@ -83,7 +83,7 @@ def _candidates(vocabulary: DataFrame) -> DataFrame:
             leading["jobs"].alias("canonical_jobs"),
         )
         .agg(F.lit(list(EVIDENCE))[F.min("way")].alias("evidence"))
-        .filter(f"evidence != 'typo' OR alias_jobs <= {MAX_TYPO_SHARE} * canonical_jobs")
+        .filter(f"evidence != 'typo' OR canonical_jobs >= {MIN_MISSPELT_JOBS}")
     )
 
 

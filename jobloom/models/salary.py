@@ -17,7 +17,7 @@ from jobloom.sources.literals import small_frame
 
 MAX_PLAUSIBLE_YEARS = 50
 
-_TOLERANCE = 1e-4
+_TOLERANCE = 1e-3
 # MLlib insists on a limit. The tolerance ends a fit long before it, and reaching it is an error.
 _MAX_STEPS = 10_000
 
