@@ -20,6 +20,7 @@ from jobloom.llm.sampling import bounded_sample
 from jobloom.llm.training import train_in_shards
 
 _SHARD_ROWS = 2500
+_ROWS_AT_ONCE = 250
 # What a word's shape has in place of each run of small letters, capitals and digits.
 _SHAPES = {r"[\p{Ll}\p{Lo}\p{M}]+": "a", r"\p{Lu}+": "A", r"\p{N}+": "0"}
 # The hashed shape of a word that repeats the one before it.
@@ -142,8 +143,13 @@ def _learn(
     state: np.ndarray,
     random: np.random.Generator,
 ) -> None:
-    labels = shard["label"].to_numpy()
-    for row in random.permutation(len(shard)):
-        _, slots, values = ngrams.of(shard["text"].slice(row, 1))
-        distinct, places = np.unique(slots, return_inverse=True)
-        ftrl.update(state, distinct, np.bincount(places, values), labels[row])
+    """One pass in random order. Rows are learned one by one, but hashed many at a time."""
+    order, width = random.permutation(len(shard)), ngrams.bias_slot + 1
+    for first in range(0, len(order), _ROWS_AT_ONCE):
+        some = shard.take(order[first : first + _ROWS_AT_ONCE])
+        rows, slots, values = ngrams.of(some["text"])
+        cells, places = np.unique(rows * width + slots, return_inverse=True)
+        ends = np.searchsorted(cells, np.arange(1, len(some)) * width)
+        vectors = zip(np.split(cells % width, ends), np.split(np.bincount(places, values), ends))
+        for vector, label in zip(vectors, some["label"].to_numpy()):
+            ftrl.update(state, *vector, label)

@@ -42,6 +42,7 @@ def _changes(
         slots = np.flatnonzero(change)
         return pa.table({"slot": slots, "change": change[slots].astype(np.float32)})
 
-    sharded = sample.withColumn("shard", F.pmod("draw", shards)).groupBy("shard")
-    learned = sharded.applyInArrow(learn_shard, "slot long, change float")
+    sharded = sample.withColumn("shard", F.pmod("draw", shards).cast("int"))
+    one_per_task = sharded.repartitionById(shards, "shard").groupBy("shard")
+    learned = one_per_task.applyInArrow(learn_shard, "slot long, change float")
     return learned.groupBy("slot").agg(F.sum("change").alias("change"))
