@@ -23,7 +23,7 @@ from jobloom.functions.text import computed_once
 from jobloom.llm.batches import Words, slices_of, window_hashes
 from jobloom.llm.columns import BLANK, attach, row_key, split_words, tabulate, whole_text
 from jobloom.operators.balance import HotKeys
-from jobloom.sources.storage import Relay
+from jobloom.sources.storage import Relay, materialize
 
 # Hot keys are recognised from this share of the rows. That chooses a plan and changes no result.
 _PROBED_SHARE = 0.02
@@ -200,7 +200,7 @@ def _long_matches(matches: DataFrame, min_words: int) -> DataFrame:
 
 
 def _regrown_matches(extended: DataFrame, min_words: int) -> DataFrame:
-    seeds = extended.select("row", F.inline("regrown"))
+    seeds = materialize(extended.select("row", F.inline("regrown")), "regrown-seeds")
     paired = _with_totals(seeds, "digest", source=F.min("row.doc_id"))
     return _long_matches(paired.withColumn("end", F.col("start") + min_words), min_words)
 
