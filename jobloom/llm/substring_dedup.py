@@ -15,13 +15,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobloom.functions.text import computed_once
-from jobloom.llm.batches import Words, slices_of, window_hashes
-from jobloom.llm.columns import BLANK, attach, row_key, split_words, tabulate, whole_text
+from jobloom.llm.batches import Words, offsets_of, ranges, slices_of, window_hashes
+from jobloom.llm.columns import BLANK, attach, row_key, tabulate, whole_text
 from jobloom.operators.balance import HotKeys
 from jobloom.sources.storage import Relay, materialize
 
@@ -139,23 +141,39 @@ def _shared_anchors(anchors: DataFrame) -> DataFrame:
 def _seeds(texts: DataFrame, anchor_words: int) -> DataFrame:
     """The shared anchors with their flanks ``before`` and ``after``, both read outwards."""
 
-    def seed(words: Column, place: Column) -> Column:
-        at = place["at"]
-
-        def run(first: Column, count: Column, step: int = 1) -> Column:
-            return F.array_join(tabulate(count, lambda n: F.get(words, first + step * n)), " ")
-
-        return F.struct(
-            F.xxhash64(run(at, F.lit(anchor_words))).alias("anchor"),
-            *[place[name].alias(name) for name in ("at", "left", "right")],
-            run(at - 1, place["left"], step=-1).alias("before"),
-            run(at + anchor_words, place["right"]).alias("after"),
-        )
-
-    def all_seeds(words: Column) -> Column:
-        return F.transform("places", lambda place: seed(words, place))
-
-    return texts.select("row", F.inline(computed_once(split_words(F.col("text")), all_seeds)))
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices_of(batch["text"]):
+                yield _seed_rows(batch.take(rows), anchor_words)
+
+    added = "anchor long, at int, left int, right int, before string, after string"
+    return texts.mapInArrow(fetch, StructType([texts.schema["row"], *StructType.fromDDL(added)]))
+
+
+def _seed_rows(texts: pa.RecordBatch, anchor_words: int) -> pa.RecordBatch:
+    words = Words.of(texts["text"])
+    places = [pc.list_parent_indices(texts["places"]), *texts["places"].flatten().flatten()]
+    owner, at, left, right = (column.to_numpy() for column in places)
+    # Should two rows share a hash, each gets the other's places too, which is harmless if they fit.
+    fits = at + anchor_words + right <= np.diff(words.offsets)[owner]
+    owner, at, left, right = owner[fits], at[fits], left[fits], right[fits]
+    start = words.offsets[owner] + at
+
+    def flanks(positions: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        spelled = words.vocabulary.take(words.codes[positions])
+        return pc.binary_join(pa.LargeListArray.from_arrays(offsets_of(lengths), spelled), " ")
+
+    return pa.record_batch(
+        {
+            "row": texts["row"].take(owner),
+            "anchor": window_hashes(words.hashes(), anchor_words)[start].view(np.int64),
+            "at": at,
+            "left": left,
+            "right": right,
+            "before": flanks(-ranges(1 - start, left), left),
+            "after": flanks(ranges(start + anchor_words, right), right),
+        }
+    )
 
 
 def _agreement(flank: str, length: str) -> Column:
