@@ -3,7 +3,6 @@
 import tempfile
 import uuid
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,6 @@ from jobloom.session import scoped_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_CONCURRENT_WRITES = 4
 # A stored result never needs its shuffle files again, not even after an executor is lost.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -57,10 +55,8 @@ class Folder:
         return self.spark.read.schema(frame.schema).parquet(self.path)
 
     def store_each(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Store each frame in the subfolder of its name. Small jobs overlap well, so they do."""
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            stored = pool.map(lambda name: (self / name).store(frames[name]), frames)
-            return dict(zip(frames, stored))
+        """Store each frame in the subfolder of its name, and return the stored rows."""
+        return {name: (self / name).store(frame) for name, frame in frames.items()}
 
 
 def is_one_process(spark: SparkSession) -> bool:
