@@ -45,7 +45,7 @@ def test_each_stage_removes_its_own_cases_and_no_others(spark, sample_dir):
 
 @pytest.mark.parametrize(
     ("name", "rows_out"),
-    list(zip(dict(corpus_pipeline.STAGES), [2, 12, 8, 12, 20], strict=True)),
+    list(zip(dict(corpus_pipeline.STAGES), [2, 12, 8, 12, 21], strict=True)),
 )
 def test_every_stage_takes_odd_rows_and_extra_columns(spark, tiny_dir, name, rows_out):
     good = (None, prose(random.Random(1), 60), None, None, None)
