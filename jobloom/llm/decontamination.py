@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from jobloom.llm.batches import Words, offsets_of, owners_of, ranges, text_function, window_hashes
 from jobloom.llm.columns import attach, split_words, unused_name, whole_text
+from jobloom.llm.shipping import share
 from jobloom.sources.storage import materialize
 
 # The scripts that are written without spaces.
@@ -49,7 +50,7 @@ def find_leaks(
 
     def search(block: Sequence[Row]) -> Column:
         index = _ItemIndex(block, id_type, error_percent)
-        shared = docs.sparkSession.sparkContext.broadcast(index)
+        shared = share(docs.sparkSession, index)
         leaks = text_function(lambda texts: shared.value.leaks(texts), index.result_type)
         return leaks(whole_text(text))
 

@@ -20,6 +20,7 @@ from jobloom.llm.batches import Words, offsets_of, owners_of, ranges, text_funct
 from jobloom.llm.chain_crf import Posterior
 from jobloom.llm.columns import whole_text
 from jobloom.llm.sampling import bounded_sample
+from jobloom.llm.shipping import share
 from jobloom.llm.training import train_in_shards
 
 UNDETERMINED = "und"
@@ -118,7 +119,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     A text that is null or has no letter is ``und``, with score 0 and no spans. Nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     label = text_function(lambda texts: _verdicts(shared.value, texts), _VERDICT)
     verdict = label(whole_text(text))
     return docs.withColumns({field.name: verdict[field.name] for field in _VERDICT})

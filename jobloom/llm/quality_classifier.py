@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from jobloom.llm.batches import Words, owners_of, text_function, window_hashes
 from jobloom.llm.columns import whole_text
 from jobloom.llm.sampling import bounded_sample
+from jobloom.llm.shipping import share
 from jobloom.llm.training import train_in_shards
 
 _SHARD_ROWS = 2500
@@ -127,7 +128,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
 
     Null and empty texts get the score of the bias alone. Nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     score = text_function(lambda texts: shared.value.scores(texts), pa.float64())
     return docs.withColumn("quality_score", score(whole_text(text)))
 

@@ -18,6 +18,7 @@ from jobloom.llm.batches import offsets_of, ranges, slices_of
 from jobloom.llm.columns import whole_text
 from jobloom.llm.lattice import Lattice
 from jobloom.llm.piece_model import PieceModel
+from jobloom.llm.shipping import share
 
 _SAMPLE_COLUMNS = (
     "sample int, ids array<int>, log_prob double, log_inclusion double, round_trip boolean"
@@ -65,7 +66,7 @@ def sample_segmentations(
         *passengers,
     )
     schema = StructType(inputs.schema.fields[2:] + added.fields)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
