@@ -54,4 +54,4 @@ def _replace(
     if not state.exists or state.get[order] < newest[order]:
         replaced = [(*state.get[values], -1)] if state.exists else []
         state.update(newest)
-        yield pd.DataFrame([(*newest[values], 1), *replaced], columns=names)
+        yield pd.DataFrame([(*newest[values], 1), *replaced], columns=names, dtype=object)
