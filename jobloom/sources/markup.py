@@ -77,7 +77,7 @@ class Tag:
     hides: bool = False
     href: str = ""
     raw_text: str = ""
-    implied_ends: Sequence[tuple[Set[str], Set[str]]] = ()
+    may_end: Set[str] = frozenset()
     picked_by: Sequence[Selector] = ()
     self_closing: bool = False
 
@@ -116,8 +116,9 @@ def read_tag(selectors: Sequence[Selector], source: str) -> Tag:
     hides = name in NEVER_SHOWN or "hidden" in values or bool(_DISPLAY_NONE.search(values["style"]))
     eligible = [selector for selector in selectors if not selector.tags or name in selector.tags]
     picked_by = [each for each in eligible if re.search(each.pattern, values[each.attribute])]
-    ends, self_closing = _implied_ends(name), found[3].endswith("/")
-    return Tag(name, gap, True, hides, values["href"], raw_text, ends, picked_by, self_closing)
+    may_end = {other for names, _ in _implied_ends(name) for other in names}
+    self_closing = found[3].endswith("/")
+    return Tag(name, gap, True, hides, values["href"], raw_text, may_end, picked_by, self_closing)
 
 
 def _holds(spans: Sequence[tuple[int, int]], start: int, end: int) -> bool:
@@ -145,7 +146,7 @@ class Page:
         self._shown = pieces
         self._split = _WORD.findall if any(c in html for c in _SEPARATOR_CONTROLS) else str.split
         self._open = [0]
-        self._open_by_name: dict[str, list[int]] = defaultdict(list)
+        self._open_by_name: dict[str, list[int]] = {}
         # Hidden formatting that ended without its end tag. A browser opens it again and again.
         self._lingering: dict[str, int] = {}
         self.ends = [len(self.tags)] * len(self.tags)
@@ -221,26 +222,26 @@ class Page:
         """Find each element's parent and end, and return the hidden ones."""
         stack, named, lingering, hidden = self._open, self._open_by_name, self._lingering, []
         parents, ends, owners = self._parents, self.ends, self._text_owners
-        body_start = self._body_start()
+        open_names = named.keys()
         for place, tag in enumerate(self.tags):
             if tag.opens:
-                for ended, fences in tag.implied_ends:
-                    self._close(place, ended, fences)
+                if not open_names.isdisjoint(tag.may_end):
+                    for ended, fences in _implied_ends(tag.name):
+                        self._close(place, ended, fences)
                 parents[place] = stack[-1]
                 if tag.name in VOID or (tag.self_closing and self._innermost(FOREIGN)):
                     ends[place] = place
                 else:
                     stack.append(place)
-                    named[tag.name].append(place)
-                if tag.hides or (tag.name == "title" and place < body_start):
+                    named.setdefault(tag.name, []).append(place)
+                if tag.hides or (tag.name == "title" and place < self._body_start):
                     hidden.append(place)
                 for selector in tag.picked_by:
                     self._picked[selector].append(place)
             elif lingering and lingering.get(tag.name, 0) > self._innermost({tag.name}):
                 del lingering[tag.name]
-            elif tag.name and tag.name == self.tags[stack[-1]].name:
-                ends[stack.pop()] = place
-                named[tag.name].pop()
+            elif tag.name in named and named[tag.name][-1] == stack[-1]:
+                self._end(stack.pop(), tag.name, place)
             elif tag.name:
                 self._close_misnested(place, tag.name)
             owners.append(stack[-1])
@@ -248,6 +249,7 @@ class Page:
                 self._linger(place, tag)
         return hidden
 
+    @cached_property
     def _body_start(self) -> int:
         """The first tag that is, or is followed by, something that can't stand in the head."""
         for place, (tag, text) in enumerate(zip(self.tags, self._texts)):
@@ -258,20 +260,22 @@ class Page:
 
     def _innermost(self, names: Set[str]) -> int:
         """The innermost open element with one of the names; 0 if there is none."""
-        innermost = 0
-        for name in names:
-            elements = self._open_by_name[name]
-            if elements and elements[-1] > innermost:
-                innermost = elements[-1]
-        return innermost
+        named = self._open_by_name
+        return max([named[name][-1] for name in named.keys() & names], default=0)
+
+    def _end(self, element: int, name: str, place: int) -> None:
+        self.ends[element] = place
+        alike = self._open_by_name[name]
+        alike.pop()
+        if not alike:
+            del self._open_by_name[name]
 
     def _end_from(self, first: int, place: int) -> None:
         """End the open elements that start at tag ``first`` or later."""
         while self._open[-1] >= first:
             element = self._open.pop()
             tag = self.tags[element]
-            self.ends[element] = place
-            self._open_by_name[tag.name].pop()
+            self._end(element, tag.name, place)
             if tag.hides and tag.name in FORMATTING and tag.name != self.tags[place].name:
                 self._lingering[tag.name] = element
 
@@ -297,8 +301,7 @@ class Page:
         element = self._innermost({name})
         if element > self._innermost(CELLS):
             self._end_from(max(element, self._innermost(BLOCKS)) + 1, place)
-            self.ends[element] = place
-            self._open_by_name[name].pop()
+            self._end(element, name, place)
             del self._open[bisect_left(self._open, element)]
 
     def _linger(self, place: int, tag: Tag) -> None:
