@@ -28,7 +28,7 @@ class Lattice:
         lengths = pc.binary_length(distinct.dictionary).to_numpy()
         offsets = offsets_of(lengths)
         room = np.repeat(offsets[1:], lengths) - np.arange(offsets[-1])
-        place = np.argsort(room, kind="stable")
+        place = np.argsort(room.astype(np.min_scalar_type(room.max(initial=0))), kind="stable")
         room = room[place]
         self._end = len(place)
         self._spelling = offsets[distinct.indices.to_numpy()]

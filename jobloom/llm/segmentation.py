@@ -25,7 +25,8 @@ _SAMPLE_COLUMNS = (
 )
 # A Gumbel variate made from a 53-bit uniform number stays below this.
 _MAX_NOISE = 37.0
-_STEPS_AT_ONCE = 128
+# A path is expanded in stretches over which its log probability falls by so much.
+_STRETCH = _MAX_NOISE + 6
 
 
 def sample_segmentations(
@@ -127,21 +128,24 @@ class _Search:
             return
         score, start = self._agenda.pop(0)
         path = np.concatenate([start, ending])
-        so_far = np.concatenate([[0.0], np.cumsum(self._lattice.log_prob[path])])
-        self.found.append((self._lattice.piece[path], so_far[-1]))
-
-        # One hypothesis more than is wanted sets the score to beat.
-        room = self._wanted - len(self.found) + 1
-        for low in range(len(start), len(path), _STEPS_AT_ONCE):
-            if len(self._agenda) == room and so_far[low] + _MAX_NOISE < self._agenda[-1][0]:
+        cost = np.concatenate([[0.0], -self._lattice.log_prob[path]]).cumsum()
+        self.found.append((self._lattice.piece[path], 0 - cost[-1]))
+
+        # One hypothesis more than is wanted sets the score to beat. Branching off stops where no
+        # noise could make up for the cost any more.
+        room, low = self._wanted - len(self.found) + 1, len(start)
+        while low < len(path):
+            if len(self._agenda) == room and _MAX_NOISE - cost[low] < self._agenda[-1][0]:
                 break
-            steps = np.arange(low, min(low + _STEPS_AT_ONCE, len(path)))
-            steps, edges = self._passed_by(path, steps)
-            free = self._random.gumbel(so_far[steps] + self._lattice.log_prob[edges])
-            scores = -np.logaddexp(-score, -free)
-            best = np.argsort(-scores)[:room]
-            self._agenda += [(scores[n], np.append(path[: steps[n]], edges[n])) for n in best]
-            self._agenda = sorted(self._agenda, key=lambda entry: -entry[0])[:room]
+            high = min(cost.searchsorted(cost[low] + _STRETCH), len(path))
+            steps, edges = self._passed_by(path, np.arange(low, high))
+            noise = self._random.gumbel(size=len(edges))
+            free = self._lattice.log_prob[edges] - cost[steps] + noise
+            self._agenda += [
+                (-np.logaddexp(-score, -free[best]), np.append(path[: steps[best]], edges[best]))
+                for best in free.argsort()[-room:]
+            ]
+            self._agenda, low = sorted(self._agenda, key=lambda entry: -entry[0])[:room], high
 
     def _passed_by(self, path: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The edges that the path didn't take at these steps, each with its step."""
