@@ -3,7 +3,8 @@
 Close fingerprints are found with a covering code (Afrati et al., "Fuzzy joins using MapReduce",
 2012). Every fingerprint lies within the covering radius of a codeword, its home anchor, and visits
 all anchors within that radius plus the threshold. By the triangle inequality it then meets each of
-its neighbours at that neighbour's home.
+its neighbours at that neighbour's home. Fingerprints whose home is crowded meet each other at the
+anchors of a finer code instead, so no visit costs more than 128 comparisons, whatever the data.
 """
 
 import math
@@ -28,6 +29,9 @@ from jobloom.sources.storage import materialize
 _HASH_SEED = 42
 _COVERING_RADIUS = 1
 _MAX_MOVES = 1_000_000
+_MAX_PARITY_BITS = 6
+# An anchor of the finest code is home to 64 words, to each of which two fingerprints fold.
+_MAX_RESIDENTS = 128
 
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
@@ -59,14 +63,14 @@ class HammingCover:
     """The codewords of a Hamming code as anchors; every word is at most one bit from exactly one.
 
     Fingerprints are folded to the code's length by exclusive or, which brings no two further apart.
-    At distance 2, five parity bits give 2^26 anchors and 156 visits per fingerprint, which suits up
-    to some billions of fingerprints. Six give 2^57 anchors and 652 visits.
+    At distance 2, five parity bits give 2^26 anchors and 156 visits per fingerprint. Six give 2^57
+    anchors and 652 visits.
     """
 
     parity_bits: int = 5
 
     def __post_init__(self):
-        if not 2 <= self.parity_bits <= 6:
+        if not 2 <= self.parity_bits <= _MAX_PARITY_BITS:
             raise ValueError("a Hamming code within 64 bits has 2 to 6 parity bits")
 
     @property
@@ -87,9 +91,20 @@ class HammingCover:
 
         return reduce(add, map(parity, range(self.parity_bits)))
 
+    def reaches(self, radius: int) -> bool:
+        """Whether the ``moves`` within this radius are few enough to broadcast."""
+        return sum(math.comb(self.length, count) for count in range(radius + 1)) <= _MAX_MOVES
+
+    def finer(self, radius: int) -> "HammingCover | None":
+        """The code of twice the length, if there is one that reaches as far."""
+        if self.parity_bits == _MAX_PARITY_BITS:
+            return None
+        longer = HammingCover(self.parity_bits + 1)
+        return longer if longer.reaches(radius) else None
+
     def moves(self, radius: int) -> list[tuple[int, int]]:
         """Each mask of up to ``radius`` bits, after the syndrome that it turns into a codeword."""
-        if sum(math.comb(self.length, count) for count in range(radius + 1)) > _MAX_MOVES:
+        if not self.reaches(radius):
             raise ValueError(f"a word has too many anchors within {radius} bits")
         places = range(1, self.length + 1)
         return [
@@ -110,16 +125,45 @@ class HammingCover:
 def close_fingerprints(
     prints: DataFrame, max_distance: int = 2, cover: HammingCover = HammingCover()
 ) -> DataFrame:
-    """Each pair ``a`` < ``b`` of distinct ``fingerprint`` values within ``max_distance`` bits."""
+    """Each pair ``a`` < ``b`` of distinct ``fingerprint`` values within ``max_distance`` bits.
+
+    A pair can be found at the home of either end. So nothing is compared at crowded anchors, and
+    only the pairs with both homes among them are left to the finer code. Beyond a distance of 3 the
+    finest code is out of reach, and anchors of the 31-bit code are compared however full they are.
+    """
     if max_distance < 0:
         raise ValueError("max_distance must not be negative")
+    homes = cover.visits(prints, _COVERING_RADIUS)
+    finer = cover.finer(_COVERING_RADIUS + max_distance)
+    crowded = _crowded_anchors(homes) if finer else None
+    if crowded is None:
+        return _meetings(prints, homes, max_distance, cover).filter(F.col("a") < F.col("b"))
+
+    housed = materialize(crowded.join(homes, ["anchor"], "left"), "homes")
+    is_crowded = F.col("count").isNotNull()
+    met = _meetings(prints, housed.filter(~is_crowded), max_distance, cover)
+    pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return pairs.union(close_fingerprints(housed.filter(is_crowded), max_distance, finer))
+
+
+def _crowded_anchors(homes: DataFrame) -> Lookup | None:
+    """Each ``anchor`` with too high a ``count`` of residents, if there is any."""
+    counted = homes.groupBy("anchor").count()
+    crowded = Lookup.of(counted.filter(F.col("count") > _MAX_RESIDENTS), "crowded-anchors")
+    return None if crowded.rows.isEmpty() else crowded
+
+
+def _meetings(
+    prints: DataFrame, homes: DataFrame, max_distance: int, cover: HammingCover
+) -> DataFrame:
+    """Each fingerprint ``a`` with every close one, ``b``, that lives in one of these homes."""
     # The rows multiply from here on, so they are dealt out to more tasks than their size asks for.
     spread = prints.select("fingerprint").repartition(shuffle_partitions(prints.sparkSession))
     visitors = cover.visits(spread, _COVERING_RADIUS + max_distance).toDF("a", "anchor")
-    residents = cover.visits(prints, _COVERING_RADIUS).toDF("b", "anchor")
+    residents = homes.select(F.col("fingerprint").alias("b"), "anchor")
     distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     met = visitors.join(residents.hint("shuffle_hash"), "anchor")
-    return met.filter((F.col("a") < F.col("b")) & (distance <= max_distance)).select("a", "b")
+    return met.filter(distance.between(1, max_distance)).select("a", "b")
 
 
 def near_duplicate_groups(

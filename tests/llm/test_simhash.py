@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from jobloom.llm import queries
+from jobloom.llm import queries, simhash
 from jobloom.llm.simhash import (
     HammingCover,
     close_fingerprints,
@@ -39,6 +39,15 @@ def signed(value: int) -> int:
     return value - (value >> 63 << 64)
 
 
+def slow_pairs(prints: set[int], distance: int) -> list[tuple[int, int]]:
+    pairs = combinations(sorted(prints, key=signed), 2)
+    return [(signed(a), signed(b)) for a, b in pairs if (a ^ b).bit_count() <= distance]
+
+
+def frame_of(spark, prints: set[int]):
+    return small_frame(spark, [(signed(value),) for value in prints], "fingerprint long")
+
+
 @pytest.mark.parametrize(("parity_bits", "distance"), [(5, 2), (6, 2), (3, 4), (5, 3), (4, 0)])
 def test_anchors_find_each_close_pair_once(spark, parity_bits, distance):
     rng = random.Random(parity_bits)
@@ -46,13 +55,26 @@ def test_anchors_find_each_close_pair_once(spark, parity_bits, distance):
     for _ in range(400):
         flips = sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 3)))
         prints.add(rng.choice(sorted(prints)) ^ flips)
-    expected = [
-        (signed(a), signed(b))
-        for a, b in combinations(sorted(prints, key=signed), 2)
-        if (a ^ b).bit_count() <= distance
-    ]
-    frame = small_frame(spark, [(signed(value),) for value in prints], "fingerprint long")
-    assert_same_rows(close_fingerprints(frame, distance, HammingCover(parity_bits)), expected)
+    found = close_fingerprints(frame_of(spark, prints), distance, HammingCover(parity_bits))
+    assert_same_rows(found, slow_pairs(prints, distance))
+
+
+def test_a_crowded_anchor_is_split_and_loses_no_pair(spark, as_if_large, monkeypatch):
+    rng = random.Random(3)
+    # Equal halves cancel out in folding, so a third of the fingerprints have anchor zero as home.
+    crowd = [half | half << 31 for half in range(600)]
+    prints = {*crowd, *(rng.getrandbits(64) for _ in range(600))}
+    prints |= {value ^ sum(1 << bit for bit in rng.sample(range(64), 2)) for value in crowd}
+    meetings, fullest = simhash._meetings, []
+
+    def watched(visitors, homes, *settings):
+        fullest.append(max(count for _, count in tuples(homes.groupBy("anchor").count())))
+        return meetings(visitors, homes, *settings)
+
+    monkeypatch.setattr(simhash, "_meetings", watched)
+    assert_same_rows(close_fingerprints(frame_of(spark, prints)), slow_pairs(prints, 2))
+    assert len(fullest) == 2
+    assert max(fullest) <= 128
 
 
 def test_groups_follow_chains_of_near_copies(spark, as_if_large):
