@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from jobloom.llm.chat_template import encode, parse_turns, render_turn, unescape
 from jobloom.llm.columns import whole_text
 from jobloom.operators.balance import Lookup
+from jobloom.sources.storage import Relay
 
 TRAINED_ROLE = "assistant"
 
@@ -88,27 +89,36 @@ def read_conversations(sequences: DataFrame, tokenizer: tiktoken.Encoding) -> Da
 
 
 def _depth_first(rows: DataFrame, oversize_bytes: int) -> DataFrame:
-    """Whole conversations, sorted so that those with a common beginning follow one another.
+    """Whole conversations, arranged so that those with a common beginning follow one another.
 
-    Partitions are ranges of that order. They end between trees, or anywhere in an oversize tree.
+    A conversation that begins like no other stays where it was put together. Only the others are
+    shuffled again, into ranges that end between trees, or anywhere in an oversize tree.
     """
     said = whole_text("role").alias("role"), whole_text("text").alias("text")
-    turns = rows.select("conv_id", "turn", F.struct(*said).alias("said"))
-    outlines = turns.groupBy("conv_id").agg(
-        F.xxhash64(F.min(F.struct("turn", "said"))["said"]).alias("root"),
-        F.sum(F.octet_length("said.text") + 1).alias("bytes"),
+    # Unlike a null id, a struct that holds one is equal to itself.
+    turns = rows.select(F.struct("conv_id").alias("key"), "turn", F.struct(*said).alias("said"))
+    merging = _merging_conversations(turns, oversize_bytes)
+    ordered = F.sort_array(F.collect_list(F.struct("turn", "said")))["said"].alias("turns")
+    alone = turns.join(merging, "key", "anti").groupBy("key").agg(ordered)
+    together = turns.join(merging, "key").groupBy(*merging.columns).agg(ordered)
+
+    pathed = together.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
+    inside = F.when(F.col("oversize"), F.struct("path", "key"))
+    ranged = pathed.repartitionByRange("root", inside).sortWithinPartitions("path", "key")
+    return alone.select("key.conv_id", "turns").union(ranged.select("key.conv_id", "turns"))
+
+
+def _merging_conversations(turns: DataFrame, oversize_bytes: int) -> DataFrame:
+    """Each ``key`` whose first turn another has too, that ``root``, and if it is ``oversize``."""
+    relay = Relay("chat-outlines")
+    root = F.xxhash64(F.min(F.struct("turn", "said"))["said"]).alias("root")
+    size = F.sum(F.octet_length("said.text") + 1).alias("bytes")
+    outlines = relay.store(turns.groupBy("key").agg(root, size))
+    trees = outlines.groupBy("root").agg(
+        F.count("*").alias("members"), (F.sum("bytes") > oversize_bytes).alias("oversize")
     )
-    sizes = outlines.groupBy("root").agg((F.sum("bytes") > oversize_bytes).alias("oversize"))
-    oversize = Lookup.of(sizes.filter("oversize"), "oversize-trees")
-
-    ordered = F.sort_array(F.collect_list(F.struct("turn", "said")))["said"]
-    conversations = turns.groupBy("conv_id").agg(ordered.alias("turns"))
-    path = F.transform("turns", lambda turn: F.xxhash64(turn))
-    rooted = conversations.withColumn("path", path).withColumn("root", F.col("path")[0])
-    marked = oversize.join(rooted, ["root"], "left", keys_like=outlines, spread_by=["conv_id"])
-    inside = F.when(F.col("oversize"), F.struct("path", "conv_id"))
-    ranged = marked.repartitionByRange("root", inside).sortWithinPartitions("path", "conv_id")
-    return ranged.select("conv_id", "turns")
+    shared = Lookup.of(trees.filter(F.col("members") > 1), "shared-roots")
+    return Lookup.of(shared.join(outlines, ["root"]).select("key", "root", "oversize"), relay).rows
 
 
 class _Tree:

@@ -85,6 +85,19 @@ def test_shared_turns_are_emitted_once(spark, tokenizer, as_if_large):
     assert sum(len(tree["nodes"]) for tree in trees) == len(prefixes)
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_lone_conversations_stand_beside_the_trees(spark, tokenizer, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    rows = [(conv_id, 0, "user", f"Question {conv_id}") for conv_id in range(20)]
+    rows += [(conv_id, 0, "user", "Hello") for conv_id in (None, 20, 21)]
+    rows += [(21, 0, "user", "Tied with the first turn, and sorted after it")]
+    trees = records(format_chat_trees(small_frame(spark, rows, TURN_DDL), tokenizer))
+    members = [{member["conv_id"] for member in tree["conversations"]} for tree in trees]
+    assert len(members) == 21
+    assert all(own in members for own in [{None, 20, 21}, *({n} for n in range(20))])
+
+
 def test_a_hot_conversation_is_spread_over_tasks(spark, tokenizer, as_if_large):
     copies = [[("system", "Be brief."), ("user", "Hello")]] * 2000
     trees = format_chat_trees(turns_of(spark, copies), tokenizer, max_tokens=100)
