@@ -22,9 +22,8 @@ CONTROL_STRINGS = (*(mark for marks in ROLE_MARKS.values() for mark in marks), *
 # How byte-level BPE vocabularies split a text before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_ANY_CONTROL = "|".join(map(re.escape, CONTROL_STRINGS))
-_CONTROL = re.compile(f"({_ANY_CONTROL})")
-_NEEDS_BACKSLASH = re.compile(rf"\\|(?={_ANY_CONTROL}).")
+_CONTROL = re.compile(f"({'|'.join(map(re.escape, CONTROL_STRINGS))})")
+_BROKEN = {mark: f"{mark[0]}\\{mark[1:]}" for mark in CONTROL_STRINGS}
 _ESCAPED = re.compile(r"\\(.)")
 _OVERLONG_RUN = re.compile(r"(\S{1000}|\s{1000})")
 _ROLE_OPENED_BY = {opening: role for role, (opening, _) in ROLE_MARKS.items()}
@@ -32,7 +31,7 @@ _ROLE_OPENED_BY = {opening: role for role, (opening, _) in ROLE_MARKS.items()}
 
 def escape(text: str) -> str:
     r"""Double each backslash, and break each control string with one: ``</s>`` is ``<\/s>``."""
-    return _NEEDS_BACKSLASH.sub(r"\g<0>\\", text)
+    return _CONTROL.sub(lambda mark: _BROKEN[mark[0]], text.replace("\\", "\\\\"))
 
 
 def unescape(text: str) -> str:

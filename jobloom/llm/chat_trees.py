@@ -8,6 +8,7 @@ just what it would see in its own conversation.
 from collections.abc import Iterable, Iterator
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
@@ -81,7 +82,7 @@ def read_conversations(sequences: DataFrame, tokenizer: tiktoken.Encoding) -> Da
     shared = sequences.sparkSession.sparkContext.broadcast(tokenizer)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (row for tree in _rows(batches) for row in _conversations(tree, shared.value))
+        found = (row for tree in _trees(batches) for row in _conversations(tree, shared.value))
         return _as_batches(found, schema)
 
     needed = sequences.select("token_ids", "loss_mask", "nodes", "conversations")
@@ -194,9 +195,9 @@ def _conversations(tree: dict, tokenizer: tiktoken.Encoding) -> Iterator[dict]:
     tokens, mask = tree["token_ids"], tree["loss_mask"]
     for conversation in tree["conversations"]:
         intervals = _visible(tree["nodes"][conversation["last_node"]])
-        places = [place for span in intervals for place in range(span["start"], span["end"])]
-        formatted = tokenizer.decode([tokens[place] for place in places])
-        trained = tokenizer.decode([tokens[place] for place in places if mask[place]])
+        places = np.concatenate([np.arange(span["start"], span["end"]) for span in intervals])
+        formatted = tokenizer.decode(tokens[places].tolist())
+        trained = tokenizer.decode(tokens[places[mask[places]]].tolist())
         yield {
             "conv_id": conversation["conv_id"],
             "formatted": formatted,
@@ -211,6 +212,18 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
 
 
+def _trees(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Like ``_rows``, but what a sequence has for each token stays in arrays."""
+    for batch in batches:
+        for tokens, mask, nodes, conversations in zip(*batch.columns):
+            yield {
+                "token_ids": tokens.values.to_numpy(),
+                "loss_mask": mask.values.to_numpy(zero_copy_only=False),
+                "nodes": nodes.as_py(),
+                "conversations": conversations.as_py(),
+            }
+
+
 def _as_batches(rows: Iterator[dict], schema: StructType) -> Iterator[pa.RecordBatch]:
     columns = to_arrow_schema(schema)
     while some := list(islice(rows, _ROWS_AT_ONCE)):
