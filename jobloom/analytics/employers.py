@@ -71,18 +71,19 @@ def repost_groups(postings: DataFrame) -> DataFrame:
     """Each URL with the smallest URL and the size of its group of reposts.
 
     URLs are linked if they differ only in their query string, or if one employer used the same full
-    description under both, and links chain. Only fingerprints of the texts are shuffled.
+    description under both, and links chain. Only fingerprints of the texts are shuffled, and the
+    chains are followed on numbers rather than URLs.
     """
     description = F.col("job_description")
     signed = F.concat(employer_name(F.col("company")), F.lit("\n"), description)
     wording = F.when(F.length(description) >= MIN_DESCRIPTION_LENGTH, fingerprint(signed))
-    page = without_query(F.col("job_url")).alias("page")
-    seen = materialize(postings.select("job_url", wording.alias("wording")).distinct(), "wordings")
-    # The URL keeps the rows distinct, so that salting can tell those of a hot wording apart.
-    worded = seen.select("job_url", page, "wording").dropna()
-    urls = seen.select("job_url").distinct().select("job_url", page)
-    linked = with_component(urls, "page", star_links(worded, "wording", "page"))
-    grouped = materialize(linked.drop("page"), "linked-urls")
+    distinct = postings.select("job_url", wording.alias("wording")).distinct()
+    # Once stored, the numbers can't change when a task is run again.
+    seen = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "wordings")
+    page = fingerprint(without_query(F.col("job_url")))
+    traits = seen.select("node", F.explode(F.array(page, "wording")).alias("trait")).dropna()
+    linked = with_component(seen.drop("wording"), "node", star_links(traits, "trait", "node"))
+    grouped = materialize(linked.select("job_url", "component").distinct(), "linked-urls")
 
     size = F.col("group_size")
     groups = grouped.groupBy("component").agg(
