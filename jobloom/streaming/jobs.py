@@ -9,10 +9,12 @@ from jobloom.analytics.reports import pay_by
 from jobloom.functions.dates import utc_date
 from jobloom.operators.cleaning import clean_jobs
 from jobloom.operators.keyed import last_per_key
+from jobloom.operators.versions import SCRAPE_ORDER
 from jobloom.skill_model import SCORED_SKILLS
+from jobloom.sources.merged_table import MergedTable
 from jobloom.sources.schemas import JOB
-from jobloom.streaming.newest_state import replacements
-from jobloom.streaming.runtime import MergingJob, StreamJob
+from jobloom.streaming.newest_state import LOG_ORDER, newest_scrapes, replacements
+from jobloom.streaming.runtime import MergingJob, StreamJob, merge_stateful_batch
 
 _KPI_CELL = ("experience_level", SALARY)
 
@@ -60,14 +62,14 @@ class DailySkillDemand(MergingJob):
 class CurrentKpis(MergingJob):
     """Keep job counts and mean pay per level, counting only the newest scrape of each URL.
 
-    That scrape is the URL's state. A batch looks up just its own URLs, takes back what the replaced
-    scrapes had contributed and adds the winners, so its cost doesn't grow with the history.
+    That scrape is the URL's state. A batch updates just its own URLs and adds the winners. It takes
+    back what the replaced scrapes had contributed, reading only their parts of a log of winners.
     """
 
     streamed = ("postings",)
 
     def updates(self, postings: DataFrame) -> DataFrame:
-        return replacements(clean_jobs(postings), *_KPI_CELL)
+        return newest_scrapes(clean_jobs(postings), *_KPI_CELL)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         """Jobs per level and salary. Unlike a sum of salaries, a count is taken back exactly."""
@@ -75,3 +77,14 @@ class CurrentKpis(MergingJob):
 
     def result(self) -> DataFrame:
         return pay_by(super().result(), "experience_level")
+
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
+        def compacted(scrapes: DataFrame) -> DataFrame:
+            order = [*SCRAPE_ORDER, *_KPI_CELL]
+            newest = last_per_key(scrapes, ["job_url"], order, first_day=F.min("first_day"))
+            return newest.sortWithinPartitions(*LOG_ORDER)
+
+        log = MergedTable(self.folder / "scrapes", compacted)
+        new = merge_stateful_batch(log, batch.sortWithinPartitions(*LOG_ORDER), batch_id)
+        older = log.before(batch_id) if batch_id else new.limit(0)
+        self._table.merge(self.combine(replacements(new, older, *_KPI_CELL)), batch_id)

@@ -1,57 +1,67 @@
-"""Following the newest scrape of each URL in a stream's keyed state."""
+"""Following the newest scrape of each URL in a stream's keyed state.
 
-import sys
-from collections.abc import Iterator
-from functools import partial
+The state is that of a plain aggregate, since a Python function per URL costs over a millisecond. An
+aggregate doesn't tell what it has replaced, so its rows also go to a log, in ``LOG_ORDER``. All
+rows of a URL have the same place in that order, and Parquet skips the other places unread.
+"""
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from jobloom.analytics.measures import WEIGHT
+from jobloom.functions.dates import utc_date
+from jobloom.operators.keyed import join_null_safe
 from jobloom.operators.versions import SCRAPE_ORDER
 
-# The tasks carry this code with them, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+LOG_ORDER = ("first_day", "shard")
+
+_SHARDS = 1024
+
 
+def _newest(columns: Sequence[str]) -> Column:
+    """An aggregate. The columns break ties, so the state and the log agree on the winner."""
+    return F.max(F.struct(*SCRAPE_ORDER, *columns)).alias("_newest")
 
-def replacements(jobs: DataFrame, *columns: str) -> DataFrame:
-    """A stream of changes to the current jobs, for output mode update.
 
-    When a URL gets a newer scrape, its columns come with weight 1, and those of the scrape that it
-    replaces with -1. Each task first drops the scrapes that it knows to be outdated, so that few
-    rows of a hot URL reach its state.
+def newest_scrapes(jobs: DataFrame, *columns: str) -> DataFrame:
+    """The newest scrape so far of each URL in a batch, for output mode update.
+
+    A URL is ``known`` if an earlier batch had it, and ``first_day`` is when it first arrived. Each
+    task sends one row per URL into the shuffle, however hot the URL.
     """
-    timed = jobs.withColumn("scraped_at", F.unix_micros("scraped_at"))
-    scrapes = timed.select("job_url", *SCRAPE_ORDER, *columns)
-    changes = scrapes.select(*columns, F.lit(1).alias(WEIGHT))
+    first, last = F.min("_batch_time"), F.max("_batch_time")
     return (
-        scrapes.mapInPandas(_newest_of_each_url, scrapes.schema)
+        jobs.withColumn("_batch_time", F.current_timestamp())
         .groupBy("job_url")
-        .applyInPandasWithState(
-            partial(_replace, changes.columns),
-            outputStructType=changes.schema.toNullable(),
-            stateStructType=scrapes.drop("job_url").schema,
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
+        .agg(_newest(columns), (first != last).alias("known"), utc_date(first).alias("first_day"))
+        .select("job_url", "_newest.*", "known", "first_day")
+        .withColumn("shard", F.pmod(F.xxhash64("job_url"), F.lit(_SHARDS)))
+        .withColumn("batch_day", utc_date(F.current_timestamp()))
     )
 
 
-def _newest_of_each_url(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for scrapes in batches:
-        yield scrapes.sort_values(list(SCRAPE_ORDER)).drop_duplicates("job_url", keep="last")
+def logged_near(log: DataFrame, scrapes: DataFrame) -> DataFrame:
+    """The days and shards of the log that hold the URLs of some ``newest_scrapes``.
 
+    A clock that was set back makes ``first_day`` earlier, so days after the batch's are read too.
+    """
+    wanted = scrapes.agg(F.collect_set("first_day"), F.collect_set("shard"), F.min("batch_day"))
+    days, shards, batch_day = wanted.first()
+    on_those_days = F.col("first_day").isin(days) | (F.col("first_day") > batch_day)
+    return log.filter(on_those_days & F.col("shard").isin(shards))
 
-def _replace(
-    names: list[str], url: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    order, values = slice(len(SCRAPE_ORDER)), slice(len(SCRAPE_ORDER), None)
-    arrived = (tuple(row[1:]) for scrapes in batches for row in scrapes.to_numpy().tolist())
-    newest = max(arrived, key=lambda scrape: scrape[order])
-    if not state.exists or state.get[order] < newest[order]:
-        replaced = [(*state.get[values], -1)] if state.exists else []
-        state.update(newest)
-        yield pd.DataFrame([(*newest[values], 1), *replaced], columns=names, dtype=object)
+
+def replacements(batch: DataFrame, log: DataFrame, *columns: str) -> DataFrame:
+    """What a batch of ``newest_scrapes`` changes in the current jobs, given those logged before.
+
+    The columns of each URL's newest scrape come with weight 1, and those that counted until now
+    with -1. The two cancel out if only older scrapes have arrived.
+    """
+    known = batch.filter("known")
+    logged = join_null_safe(logged_near(log, known), known.select("job_url"), ["job_url"], "semi")
+    replaced = logged.groupBy("job_url").agg(_newest(columns)).select("_newest.*")
+    return batch.select(*columns, F.lit(1).alias(WEIGHT)).union(
+        replaced.select(*columns, F.lit(-1).alias(WEIGHT))
+    )

@@ -88,10 +88,7 @@ class MergingJob(StreamJob):
         """Reduce any such rows, of one batch or of many, to one per key."""
 
     def writer(self, *inputs: DataFrame) -> DataStreamWriter:
-        def merge(batch: DataFrame, batch_id: int) -> None:
-            merge_stateful_batch(self._table, self.combine(batch), batch_id)
-
-        return self.updates(*inputs).writeStream.outputMode("update").foreachBatch(merge)
+        return self.updates(*inputs).writeStream.outputMode("update").foreachBatch(self._merge)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -100,6 +97,9 @@ class MergingJob(StreamJob):
     def _table(self) -> MergedTable:
         return MergedTable(self.folder / "result", self.combine)
 
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
+        merge_stateful_batch(self._table, self.combine(batch), batch_id)
+
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch in which it first arrives; for output mode update.
