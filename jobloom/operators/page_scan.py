@@ -13,6 +13,7 @@ from typing import NamedTuple
 from urllib.parse import urljoin
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,10 @@ from jobloom.sources.markup import Page, Selector, read_tag
 cloudpickle.register_pickle_by_value(markup)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The tags and parts of pages take many times the memory of their markup, so a task reads only this
+# much markup before it hands on the parts and forgets the tags.
+_PORTION_BYTES = 1 << 20
+
 
 def _class_token(tags: tuple[str, ...], tokens: str) -> Selector:
     return Selector(tags, rf"(?a)(?<!\S)(?:{tokens})(?!\S)")
@@ -147,6 +152,16 @@ _DETAIL_PARTS = {
 }
 
 
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """All rows of the batch, cut after each page that makes ``_PORTION_BYTES`` full."""
+    start = held = 0
+    for end, size in enumerate(pc.binary_length(batch["html"]).to_pylist(), start=1):
+        held += size or 0
+        if held >= _PORTION_BYTES or end == len(batch):
+            yield batch[start:end]
+            start, held = end, 0
+
+
 def _scan(
     pages: DataFrame, selectors: Sequence[Selector], parts: Mapping[str, _Part], lenient: bool
 ) -> DataFrame:
@@ -174,7 +189,7 @@ def _scan(
         return batch
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(read_batch, batches)
+        return (read_batch(portion) for batch in batches for portion in _portions(batch))
 
     # As bytes, a page in a broken encoding is repaired instead of failing the task.
     raw = pages.withColumn("html", F.col("html").cast("binary"))
