simhash_groups: keep lone fingerprints away from the anchors

Symptom: Five times the documents (0.10 to 0.51 GB) shuffled 6.6 times as much, 65 to 426 MB.
Evidence: 386 MB were 36.8 million anchor visits, 156 per fingerprint, which found 4,214 pairs. A visit compresses worse the more partitions there are: 8.2 bytes with 12, 10.5 with 51.
Fix: A count over ten bit masks proves which fingerprints have no neighbour. They make no visits and, without copies, skip the grouping. Every pair is still found at the anchors.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 337 -> 360 s, shuffle 0.72 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.63 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1460 -> 1216 s, shuffle 7.16 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 6.27 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 238 -> 238 MB; with hot keys, at 0.6 GB of input CPU 335 -> 342 s, shuffle 0.75 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.20 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -5,6 +5,7 @@ Close fingerprints are found with a covering code (Afrati et al., "Fuzzy joins u
 all anchors within that radius plus the threshold. By the triangle inequality it then meets each of
 its neighbours at that neighbour's home. Fingerprints whose home is crowded meet each other at the
 anchors of a finer code instead, so no visit costs more than 128 comparisons, whatever the data.
+Visits are what the search costs, so a fingerprint that provably has no neighbour makes none.
 """
 
 import math
@@ -16,7 +17,7 @@ from operator import add, xor
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.llm.batches import text_function
@@ -32,6 +33,8 @@ _MAX_MOVES = 1_000_000
 _MAX_PARITY_BITS = 6
 # An anchor of the finest code is home to 64 words, to each of which two fingerprints fold.
 _MAX_RESIDENTS = 128
+# At distance 2 these are 38 bits or more, which few of a billion fingerprints share by chance.
+_INTACT_BLOCKS = 3
 
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
@@ -166,6 +169,23 @@ def _meetings(
     return met.filter(distance.between(1, max_distance)).select("a", "b")
 
 
+def _without_loners(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Of distinct ``fingerprint`` values, those that may have another within the distance.
+
+    Cut into ``max_distance`` + 3 blocks, neighbours agree in at least three. So a fingerprint that
+    shares no three blocks with any other has no neighbour, and counting tells that without pairs.
+    """
+    count = max_distance + _INTACT_BLOCKS
+    blocks = [sum(1 << bit for bit in range(64) if bit * count // 64 == n) for n in range(count)]
+    masks = np.array([*map(sum, combinations(blocks, _INTACT_BLOCKS))], np.uint64).astype(np.int64)
+    masked = prints.select("fingerprint", F.explode(F.lit(masks)).alias("mask"))
+    intact = (F.col("fingerprint").bitwiseAND(F.col("mask")), "mask")
+    # A stated count keeps adaptive execution from merging these short rows into large sorts.
+    dealt = masked.repartition(shuffle_partitions(prints.sparkSession), *intact)
+    counted = dealt.withColumn("alike", F.count("*").over(Window.partitionBy(*intact)))
+    return counted.filter(F.col("alike") > 1).select("fingerprint").distinct()
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = 3,
@@ -215,15 +235,22 @@ def _members(
     """Each ``row`` with its ``fingerprint`` and the ``first`` row of its group.
 
     Copies are reduced to one fingerprint before the search, so a large group of them costs nothing.
+    A row without copies or possible neighbours skips search and grouping, and is its own first.
     """
+    if max_distance < 0:
+        raise ValueError("max_distance must not be negative")
     fingerprint = simhash(whole_text(text), shingle_words).alias("fingerprint")
     rows = materialize(docs.select(row_key(doc_id, text).alias("row"), fingerprint), "fingerprints")
     rank = F.struct(F.col("row.doc_id").isNull().alias("nameless"), "row")
     tally = rows.groupBy("fingerprint").agg(F.min(rank).alias("rank"), F.count("*").alias("rows"))
     prints = materialize(tally, "distinct-fingerprints")
 
-    links = close_fingerprints(prints, max_distance, cover)
-    labelled = with_component(prints, "fingerprint", links)
+    searched = materialize(_without_loners(prints, max_distance), "searched-fingerprints")
+    links = close_fingerprints(searched, max_distance, cover)
+    has_copies = F.col("rows") > 1
+    singles = prints.filter(~has_copies).join(searched, "fingerprint", "semi")
+    groupable = materialize(prints.filter(has_copies).union(singles), "groupable-fingerprints")
+    labelled = with_component(groupable, "fingerprint", links)
     groups = labelled.groupBy("component").agg(
         F.min("rank")["row"].alias("first"), F.sum("rows").alias("size")
     )

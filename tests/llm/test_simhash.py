@@ -77,6 +77,42 @@ def test_a_crowded_anchor_is_split_and_loses_no_pair(spark, as_if_large, monkeyp
     assert max(fullest) <= 128
 
 
+@pytest.mark.parametrize("distance", [1, 2, 3])
+def test_no_fingerprint_with_a_neighbour_is_taken_for_a_loner(spark, distance):
+    rng, paired = random.Random(distance), {0, 1, 2**64 - 1, 2**63 - 1}
+    for bits in combinations(range(64), distance):
+        value = rng.getrandbits(64)
+        paired |= {value, value ^ sum(1 << bit for bit in bits)}
+    kept = simhash._without_loners(frame_of(spark, paired), distance)
+    assert sorted(tuples(kept)) == sorted((signed(value),) for value in paired)
+
+
+def test_unrelated_texts_visit_no_anchor_and_skip_the_grouping(spark, as_if_large, monkeypatch):
+    rng = random.Random(5)
+    article = prose(rng, 3000)
+    edits = (f"{article} edit {number}" for number in range(100))
+    edited = next(text for text in edits if slow_fingerprint(text) != slow_fingerprint(article))
+    # Made-up texts that have no word in common.
+    unrelated = [(number, f"a{number} b{number} c{number}") for number in range(10, 210)]
+    odd = [(None, article), (2, edited), (2, "same id"), (None, "no id"), (4, None), (3, "")]
+    visits, with_component, sizes = HammingCover.visits, simhash.with_component, {}
+
+    def watched_visits(cover, prints, radius):
+        sizes["visitors"] = prints.count()
+        return visits(cover, prints, radius)
+
+    def watched_grouping(prints, *settings):
+        sizes["grouped"] = prints.count()
+        return with_component(prints, *settings)
+
+    monkeypatch.setattr(HammingCover, "visits", watched_visits)
+    monkeypatch.setattr(simhash, "with_component", watched_grouping)
+    groups = near_duplicate_groups(id_corpus(spark, odd + unrelated)).drop("fingerprint")
+    expected = [(None, 2), (2, 2), (2, 2), (None, None), (4, 3), (3, 3)]
+    assert_same_rows(groups, expected + [(number, number) for number, _ in unrelated])
+    assert sizes == {"visitors": 2, "grouped": 3}
+
+
 def test_groups_follow_chains_of_near_copies(spark, as_if_large):
     rng = random.Random(1)
     words, drifting = prose(rng, 1500).split(), []
