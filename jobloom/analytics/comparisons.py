@@ -19,7 +19,14 @@ from jobloom.functions.fields import ENTRY, age_in_days, min_applicants
 from jobloom.functions.skills import asked_labels, skill_group
 from jobloom.operators.balance import Lookup
 from jobloom.operators.keyed import join_null_safe
-from jobloom.operators.quantiles import count_values, is_outlier, quantile, quartiles, rank_values
+from jobloom.operators.quantiles import (
+    count_values,
+    is_outlier,
+    quantile,
+    quartiles,
+    rank_many_groups,
+    rank_values,
+)
 from jobloom.operators.versions import current_jobs
 from jobloom.skill_model import ADVANCED, BI, CLOUD, CORE, SCORED_SKILLS, columns_of
 from jobloom.sources.storage import checkpoint, materialize
@@ -149,20 +156,25 @@ def applicant_competition(jobs: DataFrame) -> DataFrame:
     rate = min_applicants(F.col("applicants")) / (age_in_days(F.col("posted_time")) + 1)
     current = current_jobs(jobs.withColumn("rate", rate), level, "skill_list", "rate")
     rated = materialize(current.select(level, "skill_list", "rate"), "applicant-rates")
-    cells = checkpoint(tally(listed_skills(rated, level, "rate"), level, "skill", "rate"))
 
-    def medians(counts: DataFrame, *keys: str, name: str) -> DataFrame:
-        return rank_values(counts, keys).groupBy(*keys).agg(quantile(0.5).alias(name))
+    pair, listed = [level, "skill"], listed_skills(rated, level, "rate")
+    rates = count_values(listed, pair, "rate")
+    # Having neither ``value`` nor ``n``, these rows pass through the ranking and move no median.
+    unmeasured = tally(listed.filter(F.isnull("rate")), *pair)
+    cells = checkpoint(rates.unionByName(unmeasured, allowMissingColumns=True))
 
-    pair = [level, "skill"]
-    by_skill = medians(count_values(cells, pair, "rate", F.col(WEIGHT)), *pair, name="median_rate")
+    ranked_levels = rank_values(count_values(rated, [level], "rate"), [level])
     # There are only four levels.
-    by_level = F.broadcast(medians(count_values(rated, [level], "rate"), level, name="usual"))
-    measured = job_count(cells, F.isnotnull("rate")).alias("measured_jobs")
+    by_level = F.broadcast(ranked_levels.groupBy(level).agg(quantile(0.5).alias("usual")))
+    measured = F.coalesce(F.sum("n"), F.lit(0))
     return (
-        cells.groupBy(*pair)
-        .agg(job_count(cells).alias("jobs"), measured)
-        .join(by_skill, pair, "left")
+        rank_many_groups(cells, pair)
+        .groupBy(*pair)
+        .agg(
+            (measured + job_count(unmeasured)).alias("jobs"),
+            measured.alias("measured_jobs"),
+            F.when(F.isnotnull(level), quantile(0.5)).alias("median_rate"),
+        )
         .join(by_level, level, "left")
         .withColumn("competition", F.try_divide("median_rate", "usual"))
         .drop("usual")

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobloom.operators.balance import HotKeys
 from jobloom.operators.keyed import join_null_safe
 
 # Bands are about 0.4% wide, which leaves a group under 400,000 of them for all possible doubles.
@@ -53,6 +54,19 @@ def rank_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def rank_many_groups(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rank_values`` for stored counts, with bands only in the groups that are too large to sort.
+
+    A small group has nearly as many bands as values. So one that holds at most a quarter of a
+    task's fair share is ranked whole, in a single shuffle.
+    """
+    large, small = HotKeys.of(counts, keys).split(counts)
+    group = Window.partitionBy(*keys).orderBy("value")
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranks = {"below": F.sum("n").over(group) - F.col("n"), "total": F.sum("n").over(whole_group)}
+    return rank_values(large, keys).unionByName(small.withColumns(ranks))
+
+
 def quantile(p: float) -> Column:
     """An aggregate over ranked values: the quantile at position p * (n - 1), interpolated."""
     position = (F.col("total") - 1) * p
