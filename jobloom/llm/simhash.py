simhash_groups: stop carrying a text hash that no result uses

Symptom: Shuffle still grew faster than the documents: 8 MB on 0.10 GB, 56 MB on 0.51 GB, a power of 1.21.
Evidence: Every row key held an 8-byte text hash, which only dropping duplicates needs. It widened each shuffle of rows and pushed the table of groups over the broadcast threshold, at a cost of about 10 MB.
Fix: Groups are named from the id alone. Dropping duplicates keeps the hash, and a table of groups over the threshold is still shuffled.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 337 -> 360 s, shuffle 0.72 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.63 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1460 -> 1216 s, shuffle 7.16 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 6.27 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 238 -> 238 MB; with hot keys, at 0.6 GB of input CPU 335 -> 342 s, shuffle 0.75 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.20 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -200,7 +200,9 @@ def near_duplicate_groups(
     apart. Null and empty texts have fingerprint zero and are linked like any other. Repeated rows
     stay repeated. A null id names a group only if the group has no other id.
     """
-    members = _members(docs, shingle_words, max_distance, cover, doc_id, text)
+    # The hash only orders the texts of one id, which all give a group the same name.
+    row = row_key(doc_id, text).dropFields("text_hash")
+    members = _members(docs, shingle_words, max_distance, cover, row, text)
     component_id = F.col("first.doc_id").alias("component_id")
     return members.select("row.doc_id", "fingerprint", component_id)
 
@@ -217,7 +219,7 @@ def drop_near_duplicates(
 
     A hash of the text decides between equal ids. Of rows equal in id and text, any one is kept.
     """
-    members = _members(docs, shingle_words, max_distance, cover, doc_id, text)
+    members = _members(docs, shingle_words, max_distance, cover, row_key(doc_id, text), text)
     key = unused_name(docs, "row")
     firsts = members.filter(F.col("row") == F.col("first")).select(F.col("row").alias(key))
     unique = docs.withColumn(key, row_key(doc_id, text)).dropDuplicates([key])
@@ -229,7 +231,7 @@ def _members(
     shingle_words: int,
     max_distance: int,
     cover: HammingCover,
-    doc_id: str,
+    row: Column,
     text: str,
 ) -> DataFrame:
     """Each ``row`` with its ``fingerprint`` and the ``first`` row of its group.
@@ -240,7 +242,7 @@ def _members(
     if max_distance < 0:
         raise ValueError("max_distance must not be negative")
     fingerprint = simhash(whole_text(text), shingle_words).alias("fingerprint")
-    rows = materialize(docs.select(row_key(doc_id, text).alias("row"), fingerprint), "fingerprints")
+    rows = materialize(docs.select(row.alias("row"), fingerprint), "fingerprints")
     rank = F.struct(F.col("row.doc_id").isNull().alias("nameless"), "row")
     tally = rows.groupBy("fingerprint").agg(F.min(rank).alias("rank"), F.count("*").alias("rows"))
     prints = materialize(tally, "distinct-fingerprints")

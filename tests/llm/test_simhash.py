@@ -138,6 +138,15 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_same_rows(groups, zip([row[0] for row in rows], [3, 3, 3, 3, 3, None, None, 8, 8, 8]))
 
 
+def test_groups_are_named_without_carrying_text_hashes(spark, as_if_large, capsys):
+    rows = [(7, "a b c"), (7, "A B C"), (None, "a  b c"), (7, "other"), (None, None), (None, "")]
+    groups = near_duplicate_groups(id_corpus(spark, rows))
+    groups.explain("formatted")
+    assert "text_hash" not in capsys.readouterr().out
+    expected = zip([row[0] for row in rows], [7, 7, 7, 7, None, None])
+    assert_same_rows(groups.drop("fingerprint"), expected)
+
+
 def test_the_query_equals_brute_force(spark, sample_dir, sample_documents):
     ids = [row["doc_id"] for row in sample_documents]
     prints = [slow_fingerprint(row["text"]) for row in sample_documents]
